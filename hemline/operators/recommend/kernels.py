@@ -1,0 +1,186 @@
+"""The matrix arithmetic that runs inside tasks, on one Arrow batch or tile at a time."""
+
+from __future__ import annotations
+
+import sys
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
+
+# These functions travel with their tasks, so executors need not have the library installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# Scores are computed this many at a time, which keeps them in the processor's cache.
+_SCORE_CELLS = 250_000
+
+
+def _entries(lists: pa.Array) -> tuple[np.ndarray, pa.Array]:
+    """A list column in long form: the row that each entry belongs to, and the entries."""
+    lengths = pc.list_value_length(lists).fill_null(0).to_numpy()
+    return np.repeat(np.arange(len(lists)), lengths), pc.list_flatten(lists)
+
+
+def to_matrix(vectors: pa.Array) -> np.ndarray:
+    """A column of equally long lists as a matrix."""
+    return pc.list_flatten(vectors).to_numpy().reshape(len(vectors), -1)
+
+
+def to_lists(matrix: np.ndarray) -> pa.Array:
+    """A matrix as a column of lists."""
+    offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
+    return pa.ListArray.from_arrays(offsets, matrix.ravel())
+
+
+def _spread(names: pa.Array, columns: pa.Array, values: pa.Array | None = None) -> np.ndarray:
+    """Lists of names as a matrix over ``columns``, holding ``values`` or else true."""
+    rows, entries = _entries(names)
+    found = pc.index_in(entries, columns).fill_null(-1).to_numpy()
+    known = found >= 0
+    matrix = np.zeros((len(names), len(columns)), bool if values is None else float)
+    filling = True if values is None else pc.list_flatten(values).to_numpy()[known]
+    matrix[rows[known], found[known]] = filling
+    return matrix
+
+
+def _highest(scores: np.ndarray, depth: np.ndarray, digits: int) -> tuple[np.ndarray, ...]:
+    """Row, column, rounded score and rank of each row's ``depth`` highest finite scores."""
+    cut = scores.shape[1] - min(depth.max(), scores.shape[1])
+    floor = np.partition(scores, cut, axis=1)[:, cut] - 10.0**-digits
+    cells = np.flatnonzero(scores >= np.maximum(floor, np.finfo(float).min)[:, None])
+    rows, columns = np.divmod(cells, scores.shape[1])
+    values = np.round(scores.ravel()[cells], digits) + 0.0
+    order = np.lexsort((-values, rows))
+    rank = np.arange(len(rows)) - np.searchsorted(rows, rows) + 1
+    kept = rank <= depth[rows]
+    return rows[kept], columns[order][kept], values[order][kept], rank[kept].astype(np.int32)
+
+
+def best_in_tile(seekers: pa.Table, offers: pa.Table, result: pa.Schema, digits: int) -> pa.Table:
+    """Each seeker's best offers, as ``matching.best_matches`` describes them."""
+    *carried, offer_id, _, _ = result.names
+    present = seekers.column_names
+    if not len(offers):
+        return result.empty_table()
+    offers = offers.sort_by(offer_id)
+    ids = offers[offer_id].combine_chunks()
+    features = pc.unique(pc.list_flatten(offers["features"])) if "features" in present else None
+
+    def vectors(table: pa.Table) -> np.ndarray:
+        if features is None:
+            return to_matrix(table["vector"])
+        return _spread(table["features"], features, table["vector"])
+
+    offered = np.ascontiguousarray(vectors(offers).T)
+    if "tags" in present:
+        tags = pc.unique(pc.list_flatten(offers["tags"]))
+        offer_tags = _spread(offers["tags"], tags).T.astype(np.float32)
+    if "excluded" in present:
+        excluding, excluded = _entries(seekers["excluded"])
+        excluded = pc.index_in(excluded, ids).fill_null(-1).to_numpy()
+        excluding, excluded = excluding[excluded >= 0], excluded[excluded >= 0]
+
+    parts = [result.empty_table()]
+    step = max(1, _SCORE_CELLS // len(offers))
+    for start in range(0, len(seekers), step):
+        some = seekers.slice(start, step)
+        scores = vectors(some) @ offered
+        if "tags" in present:
+            scores = np.where(_spread(some["tags"], tags) @ offer_tags > 0, scores, -np.inf)
+        if "excluded" in present:
+            own = slice(*np.searchsorted(excluding, [start, start + step]))
+            scores[excluding[own] - start, excluded[own]] = -np.inf
+        rows, columns, values, rank = _highest(scores, some["depth"].to_numpy(), digits)
+        found = [*some.select(carried).take(rows).columns, ids.take(columns), values, rank]
+        parts.append(pa.table(found, schema=result))
+    return pa.concat_tables(parts).combine_chunks()
+
+
+def _basket_entries(baskets: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Customer row, product index and weight of every purchase in a batch of baskets."""
+    customers, products = _entries(baskets["products"])
+    return customers, products.to_numpy(), pc.list_flatten(baskets["weights"]).to_numpy()
+
+
+def _groups_by_size(owners: np.ndarray):
+    """Yield owners that have equally many entries, with a matrix of those entries' positions."""
+    order = np.argsort(owners, kind="stable")
+    sizes = np.bincount(owners)
+    starts = np.cumsum(sizes) - sizes
+    for size in np.unique(sizes[sizes > 0]):
+        group = np.flatnonzero(sizes == size)
+        yield group, order[starts[group, None] + np.arange(size)]
+
+
+def _sparse_product(rows, columns, weights, matrix: np.ndarray, n_rows: int) -> np.ndarray:
+    product = np.zeros((n_rows, matrix.shape[1]))
+    for group, at in _groups_by_size(rows):
+        product[group] = (weights[at][:, None, :] @ matrix[columns[at]])[:, 0]
+    return product
+
+
+def project_customers(baskets: pa.RecordBatch, directions: np.ndarray) -> np.ndarray:
+    """``X V``: each basket's coordinates along the product directions."""
+    return _sparse_product(*_basket_entries(baskets), directions, len(baskets))
+
+
+def add_power_step(baskets: pa.RecordBatch, directions: np.ndarray, sums: np.ndarray) -> None:
+    """Add these baskets' part of ``X' X V`` to ``sums``."""
+    customers, products, weights = _basket_entries(baskets)
+    projected = project_customers(baskets, directions)
+    sums += _sparse_product(products, customers, weights, projected, len(directions))
+
+
+def solve_customers(baskets: pa.RecordBatch, factors: np.ndarray, penalty: float) -> np.ndarray:
+    """Each customer's least-squares factors, given the products'.
+
+    With ``B`` the factors of the products liked, ``W`` their weights and ``G`` the penalised Gram
+    matrix of all products, this solves ``(G + B' W B) x = B' (1 + w)``. For a basket with fewer
+    products than factors, the push-through identity gives a system of the basket's size instead.
+    """
+    customers, products, weights = _basket_entries(baskets)
+    liked = weights > 0
+    products, weights = products[liked], weights[liked]
+    rank = factors.shape[1]
+    gram = factors.T @ factors + penalty * np.eye(rank)
+    solved = factors @ np.linalg.inv(gram)
+    result = np.zeros((len(baskets), rank))
+    for group, at in _groups_by_size(customers[liked]):
+        bought, weight = factors[products[at]], weights[at][:, :, None]
+        if at.shape[1] < rank:
+            reach = solved[products[at]].mT
+            system = np.eye(at.shape[1]) + weight * (bought @ reach)
+            result[group] = (reach @ np.linalg.solve(system, 1 + weight))[:, :, 0]
+        else:
+            system = gram + bought.mT @ (weight * bought)
+            result[group] = np.linalg.solve(system, bought.mT @ (1 + weight))[:, :, 0]
+    return result
+
+
+def add_product_equations(
+    baskets: pa.RecordBatch, factors: np.ndarray, sums: np.ndarray, penalty: float
+) -> None:
+    """Add these customers' terms to each product's normal equations.
+
+    A row of ``sums`` is the upper triangle of the product's matrix, then its right-hand side.
+    """
+    solved = solve_customers(baskets, factors, penalty)
+    customers, products, weights = _basket_entries(baskets)
+    liked = weights > 0
+    customers, weights = customers[liked], weights[liked]
+    rank = factors.shape[1]
+    triangle = np.flatnonzero(np.triu(np.ones((rank, rank))))
+    sums[:, :-rank] += (solved.T @ solved).ravel()[triangle]
+    for group, at in _groups_by_size(products[liked]):
+        buyers, weight = solved[customers[at]], weights[at][:, :, None]
+        outer = (buyers.mT @ (weight * buyers)).reshape(len(group), -1)
+        sums[group] += np.hstack([outer.take(triangle, axis=1), ((1 + weight).mT @ buyers)[:, 0]])
+
+
+def solve_products(sums: np.ndarray, rank: int, penalty: float) -> np.ndarray:
+    """Each product's factors from its summed normal equations."""
+    packed = np.zeros((rank, rank), int)
+    packed[np.triu_indices(rank)] = np.arange(sums.shape[1] - rank)
+    systems = sums.take(np.maximum(packed, packed.T), axis=1) + penalty * np.eye(rank)
+    return np.linalg.solve(systems, sums[:, -rank:, None])[:, :, 0]
