@@ -6,12 +6,14 @@ estimate from the columns that it has.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hemline.functions import purchases
 from hemline.functions.columns import lookup, optional, optional_text
-from hemline.functions.dates import Moment, whole_days
+from hemline.functions.dates import Moment, instant, whole_days
 from hemline.functions.numbers import (
     clipped,
     money,
@@ -20,7 +22,14 @@ from hemline.functions.numbers import (
     reported_mean,
     reported_sum,
 )
-from hemline.operators.history import Totals, aggregate, customer_lines, snapshot_of
+from hemline.operators.history import (
+    CustomerHistory,
+    Totals,
+    aggregate,
+    customer_history,
+    customer_lines,
+    snapshot_of,
+)
 from hemline.schemas import CONTACTS, CUSTOMER_COSTS, TRANSACTIONS
 from hemline.settings import CostRates
 
@@ -162,6 +171,19 @@ def with_costs(
     )
 
 
+def cost_history(
+    transactions: DataFrame,
+    snapshot: Moment | None = None,
+    contacts: DataFrame | None = None,
+    rates: CostRates = CostRates(),
+) -> CustomerHistory:
+    """Every customer's costs and margin, without a segment."""
+    lines = TRANSACTIONS.conform(transactions)
+    history = customer_history(lines, cost_totals(lines, rates), snapshot)
+    costed = with_costs(history.customers, instant(history.snapshot), contacts, rates)
+    return replace(history, customers=costed)
+
+
 def cost_to_serve(
     transactions: DataFrame,
     rfm_scores: DataFrame,
@@ -170,13 +192,9 @@ def cost_to_serve(
     rates: CostRates = CostRates(),
 ) -> DataFrame:
     """The cost table: every customer's five costs, revenue, margin and RFM segment."""
-    lines = customer_lines(transactions)
-    totals = aggregate(lines, ["customer_id"], cost_totals(lines, rates))
-    return (
-        with_costs(totals, snapshot_of(transactions, snapshot), contacts, rates)
-        .join(rfm_scores.select("customer_id", "segment"), "customer_id", "left")
-        .select(*CUSTOMER_COSTS.types)
-    )
+    costed = cost_history(transactions, snapshot, contacts, rates).customers
+    segments = rfm_scores.select("customer_id", "segment")
+    return costed.join(segments, "customer_id", "left").select(*CUSTOMER_COSTS.types)
 
 
 def acquisition_costs(

@@ -132,7 +132,7 @@ def approximate_quadrants(
         cuts = rows.agg(approximate_cuts(value, shares)).first()[0] or [None] * len(shares)
         return {f"{name}_p{share * 100:.0f}": cut for share, cut in zip(shares, cuts)}
 
-    margins = materialise(margins.select("customer_id", "gross_margin"), "margins")
+    margins = margins.select("customer_id", "gross_margin")
     earning = margins.where("gross_margin >= 0")
     tier_cuts = sketch(values, "predicted_ltv_12m", "ltv", settings.ltv.tier_cuts)
     band_cuts = sketch(earning, "gross_margin", "margin", settings.profit.band_cuts)

@@ -58,6 +58,12 @@ def rfm_totals(lines: DataFrame, settings: RfmSettings = RfmSettings()) -> Total
     }
 
 
+def core_orders(lines: DataFrame, settings: RfmSettings = RfmSettings()) -> DataFrame:
+    """The ``customer_id`` and ``order_date`` of each order that counts towards frequency."""
+    core = lines.where(~purchases.is_outlet_priced(lines, settings.outlet_discount))
+    return core.select("customer_id", "order_date").dropna().distinct()
+
+
 def merged_rfm_totals() -> Totals:
     """The aggregates that combine ``rfm_totals`` of parts of a log that share no order."""
     return {

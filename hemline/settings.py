@@ -98,7 +98,7 @@ class RfmSettings:
 
     def __post_init__(self) -> None:
         _require(self.buckets >= 2, "buckets must be at least 2")
-        _require(self.window_days >= 0, "window_days must not be negative")
+        _require(self.window_days > 0, "window_days must be positive")
 
 
 @dataclass(frozen=True)

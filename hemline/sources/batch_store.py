@@ -77,6 +77,11 @@ class BatchStore:
             return None
         return _newest_rows(self._versions(entry), entry["key"], matching)
 
+    def read_unmerged(self, table: str) -> DataFrame | None:
+        """The table with some replaced rows still in it. Filtering this takes no shuffle."""
+        entry = self._newest_manifest()[1].get(table)
+        return None if entry is None else reduce(DataFrame.unionByName, self._versions(entry))
+
     def _versions(self, entry: dict[str, Any]) -> list[DataFrame]:
         schema = StructType.fromJson(entry["schema"])
         paths = (f"{self.folder}/{name}" for name in entry["folders"])

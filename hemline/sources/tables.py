@@ -1,4 +1,4 @@
-"""A retailer's tables, kept as Parquet under one folder."""
+"""Opening a retailer's tables."""
 
 from __future__ import annotations
 
@@ -7,7 +7,23 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hemline.schemas import TableSchema
 from hemline.settings import QUADRANTS, Campaign, Playbook
+from hemline.sources.csv import read_csv
+
+
+def is_parquet(path: str) -> bool:
+    """Whether a path names a Parquet file or folder."""
+    return path.rstrip("/").endswith(".parquet")
+
+
+def read_table(
+    spark: SparkSession, path: str, schema: TableSchema, customer_id_type: str = "bigint"
+) -> DataFrame:
+    """Read and conform a table: Parquet if the path ends in ``.parquet``, and otherwise CSV."""
+    if is_parquet(path):
+        return schema.conform(spark.read.parquet(path))
+    return read_csv(spark, path, schema.with_customer_ids(customer_id_type))
 
 
 class Tables:
