@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hemline.functions import purchases
-from hemline.functions.columns import lookup, optional, optional_text
-from hemline.functions.dates import Moment, instant, whole_days
+from hemline.functions.columns import first_match, lookup, optional, optional_text
+from hemline.functions.dates import Moment, days, instant, whole_days
 from hemline.functions.numbers import (
     clipped,
     money,
@@ -41,6 +41,7 @@ COMPONENTS = (
     "cost_discounts",
 )
 _DAYS_PER_MONTH = 30.44
+_AFTER_ANY_DATE = 100_000_000
 
 
 def fulfilment_cost(lines: DataFrame, rates: CostRates) -> Column:
@@ -115,30 +116,53 @@ def line_amounts(lines: DataFrame, rates: CostRates) -> dict[str, Column]:
     }
 
 
-def acquisition_totals(lines: DataFrame, channel_order: str = "order_date") -> Totals:
-    """When and through which channel a customer was won.
+def channel_cac(channel: Column, rates: CostRates) -> Column:
+    """The customer acquisition cost (CAC) of a channel."""
+    return lookup(channel, rates.cac_by_channel, rates.default_cac).cast("double")
 
-    The channel is the first one known by ``channel_order``, nulls last, then by name.
+
+def first_channels(transactions: DataFrame, order_by: str = "order_date") -> DataFrame:
+    """Every customer's ``first_order_at`` and ``first_channel``.
+
+    That is the first known channel by ``order_by``, nulls last, and then by name.
     """
-    channel, order = optional_text(lines, "channel"), F.col(channel_order)
+    lines = customer_lines(transactions)
+    channel, order = optional_text(lines, "channel"), F.col(order_by)
     touch = F.when(channel.isNotNull(), F.struct(order.isNull(), order, channel.alias("channel")))
-    return {"first_order_at": F.min("order_date"), "first_channel": F.min(touch)["channel"]}
+    totals = {"first_order_at": F.min("order_date"), "first_channel": F.min(touch)["channel"]}
+    return aggregate(lines, ["customer_id"], totals)
+
+
+def _first_cac(lines: DataFrame, rates: CostRates) -> Column:
+    """Aggregate: the CAC of the channel that ``first_channels`` finds.
+
+    A minimum over text would make Spark sort the log, which doubles the cost of all the totals
+    computed with it. A channel's price depends only on where its name falls among the priced ones,
+    so that place is folded into the order time and the minimum is taken over a number.
+    """
+    channel = optional_text(lines, "channel")
+    priced = sorted(rates.cac_by_channel)
+    tests = [test for name in priced for test in (channel < name, channel == name)]
+    place = first_match(((test, place) for place, test in enumerate(tests)), len(tests))
+    stretched = (F.col("order_date") - instant("2000-01-01")) * (len(tests) + 1)
+    touch = F.coalesce(stretched, days(_AFTER_ANY_DATE)) + F.expr("INTERVAL 1 MICROSECOND") * place
+    first = F.min_by(channel_cac(channel, rates), F.when(channel.isNotNull(), touch))
+    return F.coalesce(first, F.lit(rates.default_cac))
 
 
 def cost_totals(lines: DataFrame, rates: CostRates = CostRates()) -> Totals:
     """The aggregates over a customer's lines that the cost table needs."""
     amounts = {name: money_sum(amount) for name, amount in line_amounts(lines, rates).items()}
-    return {**amounts, **acquisition_totals(lines)}
+    return {**amounts, "first_order_at": F.min("order_date"), "cac": _first_cac(lines, rates)}
 
 
-def with_acquisition_cost(totals: DataFrame, snapshot: Column, rates: CostRates) -> DataFrame:
-    """Add ``cac``, ``tenure_days`` and the part of the first that is not yet written off."""
+def _with_acquisition_cost(totals: DataFrame, snapshot: Column, rates: CostRates) -> DataFrame:
+    """Add ``tenure_days`` and the part of ``cac`` that is not yet written off."""
     months = rates.amortisation_months
-    cac = lookup(F.col("first_channel"), rates.cac_by_channel, rates.default_cac).cast("double")
-    tenure_days = whole_days(F.col("first_order_at"), snapshot)
-    remaining = clipped((months - tenure_days / _DAYS_PER_MONTH) / months, 0.0, 1.0)
-    cost = F.coalesce(money(cac * remaining), F.lit(0.0))
-    return totals.withColumns({"cac": cac, "tenure_days": tenure_days, "cost_acquisition": cost})
+    remaining = clipped((months - F.col("tenure_days") / _DAYS_PER_MONTH) / months, 0.0, 1.0)
+    aged = totals.withColumn("tenure_days", whole_days(F.col("first_order_at"), snapshot))
+    cost = F.coalesce(money(F.col("cac") * remaining), F.lit(0.0))
+    return aged.withColumn("cost_acquisition", cost)
 
 
 def _logged_service_costs(contacts: DataFrame, rates: CostRates, name: str) -> DataFrame:
@@ -157,7 +181,7 @@ def with_costs(
     A contact log with any rows replaces the service estimate for everyone. People who are only in
     that log are added, with their service cost and without revenue or margin.
     """
-    costs = with_acquisition_cost(totals, snapshot, rates)
+    costs = _with_acquisition_cost(totals, snapshot, rates)
     if contacts is not None and not contacts.isEmpty():
         logged = _logged_service_costs(contacts, rates, "cost_service")
         costs = costs.drop("cost_service").join(logged, "customer_id", "full")
@@ -204,9 +228,9 @@ def acquisition_costs(
     channel_order: str = "order_date",
 ) -> DataFrame:
     """Every customer's first channel, what winning them cost, and how much of it is left."""
-    lines = customer_lines(transactions)
-    totals = aggregate(lines, ["customer_id"], acquisition_totals(lines, channel_order))
-    costs = with_acquisition_cost(totals, snapshot_of(transactions, snapshot), rates)
+    won = first_channels(transactions, channel_order)
+    priced = won.withColumn("cac", channel_cac(F.col("first_channel"), rates))
+    costs = _with_acquisition_cost(priced, snapshot_of(transactions, snapshot), rates)
     return costs.drop("first_order_at")
 
 

@@ -131,7 +131,7 @@ class _Examples:
             stepSize=settings.learning_rate,
             maxDepth=math.ceil(math.log2(settings.leaves)),
             minInstancesPerNode=settings.min_leaf_customers,
-            subsamplingRate=settings.row_sampling,
+            subsamplingRate=settings.row_sampling if size > settings.min_leaf_customers else 1.0,
             featureSubsetStrategy=str(float(settings.feature_sampling)),
             maxBins=_SPLIT_CANDIDATES,
             validationTol=settings.min_improvement,

@@ -107,7 +107,7 @@ class SuppliedScores:
         return cls(unbought.join(pairs.select("customer_id").distinct(), "customer_id", "semi"))
 
     def best(self, calls: DataFrame, depth: Column) -> DataFrame:
-        """See ``Scorer``. A customer's list is cut and ranked once, however many calls they have."""
+        """See ``Scorer``. A customer's list is ranked once, however many calls they have."""
         deepest = calls.agg(F.max(depth)).first()[0] or 0
         order = [F.desc("score"), "product_id"]
         ranked = top_per_group(self.scores, ["customer_id"], order, deepest)

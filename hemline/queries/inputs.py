@@ -41,10 +41,10 @@ def ingest_csv_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_catalog_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The catalog as it arrives after being exchanged as CSV."""
+    """The catalog as it arrives after being exchanged as CSV, with empty text as missing."""
     path = scratch_path(spark, "catalog")
     write_csv(CATALOG.conform(Tables(spark, data_dir).catalog), path)
-    return read_csv(spark, path, CATALOG, multiline=True)
+    return read_csv(spark, path, CATALOG, multiline=True).replace("", None)
 
 
 def input_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:

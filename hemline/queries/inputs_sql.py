@@ -86,13 +86,16 @@ _TYPED_HEADINGS = {
     "is_outlet": "BOOLEAN",
 }
 _VALUES = ", ".join(f'{_typed(name, kind)} AS "{name}"' for name, kind in _TYPED_HEADINGS.items())
-_BROKEN = " OR ".join(f'{_field(name)} IS NOT NULL AND "{name}" IS NULL' for name in _TYPED_HEADINGS)
+_BROKEN = " OR ".join(
+    f'{_field(name)} IS NOT NULL AND "{name}" IS NULL' for name in _TYPED_HEADINGS
+)
 
 _PARSED_EXPORTS = f"""
 WITH split AS (
     SELECT *, [trim(if(regexp_full_match(f, '(?s)".*"'), replace(f[2:-2], '""', '"'), f), ' ')
                FOR f IN [trim(g, ' ') FOR g IN
-                         regexp_extract_all(line_text || ',', '((?:[^,"]|"[^"]*")*),', 1)]] AS fields,
+                         regexp_extract_all(line_text || ',', '((?:[^,"]|"[^"]*")*),', 1)]]
+               AS fields,
            length(regexp_replace(line_text, '[^"]', '', 'g')) % 2 = 1 AS open_quote
     FROM export_lines
 ), typed AS (

@@ -87,7 +87,9 @@ def quadrant_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def acquisition_channel_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the customers of each acquisition channel are worth, against what they cost to win."""
-    return campaigns.channel_value(map_by_labels(Tables(spark, data_dir)).customers)
+    tables = Tables(spark, data_dir)
+    channels = costs.first_channels(tables.transactions).select("customer_id", "first_channel")
+    return campaigns.channel_value(map_by_labels(tables).customers.join(channels, "customer_id"))
 
 
 def activation_audiences(spark: SparkSession, data_dir: str) -> DataFrame:
