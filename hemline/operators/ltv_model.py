@@ -23,12 +23,12 @@ from hemline.functions.numbers import rounded
 from hemline.operators import ltv
 from hemline.operators.history import aggregate
 from hemline.operators.ltv_features import FEATURES, category_features
+from hemline.operators.skew import iteration_partitions
 from hemline.settings import LtvSettings
 from hemline.sources.storage import materialise, shared_folder
 
 _SPLIT_CANDIDATES = 128
 _METRIC_DIGITS = 4
-_MAX_PARTITION_ROWS = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -175,11 +175,9 @@ def _examples(features: DataFrame, settings: LtvSettings) -> Iterator[_Examples]
     if not size:
         raise ValueError("there are no customers with a usable label to train on")
     categories = _categories(features)
-    # Every tree level waits for all tasks, so their number grows more slowly than the rows.
-    partitions = math.ceil(max(math.sqrt(size) / 70, size / _MAX_PARTITION_ROWS))
     rows = (
         known.select("customer_id", "fold", "target", feature_vector(categories).alias("features"))
-        .repartition(partitions, "customer_id")
+        .repartition(iteration_partitions(size), "customer_id")
         .sortWithinPartitions("customer_id")
         .persist()
     )

@@ -6,7 +6,6 @@ prefer any other, with confidence 1.
 
 from __future__ import annotations
 
-import math
 from functools import partial
 
 import numpy as np
@@ -17,11 +16,12 @@ from pyspark.sql import functions as F
 from hemline.operators.recommend import kernels
 from hemline.operators.recommend.interactions import id_index
 from hemline.operators.recommend.matrix import PurchaseMatrix
+from hemline.operators.skew import iteration_partitions
 from hemline.settings import RecommenderSettings
 from hemline.sources.storage import materialise
 
-_PAIRS_PER_BLOCK = 2_000_000
-_MIN_BLOCKS = 8
+# Up to this many pairs, the buyers of even the best seller fit into one task.
+_SMALL_MATRIX_PAIRS = 1_000_000
 
 # Without frequent checkpoints, the growing lineage costs more than the iterations themselves.
 _CHECKPOINT_INTERVAL = 3
@@ -31,21 +31,33 @@ def factorise(matrix: PurchaseMatrix, settings: RecommenderSettings) -> tuple[Da
     """The ``vector`` of every customer and of every product.
 
     MLlib sends the factors of all a product's buyers to the one task that solves it, which a best
-    seller overloads. It is used only when there are too many products to sum their equations in
-    each task.
+    seller overloads. So in a large log, each task sums its own buyers' terms instead, provided
+    that the equations of all products fit into a task.
     """
-    rank = settings.factors
-    equation_size = rank * (rank + 1) // 2 + rank
-    if not matrix.fits_a_task(equation_size):
-        return _factorise_in_blocks(matrix, settings)
+    is_large = matrix.n_pairs > _SMALL_MATRIX_PAIRS
+    if is_large and matrix.fits_a_task(_equation_size(settings.factors)):
+        return factorise_by_sums(matrix, settings)
+    if not matrix.n_pairs:
+        return matrix.empty_vectors()
+    return factorise_by_blocks(matrix, settings)
 
-    penalty = settings.regularisation
+
+def _equation_size(rank: int) -> int:
+    """The numbers in one product's normal equations: a triangle and a right-hand side."""
+    return rank * (rank + 1) // 2 + rank
+
+
+def factorise_by_sums(
+    matrix: PurchaseMatrix, settings: RecommenderSettings
+) -> tuple[DataFrame, DataFrame]:
+    """One pass over the baskets per iteration. Customers' factors never leave their task."""
+    rank, penalty = settings.factors, settings.regularisation
     random = np.random.default_rng(settings.seed)
     factors = random.normal(scale=rank**-0.5, size=(matrix.n_products, rank))
-    for _ in range(settings.iterations if matrix.n_products else 0):
+    for _ in range(settings.iterations):
         factors = matrix.sum_by_product(
             factors,
-            equation_size,
+            _equation_size(rank),
             add_terms=partial(kernels.add_product_equations, penalty=penalty),
             finish=partial(kernels.solve_products, rank=rank, penalty=penalty),
             wire_type=np.float32,
@@ -54,9 +66,10 @@ def factorise(matrix: PurchaseMatrix, settings: RecommenderSettings) -> tuple[Da
     return customers, matrix.product_vectors(factors)
 
 
-def _factorise_in_blocks(
+def factorise_by_blocks(
     matrix: PurchaseMatrix, settings: RecommenderSettings
 ) -> tuple[DataFrame, DataFrame]:
+    """MLlib's solver, which scales the regularisation by each row's number of purchases."""
     index = id_index(matrix.pairs, ["customer"])
     customers = materialise(index.select("customer_id", F.col("idx").alias("user")), "users")
     products = matrix.products.withColumnRenamed("idx", "item")
@@ -66,8 +79,7 @@ def _factorise_in_blocks(
         .select("user", "item", F.greatest("weight", F.lit(0.0)).alias("rating")),
         "ratings",
     )
-    # Starting factors are seeded per block, so the number of blocks depends on the data alone.
-    blocks = max(_MIN_BLOCKS, math.ceil(matrix.n_pairs / _PAIRS_PER_BLOCK))
+    blocks = iteration_partitions(matrix.n_pairs)
     model = ALS(
         rank=settings.factors,
         maxIter=settings.iterations,

@@ -72,8 +72,9 @@ class FactorModel:
 
     def best(self, calls: DataFrame, depth: Column) -> DataFrame:
         """See ``Scorer``. Customers that the model does not know get no rows."""
-        seekers = calls.withColumn("depth", depth).join(self.customers, "customer_id")
-        return best_matches(seekers, self.products, "call", "product_id")
+        demand = calls.withColumn("depth", depth)
+        seekers = demand.join(self.customers, "customer_id")
+        return best_matches(seekers, self.products, "call", "product_id", demand)
 
     def top_lists(self, size: int = DEFAULT_SIZE) -> DataFrame:
         """Every customer's ``size`` best products."""

@@ -116,9 +116,9 @@ class TasteModel:
         return replace(self, exclude_bought=False)
 
     def _feature_weights(self) -> DataFrame:
-        """Per customer, the ``features`` they bought, their ``weights`` and the ``total`` weight.
+        """Per customer, ``entries`` of feature and weight, their ``length``, and the ``total``.
 
-        Every product has exactly one price tier, so the tiers' weights add up to the total.
+        Every product has exactly one price tier, so the tiers add up to the weight of all purchases.
         """
         bought = self.pairs.where("taste_weight > 0").join(self.products, "product_id")
         # Pairs are distinct, so no customer has more of them than there are products.
@@ -172,8 +172,9 @@ class TasteModel:
         wanted = F.transform("seasons", lambda season: _named("season_", season))
         listed = self.products.agg(F.collect_set("season_feature")).scalar()
         seasons = F.when(F.arrays_overlap(wanted, listed), wanted).otherwise(any_season)
+        demand = calls.withColumn("depth", depth)
         seekers = (
-            calls.withColumns({"depth": depth, "tags": seasons})
+            demand.withColumn("tags", seasons)
             .withColumn("tags", _tags(F.col("tags"), full_price_only))
             .join(model._unit_profiles(), "customer_id")
         )
@@ -189,7 +190,7 @@ class TasteModel:
             _unit_ones("features").alias("vector"),
             F.array_union(*tags).alias("tags"),
         )
-        return best_matches(seekers, offers, "call", "product_id")
+        return best_matches(seekers, offers, "call", "product_id", demand)
 
     def recommend(
         self,

@@ -33,6 +33,7 @@ def best_matches(
     offers: DataFrame,
     seeker_id: str,
     offer_id: str,
+    demand: DataFrame | None = None,
     offers_per_block: int = _OFFERS_PER_BLOCK,
 ) -> DataFrame:
     """For every seeker, the ``depth`` offers with the highest dot product.
@@ -43,11 +44,15 @@ def best_matches(
 
     The result has the seekers' other columns, the offer id, ``score`` and ``rank``. Scores are
     rounded to nine decimals before they are compared, and ties go to the lower offer id.
+
+    Blocks are sized by a first pass over the seekers. If they are costly to compute, pass a
+    cheaper ``demand`` for that: a table with the id and ``depth`` of at least the same seekers.
     """
-    seekers = materialise(seekers.where("depth > 0"), "seekers")
+    seekers = seekers.where("depth > 0")
+    demand = (seekers if demand is None else demand).select(seeker_id, "depth").where("depth > 0")
     n_offers = offers.count()
     depth = F.least("depth", F.lit(n_offers))
-    n_seekers, n_results, deepest = seekers.agg(F.count("*"), F.sum(depth), F.max(depth)).first()
+    n_seekers, n_results, deepest = demand.agg(F.count("*"), F.sum(depth), F.max(depth)).first()
 
     spark = seekers.sparkSession
     result = StructType([*seekers.drop(*_MATCHING_COLUMNS).schema, offers.schema[offer_id]])
@@ -84,8 +89,7 @@ def best_matches(
     if offer_blocks == 1:
         return matches
     best = top_per_group(matches, [seeker_id], [F.desc("score"), offer_id], deepest)
-    wanted = best.join(seekers.select(seeker_id, "depth"), seeker_id).where("rank <= depth")
-    return wanted.select(*result.names)
+    return best.join(demand, seeker_id).where("rank <= depth").select(*result.names)
 
 
 def _own_block(id_column: str, blocks: int) -> Column:

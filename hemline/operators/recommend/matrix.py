@@ -87,8 +87,9 @@ class PurchaseMatrix:
             sums = np.zeros((len(shared.value), width))
             for batch in batches:
                 add_terms(batch, shared.value, sums)
-            for shard, part in enumerate(np.array_split(sums.astype(wire_type), shards)):
-                yield pa.record_batch({"shard": np.int32([shard]), "numbers": [part.tobytes()]})
+            for shard, part in enumerate(np.array_split(sums, shards)):
+                numbers = part.astype(wire_type).tobytes()
+                yield pa.record_batch({"shard": np.int32([shard]), "numbers": [numbers]})
 
         def finished(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             totals = {}
@@ -133,3 +134,9 @@ class PurchaseMatrix:
         rows = pa.table({"idx": np.arange(len(factors)), "vector": to_lists(factors)})
         vectors = self.pairs.sparkSession.createDataFrame(rows)
         return self.products.join(vectors, "idx").drop("idx")
+
+    def empty_vectors(self) -> tuple[DataFrame, DataFrame]:
+        """Customers' and products' vectors of length 0, for a matrix with nothing to learn from."""
+        nothing = F.array().cast("array<double>").alias("vector")
+        customers = self.pairs.select("customer_id", nothing).distinct()
+        return customers, self.products.select("product_id", nothing)

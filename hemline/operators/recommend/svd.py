@@ -37,11 +37,11 @@ Basis = TypeVar("Basis", np.ndarray, DataFrame)
 
 @dataclass(frozen=True)
 class Decomposition:
-    """Singular values, the products' loadings ``V`` and the customers' coordinates ``X V``."""
+    """Singular values, the customers' coordinates ``X V`` and the products' loadings ``V``."""
 
     singular_values: list[float]
-    products: DataFrame
     customers: DataFrame
+    products: DataFrame
 
     def loadings(self) -> DataFrame:
         """One row per component, from 1, and product."""
@@ -62,9 +62,7 @@ def decompose(matrix: PurchaseMatrix, settings: RecommenderSettings) -> Decompos
     width = min(matrix.n_products, customers.limit(most).count())
     rank = min(settings.factors, width - 1)
     if rank < 1:
-        nothing = F.array().cast("array<double>").alias("vector")
-        products = matrix.products.select("product_id", nothing)
-        return Decomposition([], products, customers.select("customer_id", nothing))
+        return Decomposition([], *matrix.empty_vectors())
     method = _by_broadcast if matrix.fits_a_task(width) else _by_joins
     return method(matrix, rank, width, settings)
 
@@ -98,7 +96,7 @@ def _by_broadcast(
     directions, values = _iterate(step, start, rank, settings.iterations)
     leading = np.ascontiguousarray(directions[:, :rank])
     return Decomposition(
-        values, matrix.product_vectors(leading), matrix.customer_vectors(leading, project_customers)
+        values, matrix.customer_vectors(leading, project_customers), matrix.product_vectors(leading)
     )
 
 
@@ -124,7 +122,7 @@ def _by_joins(
     start = matrix.products.select("product_id", noise.alias("vector"))
     directions, values = _iterate(step, start, rank, settings.iterations)
     leading = materialise(directions.withColumn("vector", F.slice("vector", 1, rank)), "loadings")
-    return Decomposition(values, leading, times_matrix(leading, "product_id", "customer_id"))
+    return Decomposition(values, times_matrix(leading, "product_id", "customer_id"), leading)
 
 
 def _orthonormal(products: DataFrame, width: int) -> tuple[DataFrame, np.ndarray]:

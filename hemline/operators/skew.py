@@ -1,7 +1,8 @@
-"""Finding the few keys that hold too many rows for one task, and joining around them."""
+"""How much one task is given, and working around the few keys that hold more than that."""
 
 from __future__ import annotations
 
+import math
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -15,6 +16,18 @@ _DEFAULT_GROUP_ROWS = 100_000
 # Any key beyond this many holds less than a thousandth of the rows and takes the ordinary path.
 _MAX_HOT_KEYS = 1_000
 
+_ROWS_IN_ONE_PARTITION = 5_000
+_MAX_PARTITION_ROWS = 1_000_000
+
+
+def iteration_partitions(n_rows: int) -> int:
+    """Into how many partitions an iterative fit cuts its rows.
+
+    Every step waits for all tasks, so their number at first grows with the root of the rows. It
+    does not depend on the cluster, because MLlib seeds its random draws per partition.
+    """
+    return math.ceil(max(math.sqrt(n_rows / _ROWS_IN_ONE_PARTITION), n_rows / _MAX_PARTITION_ROWS))
+
 
 def max_group_rows(table: DataFrame) -> int:
     """The most rows of one group that a single task is given to sort or join."""

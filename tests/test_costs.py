@@ -61,10 +61,9 @@ def test_the_first_channel_can_follow_another_order(log):
 @pytest.mark.parametrize("priced", [{}, {f"{letter}mail": ord(letter) for letter in "aEez"}])
 def test_the_cost_table_prices_the_first_channel(awkward, priced):
     rates = CostRates(cac_by_channel=priced)
-    assert_same_rows(
-        costs.cost_history(awkward.transactions, rates=rates).customers.select("customer_id", "cac"),
-        costs.acquisition_costs(awkward.transactions, rates=rates).select("customer_id", "cac"),
-    )
+    table = costs.cost_history(awkward.transactions, rates=rates).customers
+    by_name = costs.acquisition_costs(awkward.transactions, rates=rates)
+    assert_same_rows(table.select("customer_id", "cac"), by_name.select("customer_id", "cac"))
 
 
 @pytest.mark.parametrize(
@@ -82,7 +81,8 @@ def test_a_contact_log_with_any_row_replaces_the_estimate(spark, log, cases, exp
 
 def test_revenue_that_cancels_out_has_no_cost_percentage(spark):
     lines = [(1, SNAPSHOT, amount) for amount in (0.1, 0.2, -0.3)]
-    customers = costs.cost_history(frame(spark, "customer_id, order_date, revenue", lines)).customers
+    log = frame(spark, "customer_id, order_date, revenue", lines)
+    customers = costs.cost_history(log).customers
     assert by_key(customers, "customer_id", "gross_revenue", "cts_pct_revenue") == {1: (0.0, None)}
 
 

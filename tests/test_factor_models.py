@@ -43,6 +43,11 @@ def dense(pairs) -> np.ndarray:
     return table.fillna(0).to_numpy()
 
 
+@pytest.fixture(scope="module")
+def tribe_model(spark):
+    return FactorModel.fit(tribes(spark), replace(SMALL, factors=3))
+
+
 @pytest.fixture(params=["spark", "strained_spark"])
 def session(request):
     return request.getfixturevalue(request.param)
@@ -74,14 +79,15 @@ def test_best_matches_equal_scoring_every_pair(spark, offers_per_block):
         frame(spark, f"offer string, {shared}", offers),
         "seeker",
         "offer",
-        offers_per_block,
+        offers_per_block=offers_per_block,
     )
     assert lists_of(matches, "seeker", "offer") == expected
 
 
 def test_least_squares_equal_the_textbook_update(awkward):
     pairs = materialise(purchase_pairs(awkward.transactions))
-    customers, products = als.factorise(PurchaseMatrix.of(pairs), replace(SMALL, iterations=2))
+    matrix = PurchaseMatrix.of(pairs)
+    customers, products = als.factorise_by_sums(matrix, replace(SMALL, iterations=2))
 
     def solve(weights: np.ndarray, other: np.ndarray) -> np.ndarray:
         systems = other.T * (1 + weights[:, None, :]) @ other + 0.01 * np.eye(4)
@@ -107,10 +113,9 @@ def test_decomposition_equals_numpy(session, awkward_dir):
     assert stacked(parts.customers, "customer_id") == pytest.approx(weights @ directions)
 
 
-def test_lists_stay_within_a_customers_tribe(session):
-    log = tribes(session)
-    lists = lists_of(FactorModel.fit(log, replace(SMALL, factors=3)).top_lists(4))
-    bought = {(row.customer_id, row.product_id) for row in log.collect()}
+def test_lists_stay_within_a_customers_tribe(spark, tribe_model):
+    lists = lists_of(tribe_model.top_lists(4))
+    bought = {(row.customer_id, row.product_id) for row in tribes(spark).collect()}
     assert len(lists) == 90
     for customer, products in lists.items():
         assert [product[0] for product in products] == [customer[0]] * 4
@@ -163,7 +168,7 @@ def test_approximate_lists_are_full_and_nearly_exact(spark):
     assert rough[-1] == exact[-1]
 
 
-def test_factor_table_indexes_both_kinds(spark):
-    table = FactorModel.fit(tribes(spark), replace(SMALL, iterations=1)).factor_table()
-    shape = table.groupBy("kind").agg(F.count_distinct("idx"), F.max("idx"), F.min(F.size("factors")))
-    assert sorted(shape.collect()) == [("customer", 90, 89, 4), ("product", 30, 29, 4)]
+def test_factor_table_indexes_both_kinds(tribe_model):
+    kinds = tribe_model.factor_table().groupBy("kind")
+    shape = kinds.agg(F.count_distinct("idx"), F.max("idx"), F.min(F.size("factors")))
+    assert sorted(shape.collect()) == [("customer", 90, 89, 3), ("product", 30, 29, 3)]

@@ -47,7 +47,8 @@ def test_upserted_weights_equal_those_of_the_whole_log(store, halves, awkward_di
 
 def test_master_upsert_lists_who_is_new_or_has_moved(spark, store):
     def master(*rows):
-        return frame(spark, "customer_id, segment string, quadrant string, profit_score double", rows)
+        layout = "customer_id, segment string, quadrant string, profit_score double"
+        return frame(spark, layout, rows)
 
     june = master(*[(customer, "loyal", "PROTECT", 50.0) for customer in (1, 2, 3, 4)])
     july = master(

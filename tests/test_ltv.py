@@ -31,7 +31,8 @@ def planted(spark):
         tenure = random.randrange(700)
         revenue = -5.0 if customer % 50 == 0 else math.expm1(tenure / 100 + random.gauss(1, 0.3))
         rows.append((customer, random.choice("ab"), tenure, random.random(), revenue))
-    table = frame(spark, "customer_id, segment string, tenure_days int, monetary double, revenue", rows)
+    layout = "customer_id, segment string, tenure_days int, monetary double, revenue"
+    table = frame(spark, layout, rows)
     constants = {name: F.lit(0) for name in FEATURES if name not in table.columns}
     shares = F.expr("IF(customer_id > 0, map('Tops', monetary, 'tops', 0d, 'a.b', 0d), NULL)")
     features = table.withColumns({**constants, "category_shares": shares})
@@ -137,7 +138,8 @@ def test_a_saved_model_predicts_the_same_and_ignores_new_categories(
     spark, planted, forecast, tmp_path
 ):
     forecast.model.save(spark, str(tmp_path))
-    wider = planted.withColumn("category_shares", F.expr("map_concat(category_shares, map('0', 1d))"))
+    more_shares = F.expr("map_concat(category_shares, map('Capes', 1d))")
+    wider = planted.withColumn("category_shares", more_shares)
     loaded = LtvModel.load(spark, str(tmp_path))
     assert values_of(loaded.with_value(wider)) == values_of(forecast.customers)
 
@@ -151,7 +153,7 @@ def test_any_regressor_can_stand_in(spark, planted):
 
 
 def test_training_on_last_year_sees_no_later_features(spark, awkward, tmp_path):
-    late = F.when(F.col("order_date") >= "2025-01-01", "launched later").otherwise(F.col("category"))
+    late = F.expr("IF(order_date >= '2025-01-01', 'launched later', category)")
     log = awkward.transactions.withColumn("category", late)
     model = value_model.train_on_last_year(log, Settings(ltv=FEW_TREES))
     assert "tops" in model.categories and "launched later" not in model.categories

@@ -82,7 +82,8 @@ def test_quadrant_of_every_tier_and_band(spark):
 
 def test_distribution_lists_empty_quadrants(customer_map):
     def distribution(customers):
-        return by_key(profit.quadrant_distribution(customers), "quadrant", "customers", "pct_of_base")
+        table = profit.quadrant_distribution(customers)
+        return by_key(table, "quadrant", "customers", "pct_of_base")
 
     assert distribution(customer_map) == {
         "PROTECT": (1, 25.0),

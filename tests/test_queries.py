@@ -97,7 +97,8 @@ def results(request, spark, strained_spark, sample_dir, awkward_dir):
         session, folder = setups[data]
         return query(session, folder).toArrow(), folder
 
-    cases = [test.callspec.params for test in request.session.items if test.module is request.module]
+    selected = (test for test in request.session.items if test.module is request.module)
+    cases = [test.callspec.params for test in selected]
     pool = ThreadPoolExecutor(4)
     yield {(case["query"], case["data"]): pool.submit(run, **case) for case in cases}
     pool.shutdown(cancel_futures=True)

@@ -90,7 +90,8 @@ def test_quantity_shapes_taste_only_in_a_log_with_discounts(log):
         return by_key(purchase_pairs(lines), "product_id", "taste_weight")["tee"]
 
     assert weight(log) == pytest.approx(math.log1p(20))
-    assert weight(log.withColumn("discount_rate", F.lit(0.4))) == pytest.approx(0.3 * math.log1p(60))
+    at_outlet_price = log.withColumn("discount_rate", F.lit(0.4))
+    assert weight(at_outlet_price) == pytest.approx(0.3 * math.log1p(60))
 
 
 def test_the_season_filter_follows_a_wider_cut(spark, catalog):
@@ -99,7 +100,8 @@ def test_the_season_filter_follows_a_wider_cut(spark, catalog):
     narrow = RecommenderSettings(season_overfetch=2)
 
     def listed(**options):
-        return lists_of(collaborative.recommend(SuppliedScores(scores), scores, 2, ["SS"], **options))
+        scorer = SuppliedScores(scores)
+        return lists_of(collaborative.recommend(scorer, scores, 2, ["SS"], **options))
 
     assert listed(catalog=catalog) == {"c": ["tee", "vest"]}
     assert listed(catalog=catalog, settings=narrow) == {"c": ["tee"]}
@@ -130,7 +132,8 @@ def test_reranking_without_a_catalog_or_a_range_of_scores(spark):
 
 
 def test_a_cohorts_taste_lists_are_left_as_shortlisted_unless_asked(spark, hybrid):
-    cohort = frame(spark, "customer_id string, quadrant string", [("new", None), ("regular", "INVEST")])
+    quadrants = [("new", None), ("regular", "INVEST")]
+    cohort = frame(spark, "customer_id string, quadrant string", quadrants)
     columns = ["customer_id", "rank", "product_id", "source"]
     assert sorted(hybrid.for_cohort(cohort, size=1).select(*columns, "product_name").collect()) == [
         ("new", 1, "vest", None, None),

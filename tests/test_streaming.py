@@ -55,7 +55,8 @@ def test_ingest_keeps_each_line_once(spark, job_of):
     job.deliver(lines(1, 2, 2))
     job.crash()
     job.deliver(lines(1, 3))
-    assert sorted(row.line_id for row in ingest.read_lines(spark, job.folder).collect()) == [1, 2, 3]
+    loaded = ingest.read_lines(spark, job.folder)
+    assert by_key(loaded, "line_id", "net_revenue") == {1: 5.0, 2: 5.0, 3: 5.0}
     assert spark.conf.getAll == settings
 
 
