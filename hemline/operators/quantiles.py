@@ -1,7 +1,8 @@
 """Exact quantiles of populations too large for one task.
 
-Spark's ``percentile`` gathers a group's distinct values in one task. Here the rows are numbered
-by a distributed sort and only the few at the wanted positions are kept.
+Spark's ``percentile`` gathers a group's distinct values in one task. Here a sample cuts each group
+into slices, an exact count tells which slices hold the wanted positions, and only those few are
+sorted. The sample decides how much work that is, never the result.
 """
 
 from __future__ import annotations
@@ -9,13 +10,16 @@ from __future__ import annotations
 from collections.abc import Sequence
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hemline.functions.columns import literal
 from hemline.operators.ranking import number_large_groups, number_small_groups
-from hemline.operators.skew import max_group_rows
-from hemline.sources.storage import materialise
+from hemline.operators.skew import computed_lookup, max_group_rows
+
+_HALVINGS = 8
+_SLICES = 2**_HALVINGS
+_SAMPLE_ROWS = 16 * _SLICES
 
 # The rank of an approximate quantile is off by at most one in this many values.
 _SKETCH_ACCURACY = 10_000
@@ -33,13 +37,8 @@ def quantile_neighbours(
     The quantile ``p`` of ``n`` rows lies at zero-based position ``(n - 1) * p``. The result has
     the ``by`` columns and ``quantiles``, with one ``(lower, upper, weight)`` per share: the keys
     at or just before and after that position, and how far it lies from the first to the second.
-    Pass ``largest_group`` if an upper bound on the group sizes is at hand; it saves a pass.
+    Rows with a null in ``by`` are in no group. An upper bound as ``largest_group`` saves a pass.
     """
-    rows = rows.select(*by, *key)
-    if largest_group is None:
-        largest_group = rows.groupBy(*by).count().agg(F.max("count")).first()[0] or 0
-    number = number_small_groups if largest_group <= max_group_rows(rows) else number_large_groups
-
     positions, quantiles = [], []
     for share in shares:
         top, bottom = Fraction(share).limit_denominator(10**6).as_integer_ratio()
@@ -50,16 +49,58 @@ def quantile_neighbours(
             f"named_struct('lower', keys[{lower}], 'upper', keys[{upper}],"
             f" 'weight', {scaled} % {bottom} / {bottom})"
         )
+
+    rows = rows.select(*by, *key).dropna(subset=list(by))
+    if largest_group is None:
+        largest_group = rows.groupBy(*by).count().agg(F.max("count")).first()[0] or 0
+    if largest_group <= max_group_rows(rows):
+        numbered = number_small_groups(rows, by, key)
+    else:
+        numbered = _number_slices_at(_sliced(rows, by, key, largest_group), by, key, positions)
     keys = F.map_from_entries(F.collect_list(F.struct("position", F.struct(*key))))
     return (
-        number(rows, by, key)
-        .where(f"position IN ({', '.join(positions)})")
+        numbered.where(f"position IN ({', '.join(positions)})")
         .groupBy(*by, "group_size")
         .agg(keys.alias("keys"))
         .selectExpr(*by, f"array({', '.join(quantiles)}) AS quantiles")
     )
 
 
+def _sliced(rows: DataFrame, by: Sequence[str], key: Sequence[str], largest: int) -> DataFrame:
+    """Add ``slice``, a number that never falls as the key rises, by bisecting sampled keys."""
+    sample = rows.sample(fraction=min(1.0, _SAMPLE_ROWS / largest), seed=0)
+    sampled = sample.groupBy(*by).agg(F.sort_array(F.collect_list(F.struct(*key))).alias("keys"))
+    evenly = f"transform(sequence(0, {_SLICES - 1}), n -> keys[int(n * size(keys) DIV {_SLICES})])"
+    starts = computed_lookup(sampled.selectExpr(*by, f"{evenly} AS starts"))
+    sliced = rows.join(starts, list(by), "left")
+    sliced = sliced.withColumns({"key": F.struct(*key), "slice": F.lit(0)})
+    for step in (2**power for power in reversed(range(_HALVINGS))):
+        ahead = f"slice + {step}"
+        sliced = sliced.withColumn("slice", F.expr(f"IF(key >= starts[{ahead}], {ahead}, slice)"))
+    return sliced.drop("key", "starts")
+
+
+def _number_slices_at(
+    rows: DataFrame, by: Sequence[str], key: Sequence[str], positions: Sequence[str]
+) -> DataFrame:
+    """The rows of the slices that hold ``positions``, with ``position`` and ``group_size``."""
+    group = Window.partitionBy(*by)
+    slices = rows.groupBy(*by, "slice").count()
+    extents = {
+        "before": F.sum("count").over(group.orderBy("slice")) - F.col("count"),
+        "group_size": F.sum("count").over(group),
+    }
+    holds_one = " OR ".join(f"{position} - before BETWEEN 1 AND count" for position in positions)
+    wanted = computed_lookup(slices.withColumns(extents).where(holds_one))
+    largest = wanted.agg(F.max("count")).first()[0] or 0
+    number = number_small_groups if largest <= max_group_rows(rows) else number_large_groups
+
+    near = rows.join(wanted, [*by, "slice"]).withColumnRenamed("group_size", "whole_size")
+    return number(near, [*by, "slice"], key).withColumns(
+        {"position": F.col("before") + F.col("position"), "group_size": F.col("whole_size")}
+    )
+
+
 def interpolated(quantile: Column, value: str) -> Column:
     """The value of one of the ``quantiles`` above, on the line between its neighbours."""
     lower, upper = quantile["lower"][value], quantile["upper"][value]
@@ -94,11 +135,10 @@ def approximate_cuts(value: Column | str, shares: Sequence[float]) -> Column:
 def with_statistics(rows: DataFrame, statistics: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Add the columns of ``statistics``, which has one row per ``by`` group or one in all.
 
-    They are computed here, once: a single row becomes constants, and several a stored table,
-    which Spark broadcasts if its size allows.
+    They are computed here, so later actions do not repeat the work.
     """
     if by:
-        return rows.join(materialise(statistics, "statistics"), list(by))
+        return rows.join(computed_lookup(statistics), list(by))
     (values,) = statistics.collect()
     return rows.withColumns(
         {

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from hemline.operators.recommend import kernels
 from hemline.operators.recommend.interactions import id_index
 from hemline.operators.recommend.matrix import PurchaseMatrix
-from hemline.operators.skew import iteration_partitions
+from hemline.operators.skew import broadcast_if_small, iteration_partitions
 from hemline.settings import RecommenderSettings
 from hemline.sources.storage import materialise
 
@@ -75,7 +75,7 @@ def factorise_by_blocks(
     products = matrix.products.withColumnRenamed("idx", "item")
     ratings = materialise(
         matrix.pairs.join(customers, "customer_id")
-        .join(products, "product_id")
+        .join(broadcast_if_small(products), "product_id")
         .select("user", "item", F.greatest("weight", F.lit(0.0)).alias("rating")),
         "ratings",
     )

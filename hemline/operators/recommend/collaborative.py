@@ -17,6 +17,7 @@ from hemline.operators.recommend.calls import DEFAULT_SIZE, LIST_COLUMNS, cohort
 from hemline.operators.recommend.interactions import PAIR, baskets, id_index, purchase_pairs
 from hemline.operators.recommend.matching import best_matches
 from hemline.operators.recommend.matrix import PurchaseMatrix
+from hemline.operators.skew import broadcast_if_small
 from hemline.schemas import CANDIDATES, CATALOG
 from hemline.settings import RecommenderSettings
 from hemline.sources.storage import materialise
@@ -133,7 +134,7 @@ def shortlist(
     depth = F.when(any_season, length).otherwise(length * settings.season_overfetch)
     return (
         scorer.best(calls, depth)
-        .join(catalog.select("product_id", "season"), "product_id", "left")
+        .join(broadcast_if_small(catalog.select("product_id", "season")), "product_id", "left")
         .where(any_season | F.array_contains("seasons", F.col("season")))
         .drop("season")
         .withColumn("rank", rank_within(["call"], ["rank"]))

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from hemline.operators.history import aggregate
 from hemline.operators.recommend.calls import DEFAULT_SIZE, LIST_COLUMNS, cohort_calls
 from hemline.operators.recommend.interactions import PAIR, baskets, purchase_pairs
 from hemline.operators.recommend.matching import best_matches
+from hemline.operators.skew import broadcast_if_small
 from hemline.schemas import CATALOG
 from hemline.settings import PRICE_TIERS, RecommenderSettings
 from hemline.sources.storage import materialise
@@ -115,12 +117,16 @@ class TasteModel:
         """The same model, allowed to recommend what a customer already has."""
         return replace(self, exclude_bought=False)
 
+    @cached_property
+    def _lookup(self) -> DataFrame:
+        return broadcast_if_small(self.products)
+
     def _feature_weights(self) -> DataFrame:
-        """Per customer, ``entries`` of feature and weight, their ``length``, and the ``total``.
+        """Per customer, weighted ``entries``, their ``length`` and ``total``.
 
         Every product has exactly one price tier, so the tiers add up to the weight of all purchases.
         """
-        bought = self.pairs.where("taste_weight > 0").join(self.products, "product_id")
+        bought = self.pairs.where("taste_weight > 0").join(self._lookup, "product_id")
         # Pairs are distinct, so no customer has more of them than there are products.
         entries = bought.repartition("customer_id").withColumn("feature", F.explode("features"))
         weights = aggregate(entries, ["customer_id", "feature"], {"weight": F.sum("taste_weight")})
@@ -158,7 +164,7 @@ class TasteModel:
             lambda total, name: total + F.coalesce(F.try_element_at("taste", name), zero),
         )
         cosine = F.least(shared / F.sqrt(F.size("features")), F.lit(1.0))
-        listed = candidates.select(*PAIR).distinct().join(self.products, "product_id")
+        listed = candidates.select(*PAIR).distinct().join(self._lookup, "product_id")
         return listed.join(taste, "customer_id").select(*PAIR, cosine.alias("similarity"))
 
     def best(self, calls: DataFrame, depth: Column, full_price_only: Column) -> DataFrame:

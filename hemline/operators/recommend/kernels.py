@@ -12,8 +12,8 @@ from pyspark import cloudpickle
 # These functions travel with their tasks, so executors need not have the library installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Scores are computed this many at a time, which keeps them in the processor's cache.
-_SCORE_CELLS = 250_000
+# Scores are computed this many at a time.
+_SCORE_CELLS = 500_000
 
 
 def _entries(lists: pa.Array) -> tuple[np.ndarray, pa.Array]:
@@ -34,67 +34,113 @@ def to_lists(matrix: np.ndarray) -> pa.Array:
 
 
 def _spread(names: pa.Array, columns: pa.Array, values: pa.Array | None = None) -> np.ndarray:
-    """Lists of names as a matrix over ``columns``, holding ``values`` or else true."""
+    """Lists of names as a matrix over ``columns``, holding ``values`` or else 1."""
     rows, entries = _entries(names)
     found = pc.index_in(entries, columns).fill_null(-1).to_numpy()
     known = found >= 0
-    matrix = np.zeros((len(names), len(columns)), bool if values is None else float)
-    filling = True if values is None else pc.list_flatten(values).to_numpy()[known]
+    matrix = np.zeros((len(names), len(columns)))
+    filling = 1.0 if values is None else pc.list_flatten(values).to_numpy()[known]
     matrix[rows[known], found[known]] = filling
     return matrix
 
 
-def _highest(scores: np.ndarray, depth: np.ndarray, digits: int) -> tuple[np.ndarray, ...]:
-    """Row, column, rounded score and rank of each row's ``depth`` highest finite scores."""
-    cut = scores.shape[1] - min(depth.max(), scores.shape[1])
-    floor = np.partition(scores, cut, axis=1)[:, cut] - 10.0**-digits
-    cells = np.flatnonzero(scores >= np.maximum(floor, np.finfo(float).min)[:, None])
-    rows, columns = np.divmod(cells, scores.shape[1])
-    values = np.round(scores.ravel()[cells], digits) + 0.0
-    order = np.lexsort((-values, rows))
-    rank = np.arange(len(rows)) - np.searchsorted(rows, rows) + 1
-    kept = rank <= depth[rows]
-    return rows[kept], columns[order][kept], values[order][kept], rank[kept].astype(np.int32)
+def _places(rows: np.ndarray) -> np.ndarray:
+    """Each entry's zero-based place among those of its row, for ascending ``rows``."""
+    sizes = np.bincount(rows)
+    return np.arange(len(rows)) - (np.cumsum(sizes) - sizes)[rows]
+
+
+def _leading(scores: np.ndarray, count: int, digits: int) -> tuple[np.ndarray, ...]:
+    """Row, column and rounded value of at least each row's ``count`` highest finite scores."""
+    # The count-th highest maximum of disjoint sets of columns is a cheap bound from below.
+    sets = min(scores.shape[1], 4 * count + 64)
+    whole = scores[:, : scores.shape[1] // sets * sets]
+    maxima = np.sort(whole.reshape(len(scores), -1, sets).max(axis=1))
+    floor = np.maximum(maxima[:, -min(count, sets)] - 10.0**-digits, np.finfo(float).min)
+    cells = np.flatnonzero(scores >= floor[:, None])
+    return *np.divmod(cells, scores.shape[1]), np.round(scores.ravel()[cells], digits) + 0.0
+
+
+def _best_offers(
+    scores: np.ndarray, kinds: np.ndarray, barred: np.ndarray, depth: np.ndarray, digits: int
+) -> tuple[np.ndarray, ...]:
+    """Row, offer, score and rank of each row's ``depth`` best offers.
+
+    ``scores`` has a column per kind of offer, ``kinds`` gives each offer's kind, and ``barred``
+    lists the pairs to leave out, as ``row * len(kinds) + offer``.
+    """
+    sizes = np.bincount(kinds)
+    barred_rows, barred_offers = np.divmod(barred, len(kinds))
+    cells, n_barred = np.unique(barred_rows * len(sizes) + kinds[barred_offers], return_counts=True)
+    scores.ravel()[cells[n_barred == sizes[cells % len(sizes)]]] = -np.inf
+    rows, kind, values = _leading(scores, int(depth.max()), digits)
+
+    # Enough offers to fill a list even if all barred ones are among them. A kind that has so many
+    # puts every lower-scoring kind out of the running.
+    enough = (depth + np.bincount(barred_rows, minlength=len(depth)))[rows]
+    floor = np.full(len(depth), -np.inf)
+    np.maximum.at(floor, rows, np.where(sizes[kind] >= enough, values, -np.inf))
+    taken = np.where(values >= floor[rows], np.minimum(sizes[kind], enough), 0)
+    source = np.repeat(np.arange(len(rows)), taken)
+    members = (np.cumsum(sizes) - sizes)[kind[source]] + _places(source)
+    rows, offers, values = rows[source], np.argsort(kinds, stable=True)[members], values[source]
+
+    order = np.lexsort((offers, -values, rows))
+    order = order[~np.isin(rows * len(kinds) + offers, barred, assume_unique=True)[order]]
+    rank = _places(rows[order]).astype(np.int32) + 1
+    listed = rank <= depth[rows[order]]
+    return *(column[order[listed]] for column in (rows, offers, values)), rank[listed]
 
 
 def best_in_tile(seekers: pa.Table, offers: pa.Table, result: pa.Schema, digits: int) -> pa.Table:
-    """Each seeker's best offers, as ``matching.best_matches`` describes them."""
+    """Each seeker's best offers, as ``matching.best_matches`` describes them.
+
+    Offers with the same vector and tags are of one kind, and are scored once.
+    """
     *carried, offer_id, _, _ = result.names
-    present = seekers.column_names
     if not len(offers):
         return result.empty_table()
     offers = offers.sort_by(offer_id)
     ids = offers[offer_id].combine_chunks()
-    features = pc.unique(pc.list_flatten(offers["features"])) if "features" in present else None
+    features, tags = (
+        pc.unique(pc.list_flatten(offers[name])) if name in offers.column_names else None
+        for name in ("features", "tags")
+    )
 
     def vectors(table: pa.Table) -> np.ndarray:
         if features is None:
             return to_matrix(table["vector"])
         return _spread(table["features"], features, table["vector"])
 
-    offered = np.ascontiguousarray(vectors(offers).T)
-    if "tags" in present:
-        tags = pc.unique(pc.list_flatten(offers["tags"]))
-        offer_tags = _spread(offers["tags"], tags).T.astype(np.float32)
-    if "excluded" in present:
+    def tagged(table: pa.Table) -> np.ndarray:
+        return np.empty((len(table), 0)) if tags is None else _spread(table["tags"], tags)
+
+    offered, offer_tags = vectors(offers), tagged(offers)
+    looks = np.hstack([offered, offer_tags])
+    _, first, kinds = np.unique(looks, axis=0, return_index=True, return_inverse=True)
+    offered, offer_tags = offered[first].T, offer_tags[first].T
+
+    barred = np.empty(0, int)
+    if "excluded" in seekers.column_names:
         excluding, excluded = _entries(seekers["excluded"])
-        excluded = pc.index_in(excluded, ids).fill_null(-1).to_numpy()
-        excluding, excluded = excluding[excluded >= 0], excluded[excluded >= 0]
+        found = pc.index_in(excluded, ids).fill_null(-1).to_numpy()
+        barred = np.sort(pc.unique((excluding * len(ids) + found)[found >= 0]))
 
     parts = [result.empty_table()]
-    step = max(1, _SCORE_CELLS // len(offers))
+    step = max(1, _SCORE_CELLS // max(offered.shape))
     for start in range(0, len(seekers), step):
         some = seekers.slice(start, step)
         scores = vectors(some) @ offered
-        if "tags" in present:
-            scores = np.where(_spread(some["tags"], tags) @ offer_tags > 0, scores, -np.inf)
-        if "excluded" in present:
-            own = slice(*np.searchsorted(excluding, [start, start + step]))
-            scores[excluding[own] - start, excluded[own]] = -np.inf
-        rows, columns, values, rank = _highest(scores, some["depth"].to_numpy(), digits)
-        found = [*some.select(carried).take(rows).columns, ids.take(columns), values, rank]
-        parts.append(pa.table(found, schema=result))
-    return pa.concat_tables(parts).combine_chunks()
+        if tags is not None:
+            scores = np.where(tagged(some) @ offer_tags > 0, scores, -np.inf)
+        low, high = np.searchsorted(barred, np.array([start, start + step]) * len(ids))
+        depth = np.minimum(some["depth"].to_numpy(), len(ids))
+        rows, columns, values, rank = _best_offers(
+            scores, kinds, barred[low:high] - start * len(ids), depth, digits
+        )
+        best = [*some.select(carried).take(rows).columns, ids.take(columns), values, rank]
+        parts.append(pa.table(best, schema=result))
+    return pa.concat_tables(parts)
 
 
 def _basket_entries(baskets: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -17,7 +17,6 @@ from pyspark.sql.types import StructType
 
 from hemline.operators.ranking import top_per_group
 from hemline.operators.recommend.kernels import best_in_tile
-from hemline.sources.storage import materialise
 
 SCORE_DIGITS = 9
 

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from hemline.operators.history import aggregate
 from hemline.operators.recommend.interactions import PAIR, id_index
 from hemline.operators.recommend.kernels import to_lists
+from hemline.operators.skew import broadcast_if_small
 from hemline.sources.storage import materialise
 
 PRODUCT_CELLS_SETTING = "spark.hemline.maxProductCells"
@@ -60,7 +61,7 @@ class PurchaseMatrix:
         tasks = max(
             min(cores, self.n_pairs / _PAIRS_WORTH_A_TASK), self.n_pairs / _MAX_PAIRS_PER_TASK, 1
         )
-        indexed = self.pairs.join(self.products, "product_id")
+        indexed = self.pairs.join(broadcast_if_small(self.products), "product_id")
         items = {"items": F.sort_array(F.collect_list(F.struct("idx", "weight")))}
         rows = aggregate(
             indexed.repartition(math.ceil(tasks), "customer_id"), ["customer_id"], items

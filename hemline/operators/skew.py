@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hemline.functions.columns import is_true
+from hemline.sources.storage import materialise
 
 GROUP_ROWS_SETTING = "spark.hemline.maxGroupRows"
 _DEFAULT_GROUP_ROWS = 100_000
@@ -34,6 +35,22 @@ def max_group_rows(table: DataFrame) -> int:
     return int(table.sparkSession.conf.get(GROUP_ROWS_SETTING, str(_DEFAULT_GROUP_ROWS)))
 
 
+def broadcast_if_small(table: DataFrame, max_rows: int = 200_000) -> DataFrame:
+    """Mark a narrow lookup table for broadcast if it has few rows, so that its join cannot skew.
+
+    A larger one is left to a shuffle join, in which Spark splits oversized partitions.
+    """
+    return F.broadcast(table) if table.count() <= max_rows else table
+
+
+def computed_lookup(table: DataFrame, max_rows: int = 2_000) -> DataFrame:
+    """Compute a costly lookup table once, for broadcast if it has few rows and else in storage."""
+    rows = table.limit(max_rows + 1).toArrow()
+    if len(rows) > max_rows:
+        return materialise(table, "lookup")
+    return F.broadcast(table.sparkSession.createDataFrame(rows, table.schema))
+
+
 def hot_keys(rows: DataFrame, key: str) -> list[Any]:
     """The non-null values of ``key`` with more rows than one task should get, largest first."""
     sizes = rows.where(F.col(key).isNotNull()).groupBy(key).count()

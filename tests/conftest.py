@@ -13,6 +13,8 @@ from hemline.sources.storage import CHECKPOINT_SETTING
 from hemline.sources.tables import Tables
 from tests.awkward import write_awkward_tables
 
+_JVM_OPTIONS = "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
@@ -25,6 +27,8 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         "spark.ui.showConsoleProgress": "false",
         CHECKPOINT_SETTING: str(tmp_path_factory.mktemp("shared")),
     }
+    # The tests are many and tiny, which suits a small heap and the JVM's quick compiler.
+    os.environ.setdefault("SPARK_SUBMIT_OPTS", _JVM_OPTIONS)
     session = build_session("local[4]", options)
     session.sparkContext.setLogLevel("OFF")
     yield session

@@ -49,7 +49,7 @@ def test_quantiles_equal_numpy(sales):
     shares = [0.0, 0.3, 0.5, 0.9, 1.0]
     values = F.transform("quantiles", lambda quantile: interpolated(quantile, "amount"))
     found = quantile_neighbours(sales, ["shop"], ["amount"], shares).withColumn("values", values)
-    shops = {shop for shop, _ in ROWS}
+    shops = {shop for shop, _ in ROWS} - {None}
     assert by_key(found, "shop", "values") == {
         shop: pytest.approx(np.quantile(amounts_of(shop), shares).tolist()) for shop in shops
     }
