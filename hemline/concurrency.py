@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -14,5 +15,5 @@ def run_together(spark: SparkSession, actions: Sequence[Callable[[], Any]]) -> l
     """The results of ``actions``, in order. Their jobs keep the caller's job group and tags."""
     inherit = inheritable_thread_target(spark)
     with ThreadPoolExecutor(max(1, len(actions))) as pool:
-        running = [pool.submit(inherit(action)) for action in actions]
+        running = [pool.submit(copy_context().run, inherit(action)) for action in actions]
         return [action.result() for action in running]

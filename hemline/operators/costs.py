@@ -170,29 +170,25 @@ def _logged_service_costs(contacts: DataFrame, rates: CostRates, name: str) -> D
     return aggregate(cases, ["customer_id"], {name: money_sum(logged_service_cost(rates))})
 
 
-def with_costs(
-    totals: DataFrame,
-    snapshot: Column,
-    contacts: DataFrame | None = None,
-    rates: CostRates = CostRates(),
-) -> DataFrame:
-    """Add acquisition cost, total cost and margin to a table of ``cost_totals``.
+def add_costs(
+    history: CustomerHistory, contacts: DataFrame | None = None, rates: CostRates = CostRates()
+) -> CustomerHistory:
+    """Add acquisition cost, total cost and margin to a history that holds ``cost_totals``.
 
     A contact log with any rows replaces the service estimate for everyone. People who are only in
     that log are added, with their service cost and without revenue or margin.
     """
-    costs = _with_acquisition_cost(totals, snapshot, rates)
+    costs = _with_acquisition_cost(history.customers, instant(history.snapshot), rates)
     if contacts is not None and not contacts.isEmpty():
         logged = _logged_service_costs(contacts, rates, "cost_service")
         costs = costs.drop("cost_service").join(logged, "customer_id", "full")
         costs = costs.fillna(0.0, list(COMPONENTS))
     costs = costs.withColumn("total_cost_to_serve", money(F.expr(" + ".join(COMPONENTS))))
-    return costs.withColumns(
-        {
-            "gross_margin": money(F.col("gross_revenue") - F.col("total_cost_to_serve")),
-            "cts_pct_revenue": percentage("total_cost_to_serve", "gross_revenue"),
-        }
-    )
+    margin = {
+        "gross_margin": money(F.col("gross_revenue") - F.col("total_cost_to_serve")),
+        "cts_pct_revenue": percentage("total_cost_to_serve", "gross_revenue"),
+    }
+    return replace(history, customers=costs.withColumns(margin))
 
 
 def cost_history(
@@ -203,9 +199,7 @@ def cost_history(
 ) -> CustomerHistory:
     """Every customer's costs and margin, without a segment."""
     lines = TRANSACTIONS.conform(transactions)
-    history = customer_history(lines, cost_totals(lines, rates), snapshot)
-    costed = with_costs(history.customers, instant(history.snapshot), contacts, rates)
-    return replace(history, customers=costed)
+    return add_costs(customer_history(lines, cost_totals(lines, rates), snapshot), contacts, rates)
 
 
 def cost_to_serve(

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hemline.concurrency import run_together
-from hemline.functions.numbers import rounded
+from hemline.functions.numbers import reported_mean, reported_sum, rounded
 from hemline.operators import ltv
 from hemline.operators.history import aggregate
 from hemline.operators.ltv_features import FEATURES, category_features
@@ -209,6 +209,27 @@ def held_out_error(held_out: DataFrame) -> float:
     return per_fold.agg(rounded(F.avg("error"), _METRIC_DIGITS)).first()[0]
 
 
+def tier_backtest(held_out: DataFrame, settings: LtvSettings = LtvSettings()) -> DataFrame:
+    """What the customers put in each tier by held-out predictions really went on to spend.
+
+    The model predicts a typical customer's revenue, which lies below the mean of a long-tailed
+    one. ``avg_realised`` over ``avg_predicted`` is the factor to allow for in a budget.
+    """
+    values = held_out.select(
+        F.expm1("held_out_prediction").alias("predicted_ltv_12m"),
+        F.expm1("target").alias("realised"),
+    )
+    totals = {
+        "customers": F.count("*"),
+        "buying_share": F.count_if(F.col("realised") > 0) / F.count("*"),
+        "avg_predicted": reported_mean("predicted_ltv_12m"),
+        "avg_realised": reported_mean("realised"),
+        "total_realised": reported_sum("realised"),
+    }
+    tiers = aggregate(ltv.with_tiers(values, settings), ["ltv_tier"], totals)
+    return tiers.orderBy(F.desc("avg_predicted"))
+
+
 def predict(
     model: LtvModel, features: DataFrame, settings: LtvSettings = LtvSettings()
 ) -> DataFrame:

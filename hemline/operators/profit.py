@@ -11,10 +11,12 @@ bronze or silver     REDUCE                      HARVEST
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hemline.concurrency import run_together
 from hemline.functions.columns import first_match, lookup
 from hemline.functions.numbers import (
     clipped,
@@ -53,22 +55,21 @@ def with_bands(
     return customers.withColumn("profitability_band", band(margin, cuts))
 
 
-def quadrant() -> Column:
-    """The quadrant of an ``ltv_tier`` and a ``profitability_band``; REDUCE for unknown ones."""
+def with_quadrant(customers: DataFrame) -> DataFrame:
+    """Add ``quadrant``. A missing ``ltv_tier`` is bronze; an unheard-of tier or band, REDUCE."""
     tier, margin_band = F.col("ltv_tier"), F.col("profitability_band")
     valuable, earning = tier.isin("gold", "platinum"), margin_band.isin("medium", "high")
-    return (
+    quadrant = (
         F.when(valuable & earning, "PROTECT")
         .when(valuable & margin_band.isin("negative", "low"), "INVEST")
         .when(tier.isin("bronze", "silver") & earning, "HARVEST")
         .otherwise("REDUCE")
     )
+    return customers.fillna({"ltv_tier": "bronze"}).withColumn("quadrant", quadrant)
 
 
-def with_profit_score(
-    customers: DataFrame, settings: ProfitSettings = ProfitSettings()
-) -> DataFrame:
-    """Add ``profit_score``, from 0 to 100: value, margin and RFM score, each scaled min to max."""
+def profit_score(customers: DataFrame, settings: ProfitSettings = ProfitSettings()) -> Column:
+    """From 0 to 100: value, margin and RFM score, each scaled over its range in ``customers``."""
     zero = F.lit(0.0)
     terms = [
         (F.coalesce("predicted_ltv_12m", zero), settings.ltv_weight),
@@ -80,9 +81,7 @@ def with_profit_score(
         min_max_scaled(value, F.lit(low or 0.0), F.lit(high or 0.0)) * (100 * weight)
         for (value, weight), (low, high) in zip(terms, ranges)
     )
-    return customers.withColumn("profit_score", half_even(score, 1, guard_digits=10)).withColumn(
-        "profit_score", clipped(F.col("profit_score"), 0.0, 100.0)
-    )
+    return half_even(clipped(score, 0.0, 100.0), 1, guard_digits=10)
 
 
 def place_customers(
@@ -91,18 +90,24 @@ def place_customers(
     settings: ProfitSettings = ProfitSettings(),
     n_customers: int | None = None,
 ) -> DataFrame:
-    """Add band, quadrant, action and score to customers with RFM, value and cost columns.
+    """The profit map of customers that have the RFM, value and cost columns.
 
     A customer without a value counts as bronze, and one without costs as having no margin.
     """
-    stored = materialise(customers.fillna({"ltv_tier": "bronze"}), "customers")
-    banded = with_bands(stored, F.coalesce("gross_margin", F.lit(0.0)), settings, n_customers)
-    actions = {name: campaign.quadrant_action for name, campaign in playbook.items()}
-    return (
-        with_profit_score(banded, settings)
-        .withColumn("quadrant", quadrant())
-        .withColumn("quadrant_action", lookup(F.col("quadrant"), actions).cast("string"))
+    known = [name for name in PROFIT_MAP.types if name in customers.columns]
+    stored = materialise(customers.select(*known), "customers")
+    margin = F.coalesce("gross_margin", F.lit(0.0))
+    banded, score = run_together(
+        stored.sparkSession,
+        [
+            partial(with_bands, stored, margin, settings, n_customers),
+            partial(profit_score, stored, settings),
+        ],
     )
+    actions = {name: campaign.quadrant_action for name, campaign in playbook.items()}
+    action = lookup(F.col("quadrant"), actions).cast("string")
+    placed = with_quadrant(banded).withColumns({"quadrant_action": action, "profit_score": score})
+    return placed.select(*PROFIT_MAP.types)
 
 
 def profit_map(
@@ -117,7 +122,7 @@ def profit_map(
     for schema, table in ((LTV_PREDICTIONS, values), (CUSTOMER_COSTS, costs)):
         stage = schema.conform(table).select(*schema.required)
         customers = customers.join(stage, "customer_id", "left")
-    return place_customers(customers, playbook, settings).select(*PROFIT_MAP.types)
+    return place_customers(customers, playbook, settings)
 
 
 def approximate_quadrants(
@@ -137,13 +142,13 @@ def approximate_quadrants(
     tier_cuts = sketch(values, "predicted_ltv_12m", "ltv", settings.ltv.tier_cuts)
     band_cuts = sketch(earning, "gross_margin", "margin", settings.profit.band_cuts)
     cuts = {name: F.lit(cut).cast("double") for name, cut in (tier_cuts | band_cuts).items()}
-    return (
+    customers = (
         values.select("customer_id", "predicted_ltv_12m")
         .join(margins, "customer_id", "right")
         .withColumn("ltv_tier", ltv.tier(F.col("predicted_ltv_12m"), list(tier_cuts.values())))
         .withColumn("profitability_band", band(F.col("gross_margin"), list(band_cuts.values())))
-        .withColumns({"quadrant": quadrant(), **cuts})
     )
+    return with_quadrant(customers).withColumns(cuts)
 
 
 def best_first() -> list[Column]:

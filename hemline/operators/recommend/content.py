@@ -122,9 +122,9 @@ class TasteModel:
         return broadcast_if_small(self.products)
 
     def _feature_weights(self) -> DataFrame:
-        """Per customer, weighted ``entries``, their ``length`` and ``total``.
+        """Per customer: ``entries`` of feature and weight, their ``length`` and ``total``.
 
-        Every product has exactly one price tier, so the tiers add up to the weight of all purchases.
+        Every product has one price tier, so the tiers add up to the weight of all purchases.
         """
         bought = self.pairs.where("taste_weight > 0").join(self._lookup, "product_id")
         # Pairs are distinct, so no customer has more of them than there are products.

@@ -76,3 +76,20 @@ def rerank_impact(
         "avg_margin_pct": F.avg("margin_pct"),
     }
     return aggregate(slots.join(traits, "product_id", "left"), ["quadrant", "stage"], totals)
+
+
+def product_exposure(lists: DataFrame, catalog: DataFrame) -> DataFrame:
+    """How many lists show each product, how many open with it, and whether it ``is_listed``.
+
+    Catalog products that no list shows get a row too, as do shown ones that the catalog lacks.
+    """
+    totals = {
+        "lists": F.count("*"),
+        "first_places": F.count_if(F.col("rank") == 1),
+        "avg_rank": F.avg("rank"),
+    }
+    return (
+        catalog.select("product_id", F.lit(True).alias("is_listed"))
+        .join(aggregate(lists, ["product_id"], totals), "product_id", "full")
+        .fillna({"is_listed": False, "lists": 0, "first_places": 0})
+    )

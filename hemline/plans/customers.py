@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -52,11 +53,11 @@ def costed_customers(
     """Every buyer and caller with the RFM and cost columns, and any ``extra_totals``."""
     lines = TRANSACTIONS.conform(transactions)
     totals = {**costs.cost_totals(lines, settings.costs), **extra_totals(lines)}
-    history = _scored(lines, totals, snapshot, settings)
-    at = instant(history.snapshot)
-    return replace(
-        history, customers=costs.with_costs(history.customers, at, contacts, settings.costs)
-    )
+    return costs.add_costs(_scored(lines, totals, snapshot, settings), contacts, settings.costs)
+
+
+def _tiers(values: DataFrame, settings: Settings) -> DataFrame:
+    return ltv.with_tiers(values.select("customer_id", "predicted_ltv_12m"), settings.ltv)
 
 
 def mapped_customers(
@@ -64,19 +65,45 @@ def mapped_customers(
     values: DataFrame,
     snapshot: Moment | None = None,
     settings: Settings = Settings(),
-    extra_totals: TotalsOf = _no_totals,
-) -> CustomerHistory:
-    """Every buyer on the profit map, given a table of ``predicted_ltv_12m``.
+) -> DataFrame:
+    """The profit map of every buyer, given a table of ``predicted_ltv_12m``.
 
     Value tiers are cut over all of ``values``, also over people who are not in the log.
     """
     history, tiers = run_together(
         transactions.sparkSession,
         [
-            lambda: costed_customers(transactions, None, snapshot, settings, extra_totals),
-            lambda: ltv.with_tiers(values.select("customer_id", "predicted_ltv_12m"), settings.ltv),
+            partial(costed_customers, transactions, None, snapshot, settings),
+            partial(_tiers, values, settings),
         ],
     )
     valued = history.customers.join(tiers, "customer_id", "left")
-    placed = profit.place_customers(valued, settings.playbook, settings.profit, history.n_customers)
-    return replace(history, customers=placed)
+    return profit.place_customers(valued, settings.playbook, settings.profit, history.n_customers)
+
+
+def customer_quadrants(
+    transactions: DataFrame,
+    values: DataFrame,
+    snapshot: Moment | None = None,
+    settings: Settings = Settings(),
+    extra_totals: TotalsOf = _no_totals,
+) -> CustomerHistory:
+    """Every buyer's costs, value and ``quadrant`` as on that map, and any ``extra_totals``.
+
+    Quadrants do not depend on RFM, so this saves counting orders and ranking on three measures.
+    """
+
+    def banded() -> CustomerHistory:
+        lines = TRANSACTIONS.conform(transactions)
+        totals = {**costs.cost_totals(lines, settings.costs), **extra_totals(lines)}
+        history = costs.add_costs(customer_history(lines, totals, snapshot), rates=settings.costs)
+        customers = profit.with_bands(
+            history.customers, settings=settings.profit, n_customers=history.n_customers
+        )
+        return replace(history, customers=customers)
+
+    history, tiers = run_together(
+        transactions.sparkSession, [banded, partial(_tiers, values, settings)]
+    )
+    valued = history.customers.join(tiers, "customer_id", "left")
+    return replace(history, customers=profit.with_quadrant(valued))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hemline.plans.report import JobReport, report
 from hemline.sources import exports
-from hemline.sources.storage import materialise
+from hemline.sources.storage import materialise, require_apart
 
 
 def ingest_lines(lines: DataFrame, output: str, quarantine: str) -> JobReport:
@@ -21,4 +21,6 @@ def ingest_lines(lines: DataFrame, output: str, quarantine: str) -> JobReport:
 
 def run_ingest_job(spark: SparkSession, folder: str, output: str, quarantine: str) -> JobReport:
     """Load every CSV export under a folder, and set aside the lines that cannot be loaded."""
+    require_apart(spark, output, folder, quarantine)
+    require_apart(spark, quarantine, folder, output)
     return ingest_lines(exports.read_export_lines(spark, folder), output, quarantine)

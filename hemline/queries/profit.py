@@ -5,31 +5,33 @@ Known forward revenue serves as lifetime value here, so these results involve no
 
 from __future__ import annotations
 
-from typing import Any
-
 from pyspark.sql import DataFrame, SparkSession
 
 from hemline.functions.dates import instant
 from hemline.operators import campaigns, costs, ltv, profit
 from hemline.operators.history import CustomerHistory
-from hemline.plans.customers import mapped_customers
+from hemline.plans.customers import customer_quadrants, mapped_customers
 from hemline.plans.targeting import save_audiences
-from hemline.schemas import PROFIT_MAP
-from hemline.settings import Settings
+from hemline.settings import PLAYBOOK, Playbook, Settings
 from hemline.sources.storage import scratch_path
 from hemline.sources.tables import Tables
 
 
-def map_by_labels(tables: Tables, **options: Any) -> CustomerHistory:
-    """``mapped_customers`` of a folder's log, with its labels as the values."""
-    return mapped_customers(tables.transactions, ltv.labels_as_values(tables.labels), **options)
+def map_by_labels(tables: Tables, playbook: Playbook = PLAYBOOK) -> DataFrame:
+    """The profit map of a folder's log, with its labels as the values."""
+    values = ltv.labels_as_values(tables.labels)
+    return mapped_customers(tables.transactions, values, settings=Settings(playbook=playbook))
+
+
+def quadrants_by_labels(tables: Tables) -> CustomerHistory:
+    """The quadrants of that map, without its RFM columns and scores."""
+    return customer_quadrants(tables.transactions, ltv.labels_as_values(tables.labels))
 
 
 def profit_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every customer's band, quadrant, action and profit score."""
     tables = Tables(spark, data_dir)
-    history = map_by_labels(tables, settings=Settings(playbook=tables.playbook))
-    return history.customers.select(*PROFIT_MAP.types)
+    return map_by_labels(tables, tables.playbook)
 
 
 def profit_bands(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +55,7 @@ def profit_quadrant_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profit_segment_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the RFM segments spread over the quadrants."""
-    return profit.segment_crosstab(map_by_labels(Tables(spark, data_dir)).customers)
+    return profit.segment_crosstab(map_by_labels(Tables(spark, data_dir)))
 
 
 def profit_top_targets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,25 +65,25 @@ def profit_top_targets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quadrant_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer base by quadrant."""
-    return profit.quadrant_distribution(map_by_labels(Tables(spark, data_dir)).customers)
+    return profit.quadrant_distribution(quadrants_by_labels(Tables(spark, data_dir)).customers)
 
 
 def campaign_briefs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each quadrant's 500 best customers, with the objective, tactics and KPIs of its campaign."""
     tables = Tables(spark, data_dir)
-    master = map_by_labels(tables).customers.select(*PROFIT_MAP.types)
-    return campaigns.campaign_briefs(master, playbook=tables.playbook)
+    return campaigns.campaign_briefs(map_by_labels(tables), playbook=tables.playbook)
 
 
 def segment_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profit and loss by segment and quadrant, for management."""
-    master = map_by_labels(Tables(spark, data_dir)).customers.select(*PROFIT_MAP.types)
-    return campaigns.segment_report(master)
+    return campaigns.segment_report(map_by_labels(Tables(spark, data_dir)))
 
 
 def quadrant_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each quadrant's campaign measures before any campaign has run."""
-    history = map_by_labels(Tables(spark, data_dir), extra_totals=campaigns.kpi_totals)
+    tables = Tables(spark, data_dir)
+    values = ltv.labels_as_values(tables.labels)
+    history = customer_quadrants(tables.transactions, values, extra_totals=campaigns.kpi_totals)
     return campaigns.quadrant_kpis(history.customers)
 
 
@@ -89,11 +91,12 @@ def acquisition_channel_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the customers of each acquisition channel are worth, against what they cost to win."""
     tables = Tables(spark, data_dir)
     channels = costs.first_channels(tables.transactions).select("customer_id", "first_channel")
-    return campaigns.channel_value(map_by_labels(tables).customers.join(channels, "customer_id"))
+    customers = quadrants_by_labels(tables).customers
+    return campaigns.channel_value(customers.join(channels, "customer_id"))
 
 
 def activation_audiences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Complete customer lists for loyalty, migration, reactivation and advertising exclusion."""
-    history = map_by_labels(Tables(spark, data_dir))
+    history = quadrants_by_labels(Tables(spark, data_dir))
     members = campaigns.audiences(history.customers, instant(history.snapshot))
     return save_audiences(members, scratch_path(spark, "audiences"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from hemline.concurrency import run_together
@@ -14,9 +16,8 @@ from hemline.operators.recommend.hybrid import HybridRecommender
 from hemline.operators.recommend.interactions import PAIR
 from hemline.operators.recommend.matrix import PurchaseMatrix
 from hemline.operators.recommend.rerank import multipliers, rerank
-from hemline.queries.profit import map_by_labels
-from hemline.schemas import PROFIT_MAP
-from hemline.settings import RecommenderSettings, Settings
+from hemline.queries.profit import quadrants_by_labels
+from hemline.settings import RecommenderSettings
 from hemline.sources.storage import materialise
 from hemline.sources.tables import Tables
 
@@ -132,7 +133,7 @@ def rerank_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 def rerank_by_quadrant(spark: SparkSession, data_dir: str) -> DataFrame:
     """The web shop's lists, each re-ranked by the strategy of its customer's quadrant."""
     tables = Tables(spark, data_dir)
-    lists = rerank(tables.candidates, map_by_labels(tables).customers, tables.catalog)
+    lists = rerank(tables.candidates, quadrants_by_labels(tables).customers, tables.catalog)
     return lists.select(*_RERANKED_COLUMNS, "quadrant")
 
 
@@ -147,24 +148,23 @@ def hybrid_routing(spark: SparkSession, data_dir: str) -> DataFrame:
     return interactions.routes(Tables(spark, data_dir).transactions.select(*PAIR).distinct())
 
 
-def master_and_recommender(
-    tables: Tables, scores: DataFrame | None = None, settings: Settings = Settings()
+def _cohort_and_recommender(
+    tables: Tables, scores: DataFrame | None = None
 ) -> tuple[DataFrame, HybridRecommender]:
-    """A folder's profit map and hybrid recommender, built side by side."""
     history, recommender = run_together(
         tables.transactions.sparkSession,
         [
-            lambda: map_by_labels(tables, settings=settings),
-            lambda: HybridRecommender.fit(tables.transactions, tables.catalog, scores=scores),
+            partial(quadrants_by_labels, tables),
+            partial(HybridRecommender.fit, tables.transactions, tables.catalog, scores=scores),
         ],
     )
-    return history.customers.select(*PROFIT_MAP.types), recommender
+    return history.customers, recommender
 
 
 def recommendation_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profit-aware spring-summer lists for the whole customer base, from both fitted models."""
-    master, recommender = master_and_recommender(Tables(spark, data_dir))
-    return recommender.for_cohort(master, seasons=["SS"])
+    cohort, recommender = _cohort_and_recommender(Tables(spark, data_dir))
+    return recommender.for_cohort(cohort, seasons=["SS"])
 
 
 def hybrid_recommend_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -179,5 +179,11 @@ def hybrid_recommend_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 def hybrid_recommend_from_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profit-aware lists from the web shop's scores, or from taste where history is thin."""
     tables = Tables(spark, data_dir)
-    master, recommender = master_and_recommender(tables, tables.candidates)
-    return recommender.for_cohort(master, rerank_content=True)
+    cohort, recommender = _cohort_and_recommender(tables, tables.candidates)
+    return recommender.for_cohort(cohort, rerank_content=True)
+
+
+def recommendation_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often those lists show each product, for planning stock and spotting the unseen."""
+    lists = hybrid_recommend_from_scores(spark, data_dir)
+    return evaluation.product_exposure(lists, Tables(spark, data_dir).catalog)

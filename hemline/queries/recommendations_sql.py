@@ -217,3 +217,9 @@ HYBRID_LISTS = f"""
 SELECT customer_id, rank, product_id, score, reranked_score, source, quadrant
 FROM ({reranked(_SHORTLISTS, "customer_id", "rank <= 10")})
 """
+
+PRODUCT_EXPOSURE = f"""
+SELECT product_id, bool_or(c.product_id IS NOT NULL) AS is_listed, count(rank) AS lists,
+       count(*) FILTER (rank = 1) AS first_places, avg(rank) AS avg_rank
+FROM product_catalog c FULL JOIN ({HYBRID_LISTS}) USING (product_id) GROUP BY ALL
+"""

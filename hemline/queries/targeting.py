@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
+from hemline.concurrency import run_together
+from hemline.operators.recommend.hybrid import HybridRecommender
 from hemline.plans.report import report
 from hemline.plans.targeting import TargetingBundle, describe_outputs, run_targeting
-from hemline.queries.recommendations import master_and_recommender
+from hemline.queries.profit import map_by_labels
 from hemline.settings import Settings
 from hemline.sources.storage import scratch_path
 from hemline.sources.tables import Tables
@@ -27,10 +31,13 @@ def targeting_job_with_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def targeting_bundle_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Save master, report, briefs and those lists as CSV, and describe what reads back."""
+    """Save master, report, briefs and recommendations as CSV, and describe what reads back."""
     tables = Tables(spark, data_dir)
-    settings = Settings(playbook=tables.playbook)
-    master, recommender = master_and_recommender(tables, tables.candidates, settings)
+    fit = partial(HybridRecommender.fit, tables.transactions, tables.catalog)
+    master, recommender = run_together(
+        spark,
+        [partial(map_by_labels, tables, tables.playbook), partial(fit, scores=tables.candidates)],
+    )
     lists = recommender.for_cohort(master, rerank_content=True)
-    bundle = TargetingBundle.from_master(master, lists, playbook=settings.playbook)
+    bundle = TargetingBundle.from_master(master, lists, playbook=tables.playbook)
     return describe_outputs(spark, bundle.save(scratch_path(spark, "bundle")))

@@ -72,6 +72,11 @@ def ltv_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return held_out.withColumn("cv_mae_log", F.lit(ltv_model.held_out_error(held_out)))
 
 
+def ltv_tier_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted against realised revenue in each value tier, on customers the model did not see."""
+    return ltv_model.tier_backtest(ltv_model.cross_validate(_training_table(spark, data_dir)))
+
+
 def ltv_fit_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much better the model fits than the RFM segment alone."""
     training = _training_table(spark, data_dir)

@@ -23,6 +23,7 @@ from hemline.functions.columns import first_match
 from hemline.operators.ranking import number_large_groups
 from hemline.operators.skew import skew_safe_join
 from hemline.schemas import TRANSACTIONS
+from hemline.sources.csv import count_quotes
 
 LINE_KEY = ("file_name", "line_no")
 EXPORT_TYPES = {
@@ -57,7 +58,7 @@ def read_export_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def _fields(line: Column) -> Column:
     """A line's fields, unquoted but not yet trimmed; null if a quote is left open."""
-    quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
+    quotes = count_quotes(line)
     raw = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD), 1)
 
     def unquoted(field: Column) -> Column:

@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import lru_cache
 from typing import Any
 
@@ -11,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_scoped_folder: ContextVar[str | None] = ContextVar("scratch folder", default=None)
+
 
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     """The Hadoop file system that holds ``path``, and the path as it knows it."""
@@ -24,6 +29,24 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def require_apart(spark: SparkSession, output: str, *others: str | None) -> None:
+    """Refuse an output folder that is or holds another path, which overwriting would destroy."""
+
+    def qualified(path: str) -> str:
+        system, location = _locate(spark, path)
+        return system.makeQualified(location).toString().rstrip("/") + "/"
+
+    for path in filter(None, others):
+        if qualified(path).startswith(qualified(output)):
+            raise ValueError(f"writing to {output} would overwrite {path}")
+
+
+def split_size(spark: SparkSession) -> int:
+    """The most bytes of a file that Spark likes to give to one task."""
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    return spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(size)
+
+
 def count_matches(spark: SparkSession, pattern: str) -> int:
     """How many paths match a glob pattern."""
     system, location = _locate(spark, pattern)
@@ -87,7 +110,24 @@ def _run_folder(spark: SparkSession, parent: str) -> str:
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path in the shared folder, for data that only this application needs."""
-    return f"{_run_folder(spark, shared_folder(spark))}/{label}-{uuid.uuid4().hex}"
+    parent = _scoped_folder.get() or _run_folder(spark, shared_folder(spark))
+    return f"{parent}/{label}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch data made inside the block when it ends, not when the application does.
+
+    This is for long-lived applications. DataFrames built in the block are of no use after it.
+    """
+    own_folder = scratch_path(spark, "scope")
+    outer = _scoped_folder.set(own_folder)
+    try:
+        yield
+    finally:
+        _scoped_folder.reset(outer)
+        system, location = _locate(spark, own_folder)
+        system.delete(location, True)
 
 
 def materialise(table: DataFrame, label: str = "table") -> DataFrame:

@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from hemline.sources.storage import scratch_scope
 from hemline.streaming.runtime import start
 
 
@@ -23,7 +24,9 @@ def start_answering(
     """
 
     def append(batch_requests: DataFrame, batch: int) -> None:
-        answer(batch_requests).write.parquet(f"{folder}/answers/batch={batch}", mode="overwrite")
+        with scratch_scope(requests.sparkSession):
+            answers = answer(batch_requests)
+            answers.write.parquet(f"{folder}/answers/batch={batch}", mode="overwrite")
 
     return start(requests.sparkSession, requests.writeStream.foreachBatch(append), folder, every)
 

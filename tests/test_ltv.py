@@ -1,7 +1,6 @@
 from __future__ import annotations
 
 import math
-from dataclasses import replace
 from random import Random
 
 import numpy as np
@@ -44,6 +43,11 @@ def forecast(planted):
     return ltv_model.forecast(planted, FEW_TREES)
 
 
+@pytest.fixture(scope="module")
+def held_out(planted):
+    return ltv_model.cross_validate(planted, FEW_TREES)
+
+
 def values_of(customers) -> dict:
     return by_key(customers, "customer_id", "predicted_ltv_12m")
 
@@ -102,15 +106,23 @@ def test_a_rerun_on_other_partitions_repeats_the_model(planted, forecast):
     assert values_of(again) == values_of(forecast.customers)
 
 
-def test_a_fold_is_predicted_without_its_own_labels(planted):
-    def first_fold(features):
-        held_out = ltv_model.cross_validate(features, replace(FEW_TREES, max_trees=2))
-        return by_key(held_out.where("fold = 0"), "customer_id", "held_out_prediction")
+def test_a_fold_is_predicted_without_its_own_labels(planted, held_out):
+    def first_fold(table):
+        return by_key(table.where("fold = 0"), "customer_id", "held_out_prediction")
 
-    honest = first_fold(planted)
-    spoiled = F.when(F.col("customer_id").isin(*honest), 99.0).otherwise(F.col("target"))
+    honest = first_fold(held_out)
+    target = F.when(F.col("customer_id").isin(*honest), 99.0).otherwise(F.col("target"))
+    spoiled = ltv_model.cross_validate(planted.withColumn("target", target), FEW_TREES)
     assert 150 < len(honest) < 250
-    assert first_fold(planted.withColumn("target", spoiled)) == honest
+    assert first_fold(spoiled) == honest
+
+
+def test_higher_tiers_go_on_to_spend_more(planted, held_out):
+    tiers = ltv_model.tier_backtest(held_out).toPandas()
+    assert tuple(tiers.ltv_tier) == ltv.TIERS[::-1] and tiers.customers.sum() == 588
+    assert tiers.avg_realised.is_monotonic_decreasing
+    revenue = planted.where("revenue > -1").agg(F.sum("revenue")).first()[0]
+    assert tiers.total_realised.sum() == pytest.approx(revenue, abs=0.02)
 
 
 def test_how_many_trees_are_grown(planted):

@@ -77,7 +77,7 @@ def test_quadrant_of_every_tier_and_band(spark):
     }
     cases = [(tier, *case) for tier, row in expected.items() for case in zip(bands, row)]
     grid = frame(spark, "ltv_tier string, profitability_band string, expected string", cases)
-    assert grid.where(profit.quadrant() != F.col("expected")).collect() == []
+    assert profit.with_quadrant(grid).where("quadrant != expected").collect() == []
 
 
 def test_distribution_lists_empty_quadrants(customer_map):

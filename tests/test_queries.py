@@ -84,6 +84,7 @@ STATEMENTS = {
     recommendations.rerank_impact: recommendations_sql.RERANK_IMPACT,
     recommendations.hybrid_routing: recommendations_sql.ROUTES,
     recommendations.hybrid_recommend_from_scores: recommendations_sql.HYBRID_LISTS,
+    recommendations.recommendation_exposure: recommendations_sql.PRODUCT_EXPOSURE,
     targeting.targeting_bundle_export: targeting_sql.BUNDLE_CONTENTS,
 }
 

@@ -8,6 +8,7 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
+from hemline.concurrency import run_together
 from hemline.plans.ingest import run_ingest_job
 from hemline.schemas import CATALOG, TRANSACTIONS, MissingColumnsError
 from hemline.sources import storage
@@ -108,6 +109,17 @@ def test_intermediate_tables_go_to_the_checkpoint_folder(spark):
     assert all(spark.conf.get(storage.CHECKPOINT_SETTING) in path for path in stored.inputFiles())
 
 
+def test_a_scope_removes_its_own_scratch_data_and_no_other(spark):
+    def stored_file() -> str:
+        return storage.materialise(spark.range(1)).inputFiles()[0]
+
+    before = stored_file()
+    with storage.scratch_scope(spark):
+        (inside,) = run_together(spark, [stored_file])
+        assert storage.exists(spark, inside)
+    assert storage.exists(spark, before) and not storage.exists(spark, inside)
+
+
 def test_a_cluster_must_name_its_checkpoint_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=storage.CHECKPOINT_SETTING):
