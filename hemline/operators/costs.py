@@ -144,7 +144,7 @@ def _first_cac(lines: DataFrame, rates: CostRates) -> Column:
     priced = sorted(rates.cac_by_channel)
     tests = [test for name in priced for test in (channel < name, channel == name)]
     place = first_match(((test, place) for place, test in enumerate(tests)), len(tests))
-    stretched = (F.col("order_date") - instant("2000-01-01")) * (len(tests) + 1)
+    stretched = F.try_multiply(F.col("order_date") - instant("2000-01-01"), F.lit(len(tests) + 1))
     touch = F.coalesce(stretched, days(_AFTER_ANY_DATE)) + F.expr("INTERVAL 1 MICROSECOND") * place
     first = F.min_by(channel_cac(channel, rates), F.when(channel.isNotNull(), touch))
     return F.coalesce(first, F.lit(rates.default_cac))

@@ -8,10 +8,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hemline.functions.columns import rank_within
+from hemline.operators.skew import computed_lookup
 from hemline.sources.storage import materialise
 
 Order = Sequence[Column | str]
 
+_MAX_BROADCAST_RUNS = 100_000
+
 
 def number_small_groups(rows: DataFrame, by: Sequence[str], order: Order) -> DataFrame:
     """Add ``position`` (from 1) and ``group_size``, giving each group to one task."""
@@ -25,18 +28,27 @@ def number_small_groups(rows: DataFrame, by: Sequence[str], order: Order) -> Dat
 def number_large_groups(rows: DataFrame, by: Sequence[str], order: Order) -> DataFrame:
     """Add ``position`` (from 1) and ``group_size``, spreading each group over many tasks.
 
-    The rows are range-partitioned in order and numbered within their range. A row's position is
-    that number plus the rows that its group has in earlier ranges. Range bounds come from a
-    sample, so the sorted rows are stored before they are both counted and read. Sorting by the
-    input partition last lets even a crowd of identical rows span several ranges.
+    The rows are range-partitioned in order. Ending that order with the input partition lets even a
+    crowd of identical rows span several ranges.
     """
-    in_order = materialise(
+    in_order = (
         rows.withColumn("_origin", F.spark_partition_id())
         .repartitionByRange(*by, *order, "_origin")
         .sortWithinPartitions(*by, *order)
         .drop("_origin")
-        .withColumns({"_range": F.spark_partition_id(), "_row": F.monotonically_increasing_id()}),
-        "sorted",
+    )
+    return number_as_they_lie(in_order, by, F.spark_partition_id())
+
+
+def number_as_they_lie(rows: DataFrame, by: Sequence[str], range_id: Column) -> DataFrame:
+    """Add ``position`` and ``group_size`` to groups that lie in order, in ascending ranges.
+
+    Each range must be read by one task. A row's position is its number in the range plus the rows
+    that its group has in earlier ranges. Ranges may fall differently when they are computed again,
+    so the rows are stored before they are both counted and read.
+    """
+    in_order = materialise(
+        rows.withColumns({"_range": range_id, "_row": F.monotonically_increasing_id()}), "sorted"
     )
     runs = in_order.groupBy(*by, "_range").agg(
         F.min("_row").alias("_first"), F.count("*").alias("_rows")
@@ -51,7 +63,7 @@ def number_large_groups(rows: DataFrame, by: Sequence[str], order: Order) -> Dat
     )
     return (
         in_order.select("*", run)
-        .join(materialise(offsets, "offsets"), "_run")
+        .join(computed_lookup(offsets, _MAX_BROADCAST_RUNS), "_run")
         .withColumn("position", F.col("_row") + F.col("_offset"))
         .drop("_run", "_range", "_row", "_offset")
     )

@@ -13,9 +13,13 @@ from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hemline.operators.recommend import kernels
 from hemline.operators.recommend.interactions import id_index
-from hemline.operators.recommend.matrix import PurchaseMatrix
+from hemline.operators.recommend.kernels.factors import (
+    add_product_equations,
+    solve_customers,
+    solve_products,
+)
+from hemline.operators.recommend.matrix import PurchaseMatrix, zero_vector
 from hemline.operators.skew import broadcast_if_small, iteration_partitions
 from hemline.settings import RecommenderSettings
 from hemline.sources.storage import materialise
@@ -37,8 +41,6 @@ def factorise(matrix: PurchaseMatrix, settings: RecommenderSettings) -> tuple[Da
     is_large = matrix.n_pairs > _SMALL_MATRIX_PAIRS
     if is_large and matrix.fits_a_task(_equation_size(settings.factors)):
         return factorise_by_sums(matrix, settings)
-    if not matrix.n_pairs:
-        return matrix.empty_vectors()
     return factorise_by_blocks(matrix, settings)
 
 
@@ -58,25 +60,32 @@ def factorise_by_sums(
         factors = matrix.sum_by_product(
             factors,
             _equation_size(rank),
-            add_terms=partial(kernels.add_product_equations, penalty=penalty),
-            finish=partial(kernels.solve_products, rank=rank, penalty=penalty),
+            add_terms=partial(add_product_equations, penalty=penalty),
+            finish=partial(solve_products, rank=rank, penalty=penalty),
             wire_type=np.float32,
         )
-    customers = matrix.customer_vectors(factors, partial(kernels.solve_customers, penalty=penalty))
+    customers = matrix.customer_vectors(factors, partial(solve_customers, penalty=penalty))
     return customers, matrix.product_vectors(factors)
 
 
 def factorise_by_blocks(
     matrix: PurchaseMatrix, settings: RecommenderSettings
 ) -> tuple[DataFrame, DataFrame]:
-    """MLlib's solver, which scales the regularisation by each row's number of purchases."""
+    """MLlib's solver, which scales the regularisation by each row's number of preferences.
+
+    A customer or product without any would have an unregularised, perhaps singular system. Its
+    solution is zero, so it is given that directly.
+    """
+    preferred = matrix.pairs.where("weight > 0")
+    if preferred.isEmpty():
+        return matrix.zero_vectors(settings.factors)
     index = id_index(matrix.pairs, ["customer"])
     customers = materialise(index.select("customer_id", F.col("idx").alias("user")), "users")
     products = matrix.products.withColumnRenamed("idx", "item")
     ratings = materialise(
-        matrix.pairs.join(customers, "customer_id")
+        preferred.join(customers, "customer_id")
         .join(broadcast_if_small(products), "product_id")
-        .select("user", "item", F.greatest("weight", F.lit(0.0)).alias("rating")),
+        .select("user", "item", F.col("weight").alias("rating")),
         "ratings",
     )
     blocks = iteration_partitions(matrix.n_pairs)
@@ -92,8 +101,9 @@ def factorise_by_blocks(
     ).fit(ratings)
 
     def vectors(ids: DataFrame, key: str, factors: DataFrame) -> DataFrame:
-        named = factors.selectExpr(f"id AS {key}", "CAST(features AS array<double>) AS vector")
-        return ids.join(named, key).drop(key)
+        vector = F.coalesce(F.col("features").cast("array<double>"), zero_vector(settings.factors))
+        learned = ids.join(factors.withColumnRenamed("id", key), key, "left")
+        return learned.withColumn("vector", vector).drop(key, "features")
 
     return (
         vectors(customers, "user", model.userFactors),

@@ -16,7 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from hemline.operators.ranking import top_per_group
-from hemline.operators.recommend.kernels import best_in_tile
+from hemline.operators.recommend.kernels.tiles import best_in_tile
 
 SCORE_DIGITS = 9
 

@@ -15,12 +15,12 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hemline.operators.history import aggregate
 from hemline.operators.recommend.interactions import PAIR, id_index
-from hemline.operators.recommend.kernels import to_lists
+from hemline.operators.recommend.kernels.arrays import to_lists
 from hemline.operators.skew import broadcast_if_small
 from hemline.sources.storage import materialise
 
@@ -136,8 +136,12 @@ class PurchaseMatrix:
         vectors = self.pairs.sparkSession.createDataFrame(rows)
         return self.products.join(vectors, "idx").drop("idx")
 
-    def empty_vectors(self) -> tuple[DataFrame, DataFrame]:
-        """Customers' and products' vectors of length 0, for a matrix with nothing to learn from."""
-        nothing = F.array().cast("array<double>").alias("vector")
-        customers = self.pairs.select("customer_id", nothing).distinct()
-        return customers, self.products.select("product_id", nothing)
+    def zero_vectors(self, length: int) -> tuple[DataFrame, DataFrame]:
+        """The customers' and the products' vectors, for a matrix with nothing to learn from."""
+        ids = (self.pairs.select("customer_id").distinct(), self.products.select("product_id"))
+        return tuple(table.withColumn("vector", zero_vector(length)) for table in ids)
+
+
+def zero_vector(length: int) -> Column:
+    """The vector that scores 0 with every other."""
+    return F.array_repeat(F.lit(0.0), length)

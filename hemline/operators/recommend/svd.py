@@ -18,12 +18,8 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hemline.operators.recommend.kernels import (
-    add_power_step,
-    project_customers,
-    to_lists,
-    to_matrix,
-)
+from hemline.operators.recommend.kernels.arrays import to_lists, to_matrix
+from hemline.operators.recommend.kernels.factors import add_power_step, project_customers
 from hemline.operators.recommend.matrix import PurchaseMatrix
 from hemline.settings import RecommenderSettings
 from hemline.sources.storage import materialise
@@ -62,7 +58,7 @@ def decompose(matrix: PurchaseMatrix, settings: RecommenderSettings) -> Decompos
     width = min(matrix.n_products, customers.limit(most).count())
     rank = min(settings.factors, width - 1)
     if rank < 1:
-        return Decomposition([], *matrix.empty_vectors())
+        return Decomposition([], *matrix.zero_vectors(0))
     method = _by_broadcast if matrix.fits_a_task(width) else _by_joins
     return method(matrix, rank, width, settings)
 

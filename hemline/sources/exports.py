@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hemline.functions.columns import first_match
-from hemline.operators.ranking import number_large_groups
+from hemline.operators.ranking import number_as_they_lie
 from hemline.operators.skew import skew_safe_join
 from hemline.schemas import TRANSACTIONS
 from hemline.sources.csv import count_quotes
@@ -46,13 +46,10 @@ _FIELD = r'((?:[^,"]++|"[^"]*+")*+),'
 
 def read_export_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every line of every file under ``folder``, numbered from 1 within its file."""
-    lines = spark.read.text(folder, recursiveFileLookup=True).select(
-        F.col("_metadata.file_path").alias("file_name"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("row"),
-        F.col("value").alias("line_text"),
+    lines = spark.read.text(folder, recursiveFileLookup=True).selectExpr(
+        "_metadata.file_path AS file_name", "_metadata.file_block_start", "value AS line_text"
     )
-    numbered = number_large_groups(lines, ["file_name"], ["block", "row"])
+    numbered = number_as_they_lie(lines, ["file_name"], F.col("file_block_start"))
     return numbered.selectExpr("file_name", "position AS line_no", "line_text")
 
 

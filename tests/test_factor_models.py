@@ -132,6 +132,13 @@ def test_tiny_and_empty_logs(spark, algorithm):
     assert FactorModel.fit(log.limit(0), settings).top_lists().isEmpty()
 
 
+def test_customers_and_products_without_positive_weight_get_zero_factors(spark):
+    lines = [("a", "x", None, 5.0), ("a", "gift", None, 0.0), ("refunded", "x", None, -0.5)]
+    model = FactorModel.fit(frame(spark, LOG_LAYOUT, lines), RecommenderSettings(iterations=2))
+    assert stacked(model.customers, "customer_id").any(axis=1).tolist() == [True, False]
+    assert stacked(model.products, "product_id").any(axis=1).tolist() == [False, True]
+
+
 def test_unknown_customers_get_no_list_and_products_may_run_out(spark):
     model = FactorModel.fit(tribes(spark), replace(SMALL, algorithm="svd"))
     cohort = frame(spark, "customer_id string", [("a-1",), ("a-1",), ("nobody",), (None,)])
