@@ -30,13 +30,20 @@ from hemline.sources.storage import materialise, shared_folder
 _SPLIT_CANDIDATES = 128
 _METRIC_DIGITS = 4
 
+# MLlib's stopping tolerance is relative to the error that is left, but absolute below this error.
+# The trees learn the target in units large enough to stay below it. Otherwise a nearly perfect fit
+# would be polished for hundreds of trees.
+_ABSOLUTE_TOLERANCE_BELOW = 0.01
+_TARGET_UNIT = 1024.0
+
 
 @dataclass(frozen=True)
 class LtvModel:
-    """A regressor from ``features`` to a log-scale ``prediction``, and the categories it knows."""
+    """A regressor whose ``prediction`` times ``unit`` is the target, and its categories."""
 
     regressor: Transformer
     categories: tuple[str, ...]
+    unit: float = 1.0
 
     @property
     def feature_names(self) -> list[str]:
@@ -47,7 +54,7 @@ class LtvModel:
         """Add ``predicted_ltv_12m``. Categories unseen in training are ignored."""
         vectors = features.withColumn("features", feature_vector(self.categories))
         scored = self.regressor.transform(vectors)
-        valued = scored.withColumn("predicted_ltv_12m", F.expm1("prediction"))
+        valued = scored.withColumn("predicted_ltv_12m", F.expm1(F.col("prediction") * self.unit))
         return valued.drop("features", "prediction")
 
     def importances(self, spark: SparkSession) -> DataFrame:
@@ -65,6 +72,7 @@ class LtvModel:
         spark.range(1, numPartitions=1).select(
             F.lit(self.feature_names).alias("features"),
             F.lit(list(self.categories)).cast("array<string>").alias("categories"),
+            F.lit(self.unit).alias("unit"),
         ).write.parquet(f"{path}/features", mode="overwrite")
 
     @classmethod
@@ -72,7 +80,7 @@ class LtvModel:
         """Load a saved model, refusing one that was trained on other features."""
         saved = spark.read.parquet(f"{path}/features").first()
         (regressor,) = PipelineModel.load(f"{path}/regressor").stages
-        model = cls(regressor, tuple(saved.categories))
+        model = cls(regressor, tuple(saved.categories), saved.unit)
         if model.feature_names != saved.features:
             raise ValueError(f"the model at {path} expects other features: {saved.features}")
         return model
@@ -113,6 +121,7 @@ class _Examples:
     rows: DataFrame
     categories: tuple[str, ...]
     fold_sizes: dict[int, int]
+    label_variance: float
     settings: LtvSettings
 
     @property
@@ -126,7 +135,6 @@ class _Examples:
         rows = self.rows.where(~F.col("fold").eqNullSafe(without_fold))
         size = sum(count for fold, count in self.fold_sizes.items() if fold != without_fold)
         booster = GBTRegressor(
-            labelCol="target",
             maxIter=settings.max_trees,
             stepSize=settings.learning_rate,
             maxDepth=math.ceil(math.log2(settings.leaves)),
@@ -134,7 +142,7 @@ class _Examples:
             subsamplingRate=settings.row_sampling if size > settings.min_leaf_customers else 1.0,
             featureSubsetStrategy=str(float(settings.feature_sampling)),
             maxBins=_SPLIT_CANDIDATES,
-            validationTol=settings.min_improvement,
+            validationTol=settings.min_r2_gain * self.label_variance / _ABSOLUTE_TOLERANCE_BELOW,
             seed=settings.seed,
         )
         if settings.validation_share and size < settings.small_base_customers:
@@ -155,9 +163,9 @@ class _Examples:
             model.transform(self.rows.where(F.col("fold") == fold))
             for fold, model in zip(self.folds, models)
         )
-        return reduce(DataFrame.unionByName, parts).select(
-            "customer_id", "fold", "target", F.col("prediction").alias("held_out_prediction")
-        )
+        predicted = (F.col("prediction") * _TARGET_UNIT).alias("held_out_prediction")
+        customers = reduce(DataFrame.unionByName, parts)
+        return customers.select("customer_id", "fold", "target", predicted)
 
 
 @contextmanager
@@ -177,13 +185,14 @@ def _examples(features: DataFrame, settings: LtvSettings) -> Iterator[_Examples]
     categories = _categories(features)
     rows = (
         known.select("customer_id", "fold", "target", feature_vector(categories).alias("features"))
+        .withColumn("label", F.col("target") / _TARGET_UNIT)
         .repartition(iteration_partitions(size), "customer_id")
         .sortWithinPartitions("customer_id")
         .persist()
     )
     try:
-        rows.count()
-        yield _Examples(rows, categories, fold_sizes, settings)
+        label_variance = rows.agg(F.var_pop("label")).first()[0]
+        yield _Examples(rows, categories, fold_sizes, label_variance, settings)
     finally:
         rows.unpersist()
 
@@ -191,7 +200,7 @@ def _examples(features: DataFrame, settings: LtvSettings) -> Iterator[_Examples]
 def train(features: DataFrame, settings: LtvSettings = LtvSettings()) -> LtvModel:
     """Fit the model. ``features`` is read more than once, so it should come from storage."""
     with _examples(features, settings) as examples:
-        return LtvModel(examples.fit(), examples.categories)
+        return LtvModel(examples.fit(), examples.categories, _TARGET_UNIT)
 
 
 def cross_validate(features: DataFrame, settings: LtvSettings = LtvSettings()) -> DataFrame:
@@ -274,7 +283,7 @@ def forecast(features: DataFrame, settings: LtvSettings = LtvSettings()) -> LtvF
     with _examples(features, settings) as examples:
         final, *partial_fits = examples.fit_each([None, *examples.folds])
         cv_error = held_out_error(examples.held_out(partial_fits)) if partial_fits else None
-    model = LtvModel(final, examples.categories)
+    model = LtvModel(final, examples.categories, _TARGET_UNIT)
     customers = predict(model, features, settings)
     metrics = fit_metrics(customers).drop("n_customers").first().asDict()
     return LtvForecast(model, customers, {"cv_mae_log": cv_error, **metrics})

@@ -7,11 +7,10 @@ tastes differ, the more products it takes to fill the wanted share of the panel'
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hemline.functions.columns import optional
 from hemline.operators.quantiles import exact_cuts
 from hemline.operators.recommend.calls import DEFAULT_SIZE
 from hemline.operators.recommend.collaborative import FactorModel
@@ -25,7 +24,7 @@ def likely_products(model: FactorModel, size: int, coverage: float) -> DataFrame
     # With a panellist per product, products that the panel never lists fill few slots elsewhere.
     panel_share = max(_MIN_PANEL, model.products.count()) / max(1, model.customers.count())
     lot = F.pmod(F.xxhash64("customer_id", F.lit("panel")), 2**30) / 2**30
-    panel = replace(model, customers=model.customers.where(lot < panel_share))
+    panel = FactorModel(model.customers.where(lot < panel_share), model.products)
     slots = materialise(panel.top_lists(size).select("product_id"), "panel")
     listings = slots.groupBy("product_id").count()
     (fewest,) = exact_cuts(slots.join(listings, "product_id"), "count", [1 - coverage], "lower")
@@ -37,11 +36,11 @@ def approximate_top_lists(
 ) -> DataFrame:
     """Like ``model.top_lists``, with true scores, but about ``coverage`` of its products.
 
-    Customers who have bought so much that their list comes out short are scored exactly.
+    Customers who have bought so much that their list might come out short are scored exactly.
     """
-    narrowed = replace(model, products=materialise(likely_products(model, size, coverage), "range"))
-    lists = materialise(narrowed.top_lists(size), "lists")
-    served = lists.where(F.col("rank") == size).select("customer_id")
-    short = materialise(model.customers.join(served, "customer_id", "anti"), "short")
-    exact = replace(model, customers=short).top_lists(size)
-    return lists.join(short, "customer_id", "anti").unionByName(exact)
+    likely = materialise(likely_products(model, size, coverage), "likely")
+    n_bought = F.size(optional(model.customers, "excluded", []))
+    has_choice = n_bought + size <= likely.count()
+    narrowed = FactorModel(model.customers.where(has_choice), likely)
+    exact = FactorModel(model.customers.where(~has_choice), model.products)
+    return narrowed.top_lists(size).unionByName(exact.top_lists(size))

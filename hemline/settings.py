@@ -105,11 +105,10 @@ class RfmSettings:
 class LtvSettings:
     """The boosted trees that predict lifetime value, and the cuts between value tiers.
 
-    Boosting ends at ``max_trees``, or once another tree lowers the squared error of the
-    ``validation_share`` of customers by less than ``min_improvement`` of that error. With a
-    share of 0, all trees are grown on all customers. A base of under ``small_base_customers``
-    cannot spare enough customers to tell such a gain from noise, and hundreds of trees would
-    memorise it, so it is used whole and gets at most ``small_base_trees``.
+    Boosting ends at ``max_trees``, or once another tree adds less than ``min_r2_gain`` to the fit
+    on a ``validation_share`` of customers. With a share of 0, all trees are grown on all customers.
+    A base of under ``small_base_customers`` cannot spare enough customers to tell such a gain from
+    noise, and hundreds of trees would memorise it, so it is used whole for ``small_base_trees``.
     """
 
     max_trees: int = 400
@@ -120,7 +119,7 @@ class LtvSettings:
     feature_sampling: float = 0.8
     seed: int = 42
     validation_share: float = 0.1
-    min_improvement: float = 0.0001
+    min_r2_gain: float = 0.0001
     small_base_customers: int = 100_000
     small_base_trees: int = 40
     folds: int = 5

@@ -131,7 +131,7 @@ def test_how_many_trees_are_grown(planted):
 
     assert trees(small_base_trees=2) == 2
     assert trees(small_base_trees=2, validation_share=0, max_trees=3) == 3
-    assert trees(small_base_customers=100, min_improvement=0.5) < 10
+    assert trees(small_base_customers=100, min_r2_gain=0.01) < 10
 
 
 def test_equal_targets_and_a_single_customer(planted):
