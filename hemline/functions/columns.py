@@ -42,6 +42,11 @@ def rank_within(by: Iterable[Column | str], order: Iterable[Column | str]) -> Co
     return F.row_number().over(Window.partitionBy(*by).orderBy(*order))
 
 
+def grand_total(value: Column | str) -> Column:
+    """The sum over all rows of a summary. They meet in one task, so there must be only a few."""
+    return F.sum(value).over(Window.partitionBy())
+
+
 def literal(value: Any) -> Column:
     """``F.lit`` for collected values, which may nest rows and lists."""
     if isinstance(value, Row):

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hemline.concurrency import run_together
+from hemline.functions.columns import grand_total
 from hemline.functions.numbers import reported_mean, reported_sum, rounded
 from hemline.operators import ltv
 from hemline.operators.history import aggregate
@@ -261,7 +262,7 @@ def fit_metrics(predicted: DataFrame) -> DataFrame:
         "squared": F.sum(error * error),
     }
     segments = aggregate(predicted.where(target.isNotNull()), ["segment"], per_segment)
-    segments = segments.selectExpr("*", "sum(n * mean) OVER () / sum(n) OVER () AS overall")
+    segments = segments.withColumn("overall", grand_total(F.expr("n * mean")) / grand_total("n"))
     # All scatter is that within the segments plus that between their means.
     scatter = F.expr("IF(min(lowest) < max(highest), sum(scatter + n * pow(mean - overall, 2)), 0)")
 

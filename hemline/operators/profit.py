@@ -13,11 +13,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hemline.concurrency import run_together
-from hemline.functions.columns import first_match, lookup
+from hemline.functions.columns import first_match, grand_total, lookup
 from hemline.functions.numbers import (
     clipped,
     half_even,
@@ -117,12 +117,12 @@ def profit_map(
     playbook: Playbook = PLAYBOOK,
     settings: ProfitSettings = ProfitSettings(),
 ) -> DataFrame:
-    """The profit map of the customers in ``rfm_scores``, from the three stage tables."""
+    """The profit map of the customers in ``rfm_scores``, from three stage tables, best first."""
     customers = RFM_SCORES.conform(rfm_scores).select(*RFM_SCORES.required)
     for schema, table in ((LTV_PREDICTIONS, values), (CUSTOMER_COSTS, costs)):
         stage = schema.conform(table).select(*schema.required)
         customers = customers.join(stage, "customer_id", "left")
-    return place_customers(customers, playbook, settings)
+    return place_customers(customers, playbook, settings).orderBy(*best_first())
 
 
 def approximate_quadrants(
@@ -163,7 +163,7 @@ def top_targets(customer_map: DataFrame, in_quadrant: str = "INVEST", n: int = 1
 
 
 def _pct_of_base() -> Column:
-    return percentage("customers", F.sum("customers").over(Window.partitionBy()))
+    return percentage("customers", grand_total("customers"))
 
 
 def quadrant_summary(customer_map: DataFrame) -> DataFrame:

@@ -18,10 +18,12 @@ _MAX_BROADCAST_RUNS = 100_000
 
 def number_small_groups(rows: DataFrame, by: Sequence[str], order: Order) -> DataFrame:
     """Add ``position`` (from 1) and ``group_size``, giving each group to one task."""
+    group = Window.partitionBy(*by).orderBy(*order)
+    whole_group = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return rows.select(
         "*",
-        rank_within(by, order).cast("bigint").alias("position"),
-        F.count("*").over(Window.partitionBy(*by)).alias("group_size"),
+        F.row_number().over(group).cast("bigint").alias("position"),
+        F.count("*").over(whole_group).alias("group_size"),
     )
 
 

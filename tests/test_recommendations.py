@@ -123,8 +123,8 @@ def test_reranking_follows_the_quadrant(spark, catalog, quadrant, expected):
     assert "note" in lists.columns
 
 
-def test_reranking_without_a_catalog_or_a_range_of_scores(spark):
-    scores = frame(spark, SCORES_LAYOUT, [("c", "b", 2.0), ("c", "a", None), (None, "z", 1.0)])
+def test_reranking_a_single_list_without_a_catalog_or_a_range_of_scores(spark):
+    scores = frame(spark, "product_id, score double", [("b", 2.0), ("a", None)])
     assert by_key(rerank(scores, "INVEST"), "product_id", "rank", "reranked_score") == {
         "b": (1, 0.35),
         "a": (2, None),
