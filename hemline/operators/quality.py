@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -11,62 +12,70 @@ from hemline.functions.dates import days
 from hemline.operators.history import Totals, aggregate
 from hemline.schemas import CONTACTS, LABELS, TRANSACTIONS
 
+_LOG = "transaction_log"
 _LATE_AFTER_DAYS = 2
 
 
-def _total(count: Column | str) -> Column:
-    return F.coalesce(F.sum(count), F.lit(0))
-
-
-def _report(rows: DataFrame, table_name: str, checked: Column, failed: Totals) -> DataFrame:
-    """One row per check, from aggregates that count the checked and the failed rows."""
-    return (
-        aggregate(rows, [], {"rows_checked": checked, **failed})
-        .unpivot("rows_checked", list(failed), "check_name", "rows_failed")
-        .select("check_name", F.lit(table_name).alias("table_name"), "rows_checked", "rows_failed")
-    )
-
-
-def _unmatched(
-    rows: DataFrame, known: DataFrame, table_name: str, check_name: str, null_fails: bool
-) -> DataFrame:
-    """The check that a key is among the ``known`` ones. Rows are counted per key before joining."""
-    (key,) = known.columns
-    counts = rows.groupBy(key).count().join(known.withColumn("known", F.lit(True)), key, "left")
-    fails = F.col("known").isNull() & (F.col(key).isNotNull() | F.lit(null_fails))
-    failed = {check_name: _total(F.when(fails, F.col("count")))}
-    return _report(counts, table_name, _total("count"), failed)
-
-
 def quality_report(
-    transactions: DataFrame, catalog: DataFrame, labels: DataFrame, contacts: DataFrame
+    transactions: DataFrame,
+    catalog: DataFrame | None = None,
+    labels: DataFrame | None = None,
+    contacts: DataFrame | None = None,
 ) -> DataFrame:
-    """One row per check, with the rows of its table and how many of them fail it."""
+    """One row per check that the tables and their columns allow, with the rows that fail it."""
     lines = TRANSACTIONS.conform(transactions)
-    labels, contacts = LABELS.conform(labels), CONTACTS.conform(contacts)
     buyers = lines.select("customer_id").distinct()
-    products = catalog.select("product_id").distinct()
+    reports = list(_log_checks(lines))
+    if catalog is not None and "product_id" in lines.columns:
+        listed = catalog.select("product_id").distinct()
+        reports.append(_unmatched(lines, listed, _LOG, "unknown_product", null_fails=False))
+    if labels is not None:
+        too_low = {"label_too_low": F.count_if(F.col("forward_revenue_12m") <= -1)}
+        reports.append(_unmatched(labels, buyers, "ltv_labels", "label_without_history"))
+        reports.append(_report(LABELS.conform(labels), "ltv_labels", F.count("*"), too_low))
+    if contacts is not None:
+        cases = CONTACTS.conform(contacts)
+        reports.append(_unmatched(cases, buyers, "service_contacts", "contact_without_history"))
+    return reduce(DataFrame.unionByName, reports)
+
 
+def _log_checks(lines: DataFrame) -> Iterator[DataFrame]:
     faults = {
         "missing_customer": F.col("customer_id").isNull(),
         "missing_date": F.col("order_date").isNull(),
         "missing_revenue": F.col("revenue").isNull(),
         "negative_revenue": F.col("revenue") < 0,
-        "discount_out_of_range": ~F.col("discount_rate").between(0, 1),
-        "late_row": F.col("loaded_at") > F.col("order_date") + days(_LATE_AFTER_DAYS),
     }
+    if "discount_rate" in lines.columns:
+        faults["discount_out_of_range"] = ~F.col("discount_rate").between(0, 1)
+    if "loaded_at" in lines.columns:
+        faults["late_row"] = F.col("loaded_at") > F.col("order_date") + days(_LATE_AFTER_DAYS)
     n_rows = F.count("*")
-    faulty = {name: F.count_if(fault) for name, fault in faults.items()}
-    repeated = {"repeated_line": n_rows - F.count_distinct("line_id")}
-    too_low = {"label_too_low": F.count_if(F.col("forward_revenue_12m") <= -1)}
-    reports = [
-        _report(lines, "transaction_log", n_rows, faulty),
-        _report(lines, "transaction_log", n_rows, repeated),
-        _unmatched(lines, products, "transaction_log", "unknown_product", null_fails=False),
-        _unmatched(labels, buyers, "ltv_labels", "label_without_history", null_fails=True),
-        _report(labels, "ltv_labels", n_rows, too_low),
-        _unmatched(
-            contacts, buyers, "service_contacts", "contact_without_history", null_fails=True
-        ),
-    ]
-    return reduce(DataFrame.unionByName, reports)
+    yield _report(lines, _LOG, n_rows, {name: F.count_if(fault) for name, fault in faults.items()})
+    if "line_id" in lines.columns:
+        repeats = F.count("line_id") - F.count_distinct("line_id")
+        yield _report(lines, _LOG, n_rows, {"repeated_line": repeats})
+
+
+def _unmatched(
+    rows: DataFrame, known: DataFrame, table_name: str, check_name: str, null_fails: bool = True
+) -> DataFrame:
+    """The check that a key is among the ``known`` ones. Rows are counted per key before joining."""
+
+    def total(count: Column) -> Column:
+        return F.coalesce(F.sum(count), F.lit(0))
+
+    (key,) = known.columns
+    counts = rows.groupBy(key).count().join(known.withColumn("known", F.lit(True)), key, "left")
+    fails = F.col("known").isNull() & (F.col(key).isNotNull() | F.lit(null_fails))
+    count = F.col("count")
+    return _report(counts, table_name, total(count), {check_name: total(F.when(fails, count))})
+
+
+def _report(rows: DataFrame, table_name: str, checked: Column, failed: Totals) -> DataFrame:
+    """One row per check, from aggregates that count the checked and the failed rows."""
+    return (
+        aggregate(rows, [], {"rows_checked": checked, **failed})
+        .unpivot("rows_checked", list(failed), "check_name", "rows_failed")
+        .select("check_name", F.lit(table_name).alias("table_name"), "rows_checked", "rows_failed")
+    )

@@ -126,9 +126,10 @@ class TasteModel:
 
         Every product has one price tier, so the tiers add up to the weight of all purchases.
         """
-        bought = self.pairs.where("taste_weight > 0").join(self._lookup, "product_id")
         # Pairs are distinct, so no customer has more of them than there are products.
-        entries = bought.repartition("customer_id").withColumn("feature", F.explode("features"))
+        pairs = self.pairs.where("taste_weight > 0").repartition("customer_id")
+        bought = pairs.join(self._lookup, "product_id")
+        entries = bought.withColumn("feature", F.explode("features"))
         weights = aggregate(entries, ["customer_id", "feature"], {"weight": F.sum("taste_weight")})
         weight = F.col("weight")
         totals = {

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hemline.functions.columns import optional
 from hemline.functions.dates import instant
 from hemline.operators import rfm
 from hemline.operators.history import aggregate, coverage_totals, history_from_totals
@@ -75,7 +76,7 @@ def upsert_interactions(
     """Add new lines to the purchase weights in ``interactions``. Only their pairs are written."""
     if store.has(name):
         return False
-    loaded = {"last_loaded_at": F.max("loaded_at")}
+    loaded = {"last_loaded_at": F.max(optional(increment, "loaded_at", instant(None)))}
     pairs = materialise(purchase_pairs(increment, settings, loaded).drop("taste_weight"), "pairs")
     known = store.read("interactions", matching=pairs.select(*PAIR))
     if known is not None:
