@@ -26,7 +26,7 @@ from hemline.operators.history import aggregate
 from hemline.operators.ltv_features import FEATURES, category_features
 from hemline.operators.skew import iteration_partitions
 from hemline.settings import LtvSettings
-from hemline.sources.storage import materialise, shared_folder
+from hemline.sources.storage import enable_checkpoints, materialise
 
 _SPLIT_CANDIDATES = 128
 _METRIC_DIGITS = 4
@@ -175,7 +175,7 @@ def _examples(features: DataFrame, settings: LtvSettings) -> Iterator[_Examples]
 
     Row sampling is seeded per partition, so a fixed layout is what makes a rerun repeat its trees.
     """
-    shared_folder(features.sparkSession)
+    enable_checkpoints(features.sparkSession)
     known = features.where("target IS NOT NULL").withColumn(
         "fold", _draw("fold", settings.seed, max(1, settings.folds))
     )

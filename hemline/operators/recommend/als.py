@@ -22,7 +22,7 @@ from hemline.operators.recommend.kernels.factors import (
 from hemline.operators.recommend.matrix import PurchaseMatrix, zero_vector
 from hemline.operators.skew import broadcast_if_small, iteration_partitions
 from hemline.settings import RecommenderSettings
-from hemline.sources.storage import materialise
+from hemline.sources.storage import enable_checkpoints, materialise
 
 # Up to this many pairs, the buyers of even the best seller fit into one task.
 _SMALL_MATRIX_PAIRS = 1_000_000
@@ -88,6 +88,7 @@ def factorise_by_blocks(
         .select("user", "item", F.col("weight").alias("rating")),
         "ratings",
     )
+    enable_checkpoints(ratings.sparkSession)
     blocks = iteration_partitions(matrix.n_pairs)
     model = ALS(
         rank=settings.factors,

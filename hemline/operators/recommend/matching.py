@@ -10,7 +10,7 @@ from __future__ import annotations
 import math
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -58,39 +58,39 @@ def best_matches(
     result = result.add("score", "double").add("rank", "integer").toNullable()
     if not n_results:
         return spark.createDataFrame([], result)
-
-    offer_blocks = math.ceil(n_offers / offers_per_block)
-    idle_cores = spark.sparkContext.defaultParallelism / offer_blocks
-    seeker_blocks = math.ceil(
-        max(
-            n_seekers / _SEEKERS_PER_BLOCK,
-            n_results / _RESULTS_PER_BLOCK,
-            min(idle_cores, n_seekers / _SEEKERS_WORTH_A_TASK),
-        )
-    )
-
-    def tiled(rows: DataFrame, seeker_block: Column, offer_block: Column):
-        blocks = rows.select("*", seeker_block.alias("_row"), offer_block.alias("_column"))
-        tile = (F.col("_row") * offer_blocks + F.col("_column")).cast("int")
-        tiles = blocks.select(*rows.columns, tile.alias("tile"))
-        return tiles.repartitionById(seeker_blocks * offer_blocks, "tile").groupBy("tile")
-
     layout = to_arrow_schema(result)
 
     def match(some_seekers: pa.Table, some_offers: pa.Table) -> pa.Table:
         return best_in_tile(some_seekers, some_offers, layout, SCORE_DIGITS)
 
-    matches = (
-        tiled(seekers, _own_block(seeker_id, seeker_blocks), _every_block(offer_blocks))
-        .cogroup(tiled(offers, _every_block(seeker_blocks), _own_block(offer_id, offer_blocks)))
-        .applyInArrow(match, result)
-    )
-    if offer_blocks == 1:
+    columns = math.ceil(n_offers / offers_per_block)
+    rows = _seeker_blocks(n_seekers, n_results, spark.sparkContext.defaultParallelism / columns)
+    grid = (rows, columns)
+    seeker_tiles = _tiled(seekers, grid, _own_block(seeker_id, rows), _every_block(columns))
+    offer_tiles = _tiled(offers, grid, _every_block(rows), _own_block(offer_id, columns))
+    matches = seeker_tiles.cogroup(offer_tiles).applyInArrow(match, result)
+    if columns == 1:
         return matches
     best = top_per_group(matches, [seeker_id], [F.desc("score"), offer_id], deepest)
     return best.join(demand, seeker_id).where("rank <= depth").select(*result.names)
 
 
+def _seeker_blocks(n_seekers: int, n_results: int, idle_cores: float) -> int:
+    """Enough blocks to bound a task's input and output, and to keep the cores busy."""
+    for_memory = max(n_seekers / _SEEKERS_PER_BLOCK, n_results / _RESULTS_PER_BLOCK)
+    for_speed = min(idle_cores, n_seekers / _SEEKERS_WORTH_A_TASK)
+    return math.ceil(max(for_memory, for_speed))
+
+
+def _tiled(table: DataFrame, grid: tuple[int, int], row: Column, column: Column) -> GroupedData:
+    """Send each record to the tile at its ``row`` and ``column``. Every tile is one task."""
+    rows, columns = grid
+    placed = table.select("*", row.alias("_row"), column.alias("_column"))
+    tile = (F.col("_row") * columns + F.col("_column")).cast("int").alias("tile")
+    tiles = placed.select(*table.columns, tile).repartitionById(rows * columns, "tile")
+    return tiles.groupBy("tile")
+
+
 def _own_block(id_column: str, blocks: int) -> Column:
     return F.pmod(F.xxhash64(id_column), blocks)
 

@@ -8,7 +8,7 @@ SELECT line_id, customer_id, order_date, season,
             WHEN month(order_date) BETWEEN 2 AND 7 THEN 'SS' ELSE 'AW' END AS order_season,
        discount >= 0.40 AS is_outlet,
        coalesce(is_drop, false) AS is_drop,
-       (revenue * (1 - discount_rate))::DOUBLE AS net_revenue
+       revenue::DOUBLE * (1 - discount_rate::DOUBLE) AS net_revenue
 FROM ({LINES})
 """
 

@@ -92,17 +92,24 @@ JOIN ({_PRODUCT_ENTRIES}) USING (product_id) GROUP BY ALL
 """
 
 _COSINES = f"""
-WITH profiles AS ({TASTE_PROFILES})
+WITH profiles AS ({TASTE_PROFILES}),
+products AS (
+    SELECT *, min(product_id) OVER (PARTITION BY tier_feature, season_feature, category_feature,
+                                                 is_full_price, is_drop) AS twin
+    FROM ({PRODUCT_FEATURES})
+), dots AS (
+    SELECT customer_id, product_id AS twin, sum(affinity) AS dot
+    FROM profiles JOIN ({_PRODUCT_ENTRIES}) USING (feature)
+    WHERE product_id IN (SELECT twin FROM products) GROUP BY ALL
+)
 SELECT customer_id, product_id, season_feature, is_full_price,
        coalesce(dot, 0) / (norm * sqrt(3 + is_full_price + is_drop)) AS similarity,
        round(similarity, 9) AS score
 FROM (SELECT customer_id, sqrt(sum(affinity * affinity)) AS norm,
-             unnest((SELECT list(product_id) FROM product_catalog)) AS product_id
+             unnest((SELECT list(DISTINCT twin) FROM products)) AS twin
       FROM profiles GROUP BY customer_id)
-JOIN ({PRODUCT_FEATURES}) USING (product_id)
-LEFT JOIN (SELECT customer_id, product_id, sum(affinity) AS dot
-           FROM profiles JOIN ({_PRODUCT_ENTRIES}) USING (feature) GROUP BY ALL)
-    USING (customer_id, product_id)
+LEFT JOIN dots USING (customer_id, twin)
+JOIN products USING (twin)
 """
 
 UNBOUGHT_COSINES = f"""

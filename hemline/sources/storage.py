@@ -88,11 +88,16 @@ def shared_folder(spark: SparkSession) -> str:
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
         folder = "file://" + tempfile.mkdtemp(prefix="hemline-")
         _remove_at_exit(spark, folder)
-    if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
 
 
+def enable_checkpoints(spark: SparkSession) -> None:
+    """Let MLlib cut the lineage of long iterative fits, in the shared folder."""
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(shared_folder(spark))
+
+
 def _remove_at_exit(spark: SparkSession, own_folder: str) -> None:
     system, location = _locate(spark, own_folder)
     system.deleteOnExit(location)

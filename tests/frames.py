@@ -17,6 +17,7 @@ _ARROW_TYPES = {
     "string": pa.string(),
     "boolean": pa.bool_(),
     "timestamp_ntz": pa.timestamp("us"),
+    "array<int>": pa.list_(pa.int32()),
     "array<string>": pa.list_(pa.string()),
     "array<double>": pa.list_(pa.float64()),
 }
