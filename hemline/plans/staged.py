@@ -44,26 +44,36 @@ class StagedRun:
         """Run the unfinished stages up to and including ``until``, and return their names."""
         due = [s for s in STAGES[: STAGES.index(until) + 1] if not self.is_finished(spark, s)]
         snapshot = self._recorded_snapshot(spark)
-        scores, values, costs, profit_map = map(self.path, STAGES)
-        steps = {
-            scores: (jobs.run_rfm_job, self.transactions, scores, snapshot),
-            values: (jobs.run_tier_job, self.labels, values),
-            costs: (jobs.run_cost_job, self.transactions, scores, costs, snapshot),
-            profit_map: (jobs.run_profit_map_job, scores, values, costs, profit_map),
-        }
         for stage in due:
-            job, *arguments = steps[self.path(stage)]
-            job(spark, *arguments, settings=self.settings)
+            self._run_stage(spark, stage, snapshot)
         return due
 
+    def _run_stage(self, spark: SparkSession, stage: str, snapshot: str | None) -> None:
+        log, settings = self.transactions, self.settings
+        scores, values, costs, profit_map = map(self.path, STAGES)
+        match stage:
+            case "rfm_scores":
+                jobs.run_rfm_job(spark, log, scores, snapshot, settings)
+            case "ltv_predictions":
+                jobs.run_tier_job(spark, self.labels, values, settings)
+            case "customer_costs":
+                jobs.run_cost_job(spark, log, scores, costs, snapshot, settings=settings)
+            case "profit_map":
+                jobs.run_profit_map_job(spark, scores, values, costs, profit_map, settings)
+
     def _recorded_snapshot(self, spark: SparkSession) -> str | None:
-        record = f"{self.folder}/run.json"
-        if not storage.exists(spark, record):
+        """The snapshot of the folder's first launch, which must have been given the same inputs."""
+        path = f"{self.folder}/run.json"
+        inputs = [self.transactions, self.labels]
+        if not storage.exists(spark, path):
             log = read_table(spark, self.transactions, TRANSACTIONS, self.settings.customer_id_type)
-            snapshot = self.snapshot or log.agg(default_snapshot()).first()[0]
-            text = snapshot and as_datetime(snapshot).isoformat()
-            storage.publish_text(spark, record, json.dumps({"snapshot": text}))
-        recorded = json.loads(storage.read_text(spark, record))["snapshot"]
-        if self.snapshot and as_datetime(self.snapshot).isoformat() != recorded:
-            raise ValueError(f"the run in {self.folder} was started with snapshot {recorded}")
-        return recorded
+            snapshot = _iso(self.snapshot or log.agg(default_snapshot()).first()[0])
+            storage.publish_text(spark, path, json.dumps({"inputs": inputs, "snapshot": snapshot}))
+        record = json.loads(storage.read_text(spark, path))
+        if record["inputs"] != inputs or _iso(self.snapshot) not in (None, record["snapshot"]):
+            raise ValueError(f"{self.folder} holds another run: {record}")
+        return record["snapshot"]
+
+
+def _iso(moment: Moment | None) -> str | None:
+    return None if moment is None else as_datetime(moment).isoformat()

@@ -1,6 +1,8 @@
 """Ready-made analyses over a folder of Parquet tables.
 
-Every query is a function of ``(spark, data_dir)`` that returns a DataFrame. Where the result can
-be stated exactly, the ``*_sql`` module beside it states it in DuckDB SQL, and the tests compare
-the two.
+Every query is a function of ``(spark, data_dir)`` that returns a DataFrame. Those that also
+save files take an ``output`` folder; without one, the files last only as long as the application.
+
+Where a result can be stated exactly, the ``*_sql`` module beside it states it in DuckDB SQL, and
+the tests compare the two.
 """

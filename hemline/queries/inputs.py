@@ -23,26 +23,28 @@ ENRICHED_COLUMNS = (
 )
 
 
-def _ingested(spark: SparkSession, data_dir: str, output: str) -> DataFrame:
-    folder = scratch_path(spark, "ingest")
+def _ingested(spark: SparkSession, data_dir: str, output: str | None, table: str) -> DataFrame:
+    folder = output or scratch_path(spark, "ingest")
     lines = Tables(spark, data_dir).export_lines
     paths = ingest_lines(lines, f"{folder}/transactions", f"{folder}/quarantine").paths
-    return spark.read.parquet(paths[output])
+    return spark.read.parquet(paths[table])
 
 
-def ingest_transaction_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_transaction_csv(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """The purchases in the shops' exports, as one typed table."""
-    return _ingested(spark, data_dir, "transactions")
+    return _ingested(spark, data_dir, output, "transactions")
 
 
-def ingest_csv_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_csv_rejects(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The export lines that cannot be loaded and why, for the shops to fix and send again."""
-    return _ingested(spark, data_dir, "quarantine")
+    return _ingested(spark, data_dir, output, "quarantine")
 
 
-def load_catalog_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_catalog_csv(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The catalog as it arrives after being exchanged as CSV, with empty text as missing."""
-    path = scratch_path(spark, "catalog")
+    path = output or scratch_path(spark, "catalog")
     write_csv(CATALOG.conform(Tables(spark, data_dir).catalog), path)
     return read_csv(spark, path, CATALOG, multiline=True).replace("", None)
 

@@ -95,8 +95,10 @@ def acquisition_channel_value(spark: SparkSession, data_dir: str) -> DataFrame:
     return campaigns.channel_value(customers.join(channels, "customer_id"))
 
 
-def activation_audiences(spark: SparkSession, data_dir: str) -> DataFrame:
+def activation_audiences(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Complete customer lists for loyalty, migration, reactivation and advertising exclusion."""
     history = quadrants_by_labels(Tables(spark, data_dir))
     members = campaigns.audiences(history.customers, instant(history.snapshot))
-    return save_audiences(members, scratch_path(spark, "audiences"))
+    return save_audiences(members, output or scratch_path(spark, "audiences"))

@@ -117,11 +117,7 @@ def new_product_audiences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rerank_multipliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each quadrant favours each product, going by its markdown and by its outlet flag."""
-    catalog = Tables(spark, data_dir).catalog
-    by_flag = multipliers(catalog.drop("discount_rate"))
-    return multipliers(catalog).join(
-        by_flag.withColumnRenamed("multiplier", "multiplier_by_flag"), ["product_id", "quadrant"]
-    )
+    return multipliers(Tables(spark, data_dir).catalog)
 
 
 def rerank_candidates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,9 @@ from hemline.sources.storage import scratch_path
 from hemline.sources.tables import Tables
 
 
-def targeting_job_with_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+def targeting_job_with_labels(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """The customer master of a run with real labels and the contact log, and no recommendations."""
     tables = Tables(spark, data_dir)
     bundle = run_targeting(
@@ -26,11 +28,13 @@ def targeting_job_with_labels(spark: SparkSession, data_dir: str) -> DataFrame:
         list_size=0,
         settings=Settings(playbook=tables.playbook),
     )
-    report(spark, bundle.save(scratch_path(spark, "bundle")), bundle.metadata)
+    report(spark, bundle.save(output or scratch_path(spark, "bundle")), bundle.metadata)
     return bundle.customer_master
 
 
-def targeting_bundle_export(spark: SparkSession, data_dir: str) -> DataFrame:
+def targeting_bundle_export(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Save master, report, briefs and recommendations as CSV, and describe what reads back."""
     tables = Tables(spark, data_dir)
     fit = partial(HybridRecommender.fit, tables.transactions, tables.catalog)
@@ -40,4 +44,4 @@ def targeting_bundle_export(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     lists = recommender.for_cohort(master, rerank_content=True)
     bundle = TargetingBundle.from_master(master, lists, playbook=tables.playbook)
-    return describe_outputs(spark, bundle.save(scratch_path(spark, "bundle")))
+    return describe_outputs(spark, bundle.save(output or scratch_path(spark, "bundle")))

@@ -88,9 +88,11 @@ def ltv_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     return ltv_model.train(_training_table(spark, data_dir)).importances(spark)
 
 
-def ltv_score_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def ltv_score_saved_model(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Today's customers, valued by a saved model of what last year's went on to spend."""
     transactions = Tables(spark, data_dir).transactions
-    path = scratch_path(spark, "ltv-model")
+    path = output or scratch_path(spark, "ltv-model")
     train_on_last_year(transactions).save(spark, path)
     return score_with_saved_model(transactions, path)
