@@ -40,7 +40,11 @@ COMPONENTS = (
     "cost_acquisition",
     "cost_discounts",
 )
+
+# The length of an average month, by which acquisition cost is written off.
 _DAYS_PER_MONTH = 30.44
+
+# Nearly the most days that an interval can hold.
 _AFTER_ANY_DATE = 100_000_000
 
 

@@ -1,14 +1,13 @@
 """Taste-based lists: products whose attributes resemble what a customer has bought.
 
 This serves customers with too little history for collaborative filtering, and products that have
-never been sold. Vectors are sparse throughout, so the catalog may have any number of categories.
+never been sold. Vectors are sparse, so the catalog may have any number of categories.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
-from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,6 +27,9 @@ ONE_HOT_COLUMNS = ("tier_feature", "season_feature", "category_feature")
 FLAG_COLUMNS = ("is_full_price", "is_drop")
 _ANY_SEASON = "any_season"
 
+# Spark stops generating code for an aggregation with more than 100 values.
+_MAX_FEATURE_SUMS = 90
+
 
 def price_tier(price: Column, tiers: Mapping[str, float] = PRICE_TIERS) -> Column:
     """The highest tier that the price reaches; ``nan`` for an unknown or impossible price."""
@@ -78,9 +80,63 @@ def _tags(seasons: Column, full_price: Column) -> Column:
     return F.transform(seasons, lambda season: F.concat(full_price.cast("string"), season))
 
 
+def _feature_weights(pairs: DataFrame, products: DataFrame) -> DataFrame:
+    """Per customer: ``entries`` of feature and weight, their ``length``, and the ``total`` weight.
+
+    A few dozen features get a sum each, which is several times faster than grouping by them.
+    """
+    # Pairs are distinct, so no customer has more of them than there are products.
+    weighed = pairs.where("taste_weight > 0").repartition("customer_id")
+    names = products.select(F.explode("features")).distinct().take(_MAX_FEATURE_SUMS + 1)
+    if 0 < len(names) <= _MAX_FEATURE_SUMS:
+        return _weights_by_sums(weighed, products, sorted(name for (name,) in names))
+    return _weights_by_grouping(weighed, products)
+
+
+def _weights_by_sums(pairs: DataFrame, products: DataFrame, names: list[str]) -> DataFrame:
+    every_feature = F.lit(names)
+    has = F.transform(every_feature, lambda name: F.array_contains("features", name))
+    marked = broadcast_if_small(products.select("product_id", has.alias("has")))
+    sums = [f"sum(IF(has[{index}], taste_weight, 0))" for index in range(len(names))]
+    totals = {
+        "weight": F.expr(f"array({', '.join(sums)})"),
+        "length": F.expr(f"sqrt({' + '.join(f'pow({weight}, 2)' for weight in sums)})"),
+        "total": F.sum("taste_weight"),
+    }
+    entries = F.filter(F.arrays_zip("feature", "weight"), lambda entry: entry["weight"] > 0)
+    return (
+        aggregate(pairs.join(marked, "product_id"), ["customer_id"], totals)
+        .withColumn("feature", every_feature)
+        .select("customer_id", entries.alias("entries"), "length", "total")
+    )
+
+
+def _weights_by_grouping(pairs: DataFrame, products: DataFrame) -> DataFrame:
+    bought = pairs.join(broadcast_if_small(products), "product_id")
+    entries = bought.withColumn("feature", F.explode("features"))
+    weights = aggregate(entries, ["customer_id", "feature"], {"weight": F.sum("taste_weight")})
+    weight = F.col("weight")
+    totals = {
+        "entries": F.collect_list(F.struct("feature", weight)),
+        "length": F.sqrt(F.sum(weight * weight)),
+        # Every product has one price tier, so the tiers add up to the weight of all purchases.
+        "total": F.sum(F.when(F.col("feature").startswith("tier_"), weight)),
+    }
+    return aggregate(weights, ["customer_id"], totals)
+
+
+def _unit_profiles(pairs: DataFrame, products: DataFrame) -> DataFrame:
+    """Profiles of length 1, so that a dot product is a cosine."""
+    return _feature_weights(pairs, products).select(
+        "customer_id",
+        F.col("entries.feature").alias("features"),
+        F.transform("entries.weight", lambda weight: weight / F.col("length")).alias("vector"),
+    )
+
+
 @dataclass(frozen=True)
 class TasteModel:
-    """Stored purchase pairs, and stored products with their ``features``."""
+    """Purchase pairs, and stored products with their ``features``."""
 
     pairs: DataFrame
     products: DataFrame
@@ -104,7 +160,7 @@ class TasteModel:
         catalog: DataFrame,
         settings: RecommenderSettings = RecommenderSettings(),
     ) -> TasteModel:
-        """The same, from stored purchase pairs."""
+        """The same, from purchase pairs. Making lists reads them repeatedly, so store them."""
         products = product_features(catalog, settings).select(
             "product_id",
             "season_feature",
@@ -117,45 +173,16 @@ class TasteModel:
         """The same model, allowed to recommend what a customer already has."""
         return replace(self, exclude_bought=False)
 
-    @cached_property
-    def _lookup(self) -> DataFrame:
-        return broadcast_if_small(self.products)
-
-    def _feature_weights(self) -> DataFrame:
-        """Per customer: ``entries`` of feature and weight, their ``length`` and ``total``.
-
-        Every product has one price tier, so the tiers add up to the weight of all purchases.
-        """
-        # Pairs are distinct, so no customer has more of them than there are products.
-        pairs = self.pairs.where("taste_weight > 0").repartition("customer_id")
-        bought = pairs.join(self._lookup, "product_id")
-        entries = bought.withColumn("feature", F.explode("features"))
-        weights = aggregate(entries, ["customer_id", "feature"], {"weight": F.sum("taste_weight")})
-        weight = F.col("weight")
-        totals = {
-            "entries": F.collect_list(F.struct("feature", weight)),
-            "total": F.sum(F.when(F.col("feature").startswith("tier_"), weight)),
-            "length": F.sqrt(F.sum(weight * weight)),
-        }
-        return aggregate(weights, ["customer_id"], totals)
-
     def profiles(self) -> DataFrame:
         """Each customer's ``affinity`` to a ``feature``: the weighted mean over their purchases."""
-        entries = self._feature_weights().select("customer_id", "total", F.inline("entries"))
+        weights = _feature_weights(self.pairs, self.products)
+        entries = weights.select("customer_id", "total", F.inline("entries"))
         affinity = F.least(F.col("weight") / F.col("total"), F.lit(1.0))
         return entries.select("customer_id", "feature", affinity.alias("affinity"))
 
-    def _unit_profiles(self) -> DataFrame:
-        """Profiles of length 1, so that a dot product is a cosine."""
-        return self._feature_weights().select(
-            "customer_id",
-            F.col("entries.feature").alias("features"),
-            F.transform("entries.weight", lambda weight: weight / F.col("length")).alias("vector"),
-        )
-
     def similarity(self, candidates: DataFrame) -> DataFrame:
         """The cosine of each distinct candidate pair that has a profile and a listed product."""
-        taste = self._unit_profiles().select(
+        taste = _unit_profiles(self.pairs, self.products).select(
             "customer_id", F.map_from_arrays("features", "vector").alias("taste")
         )
         zero = F.lit(0.0)
@@ -165,7 +192,8 @@ class TasteModel:
             lambda total, name: total + F.coalesce(F.try_element_at("taste", name), zero),
         )
         cosine = F.least(shared / F.sqrt(F.size("features")), F.lit(1.0))
-        listed = candidates.select(*PAIR).distinct().join(self._lookup, "product_id")
+        proposed = candidates.select(*PAIR).distinct()
+        listed = proposed.join(broadcast_if_small(self.products), "product_id")
         return listed.join(taste, "customer_id").select(*PAIR, cosine.alias("similarity"))
 
     def best(self, calls: DataFrame, depth: Column, full_price_only: Column) -> DataFrame:
@@ -174,7 +202,7 @@ class TasteModel:
         A call's season filter is ignored if the catalog has none of its seasons.
         """
         called = calls.select("customer_id").distinct()
-        model = replace(self, pairs=self.pairs.join(called, "customer_id", "semi"))
+        pairs = self.pairs.join(called, "customer_id", "semi")
         any_season = F.array(F.lit(_ANY_SEASON))
         wanted = F.transform("seasons", lambda season: _named("season_", season))
         listed = self.products.agg(F.collect_set("season_feature")).scalar()
@@ -183,10 +211,10 @@ class TasteModel:
         seekers = (
             demand.withColumn("tags", seasons)
             .withColumn("tags", _tags(F.col("tags"), full_price_only))
-            .join(model._unit_profiles(), "customer_id")
+            .join(_unit_profiles(pairs, self.products), "customer_id")
         )
         if self.exclude_bought:
-            bought = baskets(model.pairs).withColumnRenamed("bought", "excluded")
+            bought = baskets(pairs).withColumnRenamed("bought", "excluded")
             seekers = seekers.join(bought, "customer_id")
 
         own_seasons = F.array_append(any_season, F.col("season_feature"))
@@ -221,7 +249,7 @@ class TasteModel:
         styled = materialise(styled, "styles")
         styles = styled.drop("product_id").distinct()
         seekers = styles.withColumns({"vector": _unit_ones("features"), "depth": F.lit(size)})
-        customers = materialise(self._unit_profiles(), "profiles")
+        customers = materialise(_unit_profiles(self.pairs, self.products), "profiles")
         best = best_matches(seekers, customers, "style", "customer_id")
         return styled.join(best, "style").select("product_id", "rank", "customer_id", "score")
 

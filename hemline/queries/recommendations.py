@@ -87,15 +87,19 @@ def _taste_model(tables: Tables) -> TasteModel:
     return TasteModel.fit(tables.transactions, tables.catalog)
 
 
+def _single_use_taste_model(tables: Tables) -> TasteModel:
+    return TasteModel.fit_pairs(interactions.purchase_pairs(tables.transactions), tables.catalog)
+
+
 def content_customer_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's taste, as their affinity to every attribute they have bought."""
-    return _taste_model(Tables(spark, data_dir)).profiles()
+    return _single_use_taste_model(Tables(spark, data_dir)).profiles()
 
 
 def content_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each product that the web shop proposes suits the customer's taste."""
     tables = Tables(spark, data_dir)
-    return _taste_model(tables).similarity(tables.candidates)
+    return _single_use_taste_model(tables).similarity(tables.candidates)
 
 
 def content_recommend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,7 +116,7 @@ def new_product_audiences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hundred customers to tell about each product that has not sold yet."""
     tables = Tables(spark, data_dir)
     unsold = content.unsold_products(tables.catalog, tables.transactions)
-    return _taste_model(tables).audiences(unsold)
+    return _single_use_taste_model(tables).audiences(unsold)
 
 
 def rerank_multipliers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ from hemline.operators.recommend.interactions import purchase_pairs
 from hemline.operators.recommend.rerank import rerank
 from hemline.schemas import REQUESTS
 from hemline.settings import RecommenderSettings
+from tests.compare import assert_same_rows
 from tests.frames import by_key, frame, lists_of
 
 SCORES_LAYOUT = "customer_id string, product_id, score double"
@@ -75,6 +76,13 @@ def test_taste_lists_for_a_cohort_may_include_what_is_bought(spark, taste):
     }
 
 
+def test_a_catalog_with_hundreds_of_categories_gives_the_same_profiles(spark, log, catalog, taste):
+    niches = spark.range(300).selectExpr("string(id) product_id", "string(id) category", "9d price")
+    wide = TasteModel.fit(log, catalog.unionByName(niches, allowMissingColumns=True))
+    assert_same_rows(wide.profiles(), taste.profiles())
+    assert_same_rows(wide.recommend(size=1), taste.recommend(size=1))
+
+
 def test_a_catalog_without_markdowns_has_no_full_price_feature(log, catalog):
     def full_price_lists(**settings):
         bare = catalog.select("product_id", "price")
