@@ -39,11 +39,11 @@ def number_large_groups(rows: DataFrame, by: Sequence[str], order: Order) -> Dat
         .sortWithinPartitions(*by, *order)
         .drop("_origin")
     )
-    return number_as_they_lie(in_order, by, F.spark_partition_id())
+    return number_presorted_groups(in_order, by, F.spark_partition_id())
 
 
-def number_as_they_lie(rows: DataFrame, by: Sequence[str], range_id: Column) -> DataFrame:
-    """Add ``position`` and ``group_size`` to groups that lie in order, in ascending ranges.
+def number_presorted_groups(rows: DataFrame, by: Sequence[str], range_id: Column) -> DataFrame:
+    """Add ``position`` and ``group_size`` to groups that are in order across ascending ranges.
 
     Each range must be read by one task. A row's position is its number in the range plus the rows
     that its group has in earlier ranges. Ranges may fall differently when they are computed again,

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hemline.functions.columns import first_match
-from hemline.operators.ranking import number_as_they_lie
+from hemline.operators.ranking import number_presorted_groups
 from hemline.operators.skew import skew_safe_join
 from hemline.schemas import TRANSACTIONS
 from hemline.sources.csv import count_quotes
@@ -49,7 +49,7 @@ def read_export_lines(spark: SparkSession, folder: str) -> DataFrame:
     lines = spark.read.text(folder, recursiveFileLookup=True).selectExpr(
         "_metadata.file_path AS file_name", "_metadata.file_block_start", "value AS line_text"
     )
-    numbered = number_as_they_lie(lines, ["file_name"], F.col("file_block_start"))
+    numbered = number_presorted_groups(lines, ["file_name"], F.col("file_block_start"))
     return numbered.selectExpr("file_name", "position AS line_no", "line_text")
 
 
@@ -67,7 +67,7 @@ def _fields(line: Column) -> Column:
 
 
 def _layouts(lines: DataFrame) -> DataFrame:
-    """For each file with a usable header, its ``width`` and where each known column ``lies``."""
+    """For each file with a usable header, its ``width`` and each known column's ``position``."""
     headings = F.transform(_fields(F.col("line_text")), lambda heading: F.trim(heading))
     positions = (
         F.array_position("headings", _HEADINGS.get(name, name)).cast("int").alias(name)
@@ -76,8 +76,9 @@ def _layouts(lines: DataFrame) -> DataFrame:
     return (
         lines.where("line_no = 1")
         .select("file_name", headings.alias("headings"))
-        .select("file_name", F.size("headings").alias("width"), F.struct(*positions).alias("lies"))
-        .where(" AND ".join(f"lies.{name} > 0" for name in TRANSACTIONS.required))
+        .withColumns({"width": F.size("headings"), "position": F.struct(*positions)})
+        .drop("headings")
+        .where(" AND ".join(f"position.{name} > 0" for name in TRANSACTIONS.required))
     )
 
 
@@ -94,7 +95,7 @@ def parse_export_lines(lines: DataFrame) -> DataFrame:
     """Every non-empty line after a header, with its typed columns and a ``reason`` if it is bad."""
     body = lines.where("line_no > 1 AND line_text != ''")
     texts = {
-        f"{name}_text": F.expr(f"nullif(trim(get(fields, lies.{name} - 1)), '')")
+        f"{name}_text": F.expr(f"nullif(trim(get(fields, position.{name} - 1)), '')")
         for name in EXPORT_TYPES
     }
     values = {name: _typed(F.col(f"{name}_text"), kind) for name, kind in EXPORT_TYPES.items()}
