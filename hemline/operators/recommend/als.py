@@ -19,8 +19,8 @@ from hemline.operators.recommend.kernels.factors import (
     solve_customers,
     solve_products,
 )
-from hemline.operators.recommend.matrix import PurchaseMatrix, zero_vector
-from hemline.operators.skew import broadcast_if_small, iteration_partitions
+from hemline.operators.recommend.matrix import ProductSums, PurchaseMatrix, zero_vector
+from hemline.operators.skew import broadcast_if_small, hot_keys, iteration_partitions
 from hemline.settings import RecommenderSettings
 from hemline.sources.storage import enable_checkpoints, materialise
 
@@ -35,12 +35,13 @@ def factorise(matrix: PurchaseMatrix, settings: RecommenderSettings) -> tuple[Da
     """The ``vector`` of every customer and of every product.
 
     MLlib sends the factors of all a product's buyers to the one task that solves it, which a best
-    seller overloads. So in a large log, each task sums its own buyers' terms instead, provided
-    that the equations of all products fit into a task.
+    seller overloads. So in a large log, each task sums its own buyers' terms instead. With many
+    products that takes several passes per iteration, and is done only if there is such a product.
     """
-    is_large = matrix.n_pairs > _SMALL_MATRIX_PAIRS
-    if is_large and matrix.fits_a_task(_equation_size(settings.factors)):
-        return factorise_by_sums(matrix, settings)
+    if matrix.n_pairs > _SMALL_MATRIX_PAIRS and matrix.fits_a_task(settings.factors):
+        takes_one_pass = matrix.fits_a_task(_equation_size(settings.factors))
+        if takes_one_pass or hot_keys(matrix.pairs, "product_id"):
+            return factorise_by_sums(matrix, settings)
     return factorise_by_blocks(matrix, settings)
 
 
@@ -56,14 +57,14 @@ def factorise_by_sums(
     rank, penalty = settings.factors, settings.regularisation
     random = np.random.default_rng(settings.seed)
     factors = random.normal(scale=rank**-0.5, size=(matrix.n_products, rank))
+    equations = ProductSums(
+        _equation_size(rank),
+        add_terms=partial(add_product_equations, penalty=penalty),
+        finish=partial(solve_products, rank=rank, penalty=penalty),
+        wire_type=np.float32,
+    )
     for _ in range(settings.iterations):
-        factors = matrix.sum_by_product(
-            factors,
-            _equation_size(rank),
-            add_terms=partial(add_product_equations, penalty=penalty),
-            finish=partial(solve_products, rank=rank, penalty=penalty),
-            wire_type=np.float32,
-        )
+        factors = matrix.sum_by_product(factors, equations)
     customers = matrix.customer_vectors(factors, partial(solve_customers, penalty=penalty))
     return customers, matrix.product_vectors(factors)
 

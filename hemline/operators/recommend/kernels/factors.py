@@ -42,11 +42,13 @@ def project_customers(baskets: pa.RecordBatch, directions: np.ndarray) -> np.nda
     return _sparse_product(*_purchases(baskets), directions, len(baskets))
 
 
-def add_power_step(baskets: pa.RecordBatch, directions: np.ndarray, sums: np.ndarray) -> None:
-    """Add these baskets' part of ``X' X V`` to ``sums``."""
+def add_power_step(
+    baskets: pa.RecordBatch, directions: np.ndarray, sums: np.ndarray, wanted: range
+) -> None:
+    """Add these baskets' part of ``X' X V`` to the ``sums`` of the ``wanted`` products."""
     customers, products, weights = _purchases(baskets)
     projected = project_customers(baskets, directions)
-    sums += _sparse_product(products, customers, weights, projected, len(directions))
+    sums += _sparse_product(products, customers, weights, projected, len(directions))[wanted]
 
 
 def solve_customers(baskets: pa.RecordBatch, factors: np.ndarray, penalty: float) -> np.ndarray:
@@ -76,20 +78,20 @@ def solve_customers(baskets: pa.RecordBatch, factors: np.ndarray, penalty: float
 
 
 def add_product_equations(
-    baskets: pa.RecordBatch, factors: np.ndarray, sums: np.ndarray, penalty: float
+    baskets: pa.RecordBatch, factors: np.ndarray, sums: np.ndarray, wanted: range, penalty: float
 ) -> None:
-    """Add these customers' terms to each product's normal equations.
+    """Add these customers' terms to the normal equations of the ``wanted`` products.
 
     A row of ``sums`` is the upper triangle of the product's matrix, then its right-hand side.
     """
     solved = solve_customers(baskets, factors, penalty)
     customers, products, weights = _purchases(baskets)
-    liked = weights > 0
+    liked = (weights > 0) & (wanted.start <= products) & (products < wanted.stop)
     customers, weights = customers[liked], weights[liked]
     rank = factors.shape[1]
     triangle = np.flatnonzero(np.triu(np.ones((rank, rank))))
     sums[:, :-rank] += (solved.T @ solved).ravel()[triangle]
-    for group, at in _groups_by_size(products[liked]):
+    for group, at in _groups_by_size(products[liked] - wanted.start):
         buyers, weight = solved[customers[at]], weights[at][:, :, None]
         outer = (buyers.mT @ (weight * buyers)).reshape(len(group), -1)
         sums[group] += np.hstack([outer.take(triangle, axis=1), ((1 + weight).mT @ buyers)[:, 0]])

@@ -12,9 +12,11 @@ import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,6 +34,18 @@ _MAX_PAIRS_PER_TASK = 5_000_000
 _PRODUCTS_WORTH_A_TASK = 8
 
 
+class ProductSums(NamedTuple):
+    """``width`` numbers to sum per product, which travel as ``wire_type`` and are then finished.
+
+    ``add_terms(baskets, factors, sums, products)`` adds a batch's terms for a range of products.
+    """
+
+    width: int
+    add_terms: Callable[[pa.RecordBatch, np.ndarray, np.ndarray, range], None]
+    finish: Callable[[np.ndarray], np.ndarray] = np.asarray
+    wire_type: type = np.float64
+
+
 @dataclass(frozen=True)
 class PurchaseMatrix:
     """Stored pairs with their ``weight``, and the ``idx`` of each product."""
@@ -48,11 +62,14 @@ class PurchaseMatrix:
         products = materialise(index, "products")
         return cls(pairs.select(*PAIR, "weight"), products, pairs.count(), products.count())
 
+    @property
+    def _cell_limit(self) -> int:
+        conf = self.pairs.sparkSession.conf
+        return int(conf.get(PRODUCT_CELLS_SETTING, str(_DEFAULT_PRODUCT_CELLS)))
+
     def fits_a_task(self, width: int) -> bool:
         """Whether ``width`` numbers per product are few enough to broadcast and to sum in tasks."""
-        conf = self.pairs.sparkSession.conf
-        limit = int(conf.get(PRODUCT_CELLS_SETTING, str(_DEFAULT_PRODUCT_CELLS)))
-        return self.n_products * width <= limit
+        return self.n_products * width <= self._cell_limit
 
     @cached_property
     def baskets(self) -> DataFrame:
@@ -68,53 +85,19 @@ class PurchaseMatrix:
         ).selectExpr("customer_id", "items.idx AS products", "items.weight AS weights")
         return materialise(rows.sortWithinPartitions("customer_id"), "baskets")
 
-    def sum_by_product(
-        self,
-        factors: np.ndarray,
-        width: int,
-        add_terms: Callable[[pa.RecordBatch, np.ndarray, np.ndarray], None],
-        finish: Callable[[np.ndarray], np.ndarray] = np.asarray,
-        wire_type: type = np.float64,
-    ) -> np.ndarray:
-        """One pass: sum ``width`` numbers per product over all baskets, then ``finish`` the sums.
-
-        ``add_terms(baskets, factors, sums)`` adds a batch's terms. Check ``fits_a_task`` first.
-        """
-        context = self.pairs.sparkSession.sparkContext
-        shards = math.ceil(min(context.defaultParallelism, len(factors) / _PRODUCTS_WORTH_A_TASK))
-        shared = context.broadcast(factors)
+    def sum_by_product(self, factors: np.ndarray, sums: ProductSums) -> np.ndarray:
+        """Compute ``sums`` over all baskets, in one pass per range of products that fits a task.
 
-        def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            sums = np.zeros((len(shared.value), width))
-            for batch in batches:
-                add_terms(batch, shared.value, sums)
-            for shard, part in enumerate(np.array_split(sums, shards)):
-                numbers = part.astype(wire_type).tobytes()
-                yield pa.record_batch({"shard": np.int32([shard]), "numbers": [numbers]})
-
-        def finished(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            totals = {}
-            for batch in parts:
-                for shard, numbers in zip(batch["shard"].to_pylist(), batch["numbers"]):
-                    part = np.frombuffer(numbers.as_buffer(), wire_type).reshape(-1, width)
-                    totals[shard] = np.add(totals.get(shard, 0), part, dtype=float)
-            for shard, sums in totals.items():
-                numbers = finish(sums).tobytes()
-                yield pa.record_batch({"shard": np.int32([shard]), "numbers": [numbers]})
-
-        layout = "shard int, numbers binary"
+        ``factors`` is broadcast, so check its width with ``fits_a_task`` first.
+        """
+        products = range(self.n_products)
+        step = max(1, self._cell_limit // sums.width)
+        shared = self.pairs.sparkSession.sparkContext.broadcast(factors)
         try:
-            rows = (
-                self.baskets.select("products", "weights")
-                .mapInArrow(partial_sums, layout)
-                .repartitionById(shards, "shard")
-                .mapInArrow(finished, layout)
-                .collect()
-            )
+            ranges = (products[first : first + step] for first in products[::step])
+            return np.vstack([_sum_range(self.baskets, shared, sums, some) for some in ranges])
         finally:
             shared.destroy()
-        numbers = b"".join(row.numbers for row in sorted(rows))
-        return np.frombuffer(numbers).reshape(len(factors), -1)
 
     def customer_vectors(
         self, factors: np.ndarray, embed: Callable[[pa.RecordBatch, np.ndarray], np.ndarray]
@@ -145,3 +128,41 @@ class PurchaseMatrix:
 def zero_vector(length: int) -> Column:
     """The vector that scores 0 with every other."""
     return F.array_repeat(F.lit(0.0), length)
+
+
+def _sum_range(
+    baskets: DataFrame, factors: Broadcast, sums: ProductSums, products: range
+) -> np.ndarray:
+    """One pass. Each task's sums are cut into shards, and each shard is finished by one task."""
+    width, add_terms, finish, wire_type = sums
+    cores = baskets.sparkSession.sparkContext.defaultParallelism
+    shards = math.ceil(min(cores, len(products) / _PRODUCTS_WORTH_A_TASK))
+
+    def message(shard: int, numbers: np.ndarray) -> pa.RecordBatch:
+        return pa.record_batch({"shard": np.int32([shard]), "numbers": [numbers.tobytes()]})
+
+    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = np.zeros((len(products), width))
+        for batch in batches:
+            add_terms(batch, factors.value, own, products)
+        for shard, part in enumerate(np.array_split(own, shards)):
+            yield message(shard, part.astype(wire_type))
+
+    def finished(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = {}
+        for batch in parts:
+            for shard, numbers in zip(batch["shard"].to_pylist(), batch["numbers"]):
+                part = np.frombuffer(numbers.as_buffer(), wire_type).reshape(-1, width)
+                totals[shard] = np.add(totals.get(shard, 0), part, dtype=float)
+        for shard, total in totals.items():
+            yield message(shard, finish(total))
+
+    layout = "shard int, numbers binary"
+    rows = (
+        baskets.select("products", "weights")
+        .mapInArrow(partial_sums, layout)
+        .repartitionById(shards, "shard")
+        .mapInArrow(finished, layout)
+        .collect()
+    )
+    return np.frombuffer(b"".join(row.numbers for row in sorted(rows))).reshape(len(products), -1)

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from hemline.operators.recommend.kernels.arrays import to_lists, to_matrix
 from hemline.operators.recommend.kernels.factors import add_power_step, project_customers
-from hemline.operators.recommend.matrix import PurchaseMatrix
+from hemline.operators.recommend.matrix import ProductSums, PurchaseMatrix
 from hemline.settings import RecommenderSettings
 from hemline.sources.storage import materialise
 
@@ -85,7 +85,7 @@ def _by_broadcast(
     matrix: PurchaseMatrix, rank: int, width: int, settings: RecommenderSettings
 ) -> Decomposition:
     def step(directions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        image = matrix.sum_by_product(directions, width, add_power_step)
+        image = matrix.sum_by_product(directions, ProductSums(width, add_power_step))
         return np.linalg.svd(image, full_matrices=False)[:2]
 
     start = np.random.default_rng(settings.seed).normal(size=(matrix.n_products, width))

@@ -12,7 +12,7 @@ from hemline.operators.recommend.approximate import approximate_top_lists, likel
 from hemline.operators.recommend.collaborative import FactorModel
 from hemline.operators.recommend.interactions import purchase_pairs
 from hemline.operators.recommend.matching import best_matches
-from hemline.operators.recommend.matrix import PurchaseMatrix
+from hemline.operators.recommend.matrix import PRODUCT_CELLS_SETTING, PurchaseMatrix
 from hemline.settings import RecommenderSettings
 from hemline.sources.storage import materialise
 from hemline.sources.tables import Tables
@@ -84,8 +84,11 @@ def test_best_matches_equal_scoring_every_pair(spark, offers_per_block):
     assert lists_of(matches, "seeker", "offer") == expected
 
 
-def test_least_squares_equal_the_textbook_update(awkward):
-    pairs = materialise(purchase_pairs(awkward.transactions))
+@pytest.mark.parametrize("cells", [10_000, 250], ids=["one pass", "two passes"])
+def test_least_squares_equal_the_textbook_update(spark, awkward_dir, cells):
+    limited = spark.newSession()
+    limited.conf.set(PRODUCT_CELLS_SETTING, cells)
+    pairs = materialise(purchase_pairs(Tables(limited, awkward_dir).transactions))
     matrix = PurchaseMatrix.of(pairs)
     customers, products = als.factorise_by_sums(matrix, replace(SMALL, iterations=2))
 
@@ -102,6 +105,24 @@ def test_least_squares_equal_the_textbook_update(awkward):
     assert stacked(customers, "customer_id") == pytest.approx(solve(weights, expected), abs=1e-4)
 
 
+@pytest.mark.parametrize(
+    ("n_pairs", "n_products", "top_buyers", "method"),
+    [
+        (10**5, 3_000, 10, "blocks"),
+        (10**9, 3_000, 10, "sums"),
+        (10**9, 200_000, 10, "blocks"),
+        (10**9, 200_000, 10**6, "sums"),
+        (10**9, 10**7, 10**6, "blocks"),
+    ],
+)
+def test_which_solver_is_chosen(spark, monkeypatch, n_pairs, n_products, top_buyers, method):
+    monkeypatch.setattr(als, "factorise_by_sums", lambda *arguments: "sums")
+    monkeypatch.setattr(als, "factorise_by_blocks", lambda *arguments: "blocks")
+    best_seller = spark.range(top_buyers).selectExpr("'tee' AS product_id")
+    matrix = PurchaseMatrix(best_seller, best_seller.distinct(), n_pairs, n_products)
+    assert als.factorise(matrix, RecommenderSettings()) == method
+
+
 def test_decomposition_equals_numpy(session, awkward_dir):
     pairs = materialise(purchase_pairs(Tables(session, awkward_dir).transactions))
     parts = svd.decompose(PurchaseMatrix.of(pairs), RecommenderSettings(factors=4))
