@@ -3,19 +3,16 @@
 from __future__ import annotations
 
 import math
-from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hemline.functions.columns import is_true
 from hemline.sources.storage import materialise
 
 GROUP_ROWS_SETTING = "spark.hemline.maxGroupRows"
 _DEFAULT_GROUP_ROWS = 100_000
 
-# Any key beyond this many holds less than a thousandth of the rows and takes the ordinary path.
-_MAX_HOT_KEYS = 1_000
+_MAX_BROADCAST_KEYS = 200_000
 
 _ROWS_IN_ONE_PARTITION = 5_000
 _MAX_PARTITION_ROWS = 1_000_000
@@ -51,29 +48,34 @@ def computed_lookup(table: DataFrame, max_rows: int = 2_000) -> DataFrame:
     return F.broadcast(table.sparkSession.createDataFrame(rows, table.schema))
 
 
-def hot_keys(rows: DataFrame, key: str) -> list[Any]:
-    """The non-null values of ``key`` with more rows than one task should get, largest first."""
-    sizes = rows.where(F.col(key).isNotNull()).groupBy(key).count()
-    crowded = sizes.where(F.col("count") > max_group_rows(rows))
-    return [row[key] for row in crowded.orderBy(F.desc("count")).limit(_MAX_HOT_KEYS).collect()]
+def hot_keys(rows: DataFrame, key: str, sizes: DataFrame | None = None) -> DataFrame | None:
+    """A table of all non-null keys with more rows than one task should get, if there are any.
+
+    ``sizes`` saves a pass over the rows where each key's ``count`` is known already.
+    """
+    sizes = rows.groupBy(key).count() if sizes is None else sizes
+    crowded = sizes.where(F.col(key).isNotNull() & (F.col("count") > max_group_rows(rows)))
+    hot = computed_lookup(crowded.select(key), _MAX_BROADCAST_KEYS)
+    return None if hot.isEmpty() else hot
 
 
-def split_hot(rows: DataFrame, key: str, hot: list[Any]) -> tuple[DataFrame, DataFrame]:
+def split_hot(rows: DataFrame, key: str, hot: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The rows of ordinary keys, and those of the ``hot`` ones."""
-    is_hot = F.col(key).isin(hot)
-    return rows.where(~is_true(is_hot)), rows.where(is_hot)
+    return rows.join(hot, key, "left_anti"), rows.join(hot, key, "left_semi")
 
 
-def skew_safe_join(rows: DataFrame, one_per_key: DataFrame, key: str, how: str) -> DataFrame:
+def skew_safe_join(
+    rows: DataFrame, one_per_key: DataFrame, key: str, how: str, sizes: DataFrame | None = None
+) -> DataFrame:
     """An inner or left join in which the rows of hot keys are not shuffled.
 
     They stay where they are and meet a broadcast of their partners, one row per hot key.
     """
-    hot = hot_keys(rows, key)
-    if not hot:
+    hot = hot_keys(rows, key, sizes)
+    if hot is None:
         return rows.join(one_per_key, key, how)
     usual_rows, hot_rows = split_hot(rows, key, hot)
     usual_partners, hot_partners = split_hot(one_per_key, key, hot)
     return usual_rows.join(usual_partners, key, how).unionByName(
-        hot_rows.join(F.broadcast(hot_partners), key, how)
+        hot_rows.join(broadcast_if_small(hot_partners, _MAX_BROADCAST_KEYS), key, how)
     )

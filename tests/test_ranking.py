@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from hemline.operators.quantiles import exact_cuts, interpolated, quantile_neighbours
 from hemline.operators.ranking import number_large_groups, number_small_groups, top_per_group
-from hemline.operators.skew import hot_keys, skew_safe_join
+from hemline.operators.skew import hot_keys, skew_safe_join, split_hot
 from tests.compare import assert_same_rows
 from tests.frames import by_key, frame, lists_of
 
@@ -75,7 +75,14 @@ def test_top_lists_are_cut_before_the_shuffle(spark, capsys):
 
 def test_hot_keys_are_those_above_the_limit(strained_spark):
     assert Counter(shop for shop, _ in ROWS)["cold"] <= 12
-    assert hot_keys(frame(strained_spark, LAYOUT, ROWS), "shop") == ["hot", "warm"]
+    hot = hot_keys(frame(strained_spark, LAYOUT, ROWS), "shop")
+    assert sorted(row.shop for row in hot.collect()) == ["hot", "warm"]
+
+
+def test_every_hot_key_is_split_off_however_many_there_are(strained_spark):
+    rows = strained_spark.range(1_500 * 13 + 5).selectExpr("id DIV 13 AS shop")
+    usual_rows, hot_rows = split_hot(rows, "shop", hot_keys(rows, "shop"))
+    assert (usual_rows.count(), hot_rows.count()) == (5, 1_500 * 13)
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])
