@@ -3,18 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Sequence
-from itertools import chain
-from typing import AnyStr
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from hemline.llm.kernels.arrays import offsets_of
 
 ID_TYPE = np.dtype("<u4")
 
-_MAX_WORDS = 1_000_000
-_MAX_WORD_LENGTH = 32
+_MAX_MEMO_BYTES = 64 << 20
 
 
 def packed_runs(ids: np.ndarray, lengths: Sequence[int]) -> list[bytes]:
@@ -31,21 +29,25 @@ def unpacked(packed: pa.Array) -> pa.ListArray:
     return pa.ListArray.from_arrays(edges, np.frombuffer(b"".join(rows), ID_TYPE).astype(np.int32))
 
 
-def encode_by_word(
-    texts: list[list[AnyStr]],
-    memo: dict[AnyStr, bytes],
-    encode: Callable[[list[AnyStr]], Iterable[bytes]],
-) -> list[bytes]:
-    """The packed ids of texts given as words. Only words that ``memo`` lacks are encoded.
-
-    The memo keeps a bounded number of short words. Those that came first stay, as frequent words
-    come early.
-    """
-    new = list(set(chain.from_iterable(texts)).difference(memo))
-    memo.update(zip(new, encode(new)))
-    encoded = [b"".join(map(memo.__getitem__, words)) for words in texts]
-    is_full = len(memo) > _MAX_WORDS
-    for word in new:
-        if is_full or len(word) > _MAX_WORD_LENGTH:
-            del memo[word]
-    return encoded
+class WordMemo:
+    """Words with their packed ids. Once it is full it stays as it is, as frequent words come early."""
+
+    def __init__(self) -> None:
+        self._words = pa.chunked_array([], pa.string())
+        self._ids = pa.chunked_array([], pa.binary())
+
+    def encode(self, texts: pa.Array, encode_new: Callable[[list[str]], Iterable[bytes]]) -> pa.Array:
+        """The packed ids of texts given as lists of words. Only unknown words are encoded."""
+        numbered = texts.values.cast(pa.string()).dictionary_encode()
+        distinct = numbered.dictionary
+        places = pc.index_in(self._words, distinct)
+        known = places.drop_null().to_numpy()
+        new = np.delete(np.arange(len(distinct)), known)
+        new_words = distinct.take(new)
+        new_ids = pa.array(encode_new(new_words.to_numpy(zero_copy_only=False).tolist()), pa.binary())
+        ids = pa.concat_arrays([*self._ids.filter(places.is_valid()).chunks, new_ids])
+        if self._words.nbytes + self._ids.nbytes < _MAX_MEMO_BYTES:
+            self._words = pa.chunked_array([*self._words.chunks, new_words])
+            self._ids = pa.chunked_array([*self._ids.chunks, new_ids])
+        by_word = ids.take(np.argsort(np.concatenate([known, new]))).take(numbered.indices)
+        return pc.binary_join(pa.ListArray.from_arrays(texts.offsets, by_word), b"")

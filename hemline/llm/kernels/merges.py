@@ -17,7 +17,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 
-from hemline.llm.kernels.memo import ID_TYPE, encode_by_word, packed_runs, unpacked
+from hemline.llm.kernels.memo import ID_TYPE, WordMemo, packed_runs, unpacked
 
 # With fewer pieces than this, NumPy's cost per call outweighs what stepping together saves.
 _MIN_PIECES_IN_STEP = 32
@@ -42,12 +42,12 @@ class BytePairCodec:
         }
         self._pairs = pd.Index(list(joins), dtype=np.int64)
         self._pair_ranks = np.array([*joins.values(), self._none])
-        self._memo: dict[str, bytes] = {}
+        self._memo = WordMemo()
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The packed ids of each text."""
         pieces = [self._split.findall(text) for text in texts.to_numpy(zero_copy_only=False)]
-        return pa.array(encode_by_word(pieces, self._memo, self._encode_pieces), pa.binary())
+        return self._memo.encode(pa.array(pieces, pa.list_(pa.string())), self._encode_pieces)
 
     def decode(self, packed: pa.Array) -> pa.Array:
         """The bytes that each run of packed ids stands for."""
