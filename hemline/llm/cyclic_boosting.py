@@ -35,7 +35,7 @@ def fit_additive_model(
     if not len(labels):
         return AdditiveModel(0.0, [], {})
     quantiles = np.arange(1, settings.n_bins) / settings.n_bins
-    edges = [np.unique(np.quantile(values, quantiles)) for values in features.T]
+    edges = [np.setdiff1d(np.quantile(values, quantiles), values.max()) for values in features.T]
     bins = bins_of(features, edges)
     intercept = float(np.log((labels.sum() + 1) / (len(labels) - labels.sum() + 1)))
     log_odds, tables = np.full(len(labels), intercept), {}

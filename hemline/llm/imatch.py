@@ -83,7 +83,7 @@ def with_signatures(
     described = documents.drop("signatures").select(
         *(F.col(name).alias(key) for name, key in zip(by, keys)),
         F.xxhash64(whole_text()).alias("digest"),
-        F.struct(*documents.drop("signatures", "text")).alias("row"),
+        F.struct("*").dropFields("text").alias("row"),
         _distinct_terms().alias("terms"),
     )
     # The first term stays even if the lexicon lacks it, to carry the document's other columns.

@@ -18,9 +18,9 @@ from hemline.llm.columns import whole_text
 from hemline.operators.skew import skew_safe_join
 from hemline.sources.storage import exists, materialise
 
-_LEDGER_LAYOUT = (
-    "blob_id binary, versions array<string>, "
-    "findings array<struct<version: string, start: bigint, end: bigint, secret_start: bigint>>"
+_ENTRY = (
+    "struct<blob_id: binary, versions: array<string>, "
+    "findings: array<struct<version: string, start: bigint, end: bigint, secret_start: bigint>>>"
 )
 _MAX_BROADCAST_BLOBS = 500_000
 
@@ -95,23 +95,42 @@ class SecretLedger:
         0, and ends are exclusive. Findings are ordered by start, then as the rules are listed. A
         null, empty or clean text has an empty list.
         """
-        addressed = texts.drop("findings").select(
-            F.struct("*").alias("row"), _blob_id().alias("blob_id")
+        return self._scanned(texts.drop("findings")).select("row.*", "findings")
+
+    def redact(self, texts: DataFrame, mark: str = "[REDACTED]") -> DataFrame:
+        """Scan, and return the same rows with one ``mark`` in place of each run of secrets.
+
+        Where that changes a text, ``n_chars`` is corrected if the table has it.
+        """
+        row, findings = F.col("row"), F.col("findings")
+        masked = row.withField("text", F.col("masked"))
+        if "n_chars" in texts.columns:
+            length = F.length("masked").cast(texts.schema["n_chars"].dataType)
+            masked = masked.withField("n_chars", length)
+        return (
+            self._scanned(texts)
+            .withColumn("masked", F.when(F.size(findings) > 0, _redacted(row.text, findings, mark)))
+            .select(F.when(F.isnull("masked"), row).otherwise(masked).alias("row"))
+            .select("row.*")
         )
+
+    def entries(self) -> DataFrame:
+        """One row for each time a blob was read, with the rule ``versions`` that read it."""
+        if not exists(self._spark, self._folder):
+            return self._spark.range(0).select(F.inline(F.array().cast(f"array<{_ENTRY}>")))
+        return self._spark.read.schema(_ENTRY).parquet(self._folder)
+
+    def _scanned(self, texts: DataFrame) -> DataFrame:
+        """Each whole ``row`` as one value, with its ``findings``."""
+        addressed = texts.select(F.struct("*").alias("row"), _blob_id().alias("blob_id"))
         sizes = materialise(addressed.groupBy("blob_id").count(), "blobs")
         self._record(texts, materialise(self._unseen(sizes), "unseen-blobs"))
         found = materialise(self._findings(), "findings")
         none = F.array().cast(found.schema["findings"].dataType)
         return skew_safe_join(addressed, found, "blob_id", "left", sizes).select(
-            "row.*", F.coalesce("findings", none).alias("findings")
+            "row", F.coalesce("findings", none).alias("findings")
         )
 
-    def entries(self) -> DataFrame:
-        """One row for each time a blob was read, with the rule ``versions`` that read it."""
-        if not exists(self._spark, self._folder):
-            return self._spark.range(0).select(F.inline(F.array().cast(_entry_list())))
-        return self._spark.read.schema(_LEDGER_LAYOUT).parquet(self._folder)
-
     def _versions(self) -> Column:
         return F.lit([rule.version for rule in self._rules])
 
@@ -154,9 +173,7 @@ class SecretLedger:
         )
 
 
-def redacted(text: Column, findings: Column, mark: str = "[REDACTED]") -> Column:
-    """The text with one ``mark`` in place of each run of secrets. Clean texts stay as they are."""
-
+def _redacted(text: Column, findings: Column, mark: str) -> Column:
     def add(runs: Column, secret: Column) -> Column:
         last = F.try_element_at(runs, F.lit(-1))
         longer = last.withField("end", F.greatest(last.end, secret.end))
@@ -177,18 +194,13 @@ def redacted(text: Column, findings: Column, mark: str = "[REDACTED]") -> Column
     no_runs = F.array().cast("array<struct<start: bigint, end: bigint>>")
     runs = F.aggregate(F.sort_array(secrets), no_runs, add)
     # Passing both as one-element arrays has them computed once, not once for each secret.
-    replaced = F.zip_with(F.array(F.split(text, "")), F.array(runs), marked)[0]
-    return F.when(F.size(findings) > 0, replaced).otherwise(text)
+    return F.zip_with(F.array(F.split(text, "")), F.array(runs), marked)[0]
 
 
 def _blob_id() -> Column:
     return F.unhex(F.sha2(whole_text(), 256))
 
 
-def _entry_list() -> str:
-    return f"array<struct<{_LEDGER_LAYOUT}>>"
-
-
 def _matches(rule: SecretRule) -> Column:
     """The sizes of a rule's matches and of the gaps before them; null if the rule need not run."""
     found = F.regexp_extract_all("text", F.lit(rule.pattern), 0)
