@@ -36,13 +36,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Mask credentials and correct ``n_chars`` where that changes a text. No row is dropped."""
-    ledger = secrets.SecretLedger(spark, scratch_path(spark, "ledger"))
-    scanned = ledger.scan(docs.select("text", F.struct(*docs.drop("text")).alias("rest")))
-    masked = scanned.withColumn("text", secrets.redacted(F.col("text"), F.col("findings")))
-    if "n_chars" in docs.columns:
-        length = F.when(F.size("findings") > 0, F.length("text")).otherwise(F.col("rest.n_chars"))
-        masked = masked.withColumn("rest", F.col("rest").withField("n_chars", length))
-    return masked.select("text", "rest.*").select(*(f"`{name}`" for name in docs.columns))
+    return secrets.SecretLedger(spark, scratch_path(spark, "ledger")).redact(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
