@@ -83,9 +83,10 @@ def with_signatures(
     described = documents.drop("signatures").select(
         *(F.col(name).alias(key) for name, key in zip(by, keys)),
         F.xxhash64(whole_text()).alias("digest"),
-        F.struct("*").dropFields("text").alias("row"),
+        F.struct("*").alias("row"),
         _distinct_terms().alias("terms"),
     )
+    described = described.withColumn("row", F.col("row").dropFields("text"))
     # The first term stays even if the lexicon lacks it, to carry the document's other columns.
     is_first = F.coalesce("position", F.lit(0)) == 0
     occurrences = described.select(
@@ -99,7 +100,8 @@ def with_signatures(
             F.first("row", ignorenulls=True).alias("row"),
             F.sort_array(F.array_distinct(F.collect_list("known"))).alias("terms"),
         )
-        .select("row.*", _signatures(F.col("terms"), F.col("digest"), settings).alias("signatures"))
+        .withColumn("signatures", _signatures(F.col("terms"), F.col("digest"), settings))
+        .select("row.*", "signatures")
     )
 
 

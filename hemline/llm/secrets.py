@@ -19,8 +19,8 @@ from hemline.operators.skew import skew_safe_join
 from hemline.sources.storage import exists, materialise
 
 _ENTRY = (
-    "struct<blob_id: binary, versions: array<string>, "
-    "findings: array<struct<version: string, start: bigint, end: bigint, secret_start: bigint>>>"
+    "blob_id binary, versions array<string>, "
+    "findings array<struct<version: string, start: bigint, end: bigint, secret_start: bigint>>"
 )
 _MAX_BROADCAST_BLOBS = 500_000
 
@@ -117,7 +117,7 @@ class SecretLedger:
     def entries(self) -> DataFrame:
         """One row for each time a blob was read, with the rule ``versions`` that read it."""
         if not exists(self._spark, self._folder):
-            return self._spark.range(0).select(F.inline(F.array().cast(f"array<{_ENTRY}>")))
+            return self._spark.createDataFrame([], _ENTRY).limit(0)
         return self._spark.read.schema(_ENTRY).parquet(self._folder)
 
     def _scanned(self, texts: DataFrame) -> DataFrame:
