@@ -14,7 +14,7 @@ from functools import partial, reduce
 
 from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
+from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,28 +23,24 @@ from hemline.functions.columns import grand_total
 from hemline.functions.numbers import reported_mean, reported_sum, rounded
 from hemline.operators import ltv
 from hemline.operators.history import aggregate
-from hemline.operators.ltv_features import FEATURES, category_features
+from hemline.operators.ltv_features import FEATURES, categories_of, category_features
 from hemline.operators.skew import iteration_partitions
 from hemline.settings import LtvSettings
 from hemline.sources.storage import enable_checkpoints, materialise
 
 _SPLIT_CANDIDATES = 128
 _METRIC_DIGITS = 4
-
-# MLlib's stopping tolerance is relative to the error that is left, but absolute below this error.
-# The trees learn the target in units large enough to stay below it. Otherwise a nearly perfect fit
-# would be polished for hundreds of trees.
-_ABSOLUTE_TOLERANCE_BELOW = 0.01
-_TARGET_UNIT = 1024.0
+_MEAN_DIGITS = 6
+_FIRST_TRIAL_TREES = 50
 
 
 @dataclass(frozen=True)
 class LtvModel:
-    """A regressor whose ``prediction`` times ``unit`` is the target, and its categories."""
+    """A regressor whose ``prediction`` plus ``offset`` is the target, and its categories."""
 
     regressor: Transformer
     categories: tuple[str, ...]
-    unit: float = 1.0
+    offset: float = 0.0
 
     @property
     def feature_names(self) -> list[str]:
@@ -55,7 +51,7 @@ class LtvModel:
         """Add ``predicted_ltv_12m``. Categories unseen in training are ignored."""
         vectors = features.withColumn("features", feature_vector(self.categories))
         scored = self.regressor.transform(vectors)
-        valued = scored.withColumn("predicted_ltv_12m", F.expm1(F.col("prediction") * self.unit))
+        valued = scored.withColumn("predicted_ltv_12m", F.expm1(F.col("prediction") + self.offset))
         return valued.drop("features", "prediction")
 
     def importances(self, spark: SparkSession) -> DataFrame:
@@ -73,7 +69,7 @@ class LtvModel:
         spark.range(1, numPartitions=1).select(
             F.lit(self.feature_names).alias("features"),
             F.lit(list(self.categories)).cast("array<string>").alias("categories"),
-            F.lit(self.unit).alias("unit"),
+            F.lit(self.offset).alias("offset"),
         ).write.parquet(f"{path}/features", mode="overwrite")
 
     @classmethod
@@ -81,7 +77,7 @@ class LtvModel:
         """Load a saved model, refusing one that was trained on other features."""
         saved = spark.read.parquet(f"{path}/features").first()
         (regressor,) = PipelineModel.load(f"{path}/regressor").stages
-        model = cls(regressor, tuple(saved.categories), saved.unit)
+        model = cls(regressor, tuple(saved.categories), saved.offset)
         if model.feature_names != saved.features:
             raise ValueError(f"the model at {path} expects other features: {saved.features}")
         return model
@@ -101,72 +97,87 @@ def feature_vector(categories: Sequence[str]) -> Column:
     return array_to_vector(F.array(*FEATURES, *category_features(categories).values()))
 
 
-def _categories(features: DataFrame) -> tuple[str, ...]:
-    """Every category that occurs. Each becomes a feature, so Spark's limit for pivots applies."""
-    limit = int(features.sparkSession.conf.get("spark.sql.pivotMaxValues"))
-    names = features.select(F.explode(F.map_keys("category_shares"))).distinct().take(limit + 1)
-    if len(names) > limit:
-        raise ValueError(f"over {limit} categories; group them or raise spark.sql.pivotMaxValues")
-    return tuple(sorted(name for (name,) in names))
-
-
 def _draw(purpose: str, seed: int, outcomes: int) -> Column:
     """A number below ``outcomes`` that is random across customers but fixed for each."""
     return F.pmod(F.xxhash64("customer_id", F.lit(f"{purpose} {seed}")), outcomes).cast("int")
 
 
+def trees_needed(errors: Sequence[float], patience: int, min_gain: float) -> int | None:
+    """The first number of trees whose last ``patience`` cut the error by ``min_gain`` at most."""
+    for size in range(patience + 1, len(errors) + 1):
+        if min(errors[: size - patience]) - min(errors[:size]) <= min_gain:
+            return size
+    return None
+
+
+def _booster(n_trees: int, settings: LtvSettings) -> GBTRegressor:
+    return GBTRegressor(
+        maxIter=n_trees,
+        stepSize=settings.learning_rate,
+        maxDepth=math.ceil(math.log2(settings.leaves)),
+        minInstancesPerNode=settings.min_leaf_customers,
+        subsamplingRate=settings.row_sampling,
+        featureSubsetStrategy=str(float(settings.feature_sampling)),
+        maxBins=_SPLIT_CANDIDATES,
+        seed=settings.seed,
+    )
+
+
+def _choose_trees(rows: DataFrame, settings: LtvSettings) -> int:
+    """Where a trial fit stops gaining on the customers that it does not see.
+
+    MLlib can neither wait out a poor tree nor add trees to a model. A trial that is still gaining
+    is therefore repeated at twice the length, which begins with the same trees.
+    """
+    if not settings.validation_share:
+        return settings.max_trees
+    validates = _draw("validation", settings.seed, 1000) < settings.validation_share * 1000
+    n_sides, variance = rows.agg(F.count_distinct(validates), F.var_pop("label")).first()
+
+    def errors(n_trees: int) -> list[float]:
+        if n_sides < 2:
+            return [variance] * n_trees
+        trial = _booster(n_trees, settings).fit(rows.where(~validates))
+        return list(trial.evaluateEachIteration(rows.where(validates), "squared"))
+
+    length = min(_FIRST_TRIAL_TREES, settings.max_trees)
+    while True:
+        needed = trees_needed(errors(length), settings.patience, settings.min_r2_gain * variance)
+        if needed or length == settings.max_trees:
+            return needed or length
+        length = min(2 * length, settings.max_trees)
+
+
 @dataclass(frozen=True)
 class _Examples:
-    """Training vectors with their ``target`` and ``fold``, and the size of each fold."""
+    """Training vectors with their ``target`` and ``fold``, and the folds that can be held out."""
 
     rows: DataFrame
     categories: tuple[str, ...]
-    fold_sizes: dict[int, int]
-    label_variance: float
+    folds: list[int]
     settings: LtvSettings
 
-    @property
-    def folds(self) -> list[int]:
-        """The folds that can be held out: none, unless that leaves something to train on."""
-        return sorted(self.fold_sizes) if len(self.fold_sizes) > 1 else []
-
-    def fit(self, without_fold: int | None = None) -> GBTRegressionModel:
-        """Boost on every fold but one, or on all."""
-        settings = self.settings
+    def fit(self, without_fold: int | None = None) -> LtvModel:
+        """Boost from the mean target, on all customers of every fold but one, or of all folds."""
         rows = self.rows.where(~F.col("fold").eqNullSafe(without_fold))
-        size = sum(count for fold, count in self.fold_sizes.items() if fold != without_fold)
-        booster = GBTRegressor(
-            maxIter=settings.max_trees,
-            stepSize=settings.learning_rate,
-            maxDepth=math.ceil(math.log2(settings.leaves)),
-            minInstancesPerNode=settings.min_leaf_customers,
-            subsamplingRate=settings.row_sampling if size > settings.min_leaf_customers else 1.0,
-            featureSubsetStrategy=str(float(settings.feature_sampling)),
-            maxBins=_SPLIT_CANDIDATES,
-            validationTol=settings.min_r2_gain * self.label_variance / _ABSOLUTE_TOLERANCE_BELOW,
-            seed=settings.seed,
-        )
-        if settings.validation_share and size < settings.small_base_customers:
-            booster.setMaxIter(min(settings.max_trees, settings.small_base_trees))
-        elif settings.validation_share:
-            validates = _draw("validation", settings.seed, 1000) < settings.validation_share * 1000
-            rows = rows.withColumn("validates", validates)
-            booster.setValidationIndicatorCol("validates")
-        return booster.fit(rows)
-
-    def fit_each(self, without_folds: Sequence[int | None]) -> list[GBTRegressionModel]:
+        mean = rows.agg(rounded(F.avg("target"), _MEAN_DIGITS)).first()[0]
+        rows = rows.withColumn("label", F.col("target") - mean)
+        booster = _booster(_choose_trees(rows, self.settings), self.settings)
+        return LtvModel(booster.fit(rows), self.categories, mean)
+
+    def fit_each(self, without_folds: Sequence[int | None]) -> list[LtvModel]:
         """Several fits at once. Boosting is a chain of short jobs, so they overlap well."""
         return run_together(self.rows.sparkSession, [partial(self.fit, k) for k in without_folds])
 
-    def held_out(self, models: Sequence[GBTRegressionModel]) -> DataFrame:
+    def held_out(self, models: Sequence[LtvModel]) -> DataFrame:
         """Each fold's customers as predicted by the model that did not see them."""
-        parts = (
-            model.transform(self.rows.where(F.col("fold") == fold))
-            for fold, model in zip(self.folds, models)
-        )
-        predicted = (F.col("prediction") * _TARGET_UNIT).alias("held_out_prediction")
-        customers = reduce(DataFrame.unionByName, parts)
-        return customers.select("customer_id", "fold", "target", predicted)
+
+        def predicted(fold: int, model: LtvModel) -> DataFrame:
+            scored = model.regressor.transform(self.rows.where(F.col("fold") == fold))
+            return scored.withColumn("held_out_prediction", F.col("prediction") + model.offset)
+
+        customers = reduce(DataFrame.unionByName, map(predicted, self.folds, models))
+        return customers.select("customer_id", "fold", "target", "held_out_prediction")
 
 
 @contextmanager
@@ -183,17 +194,16 @@ def _examples(features: DataFrame, settings: LtvSettings) -> Iterator[_Examples]
     size = sum(fold_sizes.values())
     if not size:
         raise ValueError("there are no customers with a usable label to train on")
-    categories = _categories(features)
+    categories = categories_of(features)
     rows = (
         known.select("customer_id", "fold", "target", feature_vector(categories).alias("features"))
-        .withColumn("label", F.col("target") / _TARGET_UNIT)
         .repartition(iteration_partitions(size), "customer_id")
         .sortWithinPartitions("customer_id")
         .persist()
     )
     try:
-        label_variance = rows.agg(F.var_pop("label")).first()[0]
-        yield _Examples(rows, categories, fold_sizes, label_variance, settings)
+        folds = sorted(fold_sizes) if len(fold_sizes) > 1 else []
+        yield _Examples(rows, categories, folds, settings)
     finally:
         rows.unpersist()
 
@@ -201,7 +211,7 @@ def _examples(features: DataFrame, settings: LtvSettings) -> Iterator[_Examples]
 def train(features: DataFrame, settings: LtvSettings = LtvSettings()) -> LtvModel:
     """Fit the model. ``features`` is read more than once, so it should come from storage."""
     with _examples(features, settings) as examples:
-        return LtvModel(examples.fit(), examples.categories, _TARGET_UNIT)
+        return examples.fit()
 
 
 def cross_validate(features: DataFrame, settings: LtvSettings = LtvSettings()) -> DataFrame:
@@ -282,9 +292,8 @@ def forecast(features: DataFrame, settings: LtvSettings = LtvSettings()) -> LtvF
     """Train, cross-validate unless ``folds`` is 0, and predict every customer's value and tier."""
     features = materialise(features, "features")
     with _examples(features, settings) as examples:
-        final, *partial_fits = examples.fit_each([None, *examples.folds])
+        model, *partial_fits = examples.fit_each([None, *examples.folds])
         cv_error = held_out_error(examples.held_out(partial_fits)) if partial_fits else None
-    model = LtvModel(final, examples.categories, _TARGET_UNIT)
     customers = predict(model, features, settings)
     metrics = fit_metrics(customers).drop("n_customers").first().asDict()
     return LtvForecast(model, customers, {"cv_mae_log": cv_error, **metrics})

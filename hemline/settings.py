@@ -105,10 +105,9 @@ class RfmSettings:
 class LtvSettings:
     """The boosted trees that predict lifetime value, and the cuts between value tiers.
 
-    Boosting ends at ``max_trees``, or once another tree adds less than ``min_r2_gain`` to the fit
-    on a ``validation_share`` of customers. With a share of 0, all trees are grown on all customers.
-    A base of under ``small_base_customers`` cannot spare enough customers to tell such a gain from
-    noise, and hundreds of trees would memorise it, so it is used whole for ``small_base_trees``.
+    A trial fit sets a ``validation_share`` of the customers aside. It ends at ``max_trees``, or once
+    the last ``patience`` trees have together added less than ``min_r2_gain`` to the fit on those.
+    The model then grows that many trees on all customers. With a share of 0, it grows ``max_trees``.
     """
 
     max_trees: int = 400
@@ -119,15 +118,15 @@ class LtvSettings:
     feature_sampling: float = 0.8
     seed: int = 42
     validation_share: float = 0.1
-    min_r2_gain: float = 0.0001
-    small_base_customers: int = 100_000
-    small_base_trees: int = 40
+    patience: int = 10
+    min_r2_gain: float = 0.002
     folds: int = 5
     outlet_discount: float = OUTLET_DISCOUNT
     tier_cuts: tuple[float, ...] = (0.40, 0.70, 0.90)
 
     def __post_init__(self) -> None:
         _require(0 <= self.validation_share < 1, "validation_share must lie in [0, 1)")
+        _require(min(self.max_trees, self.patience) > 0, "max_trees and patience must be positive")
         _require(self.folds == 0 or self.folds >= 2, "folds must be at least 2, or 0 for none")
         _require_cuts(self.tier_cuts, 3, "tier_cuts")
 

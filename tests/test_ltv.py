@@ -5,7 +5,7 @@ from random import Random
 
 import numpy as np
 import pytest
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import GBTRegressor, LinearRegression
 from pyspark.sql import functions as F
 
 from hemline.operators import ltv, ltv_features, ltv_model, rfm
@@ -125,13 +125,33 @@ def test_higher_tiers_go_on_to_spend_more(planted, held_out):
     assert tiers.total_realised.sum() == pytest.approx(revenue, abs=0.02)
 
 
-def test_how_many_trees_are_grown(planted):
-    def trees(**settings) -> int:
-        return ltv_model.train(planted, LtvSettings(**settings)).regressor.getNumTrees
+@pytest.mark.parametrize(
+    ("errors", "expected"),
+    [([9, 9, 9, 1], 3), ([9, 10, 5, 6, 4.5, 1], 5), ([9, 7, 5, 3], None), ([9, 9], None)],
+    ids=["flat", "one poor tree is waited out", "still gaining", "too short to tell"],
+)
+def test_boosting_stops_when_its_patience_runs_out(errors, expected):
+    assert ltv_model.trees_needed(errors, patience=2, min_gain=1) == expected
 
-    assert trees(small_base_trees=2) == 2
-    assert trees(small_base_trees=2, validation_share=0, max_trees=3) == 3
-    assert trees(small_base_customers=100, min_r2_gain=0.01) < 10
+
+def test_the_final_fit_sees_every_labelled_customer(planted, monkeypatch):
+    fits, fit = [], GBTRegressor.fit
+
+    def recorded(booster, rows):
+        fits.append((booster.getMaxIter(), {row.customer_id for row in rows.collect()}))
+        return fit(booster, rows)
+
+    monkeypatch.setattr(GBTRegressor, "fit", recorded)
+    model = ltv_model.train(planted, LtvSettings(max_trees=8, patience=2, min_r2_gain=0.05))
+    (_, tried_on), (n_trees, fitted_on) = fits
+    labelled = {row.customer_id for row in planted.dropna(subset="target").collect()}
+    assert tried_on < fitted_on == labelled
+    assert 2 < n_trees == model.regressor.getNumTrees < 8
+
+
+def test_without_validation_all_trees_are_grown(planted):
+    settings = LtvSettings(max_trees=4, patience=1, min_r2_gain=1, validation_share=0)
+    assert ltv_model.train(planted, settings).regressor.getNumTrees == 4
 
 
 def test_equal_targets_and_a_single_customer(planted):
