@@ -2,112 +2,116 @@
 
 A customer prefers the products of positive weight, with confidence ``1 + weight``, and does not
 prefer any other, with confidence 1.
+
+MLlib's solver sends the factors of all a product's buyers to one task, which a best seller
+overloads. The two plans here do not. They share their start and arithmetic, and give one model.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
-from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hemline.operators.recommend.interactions import id_index
-from hemline.operators.recommend.kernels.factors import (
-    add_product_equations,
-    solve_customers,
-    solve_products,
-)
-from hemline.operators.recommend.matrix import ProductSums, PurchaseMatrix, zero_vector
-from hemline.operators.skew import broadcast_if_small, hot_keys, iteration_partitions
+from hemline.operators.recommend.kernels import factors as kernels
+from hemline.operators.recommend.matrix import ProductSums, PurchaseMatrix, vector_sum, zero_vector
+from hemline.operators.skew import max_group_rows, skew_safe_join
 from hemline.settings import RecommenderSettings
-from hemline.sources.storage import enable_checkpoints, materialise
-
-# Up to this many pairs, the buyers of even the best seller fit into one task.
-_SMALL_MATRIX_PAIRS = 1_000_000
+from hemline.sources.storage import materialise
 
-# Without frequent checkpoints, the growing lineage costs more than the iterations themselves.
-_CHECKPOINT_INTERVAL = 3
+_PARTNERS_PER_BLOCK = 2_000
 
 
 def factorise(matrix: PurchaseMatrix, settings: RecommenderSettings) -> tuple[DataFrame, DataFrame]:
-    """The ``vector`` of every customer and of every product.
-
-    MLlib sends the factors of all a product's buyers to the one task that solves it, which a best
-    seller overloads. So in a large log, each task sums its own buyers' terms instead. With many
-    products that takes several passes per iteration, and is done only if there is such a product.
-    """
-    if matrix.n_pairs > _SMALL_MATRIX_PAIRS and matrix.fits_a_task(settings.factors):
-        takes_one_pass = matrix.fits_a_task(_equation_size(settings.factors))
-        if takes_one_pass or hot_keys(matrix.pairs, "product_id"):
-            return factorise_by_sums(matrix, settings)
-    return factorise_by_blocks(matrix, settings)
-
-
-def _equation_size(rank: int) -> int:
-    """The numbers in one product's normal equations: a triangle and a right-hand side."""
-    return rank * (rank + 1) // 2 + rank
+    """The ``vector`` of every customer and of every product."""
+    if not matrix.n_pairs:
+        return matrix.zero_vectors(settings.factors)
+    fits = matrix.fits_a_task(kernels.equation_size(settings.factors))
+    return (_by_broadcast if fits else _by_joins)(matrix, settings)
 
 
-def factorise_by_sums(
+def _by_broadcast(
     matrix: PurchaseMatrix, settings: RecommenderSettings
 ) -> tuple[DataFrame, DataFrame]:
     """One pass over the baskets per iteration. Customers' factors never leave their task."""
     rank, penalty = settings.factors, settings.regularisation
-    random = np.random.default_rng(settings.seed)
-    factors = random.normal(scale=rank**-0.5, size=(matrix.n_products, rank))
     equations = ProductSums(
-        _equation_size(rank),
-        add_terms=partial(add_product_equations, penalty=penalty),
-        finish=partial(solve_products, rank=rank, penalty=penalty),
-        wire_type=np.float32,
+        kernels.equation_size(rank),
+        add_terms=partial(kernels.add_product_equations, penalty=penalty),
+        finish=partial(kernels.solve_equations, shared=penalty * np.eye(rank)),
     )
+    factors = matrix.random_factors(rank, settings.seed)
     for _ in range(settings.iterations):
         factors = matrix.sum_by_product(factors, equations)
-    customers = matrix.customer_vectors(factors, partial(solve_customers, penalty=penalty))
+    customers = matrix.customer_vectors(factors, partial(kernels.solve_customers, penalty=penalty))
     return customers, matrix.product_vectors(factors)
 
 
-def factorise_by_blocks(
-    matrix: PurchaseMatrix, settings: RecommenderSettings
-) -> tuple[DataFrame, DataFrame]:
-    """MLlib's solver, which scales the regularisation by each row's number of preferences.
-
-    A customer or product without any would have an unregularised, perhaps singular system. Its
-    solution is zero, so it is given that directly.
-    """
-    preferred = matrix.pairs.where("weight > 0")
-    if preferred.isEmpty():
-        return matrix.zero_vectors(settings.factors)
-    index = id_index(matrix.pairs, ["customer"])
-    customers = materialise(index.select("customer_id", F.col("idx").alias("user")), "users")
-    products = matrix.products.withColumnRenamed("idx", "item")
-    ratings = materialise(
-        preferred.join(customers, "customer_id")
-        .join(broadcast_if_small(products), "product_id")
-        .select("user", "item", F.col("weight").alias("rating")),
-        "ratings",
-    )
-    enable_checkpoints(ratings.sparkSession)
-    blocks = iteration_partitions(matrix.n_pairs)
-    model = ALS(
-        rank=settings.factors,
-        maxIter=settings.iterations,
-        regParam=settings.regularisation,
-        implicitPrefs=True,
-        numUserBlocks=blocks,
-        numItemBlocks=blocks,
-        checkpointInterval=_CHECKPOINT_INTERVAL,
-        seed=settings.seed,
-    ).fit(ratings)
-
-    def vectors(ids: DataFrame, key: str, factors: DataFrame) -> DataFrame:
-        vector = F.coalesce(F.col("features").cast("array<double>"), zero_vector(settings.factors))
-        learned = ids.join(factors.withColumnRenamed("id", key), key, "left")
-        return learned.withColumn("vector", vector).drop(key, "features")
-
+def _by_joins(matrix: PurchaseMatrix, settings: RecommenderSettings) -> tuple[DataFrame, DataFrame]:
+    """The same iterations with both kinds of factors as tables, for any number of products."""
+    preferences = matrix.pairs.where("weight > 0")
+    everyone, everything = matrix.zero_vectors(settings.factors)
+    if preferences.isEmpty():
+        return everyone, everything
+    customer_side = _Side.of(preferences, "customer_id", "product_id")
+    product_side = _Side.of(preferences, "product_id", "customer_id")
+    products = matrix.random_vectors(settings.factors, settings.seed).drop("idx")
+    customers = customer_side.solve(products, product_side.sizes, settings)
+    for _ in range(settings.iterations):
+        products = product_side.solve(customers, customer_side.sizes, settings)
+        customers = customer_side.solve(products, product_side.sizes, settings)
     return (
-        vectors(customers, "user", model.userFactors),
-        vectors(products, "item", model.itemFactors),
+        customers.unionByName(everyone.join(customers, "customer_id", "anti")),
+        products.unionByName(everything.join(products, "product_id", "anti")),
     )
+
+
+@dataclass(frozen=True)
+class _Side:
+    """The preferences of each customer, or of each product, cut into blocks of bounded size."""
+
+    key: str
+    partner: str
+    sizes: DataFrame
+    blocks: DataFrame
+    has_parts: bool
+
+    @classmethod
+    def of(cls, preferences: DataFrame, key: str, partner: str) -> _Side:
+        sizes = materialise(preferences.groupBy(key).count(), "sizes")
+        n_blocks = F.ceil(F.col("count") / min(_PARTNERS_PER_BLOCK, max_group_rows(preferences)))
+        blocks = skew_safe_join(preferences, sizes, key, "inner", sizes).withColumns(
+            {"block": F.pmod(F.xxhash64(partner), n_blocks), "is_part": n_blocks > 1}
+        )
+        has_parts = not sizes.where(n_blocks > 1).isEmpty()
+        return cls(key, partner, sizes, materialise(blocks.drop("count"), "blocks"), has_parts)
+
+    def solve(
+        self, partners: DataFrame, partner_sizes: DataFrame, settings: RecommenderSettings
+    ) -> DataFrame:
+        """Each row's factors. A row of several blocks is solved from the sum of their equations."""
+        gram = _gram(partners, settings.factors) + settings.regularisation * np.eye(settings.factors)
+        layout = self.blocks.select(self.key, "is_part").schema.add(partners.schema["vector"])
+        results = materialise(
+            skew_safe_join(self.blocks, partners, self.partner, "inner", partner_sizes)
+            .groupBy(self.key, "is_part", "block")
+            .agg(F.collect_list(F.struct("weight", "vector")).alias("partners"))
+            .drop("block")
+            .mapInArrow(partial(kernels.solve_blocks, gram), layout.toNullable()),
+            "factors",
+        )
+        whole = results.where(~F.col("is_part")).drop("is_part")
+        if not self.has_parts:
+            return whole
+        total = vector_sum(F.col("vector")).alias("vector")
+        summed = results.where("is_part").groupBy(self.key).agg(total)
+        solved = summed.mapInArrow(partial(kernels.solve_summed, gram), whole.schema)
+        return whole.unionByName(materialise(solved, "factors"))
+
+
+def _gram(vectors: DataFrame, rank: int) -> np.ndarray:
+    terms = vectors.select("vector").mapInArrow(kernels.gram_terms, "vector array<double>")
+    return np.reshape(terms.agg(vector_sum(F.col("vector"))).first()[0], (rank, rank))

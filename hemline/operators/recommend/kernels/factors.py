@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from hemline.operators.recommend.kernels.arrays import entries_of
+from hemline.operators.recommend.kernels.arrays import entries_of, to_lists, to_matrix
 
 
 def _purchases(baskets: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -42,64 +42,117 @@ def project_customers(baskets: pa.RecordBatch, directions: np.ndarray) -> np.nda
     return _sparse_product(*_purchases(baskets), directions, len(baskets))
 
 
-def add_power_step(
-    baskets: pa.RecordBatch, directions: np.ndarray, sums: np.ndarray, wanted: range
-) -> None:
-    """Add these baskets' part of ``X' X V`` to the ``sums`` of the ``wanted`` products."""
+def add_power_step(baskets: pa.RecordBatch, directions: np.ndarray, sums: np.ndarray) -> None:
+    """Add these baskets' part of ``X' X V`` to the products' ``sums``."""
     customers, products, weights = _purchases(baskets)
     projected = project_customers(baskets, directions)
-    sums += _sparse_product(products, customers, weights, projected, len(directions))[wanted]
+    sums += _sparse_product(products, customers, weights, projected, len(sums))
 
 
 def solve_customers(baskets: pa.RecordBatch, factors: np.ndarray, penalty: float) -> np.ndarray:
-    """Each customer's least-squares factors, given the products'.
+    """Each customer's least-squares factors, given the products'."""
+    gram = factors.T @ factors + penalty * np.eye(factors.shape[1])
+    return _least_squares(*_preferences(baskets), factors, gram, len(baskets))
 
-    With ``B`` the factors of the products liked, ``W`` their weights and ``G`` the penalised Gram
-    matrix of all products, this solves ``(G + B' W B) x = B' (1 + w)``. For a basket with fewer
-    products than factors, the push-through identity gives a system of the basket's size instead.
-    """
+
+def add_product_equations(
+    baskets: pa.RecordBatch, factors: np.ndarray, sums: np.ndarray, penalty: float
+) -> None:
+    """Add these customers' terms to the products' equations, and their Gram matrix to the last."""
+    solved = solve_customers(baskets, factors, penalty)
+    customers, products, weights = _preferences(baskets)
+    rank = factors.shape[1]
+    sums[-1, :-rank] += (solved.T @ solved)[np.triu_indices(rank)]
+    _add_equations(products, customers, weights, solved, sums)
+
+
+def equation_size(rank: int) -> int:
+    """The numbers in one row's normal equations: an upper triangle, then a right-hand side."""
+    return rank * (rank + 1) // 2 + rank
+
+
+def solve_equations(sums: np.ndarray, shared: np.ndarray) -> np.ndarray:
+    """Each row's factors from its summed equations and the matrix that all rows add to theirs."""
+    rank = len(shared)
+    packed = np.zeros((rank, rank), int)
+    packed[np.triu_indices(rank)] = np.arange(sums.shape[1] - rank)
+    systems = sums.take(np.maximum(packed, packed.T), axis=1) + shared
+    return np.linalg.solve(systems, sums[:, -rank:, None])[:, :, 0]
+
+
+def gram_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The Gram matrix of each batch of vectors, as one row."""
+    for batch in batches:
+        vectors = to_matrix(batch["vector"])
+        yield pa.record_batch({"vector": to_lists((vectors.T @ vectors).reshape(1, -1))})
+
+
+def solve_blocks(gram: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Turn blocks of weighted ``partners`` into factors, or into equations if ``is_part``."""
+    for batch in batches:
+        for is_part in (False, True):
+            blocks = batch.filter(pc.equal(batch["is_part"], is_part))
+            if not len(blocks):
+                continue
+            owners, partners = entries_of(blocks["partners"])
+            weights, vectors = partners.field("weight").to_numpy(), partners.field("vector")
+            terms = (owners, np.arange(len(owners)), weights, to_matrix(vectors))
+            if is_part:
+                numbers = np.zeros((len(blocks), equation_size(len(gram))))
+                _add_equations(*terms, numbers)
+            else:
+                numbers = _least_squares(*terms, gram, len(blocks))
+            yield blocks.drop_columns("partners").append_column("vector", to_lists(numbers))
+
+
+def solve_summed(gram: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace the summed equations in ``vector`` by their solutions."""
+    for batch in batches:
+        solved = solve_equations(to_matrix(batch["vector"]), gram)
+        yield batch.drop_columns("vector").append_column("vector", to_lists(solved))
+
+
+def _preferences(baskets: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     customers, products, weights = _purchases(baskets)
     liked = weights > 0
-    products, weights = products[liked], weights[liked]
-    rank = factors.shape[1]
-    gram = factors.T @ factors + penalty * np.eye(rank)
+    return customers[liked], products[liked], weights[liked]
+
+
+def _least_squares(
+    rows: np.ndarray,
+    columns: np.ndarray,
+    weights: np.ndarray,
+    factors: np.ndarray,
+    gram: np.ndarray,
+    n_rows: int,
+) -> np.ndarray:
+    """The factors of each row of a sparse matrix of preferences, given its columns' ``factors``.
+
+    With ``B`` the factors of the columns liked, ``W`` their weights and ``G`` the penalised Gram
+    matrix of all columns, this solves ``(G + B' W B) x = B' (1 + w)``. For a row with fewer entries
+    than factors, the push-through identity gives a system of the row's size instead.
+    """
     solved = factors @ np.linalg.inv(gram)
-    result = np.zeros((len(baskets), rank))
-    for group, at in _groups_by_size(customers[liked]):
-        bought, weight = factors[products[at]], weights[at][:, :, None]
-        if at.shape[1] < rank:
-            reach = solved[products[at]].mT
-            system = np.eye(at.shape[1]) + weight * (bought @ reach)
+    result = np.zeros((n_rows, len(gram)))
+    for group, at in _groups_by_size(rows):
+        liked, weight = factors[columns[at]], weights[at][:, :, None]
+        if at.shape[1] < len(gram):
+            reach = solved[columns[at]].mT
+            system = np.eye(at.shape[1]) + weight * (liked @ reach)
             result[group] = (reach @ np.linalg.solve(system, 1 + weight))[:, :, 0]
         else:
-            system = gram + bought.mT @ (weight * bought)
-            result[group] = np.linalg.solve(system, bought.mT @ (1 + weight))[:, :, 0]
+            system = gram + liked.mT @ (weight * liked)
+            result[group] = np.linalg.solve(system, liked.mT @ (1 + weight))[:, :, 0]
     return result
 
 
-def add_product_equations(
-    baskets: pa.RecordBatch, factors: np.ndarray, sums: np.ndarray, wanted: range, penalty: float
+def _add_equations(
+    rows: np.ndarray, columns: np.ndarray, weights: np.ndarray, factors: np.ndarray, sums: np.ndarray
 ) -> None:
-    """Add these customers' terms to the normal equations of the ``wanted`` products.
-
-    A row of ``sums`` is the upper triangle of the product's matrix, then its right-hand side.
-    """
-    solved = solve_customers(baskets, factors, penalty)
-    customers, products, weights = _purchases(baskets)
-    liked = (weights > 0) & (wanted.start <= products) & (products < wanted.stop)
-    customers, weights = customers[liked], weights[liked]
+    """Add ``B' W B`` and ``B' (1 + w)`` to the ``sums`` of each row."""
     rank = factors.shape[1]
     triangle = np.flatnonzero(np.triu(np.ones((rank, rank))))
-    sums[:, :-rank] += (solved.T @ solved).ravel()[triangle]
-    for group, at in _groups_by_size(products[liked] - wanted.start):
-        buyers, weight = solved[customers[at]], weights[at][:, :, None]
-        outer = (buyers.mT @ (weight * buyers)).reshape(len(group), -1)
-        sums[group] += np.hstack([outer.take(triangle, axis=1), ((1 + weight).mT @ buyers)[:, 0]])
-
-
-def solve_products(sums: np.ndarray, rank: int, penalty: float) -> np.ndarray:
-    """Each product's factors from its summed normal equations."""
-    packed = np.zeros((rank, rank), int)
-    packed[np.triu_indices(rank)] = np.arange(sums.shape[1] - rank)
-    systems = sums.take(np.maximum(packed, packed.T), axis=1) + penalty * np.eye(rank)
-    return np.linalg.solve(systems, sums[:, -rank:, None])[:, :, 0]
+    for group, at in _groups_by_size(rows):
+        liked, weight = factors[columns[at]], weights[at][:, :, None]
+        outer = (liked.mT @ (weight * liked)).reshape(len(group), -1)
+        sums[group] += np.hstack([outer.take(triangle, axis=1), ((1 + weight).mT @ liked)[:, 0]])

@@ -4,6 +4,8 @@ A retailer has far more customers than products, and one best seller may be in a
 baskets. So while a matrix with a row per product is small, it is broadcast to the baskets, each
 task sums what its own customers contribute, and only those sums are shuffled. The purchases
 themselves never move, and a best seller costs no more than any other product.
+
+For wider catalogs, vectors stay in tables and are joined to the purchases instead.
 """
 
 from __future__ import annotations
@@ -17,12 +19,14 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hemline.operators.history import aggregate
 from hemline.operators.recommend.interactions import PAIR, id_index
-from hemline.operators.recommend.kernels.arrays import to_lists
+from hemline.operators.recommend.kernels.arrays import to_lists, to_matrix
 from hemline.operators.skew import broadcast_if_small
 from hemline.sources.storage import materialise
 
@@ -35,15 +39,15 @@ _PRODUCTS_WORTH_A_TASK = 8
 
 
 class ProductSums(NamedTuple):
-    """``width`` numbers to sum per product, which travel as ``wire_type`` and are then finished.
+    """``width`` numbers to sum per product, which are then finished.
 
-    ``add_terms(baskets, factors, sums, products)`` adds a batch's terms for a range of products.
+    ``add_terms(baskets, factors, sums)`` adds a batch's terms. ``sums`` has a row for each product,
+    and a last one for terms that all products share.
     """
 
     width: int
-    add_terms: Callable[[pa.RecordBatch, np.ndarray, np.ndarray, range], None]
+    add_terms: Callable[[pa.RecordBatch, np.ndarray, np.ndarray], None]
     finish: Callable[[np.ndarray], np.ndarray] = np.asarray
-    wire_type: type = np.float64
 
 
 @dataclass(frozen=True)
@@ -86,19 +90,26 @@ class PurchaseMatrix:
         return materialise(rows.sortWithinPartitions("customer_id"), "baskets")
 
     def sum_by_product(self, factors: np.ndarray, sums: ProductSums) -> np.ndarray:
-        """Compute ``sums`` over all baskets, in one pass per range of products that fits a task.
-
-        ``factors`` is broadcast, so check its width with ``fits_a_task`` first.
-        """
-        products = range(self.n_products)
-        step = max(1, self._cell_limit // sums.width)
+        """Compute ``sums`` in one pass over the baskets. Check both widths with ``fits_a_task``."""
         shared = self.pairs.sparkSession.sparkContext.broadcast(factors)
         try:
-            ranges = (products[first : first + step] for first in products[::step])
-            return np.vstack([_sum_range(self.baskets, shared, sums, some) for some in ranges])
+            return _sum_baskets(self.baskets, shared, sums, self.n_products)
         finally:
             shared.destroy()
 
+    def random_vectors(self, width: int, seed: int) -> DataFrame:
+        """The products with a ``vector`` of about unit length that depends only on id and seed."""
+        scale = math.sqrt(3 / width) / 2.0**63
+        noise = F.transform(
+            F.sequence(F.lit(1), F.lit(width)),
+            lambda column: F.xxhash64("product_id", column, F.lit(seed)) * scale,
+        )
+        return self.products.withColumn("vector", noise)
+
+    def random_factors(self, width: int, seed: int) -> np.ndarray:
+        """``random_vectors`` as a matrix. Check the width with ``fits_a_task``."""
+        return to_matrix(self.random_vectors(width, seed).toArrow().sort_by("idx")["vector"])
+
     def customer_vectors(
         self, factors: np.ndarray, embed: Callable[[pa.RecordBatch, np.ndarray], np.ndarray]
     ) -> DataFrame:
@@ -130,30 +141,36 @@ def zero_vector(length: int) -> Column:
     return F.array_repeat(F.lit(0.0), length)
 
 
-def _sum_range(
-    baskets: DataFrame, factors: Broadcast, sums: ProductSums, products: range
+def vector_sum(vectors: Column) -> Column:
+    """Aggregate: the sum of equally long arrays. Each task adds up its own before the shuffle."""
+    return vector_to_array(Summarizer.sum(array_to_vector(vectors)))
+
+
+def _sum_baskets(
+    baskets: DataFrame, factors: Broadcast, sums: ProductSums, n_products: int
 ) -> np.ndarray:
-    """One pass. Each task's sums are cut into shards, and each shard is finished by one task."""
-    width, add_terms, finish, wire_type = sums
+    """Each task's sums are cut into shards, and each shard is finished by one task."""
+    width, add_terms, finish = sums
     cores = baskets.sparkSession.sparkContext.defaultParallelism
-    shards = math.ceil(min(cores, len(products) / _PRODUCTS_WORTH_A_TASK))
+    shards = math.ceil(min(cores, n_products / _PRODUCTS_WORTH_A_TASK))
 
     def message(shard: int, numbers: np.ndarray) -> pa.RecordBatch:
         return pa.record_batch({"shard": np.int32([shard]), "numbers": [numbers.tobytes()]})
 
     def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = np.zeros((len(products), width))
+        own = np.zeros((n_products + 1, width))
         for batch in batches:
-            add_terms(batch, factors.value, own, products)
-        for shard, part in enumerate(np.array_split(own, shards)):
-            yield message(shard, part.astype(wire_type))
+            add_terms(batch, factors.value, own)
+        own[:-1] += own[-1]
+        for shard, part in enumerate(np.array_split(own[:-1], shards)):
+            yield message(shard, part)
 
     def finished(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = {}
         for batch in parts:
             for shard, numbers in zip(batch["shard"].to_pylist(), batch["numbers"]):
-                part = np.frombuffer(numbers.as_buffer(), wire_type).reshape(-1, width)
-                totals[shard] = np.add(totals.get(shard, 0), part, dtype=float)
+                part = np.frombuffer(numbers.as_buffer()).reshape(-1, width)
+                totals[shard] = totals.get(shard, 0) + part
         for shard, total in totals.items():
             yield message(shard, finish(total))
 
@@ -165,4 +182,4 @@ def _sum_range(
         .mapInArrow(finished, layout)
         .collect()
     )
-    return np.frombuffer(b"".join(row.numbers for row in sorted(rows))).reshape(len(products), -1)
+    return np.frombuffer(b"".join(row.numbers for row in sorted(rows))).reshape(n_products, -1)

@@ -3,24 +3,27 @@
 Randomised subspace iteration (Halko, Martinsson and Tropp, 2011): a random set of product
 directions is multiplied by ``X' X`` and made orthonormal until the singular values settle. Twice
 as many directions as wanted are carried along, so that this takes only a few passes.
+
+The start is a hash of the product ids, so both plans take the same steps to the same result.
 """
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hemline.operators.recommend.interactions import PAIR
 from hemline.operators.recommend.kernels.arrays import to_lists, to_matrix
 from hemline.operators.recommend.kernels.factors import add_power_step, project_customers
-from hemline.operators.recommend.matrix import ProductSums, PurchaseMatrix
+from hemline.operators.recommend.matrix import ProductSums, PurchaseMatrix, vector_sum
+from hemline.operators.skew import skew_safe_join
 from hemline.settings import RecommenderSettings
 from hemline.sources.storage import materialise
 
@@ -31,6 +34,10 @@ _EXTRA_DIRECTIONS = 10
 Basis = TypeVar("Basis", np.ndarray, DataFrame)
 
 
+class UnsettledWarning(UserWarning):
+    """A fit ran out of passes while its result was still changing."""
+
+
 @dataclass(frozen=True)
 class Decomposition:
     """Singular values, the customers' coordinates ``X V`` and the products' loadings ``V``."""
@@ -73,6 +80,9 @@ def _iterate(
         previous, values = values, np.sqrt(_without_noise(eigenvalues)[:rank])
         if np.allclose(previous, values, rtol=_TOLERANCE, atol=0):
             break
+    else:
+        message = f"the singular values have not settled in {max_passes} passes; raise iterations"
+        warnings.warn(message, UnsettledWarning, stacklevel=2)
     return basis, values.tolist()
 
 
@@ -88,7 +98,7 @@ def _by_broadcast(
         image = matrix.sum_by_product(directions, ProductSums(width, add_power_step))
         return np.linalg.svd(image, full_matrices=False)[:2]
 
-    start = np.random.default_rng(settings.seed).normal(size=(matrix.n_products, width))
+    start = matrix.random_factors(width, settings.seed)
     directions, values = _iterate(step, start, rank, settings.iterations)
     leading = np.ascontiguousarray(directions[:, :rank])
     return Decomposition(
@@ -100,22 +110,19 @@ def _by_joins(
     matrix: PurchaseMatrix, rank: int, width: int, settings: RecommenderSettings
 ) -> Decomposition:
     """The same iteration with the directions as a table, for any number of products."""
+    sizes = {key: materialise(matrix.pairs.groupBy(key).count(), "sizes") for key in PAIR}
 
     def times_matrix(vectors: DataFrame, join_on: str, sum_by: str) -> DataFrame:
-        weighted = array_to_vector(F.transform("vector", lambda entry: entry * F.col("weight")))
-        total = vector_to_array(Summarizer.sum(weighted)).alias("vector")
-        return matrix.pairs.join(vectors, join_on).groupBy(sum_by).agg(total)
+        weighted = F.transform("vector", lambda entry: entry * F.col("weight"))
+        terms = skew_safe_join(matrix.pairs, vectors, join_on, "inner", sizes[join_on])
+        return terms.groupBy(sum_by).agg(vector_sum(weighted).alias("vector"))
 
     def step(directions: DataFrame) -> tuple[DataFrame, np.ndarray]:
         customers = materialise(times_matrix(directions, "product_id", "customer_id"), "projected")
         image = materialise(times_matrix(customers, "customer_id", "product_id"), "directions")
         return _orthonormal(image, width)
 
-    noise = F.transform(
-        F.sequence(F.lit(1), F.lit(width)),
-        lambda column: F.xxhash64("product_id", column, F.lit(settings.seed)) / 2.0**63,
-    )
-    start = matrix.products.select("product_id", noise.alias("vector"))
+    start = matrix.random_vectors(width, settings.seed).drop("idx")
     directions, values = _iterate(step, start, rank, settings.iterations)
     leading = materialise(directions.withColumn("vector", F.slice("vector", 1, rank)), "loadings")
     return Decomposition(values, times_matrix(leading, "product_id", "customer_id"), leading)
