@@ -20,6 +20,7 @@ from hemline.sources.batch_store import BatchStore, Replace, Upsert
 from hemline.sources.storage import materialise
 
 _ORDER = ["customer_id", "order_date"]
+_MASTER_HISTORY = ("previous_segment", "previous_quadrant", "change_type")
 
 
 def refresh_rfm(
@@ -82,31 +83,38 @@ def upsert_interactions(
     if known is not None:
         merged = {"weight": F.sum("weight"), "last_loaded_at": F.max("last_loaded_at")}
         pairs = aggregate(pairs.unionByName(known), PAIR, merged)
-    store.commit(name, interactions=Upsert(pairs, PAIR))
+    store.commit(name, interactions=Upsert(pairs, PAIR, bucketed=True))
     return True
 
 
 def upsert_master(store: BatchStore, name: str, master: DataFrame) -> bool:
     """Merge a run's profit map into ``customer_master``, and list who is new or has moved.
 
-    That list, ``changes``, is all that campaign tools need to read after a run.
+    That list, ``changes``, is all that campaign tools need to read after a run. A run scores nearly
+    everyone anew, so the master is replaced as a whole. Customers that it lacks stay as they were.
     """
     if store.has(name):
         return False
-    current = master.select("customer_id", "segment", "quadrant", "profit_score")
+    run = master.select("customer_id", F.struct("segment", "quadrant", "profit_score").alias("now"))
     stored = store.read("customer_master")
-    previous = (current.limit(0) if stored is None else stored).selectExpr(
-        "customer_id", "segment AS previous_segment", "quadrant AS previous_quadrant"
-    )
-    stayed = F.expr("segment <=> previous_segment AND quadrant <=> previous_quadrant")
-    change_type = (
-        F.when(F.col("previous_quadrant").isNull(), "new").when(stayed, "stayed").otherwise("moved")
+    if stored is None:
+        history = dict.fromkeys(_MASTER_HISTORY, F.lit(None).cast("string"))
+        stored = run.limit(0).select("customer_id", "now.*").withColumns(history)
+    earlier = stored.select("customer_id", F.struct(*stored.columns[1:]).alias("before"))
+    now, before = F.col("now"), F.col("before")
+    stayed = now.segment.eqNullSafe(before.segment) & now.quadrant.eqNullSafe(before.quadrant)
+    change_type = F.when(before.isNull(), "new").when(stayed, "stayed").otherwise("moved")
+    for column, value in zip(_MASTER_HISTORY, (before.segment, before.quadrant, change_type)):
+        now = now.withField(column, value)
+    merged = run.join(earlier, "customer_id", "full").select(
+        "customer_id",
+        F.coalesce(now, before).alias("row"),
+        (now.change_type != "stayed").alias("has_changed"),
     )
-    compared = current.join(previous, "customer_id", "left").withColumn("change_type", change_type)
-    rows = materialise(compared, "master")
+    rows = materialise(merged.select("customer_id", "row.*", "has_changed"), "master")
     store.commit(
         name,
-        customer_master=Upsert(rows, ["customer_id"]),
-        changes=Replace(rows.where("change_type != 'stayed'")),
+        customer_master=Replace(rows.drop("has_changed")),
+        changes=Replace(rows.where("has_changed").drop("has_changed")),
     )
     return True

@@ -66,7 +66,7 @@ class StagedRun:
         path = f"{self.folder}/run.json"
         inputs = [self.transactions, self.labels]
         if not storage.exists(spark, path):
-            log = read_table(spark, self.transactions, TRANSACTIONS, self.settings.customer_id_type)
+            log = read_table(spark, self.transactions, TRANSACTIONS, self.settings)
             snapshot = _iso(self.snapshot or log.agg(default_snapshot()).first()[0])
             storage.publish_text(spark, path, json.dumps({"inputs": inputs, "snapshot": snapshot}))
         record = json.loads(storage.read_text(spark, path))

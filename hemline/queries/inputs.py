@@ -46,7 +46,7 @@ def load_catalog_csv(spark: SparkSession, data_dir: str, output: str | None = No
     """The catalog as it arrives after being exchanged as CSV, with empty text as missing."""
     path = output or scratch_path(spark, "catalog")
     write_csv(CATALOG.conform(Tables(spark, data_dir).catalog), path)
-    return read_csv(spark, path, CATALOG, multiline=True).replace("", None)
+    return read_csv(spark, path, CATALOG).replace("", None)
 
 
 def input_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,12 +18,16 @@ class MissingColumnsError(ValueError):
 
 @dataclass(frozen=True)
 class TableSchema:
-    """Known columns with their types, the required ones, and other names they may go by."""
+    """Known columns with their types, the required ones, and other names they may go by.
+
+    A ``multiline`` table has free text, so as CSV its records may span lines.
+    """
 
     name: str
     types: Mapping[str, str]
     required: tuple[str, ...]
     aliases: Mapping[str, str] = field(default_factory=dict)
+    multiline: bool = False
 
     @property
     def ddl(self) -> str:
@@ -55,14 +59,16 @@ class TableSchema:
     def conform(self, table: DataFrame) -> DataFrame:
         """Give known columns their standard names and types, with NaN and infinity as null.
 
-        Ids keep their type, unknown columns pass through, and absent optional columns stay
-        absent, because operators choose their formulas by the columns that exist.
+        Ids keep their type, and an empty customer id is a guest's. Unknown columns pass through, and
+        absent optional columns stay absent, because operators choose their formulas by them.
         """
         table = self.renamed(table)
         self.check(table.columns)
         return table.selectExpr(*(self._conformed(name, kind) for name, kind in table.dtypes))
 
     def _conformed(self, name: str, found: str) -> str:
+        if (name, found) == ("customer_id", "string"):
+            return f"nullif({name}, '') AS {name}"
         if name not in self.types or name in _ID_COLUMNS:
             return "`" + name.replace("`", "``") + "`"
         wanted = self.types[name]
@@ -111,6 +117,7 @@ CATALOG = TableSchema(
     },
     required=("product_id", "price"),
     aliases={"name": "product_name"},
+    multiline=True,
 )
 
 LABELS = TableSchema(
@@ -128,6 +135,7 @@ CONTACTS = TableSchema(
         "topic": "string",
     },
     required=("customer_id", "n_contacts"),
+    multiline=True,
 )
 
 CANDIDATES = TableSchema(
@@ -149,6 +157,8 @@ REQUESTS = TableSchema(
     required=("request_id", "customer_id"),
 )
 
+COHORT = TableSchema("cohort", {"customer_id": "bigint"}, required=("customer_id",))
+
 RFM_SCORES = TableSchema(
     "RFM scores",
     {
@@ -225,4 +235,19 @@ PROFIT_MAP = TableSchema(
         "profit_score": "double",
     },
     required=("customer_id", "segment", "quadrant", "profit_score"),
+    multiline=True,
+)
+
+RECOMMENDATIONS = TableSchema(
+    "recommendations",
+    {
+        "customer_id": "bigint",
+        "rank": "int",
+        "product_id": "string",
+        "score": "double",
+        "reranked_score": "double",
+        "source": "string",
+        "quadrant": "string",
+    },
+    required=("customer_id", "rank", "product_id"),
 )

@@ -262,7 +262,12 @@ PLAYBOOK = {
 
 @dataclass(frozen=True)
 class Settings:
-    """Everything a full run can be tuned by. ``customer_id_type`` is the type of ids in CSV."""
+    """Everything a full run can be tuned by.
+
+    ``seasons`` is the calendar by which orders are labelled; of two seasons that list a month, the
+    later has it. ``customer_id_type`` is the type of ids in CSV. ``multiline_csv`` says by a table's
+    name, such as ``transactions``, whether its records may span lines, where its schema is wrong.
+    """
 
     rfm: RfmSettings = field(default_factory=RfmSettings)
     ltv: LtvSettings = field(default_factory=LtvSettings)
@@ -270,7 +275,13 @@ class Settings:
     profit: ProfitSettings = field(default_factory=ProfitSettings)
     recommender: RecommenderSettings = field(default_factory=RecommenderSettings)
     playbook: Playbook = field(default_factory=PLAYBOOK.copy)
+    seasons: Mapping[str, tuple[int, ...]] = field(default_factory=SEASON_MONTHS.copy)
     customer_id_type: str = "bigint"
+    multiline_csv: Mapping[str, bool] = field(default_factory=dict)
+
+    def __post_init__(self) -> None:
+        months = {month for listed in self.seasons.values() for month in listed}
+        _require(months <= set(range(1, 13)), "seasons must list months from 1 to 12")
 
     @classmethod
     def from_mapping(cls, values: Mapping[str, Any]) -> Settings:

@@ -5,7 +5,10 @@ writes its rows to new folders and then publishes one small manifest that names
 manifest exists, readers see the previous state of every table; once it does, the batch is known
 to be applied. There must be one writer at a time.
 
-Nothing is ever removed. Folders that the newest manifest does not name may be cleared by hand.
+A large table is cut into buckets by a hash of its key's first column. A batch reads, writes and
+folds together only the buckets that it touches.
+
+Nothing is ever removed. ``superseded`` lists the folders that may be cleared by hand.
 """
 
 from __future__ import annotations
@@ -13,12 +16,14 @@ from __future__ import annotations
 import json
 import re
 import uuid
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections import defaultdict
+from collections.abc import Iterable, Sequence
+from dataclasses import asdict, dataclass, field
 from functools import partial, reduce
+from itertools import chain
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -26,8 +31,11 @@ from hemline.concurrency import run_together
 from hemline.functions.columns import rank_within
 from hemline.sources import storage
 
-# A table is rewritten as one folder when it is spread over this many.
-_MAX_UPSERT_FOLDERS = 16
+BUCKETS_SETTING = "spark.hemline.storeBuckets"
+_DEFAULT_BUCKETS = 16
+
+# A bucket's newest parts are folded together when it has more than this many.
+_MAX_PARTS = 16
 
 
 @dataclass(frozen=True)
@@ -39,10 +47,30 @@ class Replace:
 
 @dataclass(frozen=True)
 class Upsert:
-    """These rows replace the stored ones with the same ``key``, or are added."""
+    """These rows replace the stored ones with the same ``key``, or are added.
+
+    A table that is looked up by its key's first column should be ``bucketed``. Its first batch
+    fixes the number of buckets.
+    """
 
     rows: DataFrame
     key: Sequence[str]
+    bucketed: bool = False
+
+
+@dataclass
+class _Table:
+    """A table's entry in the manifest. Each bucket maps its ``parts`` to bytes, oldest first."""
+
+    schema: dict[str, Any]
+    key: list[str] = field(default_factory=list)
+    n_buckets: int = 1
+    parts: dict[str, dict[str, int]] = field(default_factory=dict)
+
+    def bucket(self) -> Column:
+        """The bucket that a row belongs in."""
+        first = StructType.fromJson(self.schema)[self.key[0]]
+        return F.pmod(F.xxhash64(F.col(first.name).cast(first.dataType)), self.n_buckets)
 
 
 class BatchStore:
@@ -52,15 +80,6 @@ class BatchStore:
         self.spark = spark
         self.folder = folder
 
-    def _manifest_path(self, number: int | None, batch: str) -> str:
-        return f"{self.folder}/commits/{'*' if number is None else f'{number:09d}'}.{batch}.json"
-
-    def _newest_manifest(self) -> tuple[int, dict[str, Any]]:
-        commits = storage.count_matches(self.spark, self._manifest_path(None, "*"))
-        if not commits:
-            return 0, {}
-        return commits, json.loads(storage.read_text(self.spark, self._manifest_path(commits, "*")))
-
     def has(self, batch: str | int) -> bool:
         """Whether this batch is already applied."""
         if not re.fullmatch(r"[\w-]+", str(batch)):
@@ -73,51 +92,115 @@ class BatchStore:
         ``matching`` has some of the key's columns and limits the rows before versions are merged.
         """
         entry = self._newest_manifest()[1].get(table)
-        if entry is None:
-            return None
-        return _newest_rows(self._versions(entry), entry["key"], matching)
+        return entry and self._merged(entry, self._parts_for(entry, matching), matching)
 
-    def read_unmerged(self, table: str) -> DataFrame | None:
-        """The table with some replaced rows still in it. Filtering this takes no shuffle."""
+    def read_unmerged(self, table: str, matching: DataFrame | None = None) -> DataFrame | None:
+        """``read`` with some replaced rows still in the table, which saves a shuffle."""
         entry = self._newest_manifest()[1].get(table)
-        return None if entry is None else reduce(DataFrame.unionByName, self._versions(entry))
-
-    def _versions(self, entry: dict[str, Any]) -> list[DataFrame]:
-        schema = StructType.fromJson(entry["schema"])
-        paths = (f"{self.folder}/{name}" for name in entry["folders"])
-        return [self.spark.read.schema(schema).parquet(path) for path in paths]
+        return entry and self._rows(entry, self._parts_for(entry, matching), matching).drop("_age")
 
     def commit(self, batch: str | int, **changes: Replace | Upsert) -> None:
         """Apply changes to the named tables, all or none. A known batch changes nothing."""
         if self.has(batch):
             return
-        commits, manifest = self._newest_manifest()
-
-        def write(table: str, change: Replace | Upsert) -> None:
-            rows, key, earlier = change.rows, [], []
-            if isinstance(change, Upsert):
-                key, earlier = list(change.key), manifest.get(table, {}).get("folders", [])
-                if len(earlier) >= _MAX_UPSERT_FOLDERS:
-                    rows, earlier = _newest_rows([*self._versions(manifest[table]), rows], key), []
-            name = f"{table}/{commits + 1:09d}-{uuid.uuid4().hex[:8]}"
-            rows.write.parquet(f"{self.folder}/{name}")
-            schema = rows.schema.jsonValue()
-            manifest[table] = {"folders": [*earlier, name], "key": key, "schema": schema}
-
-        run_together(self.spark, [partial(write, *change) for change in changes.items()])
-        path = self._manifest_path(commits + 1, str(batch))
-        storage.publish_text(self.spark, path, json.dumps(manifest))
-
-
-def _newest_rows(
-    versions: Sequence[DataFrame], key: Sequence[str], matching: DataFrame | None = None
-) -> DataFrame:
-    """Each key's row from the last version that has one."""
-    numbered = (rows.withColumn("_version", F.lit(age)) for age, rows in enumerate(versions))
-    rows = reduce(DataFrame.unionByName, numbered)
-    if matching is not None:
+        commits, tables = self._newest_manifest()
+
+        def apply(name: str, change: Replace | Upsert) -> None:
+            if isinstance(change, Replace) or name not in tables:
+                tables[name] = self._new_table(change)
+            version = f"{name}/{commits + 1:09d}-{uuid.uuid4().hex[:8]}"
+            self._write(tables[name], change.rows, version)
+            self._fold(tables[name], f"{version}-folded")
+
+        run_together(self.spark, [partial(apply, *change) for change in changes.items()])
+        manifest = json.dumps({name: asdict(table) for name, table in tables.items()})
+        storage.publish_text(self.spark, self._manifest_path(commits + 1, str(batch)), manifest)
+
+    def superseded(self) -> list[str]:
+        """The folders that no table needs any more. Ask while no batch is being written."""
+        unneeded = []
+        for name, table in self._newest_manifest()[1].items():
+            needed = set(map(_version_of, self._parts_for(table, None)))
+            stored = storage.folder_sizes(self.spark, f"{self.folder}/{name}/*")
+            unneeded += [f"{self.folder}/{name}/{version}" for version in stored.keys() - needed]
+        return sorted(unneeded)
+
+    def _manifest_path(self, number: int | None, batch: str) -> str:
+        return f"{self.folder}/commits/{'*' if number is None else f'{number:09d}'}.{batch}.json"
+
+    def _newest_manifest(self) -> tuple[int, dict[str, _Table]]:
+        commits = storage.count_matches(self.spark, self._manifest_path(None, "*"))
+        if not commits:
+            return 0, {}
+        manifest = json.loads(storage.read_text(self.spark, self._manifest_path(commits, "*")))
+        return commits, {name: _Table(**entry) for name, entry in manifest.items()}
+
+    def _new_table(self, change: Replace | Upsert) -> _Table:
+        schema = change.rows.schema.jsonValue()
+        if isinstance(change, Replace):
+            return _Table(schema)
+        n_buckets = int(self.spark.conf.get(BUCKETS_SETTING, str(_DEFAULT_BUCKETS)))
+        return _Table(schema, list(change.key), n_buckets if change.bucketed else 1)
+
+    def _write(self, table: _Table, rows: DataFrame, version: str) -> None:
+        """Write the rows as one more part of each bucket that they fall in."""
+        path = f"{self.folder}/{version}"
+        if table.n_buckets == 1:
+            rows.write.parquet(f"{path}/bucket=0")
+        else:
+            placed = rows.withColumn("bucket", table.bucket()).hint("rebalance", "bucket")
+            in_order = placed.sortWithinPartitions("bucket", *table.key)
+            in_order.write.partitionBy("bucket").parquet(path)
+        for bucket, size in storage.folder_sizes(self.spark, f"{path}/bucket=*").items():
+            table.parts.setdefault(bucket, {})[f"{version}/{bucket}"] = size
+
+    def _fold(self, table: _Table, version: str) -> None:
+        """Rewrite the newest parts of crowded buckets as one.
+
+        An old part that outweighs all later ones stays, so a large table is not rewritten for the
+        sake of small batches.
+        """
+        folded = []
+        for parts in (parts for parts in table.parts.values() if len(parts) > _MAX_PARTS):
+            newest = list(parts)
+            while len(newest) > 2 and parts[newest[0]] > sum(map(parts.get, newest[1:])):
+                del newest[0]
+            folded += newest
+            for part in newest:
+                del parts[part]
+        if folded:
+            self._write(table, self._merged(table, folded, None), version)
+
+    def _parts_for(self, table: _Table, matching: DataFrame | None) -> list[str]:
+        buckets: Iterable[str] = table.parts
+        if matching is not None and table.n_buckets > 1 and table.key[0] in matching.columns:
+            buckets = (f"bucket={n}" for (n,) in matching.select(table.bucket()).distinct().collect())
+        return list(chain.from_iterable(table.parts.get(bucket, ()) for bucket in buckets))
+
+    def _rows(self, table: _Table, parts: list[str], matching: DataFrame | None) -> DataFrame:
+        """The matching rows of these parts, with the ``_age`` of their version."""
+        schema, paths = StructType.fromJson(table.schema), defaultdict(list)
+        for part in parts:
+            paths[_version_of(part)].append(f"{self.folder}/{part}")
+        newest_first = [
+            self.spark.read.schema(schema).parquet(*paths[version])
+            for version in sorted(paths, reverse=True)
+        ] or [self.spark.createDataFrame([], schema)]
+        aged = (rows.withColumn("_age", F.lit(age)) for age, rows in enumerate(newest_first))
+        rows = reduce(DataFrame.unionByName, aged)
+        if matching is None:
+            return rows
         wanted = matching.select(F.struct(*matching.columns).alias("_wanted"))
-        rows = rows.join(wanted, F.struct(*matching.columns) == F.col("_wanted"), "semi")
-    if len(versions) > 1:
-        rows = rows.withColumn("_age", rank_within(key, [F.desc("_version")])).where("_age = 1")
-    return rows.drop("_version", "_age")
+        return rows.join(wanted, F.struct(*matching.columns) == F.col("_wanted"), "semi")
+
+    def _merged(self, table: _Table, parts: list[str], matching: DataFrame | None) -> DataFrame:
+        """Each matching key's row from the newest part that has one."""
+        rows = self._rows(table, parts, matching)
+        if len(set(map(_version_of, parts))) > 1:
+            rows = rows.withColumn("_age", rank_within(table.key, ["_age"])).where("_age = 1")
+        return rows.drop("_age")
+
+
+def _version_of(part: str) -> str:
+    """The middle of ``<table>/<version>/bucket=<n>``. Later versions sort after earlier ones."""
+    return part.split("/")[-2]

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+import warnings
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
@@ -41,10 +42,11 @@ def require_apart(spark: SparkSession, output: str, *others: str | None) -> None
             raise ValueError(f"writing to {output} would overwrite {path}")
 
 
-def split_size(spark: SparkSession) -> int:
-    """The most bytes of a file that Spark likes to give to one task."""
-    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
-    return spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(size)
+def folder_sizes(spark: SparkSession, pattern: str) -> dict[str, int]:
+    """The bytes in each folder that matches a glob pattern, by the folder's name."""
+    system, location = _locate(spark, pattern)
+    folders = (match.getPath() for match in system.globStatus(location) or ())
+    return {folder.getName(): system.getContentSummary(folder).getLength() for folder in folders}
 
 
 def count_matches(spark: SparkSession, pattern: str) -> int:
@@ -89,6 +91,8 @@ def shared_folder(spark: SparkSession) -> str:
         folder = "file://" + tempfile.mkdtemp(prefix="hemline-")
         _remove_at_exit(spark, folder)
         context.setCheckpointDir(folder)
+    elif folder.startswith("file:") and not context.master.startswith("local"):
+        warnings.warn(f"{folder} must be mounted on every executor", stacklevel=1)
     return folder
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hemline.schemas import TableSchema
-from hemline.settings import QUADRANTS, Campaign, Playbook
+from hemline.settings import QUADRANTS, Campaign, Playbook, Settings
 from hemline.sources.csv import read_csv
 
 
@@ -18,12 +18,13 @@ def is_parquet(path: str) -> bool:
 
 
 def read_table(
-    spark: SparkSession, path: str, schema: TableSchema, customer_id_type: str = "bigint"
+    spark: SparkSession, path: str, schema: TableSchema, settings: Settings = Settings()
 ) -> DataFrame:
     """Read and conform a table: Parquet if the path ends in ``.parquet``, and otherwise CSV."""
     if is_parquet(path):
         return schema.conform(spark.read.parquet(path))
-    return read_csv(spark, path, schema.with_customer_ids(customer_id_type))
+    typed = schema.with_customer_ids(settings.customer_id_type)
+    return read_csv(spark, path, typed, settings.multiline_csv.get(schema.name))
 
 
 class Tables:
@@ -41,6 +42,11 @@ class Tables:
         """One row per purchase line."""
         return self._read("transaction_log")
 
+    @cached_property
+    def partner_transactions(self) -> DataFrame:
+        """One row per purchase line of a partner shop, whose customer ids are text."""
+        return self._read("partner_log")
+
     @cached_property
     def catalog(self) -> DataFrame:
         """One row per listed product."""

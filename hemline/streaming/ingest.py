@@ -6,16 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from hemline.operators.history import enrich
+from hemline.settings import Settings
 from hemline.streaming.runtime import start
 
 
-def start_ingest(transactions: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
+def start_ingest(
+    transactions: DataFrame, folder: str, every: str | None = None, settings: Settings = Settings()
+) -> StreamingQuery:
     """Append each ``line_id`` the first time it is seen.
 
     A line may be delivered again at any time, so the state keeps one key for every line. The file
     sink's own log makes each append happen once across restarts.
     """
-    lines = enrich(transactions.dropDuplicates(["line_id"]))
+    first_deliveries = transactions.dropDuplicates(["line_id"])
+    lines = enrich(first_deliveries, settings.rfm.outlet_discount, settings.seasons)
     writer = lines.writeStream.format("parquet").option("path", f"{folder}/lines")
     return start(transactions.sparkSession, writer, folder, every)
 

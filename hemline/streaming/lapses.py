@@ -3,6 +3,9 @@
 Time is cut into periods as long as the window. No lapse fits inside one, so a customer's first and
 last core purchase of each period, their *span*, is all that is kept: four rows a year, however
 much they buy. A lapse is a long gap from one span to the next, or to the snapshot.
+
+Spans and alerts are stored by customer, and the customers once more by the days on which their
+spans end. A batch thus reads only the buckets of its own customers and of the days that fall due.
 """
 
 from __future__ import annotations
@@ -20,6 +23,7 @@ from hemline.operators.history import aggregate, default_snapshot
 from hemline.schemas import TRANSACTIONS
 from hemline.settings import RfmSettings
 from hemline.sources.batch_store import BatchStore, Replace, Upsert
+from hemline.sources.storage import materialise
 from hemline.streaming.runtime import start_committing, stored_table
 
 _SPAN = ["customer_id", "period"]
@@ -56,10 +60,12 @@ def _revise(store: BatchStore, batch: int, changed: DataFrame, window: int) -> N
             alerts = _gaps(spans, now, window).where("is_lapse")
         else:
             alerts = _revised_alerts(store, spans, before, now, window)
+        ends = spans.select(F.col("last").cast("date").alias("day"), "last", "customer_id")
         store.commit(
             batch,
-            spans=Upsert(spans, _SPAN),
-            alerts=Upsert(alerts, _SPAN),
+            spans=Upsert(spans, _SPAN, bucketed=True),
+            span_ends=Upsert(ends, ends.columns, bucketed=True),
+            alerts=Upsert(alerts, _SPAN, bucketed=True),
             clock=Replace(store.spark.range(0, 1, 1, 1).select(instant(now).alias("snapshot"))),
         )
     finally:
@@ -73,15 +79,14 @@ def _revised_alerts(
 
     A stored alert that no longer holds comes back with ``is_lapse`` false, which withdraws it.
     """
-    ran_out = F.col("last").between(instant(before) - days(window), instant(now) - days(window))
-    due = store.read_unmerged("spans").where(ran_out)
-    affected = spans.unionByName(due).select("customer_id").distinct()
-
-    def stored(table: str) -> DataFrame:
-        return store.read_unmerged(table).join(affected, "customer_id", "semi")
-
-    alerted = stored("alerts").select(*_SPAN, F.lit(True).alias("alerted"))
-    known = spans.unionByName(stored("spans")).unionByName(alerted, allowMissingColumns=True)
+    start, end = instant(before) - days(window), instant(now) - days(window)
+    due_days = F.explode(F.sequence(start.cast("date"), end.cast("date"))).alias("day")
+    due = store.read_unmerged("span_ends", store.spark.range(0, 1, 1, 1).select(due_days))
+    ran_out = due.where(F.col("last").between(start, end)).select("customer_id")
+    affected = materialise(spans.select("customer_id").union(ran_out).distinct(), "affected")
+    alerted = store.read_unmerged("alerts", affected).select(*_SPAN, F.lit(True).alias("alerted"))
+    stored = store.read_unmerged("spans", affected)
+    known = spans.unionByName(stored).unionByName(alerted, allowMissingColumns=True)
     # Spans only ever widen, so the widest version of each is the current one.
     widest = {"first": F.min("first"), "last": F.max("last"), "alerted": F.bool_or("alerted")}
     current = aggregate(known.repartition("customer_id"), _SPAN, widest)

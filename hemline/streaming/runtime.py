@@ -15,6 +15,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from hemline.sources.batch_store import BatchStore, Upsert
+from hemline.sources.storage import scratch_scope
 
 # State is never expired, so it is kept off the heap unless the session says otherwise.
 _STATE_DEFAULTS = {
@@ -64,7 +65,8 @@ def start_committing(
             # Spark saves a batch's state only as its rows are read.
             rows.write.save(format="noop", mode="append")
         else:
-            commit(store, batch, rows)
+            with scratch_scope(rows.sparkSession):
+                commit(store, batch, rows)
 
     writer = changes.writeStream.outputMode("update").foreachBatch(apply)
     return start(changes.sparkSession, writer, folder, every)

@@ -66,3 +66,4 @@ def test_master_upsert_lists_who_is_new_or_has_moved(spark, store):
         3: ("moved", "loyal"),
         5: ("new", None),
     }
+    assert store.read_unmerged("customer_master").count() == 5

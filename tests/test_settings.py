@@ -38,6 +38,7 @@ def test_the_example_file_shows_the_defaults():
         ({"rfm": {"buckets": 1}}, "buckets"),
         ({"ltv": {"tier_cuts": [0.9, 0.7, 0.4]}}, "ascending"),
         ({"ltv": {"folds": 1}}, "folds"),
+        ({"seasons": {"SS": [13]}}, "months"),
         ({"recommender": {"algorithm": "magic"}}, "algorithm"),
         ({"recommender": {"boosts": {"INVEST": {"drop": 2}}}}, "four quadrants"),
     ],

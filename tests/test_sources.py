@@ -11,10 +11,12 @@ from pyspark.errors import PySparkException
 from hemline.concurrency import run_together
 from hemline.plans.ingest import run_ingest_job
 from hemline.schemas import CATALOG, TRANSACTIONS, MissingColumnsError
-from hemline.sources import storage
+from hemline.settings import Settings
+from hemline.sources import batch_store, storage
 from hemline.sources.batch_store import BatchStore, Replace, Upsert
 from hemline.sources.csv import read_csv, write_csv
 from hemline.sources.exports import read_export_lines
+from hemline.sources.tables import read_table
 from tests.compare import assert_same_rows
 from tests.frames import by_key, frame
 
@@ -69,17 +71,26 @@ def test_faulty_csv_fails_instead_of_turning_into_nulls(spark, tmp_path):
         read_csv(spark, str(tmp_path), CATALOG).select("product_id").collect()
 
 
-@pytest.mark.parametrize(("last_name", "is_split"), [("one line", True), ("two\nlines", False)])
-def test_a_large_file_is_split_unless_a_record_spans_lines(
-    small_splits, tmp_path, last_name, is_split
-):
-    path = tmp_path / "catalog.csv"
-    records = [f'p{n},1,"a, ""b"""' for n in range(99)]
-    path.write_text("\n".join(["product_id,price,name", *records, f'last,1,"{last_name}"']))
-    catalog = read_csv(small_splits, str(path), CATALOG)
-    names = by_key(catalog, "product_id", "product_name")
-    assert len(names) == 100 and names["last"] == last_name
-    assert (catalog.rdd.getNumPartitions() > 1) == is_split
+def write_log(path, last_category: str) -> str:
+    records = [f'{n},2024-01-01,"a, ""b""",1' for n in range(99)]
+    last = f"99,2024-01-01,{last_category},1"
+    path.write_text("\n".join(["customer_id,order_date,category,revenue", last, *records]))
+    return str(path)
+
+
+def test_a_stray_quote_leaves_a_log_splittable(small_splits, tmp_path):
+    log = read_csv(small_splits, write_log(tmp_path / "log.csv", '5" heels'), TRANSACTIONS)
+    categories = by_key(log, "customer_id", "category")
+    assert len(categories) == 100 and categories[99] == '5" heels'
+    assert log.rdd.getNumPartitions() > 5
+
+
+def test_a_log_record_that_spans_lines_fails_unless_that_is_declared(spark, tmp_path):
+    path = write_log(tmp_path / "log.csv", '"two\n2"')
+    with pytest.raises((PySparkException, Py4JJavaError), match="MALFORMED"):
+        read_table(spark, path, TRANSACTIONS).select("customer_id").collect()
+    log = read_table(spark, path, TRANSACTIONS, Settings(multiline_csv={"transactions": True}))
+    assert by_key(log, "customer_id", "category")[99] == "two\n2"
 
 
 def test_export_lines_are_numbered_across_splits(small_splits, tmp_path):
@@ -160,3 +171,22 @@ def test_many_upserts_are_folded_together(spark, tmp_path):
         store.commit(batch, stock=stock(spark, (str(min(batch, 2)), batch)))
     assert by_key(store.read("stock"), "shop", "pieces") == {"0": 0, "1": 1, "2": 17}
     assert store.read_unmerged("stock").count() == 4
+    assert len(store.superseded()) == 17
+
+
+def test_small_batches_touch_one_bucket_and_leave_its_bulk_alone(spark, tmp_path, monkeypatch):
+    def shops(count: int, pieces: int) -> Upsert:
+        rows = spark.range(count).selectExpr("string(id) AS shop", f"{pieces} AS pieces")
+        return Upsert(rows, ["shop"], bucketed=True)
+
+    monkeypatch.setattr(batch_store, "_MAX_PARTS", 2)
+    store, wanted = BatchStore(spark, str(tmp_path)), frame(spark, "shop string", [("0",)])
+    store.commit(0, stock=shops(50_000, 0))
+    bulk = set(store.read("stock").inputFiles())
+    for batch in (1, 2, 3):
+        store.commit(batch, stock=shops(1, batch))
+    found = store.read("stock", wanted)
+    assert found.collect() == [("0", 3)]
+    assert len(bulk) == 16 and len({path.split("/")[-2] for path in found.inputFiles()}) == 1
+    assert len(set(store.read("stock").inputFiles()) - bulk) == 1
+    assert dict(store.read("stock").groupBy("pieces").count().collect()) == {0: 49_999, 3: 1}
