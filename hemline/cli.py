@@ -20,6 +20,9 @@ JOBS = {
     "tiers": jobs.run_tier_job,
     "costs": jobs.run_cost_job,
     "profit-map": jobs.run_profit_map_job,
+    "seasons": jobs.run_season_job,
+    "recommender": jobs.run_recommender_job,
+    "cohort": jobs.run_cohort_job,
     "targeting": jobs.run_targeting_job,
 }
 
@@ -33,6 +36,9 @@ _OPTIONS = {
     "rfm_scores": {"help": "output of the rfm job"},
     "ltv_predictions": {"help": "output of the ltv or tiers job"},
     "customer_costs": {"help": "output of the costs job"},
+    "recommender": {"help": "output of the recommender job"},
+    "cohort": {"help": "table with the customer ids to serve; repeats count once"},
+    "quadrants": {"help": "table of customer ids and quadrants, such as a profit map"},
     "output": {"help": "folder to overwrite with the result"},
     "model_output": {"help": "folder to save the fitted model in"},
     "snapshot": {"help": "ISO date or time; by default a day after the latest order"},

@@ -13,6 +13,8 @@ from hemline.settings import SEASON_MONTHS
 
 Moment = datetime | date | str
 
+UNKNOWN_SEASON = "UNKNOWN"
+
 
 def as_datetime(moment: Moment) -> datetime:
     """Read a datetime, a date or ISO text as a wall-clock time."""
@@ -40,7 +42,7 @@ def whole_days(start: Column, end: Column) -> Column:
 def season_of(moment: Column, seasons: Mapping[str, Collection[int]] = SEASON_MONTHS) -> Column:
     """The last of ``seasons`` that lists the month, or ``UNKNOWN``."""
     by_month = {month: name for name, months in seasons.items() for month in months}
-    return lookup(F.month(moment), by_month, "UNKNOWN")
+    return lookup(F.month(moment), by_month, UNKNOWN_SEASON)
 
 
 def season_start(moment: Column) -> Column:

@@ -27,14 +27,32 @@ def applied_quadrant(asked: Column) -> Column:
     return F.when(asked.isin(*QUADRANTS), asked).otherwise(DEFAULT_QUADRANT)
 
 
+def cohort_of(customers: DataFrame, quadrants: DataFrame | None = None) -> DataFrame:
+    """Each non-null id once, with its ``quadrant`` if that is known.
+
+    Quadrants come from their own table, or else from ``customers``. Two different ones for the same
+    customer fail the job.
+    """
+    ids = customers.select("customer_id").dropna().distinct()
+    source = customers if quadrants is None else quadrants
+    if "quadrant" not in source.columns and quadrants is None:
+        return ids
+    conflict = F.raise_error(F.format_string("customer %s has two quadrants", "customer_id"))
+    only = F.when(F.size("named") > 1, conflict).otherwise(F.get("named", 0))
+    named = aggregate(source, ["customer_id"], {"named": F.collect_set("quadrant")})
+    known = named.dropna().select("customer_id", only.alias("quadrant"))
+    return known if quadrants is None else ids.join(known, "customer_id", "left")
+
+
 def cohort_calls(
-    customers: DataFrame, size: int = DEFAULT_SIZE, seasons: Sequence[str] | None = None
+    cohort: DataFrame, size: int = DEFAULT_SIZE, seasons: Sequence[str] | None = None
 ) -> DataFrame:
-    """One call per row of ``customers``, which has each id once and may have a ``quadrant``."""
-    return customers.where("customer_id IS NOT NULL").select(
+    """One call per customer of a table from ``cohort_of``, which keeps the ``known_quadrant``."""
+    return cohort.select(
         F.col("customer_id").alias("call"),
         "customer_id",
-        applied_quadrant(optional_text(customers, "quadrant")).alias("quadrant"),
+        optional_text(cohort, "quadrant").alias("known_quadrant"),
+        applied_quadrant(optional_text(cohort, "quadrant")).alias("quadrant"),
         F.lit(size).cast("bigint").alias("size"),
         F.lit(list(seasons or ())).cast("array<string>").alias("seasons"),
     )

@@ -13,11 +13,11 @@ from hemline.functions.columns import rank_within
 from hemline.operators.history import aggregate
 from hemline.operators.ranking import top_per_group
 from hemline.operators.recommend import als, svd
-from hemline.operators.recommend.calls import DEFAULT_SIZE, LIST_COLUMNS, cohort_calls
+from hemline.operators.recommend.calls import DEFAULT_SIZE, LIST_COLUMNS, cohort_calls, cohort_of
 from hemline.operators.recommend.interactions import PAIR, baskets, id_index, purchase_pairs
 from hemline.operators.recommend.matching import best_matches
 from hemline.operators.recommend.matrix import PurchaseMatrix
-from hemline.operators.skew import broadcast_if_small
+from hemline.operators.skew import MAX_BROADCAST_KEYS, broadcast_if_small
 from hemline.schemas import CANDIDATES, CATALOG
 from hemline.settings import RecommenderSettings
 from hemline.sources.storage import materialise
@@ -67,6 +67,19 @@ class FactorModel:
             materialise(products, "product-vectors"),
         )
 
+    @classmethod
+    def best_sellers(cls, pairs: DataFrame) -> FactorModel:
+        """The baseline under which a product's score is its number of buyers, for everyone."""
+        buyers = {"vector": F.array(F.count("*").cast("double"))}
+        return cls(
+            baskets(pairs).selectExpr("customer_id", "array(1d) AS vector", "bought AS excluded"),
+            materialise(aggregate(pairs, ["product_id"], buyers), "product-vectors"),
+        )
+
+    def of(self, customers: DataFrame) -> FactorModel:
+        """The same model for only the customers named in a table."""
+        return replace(self, customers=self.customers.join(customers, "customer_id", "semi"))
+
     def including_bought(self) -> FactorModel:
         """The same model, allowed to recommend what a customer already has."""
         return replace(self, customers=self.customers.drop("excluded"))
@@ -109,10 +122,14 @@ class SuppliedScores:
         return cls(unbought.join(pairs.select("customer_id").distinct(), "customer_id", "semi"))
 
     def best(self, calls: DataFrame, depth: Column) -> DataFrame:
-        """See ``Scorer``. A customer's list is ranked once, however many calls they have."""
-        deepest = calls.agg(F.max(depth)).first()[0] or 0
+        """See ``Scorer``. Only callers' lists are ranked, each once however many calls it has."""
+        n_calls, deepest = calls.agg(F.count("*"), F.max(depth)).first()
+        callers = calls.select("customer_id").distinct()
+        if n_calls <= MAX_BROADCAST_KEYS:
+            callers = F.broadcast(callers)
+        wanted = self.scores.join(callers, "customer_id", "semi")
         order = [F.desc("score"), "product_id"]
-        ranked = top_per_group(self.scores, ["customer_id"], order, deepest)
+        ranked = top_per_group(wanted, ["customer_id"], order, deepest or 0)
         return calls.join(ranked, "customer_id").where(F.col("rank") <= depth)
 
 
@@ -161,6 +178,6 @@ def recommend(
     settings: RecommenderSettings = RecommenderSettings(),
 ) -> DataFrame:
     """The shortlists of the ``customers`` named in a table, with catalog details."""
-    calls = cohort_calls(customers.select("customer_id").distinct(), size, seasons)
+    calls = cohort_calls(cohort_of(customers.select("customer_id")), size, seasons)
     lists = shortlist(scorer, calls, F.col("size"), catalog if seasons else None, settings)
     return with_details(lists.select(*LIST_COLUMNS), catalog)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from hemline.functions import purchases
 from hemline.functions.columns import first_match, optional_text
 from hemline.operators.history import aggregate
-from hemline.operators.recommend.calls import DEFAULT_SIZE, LIST_COLUMNS, cohort_calls
+from hemline.operators.recommend.calls import DEFAULT_SIZE, LIST_COLUMNS, cohort_calls, cohort_of
 from hemline.operators.recommend.interactions import PAIR, baskets, purchase_pairs
 from hemline.operators.recommend.matching import best_matches
 from hemline.operators.skew import broadcast_if_small
@@ -235,7 +235,7 @@ class TasteModel:
         full_price_only: bool = False,
     ) -> DataFrame:
         """The lists of the ``customers`` named in a table, or of all who have a profile."""
-        cohort = (self.pairs if customers is None else customers).select("customer_id").distinct()
+        cohort = cohort_of((self.pairs if customers is None else customers).select("customer_id"))
         calls = cohort_calls(cohort, size, seasons)
         return self.best(calls, F.col("size"), F.lit(full_price_only)).select(*LIST_COLUMNS)
 

@@ -38,10 +38,10 @@ def holdout_lists(
     hidden = materialise(tested.select(*PAIR), "hidden")
 
     visible = materialise(pairs.join(hidden, list(PAIR), "anti"), "visible")
-    model = FactorModel.fit_pairs(visible, settings)
-    lists = FactorModel(model.customers.join(hidden, "customer_id", "semi"), model.products)
     return (
-        lists.top_lists(size)
+        FactorModel.fit_pairs(visible, settings)
+        .of(hidden)
+        .top_lists(size)
         .join(hidden.withColumnRenamed("product_id", "hidden_product_id"), "customer_id")
         .withColumn("is_hit", F.col("product_id") == F.col("hidden_product_id"))
     )

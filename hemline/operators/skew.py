@@ -12,7 +12,7 @@ from hemline.sources.storage import materialise
 GROUP_ROWS_SETTING = "spark.hemline.maxGroupRows"
 _DEFAULT_GROUP_ROWS = 100_000
 
-_MAX_BROADCAST_KEYS = 200_000
+MAX_BROADCAST_KEYS = 200_000
 
 _ROWS_IN_ONE_PARTITION = 5_000
 _MAX_PARTITION_ROWS = 1_000_000
@@ -32,7 +32,7 @@ def max_group_rows(table: DataFrame) -> int:
     return int(table.sparkSession.conf.get(GROUP_ROWS_SETTING, str(_DEFAULT_GROUP_ROWS)))
 
 
-def broadcast_if_small(table: DataFrame, max_rows: int = 200_000) -> DataFrame:
+def broadcast_if_small(table: DataFrame, max_rows: int = MAX_BROADCAST_KEYS) -> DataFrame:
     """Mark a narrow lookup table for broadcast if it has few rows, so that its join cannot skew.
 
     A larger one is left to a shuffle join, in which Spark splits oversized partitions.
@@ -55,7 +55,7 @@ def hot_keys(rows: DataFrame, key: str, sizes: DataFrame | None = None) -> DataF
     """
     sizes = rows.groupBy(key).count() if sizes is None else sizes
     crowded = sizes.where(F.col(key).isNotNull() & (F.col("count") > max_group_rows(rows)))
-    hot = computed_lookup(crowded.select(key), _MAX_BROADCAST_KEYS)
+    hot = computed_lookup(crowded.select(key), MAX_BROADCAST_KEYS)
     return None if hot.isEmpty() else hot
 
 
@@ -77,5 +77,5 @@ def skew_safe_join(
     usual_rows, hot_rows = split_hot(rows, key, hot)
     usual_partners, hot_partners = split_hot(one_per_key, key, hot)
     return usual_rows.join(usual_partners, key, how).unionByName(
-        hot_rows.join(broadcast_if_small(hot_partners, _MAX_BROADCAST_KEYS), key, how)
+        hot_rows.join(broadcast_if_small(hot_partners), key, how)
     )

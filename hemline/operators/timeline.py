@@ -2,20 +2,27 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Mapping, Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hemline.functions import purchases
-from hemline.functions.columns import first_match
-from hemline.functions.dates import Moment, as_datetime, instant, season_of, season_start
+from hemline.functions.columns import first_match, rank_within
+from hemline.functions.dates import (
+    UNKNOWN_SEASON,
+    Moment,
+    as_datetime,
+    instant,
+    season_of,
+    season_start,
+)
 from hemline.functions.numbers import money_sum
 from hemline.operators import rfm
 from hemline.operators.history import aggregate, customer_lines, default_snapshot
 from hemline.schemas import TRANSACTIONS
-from hemline.settings import OUTLET_DISCOUNT, RfmSettings
+from hemline.settings import OUTLET_DISCOUNT, SEASON_MONTHS, RfmSettings
 from hemline.sources.storage import materialise
 
 # A distinct-count sketch of 2^14 registers has a standard error of 0.8%.
@@ -40,6 +47,26 @@ def scores_by_season(transactions: DataFrame, settings: RfmSettings = RfmSetting
     return scores.withColumn("season", season_of(F.col("season_start")))
 
 
+def season_profiles(
+    transactions: DataFrame, seasons: Mapping[str, Collection[int]] = SEASON_MONTHS
+) -> DataFrame:
+    """Every customer's orders and net revenue in each season of a calendar, over all years.
+
+    Their main season is the known one with the most orders, or with the later order in a tie.
+    """
+    lines = customer_lines(transactions)
+    totals = {
+        "n_orders": F.count_distinct("order_date"),
+        "last_order_at": F.max("order_date"),
+        "net_revenue": money_sum(purchases.net_revenue(lines)),
+    }
+    season = season_of(F.col("order_date"), seasons).alias("order_season")
+    is_known = F.col("order_season") != UNKNOWN_SEASON
+    busiest_first = [is_known.desc(), F.desc("n_orders"), F.desc("last_order_at")]
+    is_main = is_known & (rank_within(["customer_id"], busiest_first) == 1)
+    return aggregate(lines, ["customer_id", season], totals).withColumn("is_main_season", is_main)
+
+
 def _cumulative_scores(
     lines: DataFrame,
     first_step: Column,

@@ -3,6 +3,7 @@ from __future__ import annotations
 import math
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from hemline.operators.recommend import collaborative
@@ -178,3 +179,32 @@ def test_each_request_gets_what_it_asks_for(spark, hybrid):
         2: ["sale", "vest", "tee"],
         5: ["knit", "coat", "boot"],
     }
+
+
+def test_a_cohort_needs_neither_cleaning_nor_joining(spark, hybrid):
+    ids = [("regular",), ("regular",), ("new",), ("stranger",), (None,)]
+    quadrants = [("regular", "INVEST"), ("regular", "INVEST"), ("other", "REDUCE")]
+    layout = "customer_id string, quadrant string"
+    lists = hybrid.for_cohort(
+        frame(spark, "customer_id string", ids), 2, quadrants=frame(spark, layout, quadrants)
+    )
+    joined = frame(spark, layout, [("regular", "INVEST"), ("new", "PROTECT")])
+    assert lists_of(lists) == lists_of(hybrid.for_cohort(joined, 2))
+    assert dict(lists.select("customer_id", "quadrant").collect()) == {
+        "regular": "INVEST",
+        "new": None,
+    }
+
+
+def test_conflicting_quadrants_are_refused(spark, hybrid):
+    rows = [("new", "INVEST"), ("new", "REDUCE")]
+    with pytest.raises(PySparkException, match="customer new has two quadrants"):
+        hybrid.for_cohort(frame(spark, "customer_id string, quadrant string", rows)).collect()
+
+
+def test_only_the_scores_of_callers_are_ranked(spark):
+    scores = spark.range(1000).selectExpr("id % 100 customer_id", "id product_id", "id / 7 score")
+    lists = collaborative.recommend(SuppliedScores(scores), frame(spark, "customer_id", [(7,)]), 2)
+    assert lists_of(lists) == {7: [907, 807]}
+    plan = lists._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.rindex("Window") < plan.index("Join LeftSemi") < plan.index("Range")
