@@ -50,6 +50,21 @@ def quantile_neighbours(
             f" 'weight', {scaled} % {bottom} / {bottom})"
         )
 
+    found = keys_at(rows, by, key, positions, largest_group)
+    return found.selectExpr(*by, f"array({', '.join(quantiles)}) AS quantiles")
+
+
+def keys_at(
+    rows: DataFrame,
+    by: Sequence[str],
+    key: Sequence[str],
+    positions: Sequence[str],
+    largest_group: int | None = None,
+) -> DataFrame:
+    """Per group, its ``group_size`` and ``keys``, a map from each wanted position to the key there.
+
+    Positions count from 1, and are SQL expressions that may use ``group_size``.
+    """
     rows = rows.select(*by, *key).dropna(subset=list(by))
     if largest_group is None:
         largest_group = rows.groupBy(*by).count().agg(F.max("count")).first()[0] or 0
@@ -62,7 +77,6 @@ def quantile_neighbours(
         numbered.where(f"position IN ({', '.join(positions)})")
         .groupBy(*by, "group_size")
         .agg(keys.alias("keys"))
-        .selectExpr(*by, f"array({', '.join(quantiles)}) AS quantiles")
     )
 
 

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hemline.concurrency import run_together
 from hemline.functions.dates import Moment, instant
-from hemline.operators import ltv, ltv_model
+from hemline.operators import drift, ltv, ltv_model
 from hemline.operators.ltv_model import LtvModel
 from hemline.plans.customers import customer_features
 from hemline.schemas import LTV_PREDICTIONS, TRANSACTIONS
@@ -14,11 +15,25 @@ from hemline.settings import Settings
 from hemline.sources.storage import materialise
 
 
+def _features_at(transactions: DataFrame, cutoff: Moment | None, settings: Settings) -> DataFrame:
+    earlier = TRANSACTIONS.conform(transactions).where(F.col("order_date") < instant(cutoff))
+    return customer_features(earlier, cutoff, settings)
+
+
+def drift_since_last_year(transactions: DataFrame, settings: Settings = Settings()) -> DataFrame:
+    """How far today's features lie from those that ``train_on_last_year`` learns from."""
+    cutoff = ltv.label_cutoff(transactions)
+    populations = [
+        lambda: materialise(_features_at(transactions, cutoff, settings), "features"),
+        lambda: customer_features(transactions, settings=settings),
+    ]
+    return drift.feature_drift(*run_together(transactions.sparkSession, populations))
+
+
 def train_on_last_year(transactions: DataFrame, settings: Settings = Settings()) -> LtvModel:
     """Learn the log's last 12 months from what was known before them."""
     cutoff = ltv.label_cutoff(transactions)
-    earlier = TRANSACTIONS.conform(transactions).where(F.col("order_date") < instant(cutoff))
-    features = customer_features(earlier, cutoff, settings)
+    features = _features_at(transactions, cutoff, settings)
     labelled = ltv.with_labels(features, ltv.forward_labels(transactions, cutoff))
     return ltv_model.train(materialise(labelled, "features"), settings.ltv)
 

@@ -39,6 +39,12 @@ def whole_days(start: str, end: str) -> str:
     return f"floor((epoch_us({end}) - epoch_us({start})) / 86400000000)::INT"
 
 
+def over_log(log: str, statement: str) -> str:
+    """``statement`` as if the rows of ``log`` were the whole transaction log."""
+    renamed = statement.replace("transaction_log", "changed_log")
+    return f"WITH changed_log AS ({log}) SELECT * FROM ({renamed})"
+
+
 SNAPSHOT = "(SELECT max(order_date) + INTERVAL 1 DAY FROM transaction_log)"
 
 SEASON_START = """

@@ -7,7 +7,15 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from hemline.concurrency import run_together
-from hemline.operators.recommend import collaborative, content, evaluation, interactions, svd
+from hemline.operators.recommend import (
+    backtest,
+    collaborative,
+    content,
+    evaluation,
+    interactions,
+    svd,
+)
+from hemline.operators.recommend.also_bought import also_bought
 from hemline.operators.recommend.approximate import approximate_top_lists
 from hemline.operators.recommend.calls import LIST_COLUMNS
 from hemline.operators.recommend.collaborative import FactorModel, SuppliedScores
@@ -16,6 +24,7 @@ from hemline.operators.recommend.hybrid import HybridRecommender
 from hemline.operators.recommend.interactions import PAIR
 from hemline.operators.recommend.matrix import PurchaseMatrix
 from hemline.operators.recommend.rerank import multipliers, rerank
+from hemline.plans.report import report
 from hemline.queries.profit import quadrants_by_labels
 from hemline.settings import RecommenderSettings
 from hemline.sources.storage import materialise
@@ -69,6 +78,22 @@ def cf_holdout_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.holdout_lists(Tables(spark, data_dir).transactions)
 
 
+def season_launch_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well three kinds of list, made at the latest launch, foresaw each customer's purchases."""
+    tables = Tables(spark, data_dir)
+    launch = backtest.latest_launch(tables.transactions)
+    lists = backtest.launch_backtest(tables.transactions, tables.catalog, launch)
+    judged = materialise(lists, "backtest")
+    report(spark, {}, {"launch": launch}, methods=backtest.method_summary(judged))
+    return judged
+
+
+def also_bought_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every sold product, the ten listed ones that its buyers most typically buy too."""
+    tables = Tables(spark, data_dir)
+    return also_bought(tables.transactions, tables.catalog)
+
+
 def candidate_shortlist(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spring-summer top tens from the web shop's own scores, without what is already bought."""
     tables = Tables(spark, data_dir)

@@ -1,6 +1,6 @@
 """What the model-free recommendation queries return, in DuckDB SQL."""
 
-from hemline.queries.common_sql import CUSTOMER_LINES, PRODUCTS, finite
+from hemline.queries.common_sql import CUSTOMER_LINES, PRODUCTS, SEASON_START, finite, over_log
 from hemline.queries.profit_sql import PROFIT_MAP
 
 
@@ -230,3 +230,56 @@ SELECT product_id, bool_or(c.product_id IS NOT NULL) AS is_listed, count(rank) A
        count(*) FILTER (rank = 1) AS first_places, avg(rank) AS avg_rank
 FROM product_catalog c FULL JOIN ({HYBRID_LISTS}) USING (product_id) GROUP BY ALL
 """
+
+_PRODUCT_COSINES = f"""
+WITH bought AS (SELECT *, count(*) OVER (PARTITION BY product_id) AS buyers FROM ({INTERACTIONS}))
+SELECT one.product_id, other.product_id AS also_product_id, count(*) AS shared_buyers,
+       round(count(*) / sqrt(any_value(one.buyers * other.buyers)), 9) AS similarity
+FROM bought one JOIN bought other USING (customer_id)
+WHERE other.product_id != one.product_id
+  AND other.product_id IN (SELECT product_id FROM product_catalog)
+GROUP BY ALL
+"""
+
+ALSO_BOUGHT = f"""
+SELECT product_id, rank, also_product_id, shared_buyers, similarity
+FROM ({ranked(_PRODUCT_COSINES, "product_id", "similarity DESC, also_product_id", "rank <= 10")})
+"""
+
+_UNBOUGHT_BY_BUYERS = f"""
+SELECT * FROM (
+    SELECT customer_id, unnest((SELECT list(sold) FROM (
+        SELECT product_id, count(*) AS score FROM ({INTERACTIONS}) GROUP BY ALL) sold
+    ), recursive := true)
+    FROM (SELECT DISTINCT customer_id FROM ({INTERACTIONS}))
+) ANTI JOIN transaction_log USING (customer_id, product_id)
+"""
+
+_MODEL_FREE_LISTS = f"""
+SELECT 'content_based' AS method, * FROM ({TASTE_LISTS})
+UNION ALL BY NAME
+SELECT 'best_sellers' AS method, *
+FROM ({ranked(_UNBOUGHT_BY_BUYERS, "customer_id", BY_SCORE, "rank <= 10")})
+"""
+
+# The launch backtest without its collaborative rows, which come from a fitted model.
+MODEL_FREE_BACKTEST = f"""
+WITH launch AS (
+    SELECT {SEASON_START} FROM (SELECT max(order_date) AS order_date FROM transaction_log)
+), history AS (
+    SELECT * FROM transaction_log WHERE product_id IS NOT NULL AND order_date < (FROM launch)
+), tested AS (
+    SELECT unnest(['content_based', 'best_sellers']) AS method, customer_id,
+           list(DISTINCT product_id) AS targets
+    FROM transaction_log SEMI JOIN history USING (customer_id)
+    ANTI JOIN history USING (customer_id, product_id)
+    WHERE product_id IS NOT NULL AND order_date >= (FROM launch) GROUP BY customer_id
+)
+SELECT method, customer_id, len(targets) AS n_targets,
+       coalesce(list(product_id ORDER BY rank) FILTER (rank > 0), []) AS products,
+       (count(*) FILTER (product_id IN targets))::INT AS hits, hits / n_targets AS recall,
+       coalesce(sum(1 / log2(rank + 1)) FILTER (product_id IN targets), 0)
+           / list_sum([1 / log2(place + 2) FOR place IN range(least(10, len(targets)))]) AS ndcg
+FROM tested LEFT JOIN ({over_log("FROM history", _MODEL_FREE_LISTS)}) USING (method, customer_id)
+GROUP BY method, customer_id, targets
+"""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hemline.functions.dates import instant
 from hemline.operators import rfm, timeline
-from hemline.settings import RfmSettings, SegmentRule
+from hemline.settings import RfmSettings, SegmentRule, Settings
 from hemline.sources.tables import Tables
 
 _MEASURES = ("customer_id", "recency_days", "frequency", "monetary")
@@ -28,6 +28,11 @@ HALF_YEAR_RULES = RfmSettings(
     ),
 )
 
+# A retailer that sets the holidays apart from autumn and winter, and gives August to no season.
+HOLIDAY_CALENDAR = Settings(
+    seasons={"SS": (2, 3, 4, 5, 6, 7), "AW": (9, 10, 11, 12, 1), "HOLIDAY": (11, 12)}
+)
+
 
 def rfm_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every customer's recency, frequency, monetary value and outlet ratio."""
@@ -89,6 +94,13 @@ def season_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return timeline.cohort_retention(Tables(spark, data_dir).transactions)
 
 
+def customer_season_profile(
+    spark: SparkSession, data_dir: str, settings: Settings = HOLIDAY_CALENDAR
+) -> DataFrame:
+    """When each customer shops, under a retailer's own season calendar."""
+    return timeline.season_profiles(Tables(spark, data_dir).transactions, settings.seasons)
+
+
 def approx_customer_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many people a campaign for a season or category could reach."""
     return timeline.customer_reach(Tables(spark, data_dir).transactions)

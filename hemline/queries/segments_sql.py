@@ -156,3 +156,16 @@ FROM (SELECT *, {SEASON_START} AS season_start FROM ({CUSTOMER_LINES}))
 WHERE order_date IS NOT NULL AND category IS NOT NULL
 GROUP BY CUBE (season_start, category)
 """
+
+SEASON_PROFILES = f"""
+SELECT *, order_season != 'UNKNOWN' AND row_number() OVER (
+              PARTITION BY customer_id, order_season = 'UNKNOWN'
+              ORDER BY n_orders DESC, last_order_at DESC) = 1 AS is_main_season
+FROM (SELECT customer_id,
+             CASE WHEN month(order_date) >= 11 THEN 'HOLIDAY'
+                  WHEN month(order_date) IN (9, 10, 1) THEN 'AW'
+                  WHEN month(order_date) <= 7 THEN 'SS' ELSE 'UNKNOWN' END AS order_season,
+             count(DISTINCT order_date) AS n_orders, max(order_date) AS last_order_at,
+             {total("revenue * (1 - discount)")}::DOUBLE AS net_revenue
+      FROM ({CUSTOMER_LINES}) GROUP BY ALL)
+"""

@@ -9,7 +9,11 @@ from hemline.operators import ltv, ltv_model, rfm
 from hemline.operators.history import customer_lines
 from hemline.operators.ltv_features import FEATURES, category_affinity, category_features
 from hemline.plans.customers import customer_features
-from hemline.plans.value_model import score_with_saved_model, train_on_last_year
+from hemline.plans.value_model import (
+    drift_since_last_year,
+    score_with_saved_model,
+    train_on_last_year,
+)
 from hemline.settings import RETURN_RATES
 from hemline.sources.storage import materialise, scratch_path
 from hemline.sources.tables import Tables
@@ -96,3 +100,8 @@ def ltv_score_saved_model(
     path = output or scratch_path(spark, "ltv-model")
     train_on_last_year(transactions).save(spark, path)
     return score_with_saved_model(transactions, path)
+
+
+def ltv_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each feature of that model has moved since, which says whether to reuse it."""
+    return drift_since_last_year(Tables(spark, data_dir).transactions)

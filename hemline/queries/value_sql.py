@@ -5,6 +5,7 @@ from hemline.queries.common_sql import (
     SNAPSHOT,
     half_even,
     mean_2,
+    over_log,
     sum_2,
     total,
     whole_days,
@@ -93,3 +94,44 @@ SELECT segment, count(*) AS customers, {mean_2("predicted_ltv_12m")} AS avg_ltv,
        {half_even("quantile_cont(predicted_ltv_12m, 0.9)", "1", 2)} AS p90_ltv
 FROM ({_VALUES}) JOIN ({RFM_SCORES}) USING (customer_id) GROUP BY segment
 """
+
+_FEATURE_VALUES = f"""
+SELECT * FROM (
+    UNPIVOT (SELECT customer_id, COLUMNS(* EXCLUDE customer_id)::DOUBLE FROM ({FEATURES}))
+    ON COLUMNS(* EXCLUDE customer_id) INTO NAME feature VALUE value
+) WHERE NOT starts_with(feature, 'cat_share_')
+UNION ALL
+SELECT customer_id, 'cat_share_' || category, revenue_share FROM ({CATEGORY_AFFINITY})
+"""
+
+_FEATURE_VALUES_A_YEAR_AGO = over_log(
+    "SELECT * FROM transaction_log WHERE order_date < (FROM cutoff)",
+    _FEATURE_VALUES.replace(SNAPSHOT, "(FROM cutoff)"),
+)
+
+FEATURE_DRIFT = f"""
+WITH cutoff AS (SELECT {SNAPSHOT} - INTERVAL 12 MONTH),
+known AS MATERIALIZED (
+    SELECT false AS is_now, * FROM ({_FEATURE_VALUES_A_YEAR_AGO})
+    UNION ALL SELECT true, * FROM ({_FEATURE_VALUES})
+), filled AS (
+    SELECT is_now, feature, round_even(coalesce(value, 0) * 1e9, 0) / 1e9 AS value
+    FROM (SELECT *, unnest((SELECT list(DISTINCT feature) FROM known WHERE NOT is_now)) AS feature
+          FROM (SELECT DISTINCT is_now, customer_id FROM known))
+    LEFT JOIN known USING (is_now, customer_id, feature)
+), deciles AS (
+    SELECT feature, [sorted[ceil(len(sorted) * k / 10)::INT] FOR k IN range(1, 10)] AS cuts
+    FROM (SELECT feature, list(value ORDER BY value) AS sorted FROM filled WHERE NOT is_now
+          GROUP BY feature)
+), shares AS (
+    SELECT feature,
+           greatest(count_if(NOT is_now) / sum(count_if(NOT is_now)) OVER whole, 0.0001) AS b,
+           greatest(count_if(is_now) / sum(count_if(is_now)) OVER whole, 0.0001) AS c
+    FROM filled JOIN deciles USING (feature)
+    GROUP BY feature, len(list_filter(cuts, lambda cut: cut < value))
+    WINDOW whole AS (PARTITION BY feature)
+)
+SELECT * FROM (SELECT feature, avg(value) FILTER (NOT is_now) AS baseline_mean,
+                      avg(value) FILTER (is_now) AS current_mean FROM filled GROUP BY feature)
+JOIN (SELECT feature, sum((c - b) * ln(c / b)) AS psi FROM shares GROUP BY feature) USING (feature)
+"""

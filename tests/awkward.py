@@ -22,6 +22,7 @@ _PRODUCTS = ["p", "P", " p", "p,1", "Ａ", "\U0001f457", *(f"k{n:02d}" for n in
 _CATEGORIES = ["tops", "Tops", "dresses", "dresses ", "footwear", "a.b`c", "unknown", "", None]
 _CHANNELS = ["email", "Email", "marketplace", "organic", "paid_social", "store", "zine", "", None]
 _DISCOUNTS = [0.0, 0.0, 0.0, 0.1234, 0.15, 0.3, 0.4, 0.6, 1.5, -0.1, nan, inf, None]
+_TEXT_IDS = ["700", "00700", "700.0", "C900", "C1000", " C900", "NaN", "null", 'a,"b\\', "", None]
 _FLAGS = [True, False, False, None]
 _NAMES = ['say "hi"', "a,b", "back\\slash\\", "two\nlines", "cr\r\nlf", "  padded ", "é", "", None]
 
@@ -114,7 +115,13 @@ def write_awkward_tables(folder: Path, seed: int = 7) -> None:
     def drawn(*choices: list) -> tuple:
         return tuple(map(pick, choices))
 
-    write("transaction_log", TRANSACTIONS.ddl, _purchase_lines(random))
+    lines = _purchase_lines(random)
+    write("transaction_log", TRANSACTIONS.ddl, lines)
+    write(
+        "partner_log",
+        TRANSACTIONS.with_customer_ids("string").ddl,
+        [(number, _TEXT_IDS[number % len(_TEXT_IDS)], *rest) for number, _, *rest in lines],
+    )
 
     seasons = ["SS", "SS", "AW", "ss", None]
     prices = [0.0, 29.99, 30.0, 80.0, 200.0, -1.0, inf, nan, None]

@@ -7,15 +7,17 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from hemline.operators.recommend import als, collaborative, evaluation, svd
+from hemline.operators.recommend import als, backtest, collaborative, evaluation, svd
 from hemline.operators.recommend.approximate import approximate_top_lists, likely_products
 from hemline.operators.recommend.collaborative import FactorModel
 from hemline.operators.recommend.interactions import purchase_pairs
 from hemline.operators.recommend.matching import best_matches
 from hemline.operators.recommend.matrix import PRODUCT_CELLS_SETTING, PurchaseMatrix
+from hemline.queries import recommendations_sql
 from hemline.settings import RecommenderSettings
 from hemline.sources.storage import materialise
 from hemline.sources.tables import Tables
+from tests.compare import assert_same_rows, run_sql
 from tests.frames import by_key, frame, lists_of
 
 SMALL = RecommenderSettings(factors=4, iterations=5)
@@ -84,13 +86,10 @@ def test_best_matches_equal_scoring_every_pair(spark, offers_per_block):
     assert lists_of(matches, "seeker", "offer") == expected
 
 
-@pytest.mark.parametrize("cells", [10_000, 250], ids=["one pass", "two passes"])
-def test_least_squares_equal_the_textbook_update(spark, awkward_dir, cells):
-    limited = spark.newSession()
-    limited.conf.set(PRODUCT_CELLS_SETTING, cells)
-    pairs = materialise(purchase_pairs(Tables(limited, awkward_dir).transactions))
+def test_least_squares_equal_the_textbook_update(session, awkward_dir):
+    pairs = materialise(purchase_pairs(Tables(session, awkward_dir).transactions))
     matrix = PurchaseMatrix.of(pairs)
-    customers, products = als.factorise_by_sums(matrix, replace(SMALL, iterations=2))
+    customers, products = als.factorise(matrix, replace(SMALL, iterations=2))
 
     def solve(weights: np.ndarray, other: np.ndarray) -> np.ndarray:
         systems = other.T * (1 + weights[:, None, :]) @ other + 0.01 * np.eye(4)
@@ -98,29 +97,30 @@ def test_least_squares_equal_the_textbook_update(spark, awkward_dir, cells):
         return np.linalg.solve(systems, targets[:, :, None])[:, :, 0]
 
     weights = dense(pairs).clip(0)
-    expected = np.random.default_rng(SMALL.seed).normal(scale=0.5, size=(weights.shape[1], 4))
+    expected = matrix.random_factors(4, SMALL.seed)
     for _ in range(2):
         expected = solve(weights.T, solve(weights, expected))
     assert stacked(products, "product_id") == pytest.approx(expected, abs=1e-4)
     assert stacked(customers, "customer_id") == pytest.approx(solve(weights, expected), abs=1e-4)
 
 
-@pytest.mark.parametrize(
-    ("n_pairs", "n_products", "top_buyers", "method"),
-    [
-        (10**5, 3_000, 10, "blocks"),
-        (10**9, 3_000, 10, "sums"),
-        (10**9, 200_000, 10, "blocks"),
-        (10**9, 200_000, 10**6, "sums"),
-        (10**9, 10**7, 10**6, "blocks"),
-    ],
-)
-def test_which_solver_is_chosen(spark, monkeypatch, n_pairs, n_products, top_buyers, method):
-    monkeypatch.setattr(als, "factorise_by_sums", lambda *arguments: "sums")
-    monkeypatch.setattr(als, "factorise_by_blocks", lambda *arguments: "blocks")
-    best_seller = spark.range(top_buyers).selectExpr("'tee' AS product_id")
-    matrix = PurchaseMatrix(best_seller, best_seller.distinct(), n_pairs, n_products)
-    assert als.factorise(matrix, RecommenderSettings()) == method
+@pytest.mark.parametrize(("algorithm", "iterations"), [("als", 4), ("svd", 30)])
+def test_scores_do_not_depend_on_the_plan(spark, sample_dir, algorithm, iterations):
+    def scores(session) -> np.ndarray:
+        settings = RecommenderSettings(algorithm=algorithm, iterations=iterations)
+        model = FactorModel.fit(Tables(session, sample_dir).transactions, settings)
+        return stacked(model.customers, "customer_id") @ stacked(model.products, "product_id").T
+
+    by_joins = spark.newSession()
+    by_joins.conf.set(PRODUCT_CELLS_SETTING, 0)
+    by_joins.conf.set("spark.sql.shuffle.partitions", 5)
+    assert np.abs(scores(by_joins) - scores(spark)).max() < 1e-6
+
+
+def test_a_decomposition_that_has_not_settled_says_so(spark):
+    matrix = PurchaseMatrix.of(materialise(purchase_pairs(tribes(spark))))
+    with pytest.warns(svd.UnsettledWarning):
+        svd.decompose(matrix, replace(SMALL, iterations=2))
 
 
 def test_decomposition_equals_numpy(session, awkward_dir):
@@ -176,6 +176,18 @@ def test_hidden_purchases_are_found(spark):
     assert lists.is_hit.sum() >= 85
 
 
+def test_a_launch_is_replayed_on_history_alone(awkward, awkward_dir):
+    launch = backtest.latest_launch(awkward.transactions)
+    judged = materialise(
+        backtest.launch_backtest(awkward.transactions, awkward.catalog, launch, settings=SMALL)
+    )
+    expected = run_sql(recommendations_sql.MODEL_FREE_BACKTEST, awkward_dir)
+    assert str(launch) == "2025-02-01"
+    assert_same_rows(judged.where("method != 'collaborative'"), expected)
+    customers = by_key(backtest.method_summary(judged), "method", "customers")
+    assert list(customers.values()) == [len(expected) // 2] * 3
+
+
 def test_approximate_lists_are_full_and_nearly_exact(spark):
     random = np.random.default_rng(4)
     products = [(f"p{n}", (random.normal(size=4) / (1 + n / 20)).tolist()) for n in range(300)]

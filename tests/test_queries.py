@@ -43,7 +43,9 @@ STATEMENTS = {
     segments.rfm_monthly_history: segments_sql.MONTHLY_SEGMENT_SIZES,
     segments.rfm_segment_migration: segments_sql.SEGMENT_MIGRATION,
     segments.season_cohort_retention: segments_sql.COHORT_RETENTION,
+    segments.customer_season_profile: segments_sql.SEASON_PROFILES,
     value.ltv_features: value_sql.FEATURES,
+    value.ltv_feature_drift: value_sql.FEATURE_DRIFT,
     value.ltv_category_affinity: value_sql.CATEGORY_AFFINITY,
     value.ltv_proxy_labels: value_sql.PROXY_LABELS,
     value.ltv_forward_labels: value_sql.FORWARD_LABELS,
@@ -71,6 +73,7 @@ STATEMENTS = {
     profit.activation_audiences: profit_sql.AUDIENCES,
     recommendations.cf_interactions: recommendations_sql.INTERACTIONS,
     recommendations.cf_id_index: recommendations_sql.ID_INDEX,
+    recommendations.also_bought_products: recommendations_sql.ALSO_BOUGHT,
     recommendations.candidate_shortlist: recommendations_sql.CANDIDATE_SHORTLISTS,
     recommendations.content_product_features: recommendations_sql.PRODUCT_FEATURES,
     recommendations.content_customer_profiles: recommendations_sql.TASTE_PROFILES,
