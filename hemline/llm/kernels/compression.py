@@ -31,13 +31,10 @@ class Dictionaries(NamedTuple):
     toxic: bytes
 
 
-def stems(texts: pa.Array) -> pa.ListArray:
-    """The first letters of each lower-cased run of letters and digits."""
-    words = pc.ascii_split_whitespace(
-        pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\p{L}\p{M}\p{N} ]+", " ")
-    )
-    cut = pc.utf8_slice_codeunits(words.values, 0, STEM_LETTERS)
-    return pa.ListArray.from_arrays(words.offsets, cut)
+def words(texts: pa.Array) -> pa.ListArray:
+    """The lower-cased runs of letters and digits in each text. Those at the ends may be empty."""
+    spaced = pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\p{L}\p{M}\p{N} ]+", " ")
+    return pc.ascii_split_whitespace(spaced)
 
 
 def window_savings(dictionaries: Dictionaries, texts: pa.Array) -> pa.Array:
@@ -51,7 +48,9 @@ def window_savings(dictionaries: Dictionaries, texts: pa.Array) -> pa.Array:
         saved = [len(ordinary(window)) - len(toxic(window)) for window in windows]
         return np.clip(saved, -MAX_SAVING, MAX_SAVING).astype(np.int8)
 
-    joined = utf8_bytes(pc.binary_join(stems(texts), SEPARATOR))
+    whole = words(texts)
+    stems = pc.utf8_slice_codeunits(whole.values, 0, STEM_LETTERS)
+    joined = utf8_bytes(pc.binary_join(pa.ListArray.from_arrays(whole.offsets, stems), SEPARATOR))
     return pa.array([savings(edge + text + edge) for text in joined], pa.list_(pa.int8()))
 
 

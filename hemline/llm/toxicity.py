@@ -23,17 +23,18 @@ from hemline.llm.columns import by_kernel, whole_text
 from hemline.llm.kernels.compression import (
     MAX_SAVING,
     SEPARATOR,
+    STEM_LETTERS,
     Dictionaries,
-    stems,
     strongest_stretch,
     window_savings,
+    words,
 )
 from hemline.llm.labels import draw_labels, drawn_texts, usable_labels
 from hemline.sources.storage import materialise
 
 THRESHOLD = 0.5
 
-_SHINGLE_STEMS = 4
+_SHINGLE_WORDS = 4
 # The share of windows taken to carry the other class's label, which bounds one window's evidence.
 _LABEL_NOISE = 0.003
 _RIDGE = 0.1
@@ -118,13 +119,15 @@ def train_dictionaries(
         for label in (0, 1)
     )
     examples = _distinct_examples(drawn_texts(documents, ordinary.union(toxic)))
-    uses = examples.select("label", "example", F.explode("stems").alias("stem"))
+    uses = examples.select("label", "example", F.explode("words").alias("word")).select(
+        "label", "example", F.substring("word", 1, STEM_LETTERS).alias("stem")
+    )
     samples = (
         uses.join(_typical_stems(uses, settings), ["label", "stem"])
         .orderBy(F.xxhash64("example", "stem"))
         .limit(settings.max_training_stems)
         .groupBy("label", "example")
-        .agg(F.sort_array(F.collect_list("stem")).alias("stems"))
+        .agg(F.sort_array(F.collect_set("stem")).alias("stems"))
     )
     by_class: tuple[list[bytes], list[bytes]] = ([], [])
     for label, _, typical in sorted(samples.collect()):
@@ -133,18 +136,17 @@ def train_dictionaries(
 
 
 def _distinct_examples(sample: DataFrame) -> DataFrame:
-    """The distinct ``stems`` of each ``example``.
+    """The distinct ``words`` of each ``example``.
 
     Documents that share their least shingle hash are one example. Otherwise every rare word of an
     often copied document would seem typical of its class.
     """
-    words = F.col("stems")
-    shingles = F.transform(words, lambda _, at: F.xxhash64(F.slice(words, at + 1, _SHINGLE_STEMS)))
-    stemmed = sample.select("label", by_kernel(F.col("text"), stems, "array<string>").alias("stems"))
+    own = F.col("words")
+    shingles = F.transform(own, lambda _, at: F.xxhash64(F.slice(own, at + 1, _SHINGLE_WORDS)))
     return materialise(
-        stemmed.groupBy("label", F.array_min(shingles).alias("example")).agg(
-            F.min(F.array_remove(F.array_distinct(words), "")).alias("stems")
-        ),
+        sample.select("label", by_kernel(F.col("text"), words, "array<string>").alias("words"))
+        .groupBy("label", F.array_min(shingles).alias("example"))
+        .agg(F.min(F.array_remove(F.array_distinct(own), "")).alias("words")),
         "examples",
     )
 
