@@ -3,10 +3,14 @@
 Every stage is a function of ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder that holds
 ``documents.parquet`` and ``labels.parquet``. All but the last return the columns they were given.
 A null text counts as empty, and an empty table stays empty.
+
+    python corpus_pipeline.py DATA_FOLDER OUTPUT_FOLDER
 """
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +19,9 @@ from hemline.llm.quality_rules import Cascade
 from hemline.llm.queries import PACKING_VOCABULARY, TOXICITY_HOLDOUT, read_corpus_table
 from hemline.llm.toxicity import fit_toxicity
 from hemline.llm.vocabularies import vocabulary_path
-from hemline.sources.storage import materialise, scratch_path
+from hemline.session import build_session
+from hemline.sources.csv import SUCCESS_MARKER
+from hemline.sources.storage import exists, require_apart, scratch_path
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,9 +60,33 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. Each reads the Parquet that the last one wrote."""
-    docs = read_corpus_table(spark, sf_dir)
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply the stages to the folder's documents. Each reads the Parquet that the last one wrote.
+
+    With ``output``, every stage's table stays there under its name, and a run that was stopped
+    goes on after its last finished stage. Give each new corpus a new folder.
+    """
+    folder, docs = output or scratch_path(spark, "corpus"), read_corpus_table(spark, sf_dir)
+    require_apart(spark, folder, sf_dir)
+    is_finished = True
     for name, stage in STAGES:
-        docs = materialise(stage(spark, docs, sf_dir), name)
+        is_finished = is_finished and exists(spark, f"{folder}/{name}/{SUCCESS_MARKER}")
+        if not is_finished:
+            stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}", mode="overwrite")
+        docs = spark.read.parquet(f"{folder}/{name}")
     return docs
+
+
+def main() -> None:
+    """Run the pipeline, and print the rows that each stage has left."""
+    parser = argparse.ArgumentParser(description="From raw documents to training sequences.")
+    parser.add_argument("data", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="folder for the table of each stage")
+    arguments, spark = parser.parse_args(), build_session()
+    run(spark, arguments.data, arguments.output)
+    for name, _ in STAGES:
+        print(f"{name}: {spark.read.parquet(f'{arguments.output}/{name}').count()} rows")
+
+
+if __name__ == "__main__":
+    main()
