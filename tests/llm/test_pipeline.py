@@ -32,8 +32,20 @@ def corpus_dir(spark, tmp_path_factory) -> str:
     return str(folder)
 
 
-def test_every_stage_takes_effect(spark, corpus_dir):
-    pieces = corpus_pipeline.run(spark, corpus_dir).collect()
+def test_every_stage_takes_effect_once_although_the_run_is_stopped(
+    spark, corpus_dir, tmp_path, monkeypatch
+):
+    def power_cut(*arguments):
+        raise OSError("power cut")
+
+    stages = corpus_pipeline.STAGES
+    broken = [(name, power_cut) for name, _ in stages]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages[:2] + broken[2:])
+    with pytest.raises(OSError, match="power cut"):
+        corpus_pipeline.run(spark, corpus_dir, str(tmp_path))
+    monkeypatch.setattr(corpus_pipeline, "STAGES", broken[:2] + stages[2:])
+    pieces = corpus_pipeline.run(spark, corpus_dir, str(tmp_path)).collect()
+
     tokenizer = Tokenizer.from_file(vocabulary_path(PACKING_VOCABULARY))
     survivors = {**CLEAN, 50: LEAKY.replace("made-up-word", "[REDACTED]")}
     assert {piece.doc_id: piece.ids for piece in pieces} == {
