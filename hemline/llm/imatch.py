@@ -12,7 +12,7 @@ After Chowdhury and others (2002), with the lexicon randomisation of Kolcz and o
 from __future__ import annotations
 
 import random
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -39,8 +39,8 @@ class IMatchSettings:
     max_idf: float = 9.0
     min_documents: int = 2
     min_terms: int = 5
-    halvings: int = 8
-    subsets_per_share: int = 3
+    halvings: int = 9
+    subsets_per_share: int = 6
     seed: int = 42
 
     def subsets(self) -> list[tuple[int, int]]:
@@ -61,7 +61,8 @@ def build_lexicon(documents: DataFrame, settings: IMatchSettings = IMatchSetting
     counts = documents.select(F.explode(_distinct_terms()).alias("term")).groupBy("term").count()
     idf = F.log(documents.count() / F.col("count"))
     in_band = idf.between(settings.min_idf, settings.max_idf)
-    return materialise(counts.where(in_band & (F.col("count") >= settings.min_documents)), "lexicon")
+    is_shared = F.col("count") >= settings.min_documents
+    return materialise(counts.where(in_band & is_shared), "lexicon")
 
 
 def with_signatures(
@@ -77,7 +78,7 @@ def with_signatures(
 
     Rows that are equal in the columns ``by`` and in their text give one row, nulls being equal.
     Other columns pass through, but one named ``signatures`` is replaced. A table that is
-    partitioned on some of ``by`` is not shuffled again, if the lexicon is small enough to broadcast.
+    partitioned on some of ``by`` is not shuffled again, if the lexicon can be broadcast.
     """
     keys = [f"key_{index}" for index in range(len(by))]
     described = documents.drop("signatures").select(
@@ -105,10 +106,19 @@ def with_signatures(
     )
 
 
-def likeness(one: Column, other: Column) -> Column:
-    """The share of subsets with equal signatures, among those in which either text has a term."""
-    n_equal = F.size(F.filter(F.zip_with(one, other, lambda a, b: a == b), lambda same: same))
-    return n_equal / F.size(F.array_compact(F.zip_with(one, other, lambda a, b: F.coalesce(a, b))))
+def likeness(one: Column, other: Column, settings: IMatchSettings = IMatchSettings()) -> Column:
+    """The share of equal signatures, among the subsets in which either text has a term.
+
+    A subset weighs the inverse of its share of the lexicon, as each of its terms stands for that
+    many. The result thus follows the share of terms that the texts have in common, from below.
+    """
+    weights = F.lit([2.0 ** mask.bit_count() for mask, _ in settings.subsets()])
+
+    def total(counts: Callable[[Column, Column], Column]) -> Column:
+        parts = F.zip_with(F.zip_with(one, other, counts), weights, F.when)
+        return F.aggregate(F.array_compact(parts), F.lit(0.0), lambda so_far, part: so_far + part)
+
+    return total(lambda a, b: a == b) / total(lambda a, b: a.isNotNull() | b.isNotNull())
 
 
 def fingerprint_text(signatures: Column) -> Column:

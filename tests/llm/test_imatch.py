@@ -59,7 +59,7 @@ def test_likeness_falls_with_the_size_of_an_edit(spark):
     original = signed.where("doc_id = 0").select("signatures").scalar()
     compared = signed.withColumn("original", original).orderBy("doc_id")
     scores = [row[0] for row in compared.select(likeness("signatures", "original")).collect()]
-    assert 1 == scores[0] == scores[1] > scores[2] > 0.5 > scores[3] > scores[4] == 0
+    assert 1 == scores[0] == scores[1] > scores[2] > 0.8 > scores[3] > 0.3 > 0.1 > scores[4]
 
 
 def test_odd_rows(odd_documents):
