@@ -6,18 +6,20 @@ are learned from a bounded sample of labelled documents. Scoring is one pass wit
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hemline.llm.columns import by_kernel, whole_text
 from hemline.llm.cyclic_boosting import BoostingSettings, fit_additive_model
 from hemline.llm.kernels.additive import AdditiveModel, feature_lists, text_chances
 from hemline.llm.labels import draw_labels, drawn_texts, usable_labels
+from hemline.sources.storage import publish_text, read_text
 
 FEATURES = (
     "n_words",
@@ -71,6 +73,24 @@ class QualityModel:
         matrix = rows["features"].combine_chunks().flatten().to_numpy().reshape(-1, len(features))
         return cls(tuple(features), fit_additive_model(matrix, rows["label"].to_numpy(), settings))
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model to a new JSON file."""
+        saved = {
+            "features": self.features,
+            "intercept": self.additive.intercept,
+            "edges": self.additive.edges,
+            "tables": list(self.additive.tables.items()),
+        }
+        publish_text(spark, path, json.dumps(saved, default=np.ndarray.tolist))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> QualityModel:
+        """Read what ``save`` wrote."""
+        saved = json.loads(read_text(spark, path))
+        tables = {tuple(term): np.array(table) for term, table in saved["tables"]}
+        edges = list(map(np.array, saved["edges"]))
+        return cls(tuple(saved["features"]), AdditiveModel(saved["intercept"], edges, tables))
+
     def score(self, documents: DataFrame) -> DataFrame:
         """``doc_id`` and ``score``, the chance from 0 to 1 that the text is good.
 

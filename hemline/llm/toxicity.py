@@ -11,12 +11,13 @@ windows with the most evidence decides, against a threshold that grows with the
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import zstandard
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hemline.llm.columns import by_kernel, whole_text
@@ -30,7 +31,7 @@ from hemline.llm.kernels.compression import (
     words,
 )
 from hemline.llm.labels import draw_labels, drawn_texts, usable_labels
-from hemline.sources.storage import materialise
+from hemline.sources.storage import materialise, publish_text, read_text
 
 THRESHOLD = 0.5
 
@@ -65,6 +66,18 @@ class ToxicityModel:
     window_weights: tuple[float, ...]
     coefficients: tuple[float, ...]
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model to a new JSON file."""
+        dictionaries = [content.hex() for content in self.dictionaries]
+        publish_text(spark, path, json.dumps({**vars(self), "dictionaries": dictionaries}))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> ToxicityModel:
+        """Read what ``save`` wrote."""
+        saved = json.loads(read_text(spark, path))
+        dictionaries = Dictionaries(*map(bytes.fromhex, saved["dictionaries"]))
+        return cls(dictionaries, tuple(saved["window_weights"]), tuple(saved["coefficients"]))
+
     def score(self, documents: DataFrame) -> DataFrame:
         """``doc_id`` and ``score``, the chance from 0 to 1 that the text is toxic.
 

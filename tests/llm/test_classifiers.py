@@ -9,7 +9,7 @@ import pytest
 from hemline.llm.cyclic_boosting import BoostingSettings, fit_additive_model
 from hemline.llm.labels import Holdout, draw_labels, usable_labels
 from hemline.llm.quality_model import QualityModel
-from hemline.llm.toxicity import fit_toxicity
+from hemline.llm.toxicity import ToxicityModel, fit_toxicity
 from tests.compare import assert_same_rows
 from tests.frames import by_key
 from tests.llm.texts import ODD_ROWS, documents, labels, prose
@@ -47,7 +47,8 @@ def comments(spark):
 
 @pytest.fixture(scope="module")
 def toxicity(spark, comments):
-    return fit_toxicity(comments, labels(spark, [(n, int(is_marked(n))) for n in range(N_LABELLED)]))
+    known = labels(spark, [(n, int(is_marked(n))) for n in range(N_LABELLED)])
+    return fit_toxicity(comments, known)
 
 
 def test_unlabelled_toxic_comments_are_found(toxicity, comments):
@@ -56,6 +57,12 @@ def test_unlabelled_toxic_comments_are_found(toxicity, comments):
     assert_same_rows(toxicity.model.score(comments.repartition(5)), toxicity.scores)
 
 
+def test_a_saved_toxicity_model_scores_the_same(spark, toxicity, comments, tmp_path):
+    toxicity.model.save(spark, f"{tmp_path}/model.json")
+    loaded = ToxicityModel.load(spark, f"{tmp_path}/model.json")
+    assert_same_rows(loaded.score(comments), toxicity.scores)
+
+
 def test_each_dictionary_holds_what_is_typical_of_its_class(toxicity):
     ordinary, toxic = toxicity.model.dictionaries
     assert b" grubw " in toxic and b" thank " not in toxic
@@ -73,14 +80,15 @@ def test_harmless_odd_rows_are_all_kept(toxicity, odd_documents):
     assert_same_rows(toxicity.model.keep(odd_documents), odd_documents)
 
 
-def test_unlabelled_spoiled_pages_are_found(spark):
+def test_unlabelled_spoiled_pages_are_found(spark, tmp_path):
     pages = documents(spark, [(n, page(n)) for n in range(N_DOCUMENTS)])
     known = labels(spark, [(n, int(not is_marked(n))) for n in range(N_LABELLED)])
     model = QualityModel.fit(pages, known)
     scores = by_key(model.score(pages), "doc_id", "score")
     assert all((scores[n] < 0.7) == is_marked(n) for n in range(N_LABELLED, N_DOCUMENTS))
     assert model.influences()["capital_share",] > model.influences()["digit_share",] == 0
-    again = QualityModel.fit(pages.repartition(5), known)
+    QualityModel.fit(pages.repartition(5), known).save(spark, f"{tmp_path}/model.json")
+    again = QualityModel.load(spark, f"{tmp_path}/model.json")
     assert by_key(again.score(pages), "doc_id", "score") == scores
 
 
