@@ -86,7 +86,7 @@ def _syndrome(half: Column) -> Column:
 
 
 def _flips_by_syndrome(reach: int) -> list[list[int]]:
-    """For each syndrome, the masks of up to ``reach`` bits that lead to an anchor, nearest first."""
+    """By syndrome, the masks of up to ``reach`` bits that lead to an anchor, nearest first."""
     flips: list[list[int]] = [[] for _ in range(1 << _CHECK_BITS)]
     for n_bits in range(reach + 1):
         for positions in combinations(range(_HALF_BITS), n_bits):

@@ -4,7 +4,7 @@ Both are bigram models with the same vocabulary and smoothing, counted over all
 document's score is the difference of their losses per token, so it is low for text that is like the
 target without being merely easy (Moore and Lewis, 2010).
 
-Smoothing is by absolute discounting. With a discount d, where a is followed by n(a) different words,
+Smoothing is by absolute discounting. With a discount d, and n(a) different words after a,
 
     P(b | a) = (max(c(a, b) - d, 0) + d * n(a) * P(b)) / c(a).
 
@@ -103,9 +103,8 @@ class MatchedModels:
         """
         layout = "n_tokens bigint, target double, background double, rare_pairs array<bigint>"
         losses = by_kernel(whole_text(), partial(partial_losses, self.tables), layout)
-        scored = materialise(
-            documents.select("doc_id", losses.alias("losses")).select("doc_id", "losses.*"), "losses"
-        )
+        measured = documents.select("doc_id", losses.alias("losses"))
+        scored = materialise(measured.select("doc_id", "losses.*"), "losses")
         refunds = (
             scored.select("doc_id", F.explode("rare_pairs").alias("pair"))
             .join(self.rare_gains.hint("shuffle_hash"), "pair")

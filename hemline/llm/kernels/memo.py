@@ -30,13 +30,15 @@ def unpacked(packed: pa.Array) -> pa.ListArray:
 
 
 class WordMemo:
-    """Words with their packed ids. Once it is full it stays as it is, as frequent words come early."""
+    """Words with their packed ids. A full memo takes no more, as frequent words come early."""
 
     def __init__(self) -> None:
         self._words = pa.chunked_array([], pa.string())
         self._ids = pa.chunked_array([], pa.binary())
 
-    def encode(self, texts: pa.Array, encode_new: Callable[[list[str]], Iterable[bytes]]) -> pa.Array:
+    def encode(
+        self, texts: pa.Array, encode_new: Callable[[list[str]], Iterable[bytes]]
+    ) -> pa.Array:
         """The packed ids of texts given as lists of words. Only unknown words are encoded."""
         numbered = texts.values.cast(pa.string()).dictionary_encode()
         distinct = numbered.dictionary
@@ -44,7 +46,8 @@ class WordMemo:
         known = places.drop_null().to_numpy()
         new = np.delete(np.arange(len(distinct)), known)
         new_words = distinct.take(new)
-        new_ids = pa.array(encode_new(new_words.to_numpy(zero_copy_only=False).tolist()), pa.binary())
+        encoded = encode_new(new_words.to_numpy(zero_copy_only=False).tolist())
+        new_ids = pa.array(encoded, pa.binary())
         ids = pa.concat_arrays([*self._ids.filter(places.is_valid()).chunks, new_ids])
         if self._words.nbytes + self._ids.nbytes < _MAX_MEMO_BYTES:
             self._words = pa.chunked_array([*self._words.chunks, new_words])

@@ -42,5 +42,5 @@ def draw_labels(documents: DataFrame, labels: DataFrame, size: int) -> DataFrame
 
 
 def drawn_texts(documents: DataFrame, drawn: DataFrame) -> DataFrame:
-    """``doc_id``, ``text`` and ``label`` for labels from ``draw_labels``, which bounds their number."""
+    """``doc_id``, ``text`` and ``label`` for the bounded table that ``draw_labels`` gives."""
     return documents.select("doc_id", whole_text().alias("text")).join(F.broadcast(drawn), "doc_id")

@@ -81,7 +81,7 @@ def _key(reversed_labels: Column, path: Column) -> Column:
 
 
 def _intervals(rules: DataFrame) -> DataFrame:
-    """One row per distinct rule: its keys from ``low`` to ``high``, and a ``rule`` that ranks it."""
+    """Each distinct rule's keys from ``low`` to ``high``, and a ``rule`` that ranks it."""
     host, path = F.col("host").cast("string"), F.coalesce(F.col("path").cast("string"), F.lit(""))
     distinct = (
         rules.where(host.isNotNull() & F.col("verdict").isin(ALLOW, BLOCK))

@@ -51,7 +51,8 @@ def secret_spans(text: str | None, rules: Sequence) -> list[tuple[str, int, int]
 def simhash(text: str | None, size: int = 3) -> int:
     tokens = words((text or "").translate(_LOWER))
     starts = range(max(1, len(tokens) - size + 1)) if tokens else ()
-    hashes = [xxhash.xxh64_intdigest(" ".join(tokens[at : at + size]).encode(), 42) for at in starts]
+    shingles = [" ".join(tokens[at : at + size]) for at in starts]
+    hashes = [xxhash.xxh64_intdigest(shingle.encode(), 42) for shingle in shingles]
     return sum(1 << bit for bit in range(64) if 2 * sum(h >> bit & 1 for h in hashes) > len(hashes))
 
 
@@ -64,7 +65,8 @@ def components(fingerprints: dict[int, int], max_distance: int = 3) -> dict[int,
         while frontier:
             if keys[at := frontier.pop()] not in least:
                 least[keys[at]] = key
-                frontier.extend(np.flatnonzero(np.bitwise_count(values ^ values[at]) <= max_distance))
+                distances = np.bitwise_count(values ^ values[at])
+                frontier.extend(np.flatnonzero(distances <= max_distance))
     return least
 
 
@@ -82,7 +84,8 @@ def text_counts(text: str | None) -> tuple[int, ...]:
     seen = Counter(windows)
     repeated = {at + i for at, window in enumerate(windows) if seen[window] > 1 for i in range(3)}
     n_symbols = len(re.findall("[#*$%&|<>]", text or ""))
-    return len(tokens), sum(map(len, tokens)), n_symbols, len(lines) - len(set(lines)), len(repeated)
+    n_dup_lines = len(lines) - len(set(lines))
+    return len(tokens), sum(map(len, tokens)), n_symbols, n_dup_lines, len(repeated)
 
 
 def sequence_lengths(placed: Iterable, capacity: int) -> list[int]:

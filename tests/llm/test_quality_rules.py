@@ -43,7 +43,7 @@ def test_later_rules_never_see_a_rejected_text(monkeypatch):
 def test_spoiled_texts_are_rejected_in_any_order(spark):
     text = prose(1)
     # Deliberately spoiled copies, made up for the test.
-    spoiled = [prose(1, 49), text * 3, text.upper(), text.replace(" ", "| "), text.replace(" ", "! ")]
+    spoiled = [prose(1, 49), text * 3, text.upper(), *(text.replace(" ", f"{s} ") for s in "|!")]
     table = documents(spark, enumerate([text, prose(2, 50), *spoiled]))
     cascade = Cascade.tuned_for(table)
     for ordered in (cascade, Cascade(cascade.steps[::-1])):

@@ -55,6 +55,7 @@ def test_null_rules_and_clashing_columns(spark):
 
 
 def test_no_pages_or_no_rules(spark):
-    pages, rules = frame(spark, PAGES, [(1, "http://a/")]), frame(spark, RULES, [("a", "", "block")])
+    pages = frame(spark, PAGES, [(1, "http://a/")])
+    rules = frame(spark, RULES, [("a", "", "block")])
     assert judge_urls(pages.limit(0), rules).isEmpty()
     assert by_key(judge_urls(pages, rules.limit(0)), "rule", "verdict") == {None: "allow"}

@@ -25,6 +25,7 @@ def prose(seed: int, n_words: int = 120) -> str:
     return "".join(random.choice(WORDS) + random.choice(ends) for _ in range(n_words)).strip()
 
 
+UNUSUAL_CHARACTERS = "İ ΟΔΟΣ e\u0301 \u0301x 東京\u3000\U0001f457\x00\x1c\x85\xa0it's 1²\U0010ffff"
 ODD_ROWS = [
     (1, None),
     (2, ""),
@@ -38,7 +39,7 @@ ODD_ROWS = [
     (None, prose(8)),
     (None, None),
     (-(2**63), prose(6)),
-    (2**63 - 1, "İstanbul ΟΔΟΣ e\u0301 \u0301x 東京\u3000\U0001f457\x00\x1c\x85\xa0it's 1²\U0010ffff"),
+    (2**63 - 1, UNUSUAL_CHARACTERS),
     (9, prose(9, 40_000)),
     (10, "a" * 30_000 + " <|endoftext|>"),
 ]
