@@ -82,8 +82,7 @@ def secret_findings(spark: SparkSession, data_dir: str, ledger: str | None = Non
 def target_likeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's loss under a model of the good-labelled ones, less that under all."""
     documents, labels = (read_corpus_table(spark, data_dir, t) for t in ("documents", "labels"))
-    known = QUALITY_HOLDOUT.training_labels(labels, "quality")
-    good = broadcast_if_small(known.where(F.col("label") == 1).select("doc_id"))
+    good = broadcast_if_small(labels.where(F.col("quality") == 1).select("doc_id"))
     target = documents.join(good, "doc_id", "left_semi")
     return MatchedModels.fit(target, documents).score(documents)
 

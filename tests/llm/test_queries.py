@@ -81,8 +81,12 @@ def test_held_out_accuracy(spark, data_root, query, label, n_folds, fold):
     assert (held_out.predicted == held_out[label]).groupby(held_out[label]).mean().min() > 0.88
 
 
-def test_good_documents_outside_the_target_are_more_like_it(spark, model_dir):
-    scores = queries.target_likeness(spark, model_dir).where(queries.QUALITY_HOLDOUT.includes())
-    labelled = scores.toPandas().merge(run_sql("FROM labels", model_dir).to_pandas())
+def test_good_documents_are_more_like_the_target_even_if_outside_it(spark, model_dir, tmp_path):
+    held_out = queries.QUALITY_HOLDOUT.includes()
+    labels = queries.read_corpus_table(spark, model_dir, "labels")
+    labels.where(~held_out).write.parquet(f"{tmp_path}/labels.parquet")
+    queries.read_corpus_table(spark, model_dir).write.parquet(f"{tmp_path}/documents.parquet")
+    scores = queries.target_likeness(spark, str(tmp_path)).where(held_out)
+    labelled = scores.join(labels, "doc_id").toPandas()
     poor, good = (labelled.loss_difference[labelled.quality == n].to_numpy() for n in (0, 1))
     assert (good[:, None] < poor).mean() > 0.95
