@@ -99,7 +99,7 @@ def with_signatures(
         .groupBy(*keys, "digest")
         .agg(
             F.first("row", ignorenulls=True).alias("row"),
-            F.sort_array(F.array_distinct(F.collect_list("known"))).alias("terms"),
+            F.sort_array(F.collect_set("known")).alias("terms"),
         )
         .withColumn("signatures", _signatures(F.col("terms"), F.col("digest"), settings))
         .select("row.*", "signatures")
