@@ -93,7 +93,8 @@ class _Side:
         self, partners: DataFrame, partner_sizes: DataFrame, settings: RecommenderSettings
     ) -> DataFrame:
         """Each row's factors. A row of several blocks is solved from the sum of their equations."""
-        gram = _gram(partners, settings.factors) + settings.regularisation * np.eye(settings.factors)
+        rank = settings.factors
+        gram = _gram(partners, rank) + settings.regularisation * np.eye(rank)
         layout = self.blocks.select(self.key, "is_part").schema.add(partners.schema["vector"])
         results = materialise(
             skew_safe_join(self.blocks, partners, self.partner, "inner", partner_sizes)

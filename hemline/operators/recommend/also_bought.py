@@ -66,7 +66,7 @@ def also_bought(transactions: DataFrame, catalog: DataFrame, size: int = DEFAULT
 
 
 def _sold_products(pairs: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Each product's ``idx``, its ``count`` of buyers, its ``block`` and that one's ``n_shares``."""
+    """Each product's ``idx``, ``count`` of buyers and ``block``, and the block's ``n_shares``."""
     counts = materialise(pairs.groupBy("product_id").count(), "buyers")
     listed = catalog.select("product_id", F.lit(True).alias("is_listed")).distinct()
     purchases = F.sum("count").over(Window.partitionBy("block"))

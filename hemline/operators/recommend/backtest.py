@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -50,9 +50,10 @@ def launch_backtest(
     targets = aggregate(new, ["customer_id"], {"targets": F.collect_list("product_id")})
     tested = materialise(targets.join(history, "customer_id", "semi"), "targets")
 
+    taste = TasteModel.fit_pairs(history, catalog, settings)
     methods = {
         COLLABORATIVE: lambda: FactorModel.fit_pairs(history, settings).of(tested).top_lists(size),
-        CONTENT_BASED: partial(TasteModel.fit_pairs(history, catalog, settings).recommend, tested, size),
+        CONTENT_BASED: lambda: taste.recommend(tested, size),
         BEST_SELLERS: lambda: FactorModel.best_sellers(history).of(tested).top_lists(size),
     }
     lists = run_together(transactions.sparkSession, list(methods.values()))

@@ -96,6 +96,20 @@ class FactorModel:
         best = best_matches(seekers, self.products, "customer_id", "product_id")
         return best.select(*LIST_COLUMNS)
 
+    def seasonal_lists(
+        self,
+        catalog: DataFrame,
+        seasons: Sequence[str],
+        size: int = DEFAULT_SIZE,
+        settings: RecommenderSettings = RecommenderSettings(),
+    ) -> DataFrame:
+        """What ``recommend`` gives for every customer, with the season filter inside the tasks."""
+        in_season = catalog.select("product_id", F.col("season").isin(*seasons).alias("eligible"))
+        seekers = self.customers.withColumn("depth", F.lit(size * settings.season_overfetch))
+        offers = self.products.join(in_season, "product_id", "left")
+        best = best_matches(seekers, offers, "customer_id", "product_id", keep_eligible=size)
+        return with_details(best.select(*LIST_COLUMNS), catalog)
+
     def factor_table(self) -> DataFrame:
         """Both kinds of vectors in one table, next to the dense index of their ids."""
         vectors = self.customers.unionByName(self.products, allowMissingColumns=True)

@@ -147,7 +147,11 @@ def _least_squares(
 
 
 def _add_equations(
-    rows: np.ndarray, columns: np.ndarray, weights: np.ndarray, factors: np.ndarray, sums: np.ndarray
+    rows: np.ndarray,
+    columns: np.ndarray,
+    weights: np.ndarray,
+    factors: np.ndarray,
+    sums: np.ndarray,
 ) -> None:
     """Add ``B' W B`` and ``B' (1 + w)`` to the ``sums`` of each row."""
     rank = factors.shape[1]

@@ -60,6 +60,17 @@ def _best_offers(
     return *(column[order[listed]] for column in (rows, offers, values)), rank[listed]
 
 
+def first_eligible(matches: pa.Table, offers: pa.Table, length: int) -> pa.Table:
+    """Cut the lists of ``best_in_tile`` to their first ``eligible`` offers, and rank those anew."""
+    offer_id = matches.column_names[-3]
+    lists = np.cumsum(matches["rank"].to_numpy() == 1)
+    eligible = offers[offer_id].filter(offers["eligible"])
+    rows = np.flatnonzero(pc.is_in(matches[offer_id], eligible))
+    rank = _places(lists[rows]).astype(np.int32) + 1
+    kept = matches.take(rows).drop_columns("rank").append_column("rank", pa.array(rank))
+    return kept.filter(rank <= length)
+
+
 def best_in_tile(seekers: pa.Table, offers: pa.Table, result: pa.Schema, digits: int) -> pa.Table:
     """Each seeker's best offers, as ``matching.best_matches`` describes them.
 

@@ -2,7 +2,7 @@
 
 Both tables are cut into blocks of bounded size. A task multiplies one block of seekers with one
 block of offers and emits only each seeker's best few. Either table may be arbitrarily large:
-nothing is broadcast or collected.
+no vector is broadcast or collected.
 """
 
 from __future__ import annotations
@@ -16,7 +16,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from hemline.operators.ranking import top_per_group
-from hemline.operators.recommend.kernels.tiles import best_in_tile
+from hemline.operators.recommend.kernels.tiles import best_in_tile, first_eligible
+from hemline.operators.skew import broadcast_if_small
 
 SCORE_DIGITS = 9
 
@@ -34,6 +35,7 @@ def best_matches(
     offer_id: str,
     demand: DataFrame | None = None,
     offers_per_block: int = _OFFERS_PER_BLOCK,
+    keep_eligible: int | None = None,
 ) -> DataFrame:
     """For every seeker, the ``depth`` offers with the highest dot product.
 
@@ -42,7 +44,8 @@ def best_matches(
     if both tables have ``tags``, with an offer that shares none of its tags.
 
     The result has the seekers' other columns, the offer id, ``score`` and ``rank``. Scores are
-    rounded to nine decimals before they are compared, and ties go to the lower offer id.
+    rounded to nine decimals before they are compared, and ties go to the lower offer id. With
+    ``keep_eligible``, each list is then cut to that many of its offers that are ``eligible``.
 
     Blocks are sized by a first pass over the seekers. If they are costly to compute, pass a
     cheaper ``demand`` for that: a table with the id and ``depth`` of at least the same seekers.
@@ -58,12 +61,14 @@ def best_matches(
     result = result.add("score", "double").add("rank", "integer").toNullable()
     if not n_results:
         return spark.createDataFrame([], result)
-    layout = to_arrow_schema(result)
+    layout, columns = to_arrow_schema(result), math.ceil(n_offers / offers_per_block)
 
     def match(some_seekers: pa.Table, some_offers: pa.Table) -> pa.Table:
-        return best_in_tile(some_seekers, some_offers, layout, SCORE_DIGITS)
+        found = best_in_tile(some_seekers, some_offers, layout, SCORE_DIGITS)
+        if keep_eligible is None or columns > 1:
+            return found
+        return first_eligible(found, some_offers, keep_eligible)
 
-    columns = math.ceil(n_offers / offers_per_block)
     rows = _seeker_blocks(n_seekers, n_results, spark.sparkContext.defaultParallelism / columns)
     grid = (rows, columns)
     seeker_tiles = _tiled(seekers, grid, _own_block(seeker_id, rows), _every_block(columns))
@@ -72,7 +77,11 @@ def best_matches(
     if columns == 1:
         return matches
     best = top_per_group(matches, [seeker_id], [F.desc("score"), offer_id], deepest)
-    return best.join(demand, seeker_id).where("rank <= depth").select(*result.names)
+    best = best.join(demand, seeker_id).where("rank <= depth")
+    if keep_eligible is not None:
+        eligible = broadcast_if_small(offers.where("eligible").select(offer_id))
+        best = top_per_group(best.join(eligible, offer_id), [seeker_id], ["rank"], keep_eligible)
+    return best.select(*result.names)
 
 
 def _seeker_blocks(n_seekers: int, n_results: int, idle_cores: float) -> int:

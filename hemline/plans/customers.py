@@ -15,9 +15,17 @@ from pyspark.sql import DataFrame
 from hemline.concurrency import run_together
 from hemline.functions.dates import Moment, instant
 from hemline.operators import costs, ltv, ltv_features, profit, rfm
-from hemline.operators.history import CustomerHistory, Totals, customer_history
+from hemline.operators.history import (
+    CustomerHistory,
+    Totals,
+    aggregate,
+    coverage_totals,
+    customer_history,
+    history_from_totals,
+)
 from hemline.schemas import TRANSACTIONS
 from hemline.settings import Settings
+from hemline.sources.storage import materialise
 
 TotalsOf = Callable[[DataFrame], Totals]
 
@@ -26,10 +34,30 @@ def _no_totals(lines: DataFrame) -> Totals:
     return {}
 
 
-def _scored(
-    lines: DataFrame, totals: Totals, snapshot: Moment | None, settings: Settings
+def feature_history(
+    lines: DataFrame, extra_totals: Totals, snapshot: Moment | None, settings: Settings
 ) -> CustomerHistory:
-    history = customer_history(lines, {**rfm.rfm_totals(lines, settings.rfm), **totals}, snapshot)
+    """Scored customers with all that ``ltv_features.with_features`` needs, and ``extra_totals``.
+
+    The orders are found once, for their rhythm, and RFM takes its frequency from there.
+    """
+    totals = {
+        **rfm.rfm_totals(lines, settings.rfm),
+        **ltv_features.feature_totals(lines, settings.ltv),
+        **extra_totals,
+        **coverage_totals(),
+    }
+    del totals["frequency"]
+    customers = (
+        aggregate(lines, ["customer_id"], totals)
+        .join(ltv_features.order_rhythm(lines, settings.rfm.outlet_discount), "customer_id", "left")
+        .withColumnRenamed("n_core_orders", "frequency")
+        .fillna({"frequency": 0})
+    )
+    return _scored(history_from_totals(materialise(customers, "history"), snapshot), settings)
+
+
+def _scored(history: CustomerHistory, settings: Settings) -> CustomerHistory:
     return replace(history, customers=rfm.score_history(history, settings.rfm))
 
 
@@ -38,7 +66,7 @@ def customer_features(
 ) -> DataFrame:
     """Every customer's ``segment`` and lifetime value features, straight from the log."""
     lines = TRANSACTIONS.conform(transactions)
-    history = _scored(lines, ltv_features.feature_totals(lines, settings.ltv), snapshot, settings)
+    history = feature_history(lines, {}, snapshot, settings)
     features = ltv_features.with_features(history.customers, lines, instant(history.snapshot))
     return features.select(*ltv_features.FEATURE_TABLE_COLUMNS)
 
@@ -48,12 +76,12 @@ def costed_customers(
     contacts: DataFrame | None = None,
     snapshot: Moment | None = None,
     settings: Settings = Settings(),
-    extra_totals: TotalsOf = _no_totals,
 ) -> CustomerHistory:
-    """Every buyer and caller with the RFM and cost columns, and any ``extra_totals``."""
+    """Every buyer and caller with the RFM and cost columns."""
     lines = TRANSACTIONS.conform(transactions)
-    totals = {**costs.cost_totals(lines, settings.costs), **extra_totals(lines)}
-    return costs.add_costs(_scored(lines, totals, snapshot, settings), contacts, settings.costs)
+    totals = {**rfm.rfm_totals(lines, settings.rfm), **costs.cost_totals(lines, settings.costs)}
+    history = _scored(customer_history(lines, totals, snapshot), settings)
+    return costs.add_costs(history, contacts, settings.costs)
 
 
 def _tiers(values: DataFrame, settings: Settings) -> DataFrame:

@@ -69,8 +69,7 @@ def approx_cf_recommend(spark: SparkSession, data_dir: str) -> DataFrame:
 def cf_recommend_svd(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every customer's autumn-winter list under the singular-vector model."""
     tables = Tables(spark, data_dir)
-    model = FactorModel.fit(tables.transactions, _SVD)
-    return collaborative.recommend(model, model.customers, seasons=["AW"], catalog=tables.catalog)
+    return FactorModel.fit(tables.transactions, _SVD).seasonal_lists(tables.catalog, ["AW"])
 
 
 def cf_holdout_hits(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,7 +78,7 @@ def cf_holdout_hits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def season_launch_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How well three kinds of list, made at the latest launch, foresaw each customer's purchases."""
+    """How well three kinds of list, made at the latest launch, foresaw what was bought."""
     tables = Tables(spark, data_dir)
     launch = backtest.latest_launch(tables.transactions)
     lists = backtest.launch_backtest(tables.transactions, tables.catalog, launch)

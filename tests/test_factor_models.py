@@ -55,8 +55,9 @@ def session(request):
     return request.getfixturevalue(request.param)
 
 
+@pytest.mark.parametrize("keep_eligible", [None, 4])
 @pytest.mark.parametrize("offers_per_block", [1000, 7])
-def test_best_matches_equal_scoring_every_pair(spark, offers_per_block):
+def test_best_matches_equal_scoring_every_pair(spark, offers_per_block, keep_eligible):
     random = Random(1)
 
     def vector() -> list[float]:
@@ -72,16 +73,18 @@ def test_best_matches_equal_scoring_every_pair(spark, offers_per_block):
     for seeker, own, tags, excluded, depth in seekers:
         allowed = [offer for offer in offers if offer[0] not in excluded and offer[2][0] in tags]
         ranked = sorted(allowed, key=lambda offer: (-np.dot(own, offer[1]), offer[0]))
-        if ranked[:depth]:
-            expected[seeker] = [name for name, _, _ in ranked[:depth]]
+        listed = [name for name, _, _ in ranked[:depth] if not keep_eligible or name > "o2"]
+        if listed:
+            expected[seeker] = listed[:keep_eligible]
 
     shared = "vector array<double>, tags array<string>"
     matches = best_matches(
         frame(spark, f"seeker int, {shared}, excluded array<string>, depth int", seekers),
-        frame(spark, f"offer string, {shared}", offers),
+        frame(spark, f"offer string, {shared}", offers).selectExpr("*", "offer > 'o2' eligible"),
         "seeker",
         "offer",
         offers_per_block=offers_per_block,
+        keep_eligible=keep_eligible,
     )
     assert lists_of(matches, "seeker", "offer") == expected
 
@@ -161,7 +164,7 @@ def test_customers_and_products_without_positive_weight_get_zero_factors(spark):
 
 
 def test_unknown_customers_get_no_list_and_products_may_run_out(spark):
-    model = FactorModel.fit(tribes(spark), replace(SMALL, algorithm="svd"))
+    model = FactorModel.fit(tribes(spark), replace(SMALL, algorithm="svd", iterations=30))
     cohort = frame(spark, "customer_id string", [("a-1",), ("a-1",), ("nobody",), (None,)])
     lists = lists_of(collaborative.recommend(model, cohort, size=100))
     assert {customer: len(products) for customer, products in lists.items()} == {"a-1": 24}

@@ -55,7 +55,7 @@ def values_of(customers) -> dict:
 def test_gaps_between_orders_are_floored_one_by_one(spark):
     times = ["01-01 08:00", "01-01 23:00", "01-01 23:00", "01-02 22:00", "01-05 21:00"]
     log = frame(spark, "customer_id, order_date, revenue", [(1, f"2024-{t}", 1.0) for t in times])
-    assert ltv_features.order_rhythm(log).collect() == [(1, 4, 2 / 3)]
+    assert ltv_features.order_rhythm(log).collect() == [(1, 4, 4, 2 / 3)]
 
 
 def test_features_of_a_bare_log_and_of_customers_on_one_side_only(spark):
