@@ -18,8 +18,6 @@ from hemline.llm.kernels.arrays import offsets_of, slices
 
 N_SPECIAL_SYMBOLS = 2
 
-_COUNTING_BYTES = 16 << 20
-
 
 class LossTables(NamedTuple):
     """What a task needs of both models. Each table has a row for the target and the background.
@@ -38,21 +36,23 @@ class LossTables(NamedTuple):
 def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Partial counts of the words of ``text``."""
     for batch in batches:
-        for texts in slices(batch["text"], _COUNTING_BYTES):
+        for texts in slices(batch["text"]):
             words, counts = pc.value_counts(_words(texts)[0]).flatten()
             yield pa.record_batch({"word": words, "count": counts})
 
 
-def count_pairs(vocabulary: pa.Array, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def count_pairs(
+    vocabulary: pa.Array, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """Partial counts of the pairs of ``text``."""
     for batch in batches:
-        for texts in slices(batch["text"], _COUNTING_BYTES):
+        for texts in slices(batch["text"]):
             pairs, counts = np.unique(_pairs(vocabulary, texts)[0], return_counts=True)
             yield pa.record_batch({"pair": pairs, "count": counts})
 
 
 def partial_losses(tables: LossTables, texts: pa.Array) -> pa.Array:
-    """Each text's tokens, both losses, and the ``rare_pairs`` whose gains are yet to be taken off."""
+    """Each text's tokens, both losses, and the ``rare_pairs`` whose gains are still due."""
     pairs, owners = _pairs(tables.vocabulary, texts)
     first, second = np.divmod(pairs, len(tables.vocabulary) + N_SPECIAL_SYMBOLS)
     log_chances = tables.log_backoff[:, first] + tables.log_unigram[:, second]
