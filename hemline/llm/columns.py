@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from hemline.llm.kernels.arrays import SLICE_BYTES, slices
+from hemline.llm.kernels.arrays import slices
 
 Kernel = Callable[[pa.Array], pa.Array]
 
@@ -23,10 +23,8 @@ def hex64(value: Column) -> Column:
     return F.lower(F.lpad(F.hex(value), 16, "0"))
 
 
-def by_kernel(
-    values: Column, kernel: Kernel, returns: str, max_bytes: int = SLICE_BYTES
-) -> Column:
-    """What ``kernel`` makes of each value. It is given arrays of at most ``max_bytes``.
+def by_kernel(values: Column, kernel: Kernel, returns: str) -> Column:
+    """What ``kernel`` makes of each value. It is given arrays of a few megabytes at most.
 
     The result is marked as non-deterministic only so that the optimiser computes it once, rather
     than once for each filter or column that uses it.
@@ -34,6 +32,8 @@ def by_kernel(
 
     def in_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            yield from map(kernel, slices(batch, max_bytes))
+            yield from map(kernel, slices(batch))
+        # The worker outlives the task, and would otherwise hold on to its peak memory.
+        pa.default_memory_pool().release_unused()
 
     return F.arrow_udf(in_slices, returns).asNondeterministic()(values)

@@ -66,6 +66,13 @@ def strongest_stretch(weights: Sequence[float], savings: pa.Array) -> pa.Array:
     return pa.array(list(map(summary, rows_of(savings))), layout)
 
 
+def strongest_stretch_of_texts(
+    dictionaries: Dictionaries, weights: Sequence[float], texts: pa.Array
+) -> pa.Array:
+    """Both steps at once, which takes one Python worker for a task instead of two."""
+    return strongest_stretch(weights, window_savings(dictionaries, texts))
+
+
 def _compressor(content: bytes) -> zstandard.ZstdCompressor:
     """A compressor that gains only by matching, as letter statistics would drown a single word."""
     parameters = zstandard.ZstdCompressionParameters(

@@ -27,6 +27,7 @@ from hemline.llm.kernels.compression import (
     STEM_LETTERS,
     Dictionaries,
     strongest_stretch,
+    strongest_stretch_of_texts,
     window_savings,
     words,
 )
@@ -35,6 +36,7 @@ from hemline.sources.storage import materialise, publish_text, read_text
 
 THRESHOLD = 0.5
 
+_STRETCH = "evidence double, n_windows bigint"
 _SHINGLE_WORDS = 4
 # The share of windows taken to carry the other class's label, which bounds one window's evidence.
 _LABEL_NOISE = 0.003
@@ -84,18 +86,17 @@ class ToxicityModel:
         A null or empty text is one window without evidence. Every row is scored, also with a null
         or repeated id, and other columns are ignored.
         """
-        return self.score_savings(documents.select("doc_id", _savings(self.dictionaries)))
+        return self._scored(documents, F.col("doc_id"))
 
     def keep(self, documents: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
         """The rows that score below ``threshold``, with all their columns."""
-        measured = documents.select(F.struct("*").alias("row"), _savings(self.dictionaries))
-        return self.score_savings(measured).where(F.col("score") < threshold).select("row.*")
+        scored = self._scored(documents, F.struct("*").alias("row"))
+        return scored.where(F.col("score") < threshold).select("row.*")
 
-    def score_savings(self, measured: DataFrame) -> DataFrame:
-        """Replace the column of window ``savings`` by the ``score``."""
-        logit = sum(term * weight for term, weight in zip(_terms(), self.coefficients))
-        scored = _with_stretch(measured, self.window_weights)
-        return scored.withColumn("score", 1 / (1 + F.exp(-logit))).drop("stretch")
+    def _scored(self, documents: DataFrame, carried: Column) -> DataFrame:
+        kernel = partial(strongest_stretch_of_texts, self.dictionaries, self.window_weights)
+        stretch = by_kernel(whole_text(), kernel, _STRETCH).alias("stretch")
+        return _with_score(documents.select(carried, stretch), self.coefficients)
 
 
 @dataclass(frozen=True)
@@ -116,11 +117,12 @@ def fit_toxicity(
     """
     labels = materialise(usable_labels(labels), "labels")
     dictionaries = train_dictionaries(documents, labels, settings)
-    measured = materialise(documents.select("doc_id", _savings(dictionaries)), "savings")
+    savings = by_kernel(whole_text(), partial(window_savings, dictionaries), "array<tinyint>")
+    measured = materialise(documents.select("doc_id", savings.alias("savings")), "savings")
     labelled = materialise(measured.join(labels, "doc_id").drop("doc_id"), "labelled-savings")
     weights = _window_weights(labelled)
     model = ToxicityModel(dictionaries, weights, _coefficients(_with_stretch(labelled, weights)))
-    return ToxicityFit(model, model.score_savings(measured))
+    return ToxicityFit(model, _with_score(_with_stretch(measured, weights), model.coefficients))
 
 
 def train_dictionaries(
@@ -186,11 +188,6 @@ def _train(samples: list[bytes], size: int) -> bytes:
         return b"".join(samples)
 
 
-def _savings(dictionaries: Dictionaries) -> Column:
-    kernel = partial(window_savings, dictionaries)
-    return by_kernel(whole_text(), kernel, "array<tinyint>").alias("savings")
-
-
 def _window_weights(labelled: DataFrame) -> tuple[float, ...]:
     """For each saving, the log of how much likelier it is in toxic than in ordinary documents."""
     counts = np.zeros((2, 2 * MAX_SAVING + 1))
@@ -203,11 +200,15 @@ def _window_weights(labelled: DataFrame) -> tuple[float, ...]:
 
 
 def _with_stretch(measured: DataFrame, weights: tuple[float, ...]) -> DataFrame:
-    layout = "evidence double, n_windows bigint"
-    stretch = by_kernel(F.col("savings"), partial(strongest_stretch, weights), layout)
+    stretch = by_kernel(F.col("savings"), partial(strongest_stretch, weights), _STRETCH)
     return measured.withColumn("stretch", stretch).drop("savings")
 
 
+def _with_score(stretches: DataFrame, coefficients: tuple[float, ...]) -> DataFrame:
+    log_odds = sum(term * weight for term, weight in zip(_terms(), coefficients))
+    return stretches.withColumn("score", 1 / (1 + F.exp(-log_odds))).drop("stretch")
+
+
 def _terms() -> list[Column]:
     return [F.lit(1.0), F.log1p("stretch.evidence"), F.log("stretch.n_windows")]
 
