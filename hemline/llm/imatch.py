@@ -88,6 +88,9 @@ def with_signatures(
         _distinct_terms().alias("terms"),
     )
     described = described.withColumn("row", F.col("row").dropFields("text"))
+    # Returning the keys themselves lets Spark know that the result is still partitioned on them.
+    carried = {name: F.col("row")[name] for name in described.schema["row"].dataType.names}
+    carried.update(zip(by, map(F.col, keys)))
     # The first term stays even if the lexicon lacks it, to carry the document's other columns.
     is_first = F.coalesce("position", F.lit(0)) == 0
     occurrences = described.select(
@@ -102,7 +105,7 @@ def with_signatures(
             F.sort_array(F.collect_set("known")).alias("terms"),
         )
         .withColumn("signatures", _signatures(F.col("terms"), F.col("digest"), settings))
-        .select("row.*", "signatures")
+        .select(*(value.alias(name) for name, value in carried.items()), "signatures")
     )
 
 
