@@ -41,7 +41,9 @@ def near_links(fingerprints: DataFrame, max_distance: int) -> DataFrame:
     """
     if not 0 <= max_distance <= MAX_DISTANCE:
         raise ValueError(f"the distance must be 0 to {MAX_DISTANCE} bits")
-    visits = anchor_visits(fingerprints, max_distance)
+    # Fingerprints are so small that one input split would hold too many to multiply in one task.
+    n_tasks = int(fingerprints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    visits = anchor_visits(fingerprints.repartition(n_tasks, "fingerprint"), max_distance)
     crowds = materialise(
         visits.groupBy("anchor")
         .agg(F.count_if("resides").alias("n_residents"), F.count("*").alias("count"))
