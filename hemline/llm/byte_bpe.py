@@ -49,7 +49,7 @@ class ByteBpe:
         included; columns named like the added ones are replaced.
         """
         encoded = documents.withColumn("ids", by_kernel(whole_text(), self._codec.encode, "binary"))
-        return encoded.withColumn("n_tokens", (F.length("ids") / ID_TYPE.itemsize).cast("bigint"))
+        return encoded.withColumn("n_tokens", _n_tokens())
 
     def decode(self, encoded: DataFrame) -> DataFrame:
         """Add or replace ``decoded``, the bytes that each row's ``ids`` stand for.
@@ -59,7 +59,17 @@ class ByteBpe:
         """
         return encoded.withColumn("decoded", by_kernel(F.col("ids"), self._codec.decode, "binary"))
 
+    def round_trip(self, documents: DataFrame) -> DataFrame:
+        """``doc_id`` with the columns of ``encode`` and ``decode``, from one Python worker."""
+        both = by_kernel(whole_text(), self._codec.round_trip, "ids binary, decoded binary")
+        trips = documents.select("doc_id", both.alias("trip")).select("doc_id", "trip.*")
+        return trips.withColumn("n_tokens", _n_tokens())
+
 
 def id_list(ids: Column) -> Column:
     """Packed ids as an array of integers."""
     return by_kernel(ids, unpacked, "array<int>")
+
+
+def _n_tokens() -> Column:
+    return (F.length("ids") / ID_TYPE.itemsize).cast("bigint")

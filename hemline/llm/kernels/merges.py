@@ -55,6 +55,11 @@ class BytePairCodec:
         tokens = pa.ListArray.from_arrays(ids.offsets, self._tokens.take(ids.values))
         return pc.binary_join(tokens, b"")
 
+    def round_trip(self, texts: pa.Array) -> pa.Array:
+        """Each text's ``ids``, and what those are ``decoded`` to."""
+        ids = self.encode(texts)
+        return pa.StructArray.from_arrays([ids, self.decode(ids)], ["ids", "decoded"])
+
     def _encode_pieces(self, pieces: list[str]) -> list[bytes]:
         raw = [piece.encode() for piece in pieces]
         encoded, by_width = {}, defaultdict(list)

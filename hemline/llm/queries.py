@@ -98,7 +98,7 @@ def token_round_trips(
 ) -> DataFrame:
     """Each document's number of byte-level tokens, and digests of its ids and of their decoding."""
     bpe = ByteBpe.from_rank_file(vocabulary_path(BYTE_VOCABULARY, vocabularies))
-    return bpe.decode(bpe.encode(read_corpus_table(spark, data_dir))).select(
+    return bpe.round_trip(read_corpus_table(spark, data_dir)).select(
         "doc_id",
         "n_tokens",
         F.sha2("ids", 256).alias("ids_sha256"),
