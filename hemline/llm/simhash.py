@@ -76,8 +76,10 @@ def drop_near_duplicates(
     prints = documents.select(identity, simhash(whole_text(), settings).alias("fingerprint"))
     members = _grouped_fingerprints(prints, F.col("identity"), settings)
     chosen = members.groupBy("root").agg(F.min("first").alias("identity"))
+    # With exactly the type of its partner, the key needs no cast and the texts no second shuffle.
+    as_stored = identity.cast(chosen.schema["identity"].dataType).alias("identity")
     return (
-        documents.select(identity, F.struct("*").alias("row"))
+        documents.select(as_stored, F.struct("*").alias("row"))
         .dropDuplicates(["identity"])
         .join(chosen.hint("shuffle_hash"), "identity", "left_semi")
         .select("row.*")
