@@ -12,7 +12,7 @@ from hemline.llm.kernels.arrays import offsets_of
 
 ID_TYPE = np.dtype("<u4")
 
-_MAX_MEMO_BYTES = 64 << 20
+_MAX_MEMO_BYTES = 32 << 20
 
 
 def packed_runs(ids: np.ndarray, lengths: Sequence[int]) -> list[bytes]:
