@@ -20,7 +20,7 @@ from hemline.operators.recommend.kernels import factors as kernels
 from hemline.operators.recommend.matrix import ProductSums, PurchaseMatrix, vector_sum, zero_vector
 from hemline.operators.skew import max_group_rows, skew_safe_join
 from hemline.settings import RecommenderSettings
-from hemline.sources.storage import materialise
+from hemline.sources.storage import materialise, materialise_step
 
 _PARTNERS_PER_BLOCK = 2_000
 
@@ -58,11 +58,15 @@ def _by_joins(matrix: PurchaseMatrix, settings: RecommenderSettings) -> tuple[Da
         return everyone, everything
     customer_side = _Side.of(preferences, "customer_id", "product_id")
     product_side = _Side.of(preferences, "product_id", "customer_id")
+
+    def improved(products: DataFrame) -> DataFrame:
+        customers = customer_side.solve(products, product_side.sizes, settings)
+        return product_side.solve(customers, customer_side.sizes, settings)
+
     products = matrix.random_vectors(settings.factors, settings.seed).drop("idx")
-    customers = customer_side.solve(products, product_side.sizes, settings)
     for _ in range(settings.iterations):
-        products = product_side.solve(customers, customer_side.sizes, settings)
-        customers = customer_side.solve(products, product_side.sizes, settings)
+        products = materialise_step(products.sparkSession, partial(improved, products), "factors")
+    customers = customer_side.solve(products, product_side.sizes, settings)
     return (
         customers.unionByName(everyone.join(customers, "customer_id", "anti")),
         products.unionByName(everything.join(products, "product_id", "anti")),

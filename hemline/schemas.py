@@ -59,8 +59,8 @@ class TableSchema:
     def conform(self, table: DataFrame) -> DataFrame:
         """Give known columns their standard names and types, with NaN and infinity as null.
 
-        Ids keep their type, and an empty customer id is a guest's. Unknown columns pass through, and
-        absent optional columns stay absent, because operators choose their formulas by them.
+        Ids keep their type, and an empty customer id is a guest's. Unknown columns pass through,
+        and absent optional columns stay absent, because operators choose their formulas by them.
         """
         table = self.renamed(table)
         self.check(table.columns)

@@ -105,9 +105,9 @@ class RfmSettings:
 class LtvSettings:
     """The boosted trees that predict lifetime value, and the cuts between value tiers.
 
-    A trial fit sets a ``validation_share`` of the customers aside. It ends at ``max_trees``, or once
-    the last ``patience`` trees have together added less than ``min_r2_gain`` to the fit on those.
-    The model then grows that many trees on all customers. With a share of 0, it grows ``max_trees``.
+    A trial fit sets a ``validation_share`` of the customers aside. It ends at ``max_trees``, or
+    once the last ``patience`` trees have together added less than ``min_r2_gain`` to the fit on
+    those. The model then grows that many trees on all customers. A share of 0 gives ``max_trees``.
     """
 
     max_trees: int = 400
@@ -265,8 +265,8 @@ class Settings:
     """Everything a full run can be tuned by.
 
     ``seasons`` is the calendar by which orders are labelled; of two seasons that list a month, the
-    later has it. ``customer_id_type`` is the type of ids in CSV. ``multiline_csv`` says by a table's
-    name, such as ``transactions``, whether its records may span lines, where its schema is wrong.
+    later has it. ``customer_id_type`` is the type of ids in CSV. ``multiline_csv`` overrides by
+    name, such as ``transactions``, whether a table's records may span lines.
     """
 
     rfm: RfmSettings = field(default_factory=RfmSettings)

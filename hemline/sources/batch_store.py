@@ -174,7 +174,8 @@ class BatchStore:
     def _parts_for(self, table: _Table, matching: DataFrame | None) -> list[str]:
         buckets: Iterable[str] = table.parts
         if matching is not None and table.n_buckets > 1 and table.key[0] in matching.columns:
-            buckets = (f"bucket={n}" for (n,) in matching.select(table.bucket()).distinct().collect())
+            touched = matching.select(table.bucket()).distinct().collect()
+            buckets = (f"bucket={number}" for (number,) in touched)
         return list(chain.from_iterable(table.parts.get(bucket, ()) for bucket in buckets))
 
     def _rows(self, table: _Table, parts: list[str], matching: DataFrame | None) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 import warnings
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import lru_cache
@@ -149,3 +149,12 @@ def materialise(table: DataFrame, label: str = "table") -> DataFrame:
     path = scratch_path(spark, label)
     table.write.parquet(path)
     return spark.read.schema(table.schema).parquet(path)
+
+
+def materialise_step(spark: SparkSession, step: Callable[[], DataFrame], label: str) -> DataFrame:
+    """Store the result of one step of a loop, and remove the scratch data that the step made."""
+    path = scratch_path(spark, label)
+    with scratch_scope(spark):
+        result = step()
+        result.write.parquet(path)
+    return spark.read.schema(result.schema).parquet(path)

@@ -11,7 +11,6 @@ spans end. A batch thus reads only the buckets of its own customers and of the d
 from __future__ import annotations
 
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -23,7 +22,7 @@ from hemline.operators.history import aggregate, default_snapshot
 from hemline.schemas import TRANSACTIONS
 from hemline.settings import RfmSettings
 from hemline.sources.batch_store import BatchStore, Replace, Upsert
-from hemline.sources.storage import materialise
+from hemline.sources.storage import materialise, scratch_scope
 from hemline.streaming.runtime import start_committing, stored_table
 
 _SPAN = ["customer_id", "period"]
@@ -45,7 +44,12 @@ def start_lapse_alerts(
         F.floor(day / settings.window_days).alias("period"),
     ]
     spans = aggregate(lines, keys, {"first": F.min("order_date"), "last": F.max("order_date")})
-    return start_committing(spans, folder, partial(_revise, window=settings.window_days), every)
+
+    def revise(store: BatchStore, batch: int, changed: DataFrame) -> None:
+        with scratch_scope(transactions.sparkSession):
+            _revise(store, batch, changed, settings.window_days)
+
+    return start_committing(spans, folder, revise, every)
 
 
 def _revise(store: BatchStore, batch: int, changed: DataFrame, window: int) -> None:
