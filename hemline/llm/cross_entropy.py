@@ -26,13 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hemline.llm.columns import by_kernel, whole_text
-from hemline.llm.kernels.bigrams import (
-    N_SPECIAL_SYMBOLS,
-    LossTables,
-    count_pairs,
-    count_words,
-    partial_losses,
-)
+from hemline.llm.kernels.bigrams import LossTables, count_pairs, count_words, partial_losses
 from hemline.sources.storage import materialise
 
 _MODELS = ("target", "background")

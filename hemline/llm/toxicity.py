@@ -167,7 +167,11 @@ def _distinct_examples(sample: DataFrame) -> DataFrame:
 
 
 def _typical_stems(uses: DataFrame, settings: ToxicitySettings) -> DataFrame:
-    """Each ``stem`` that is markedly more common in one class, with that class's ``label``."""
+    """Each ``stem`` that is markedly more common in one class, with that class's ``label``.
+
+    Ordinary text seldom has proven stems. It gets at least as many as toxic text, its strongest,
+    so that both dictionaries are of a size and chance matches favour neither.
+    """
     totals = dict(uses.groupBy("label").count().collect())
     toxic_share = (totals.get(1, 0) + 1) / (sum(totals.values()) + 2)
     counts = uses.groupBy("stem").agg(F.count("*").alias("n"), F.sum("label").alias("n_toxic"))
@@ -175,9 +179,13 @@ def _typical_stems(uses: DataFrame, settings: ToxicitySettings) -> DataFrame:
     lifts = [n / (F.col("n") * share) for n, share in zip(observed, (1 - toxic_share, toxic_share))]
     g_statistic = 2 * sum(F.coalesce(n * F.log(lift), F.lit(0)) for n, lift in zip(observed, lifts))
     is_marked = F.greatest(*lifts) >= settings.min_ratio * F.least(*lifts)
-    return counts.where(is_marked & (g_statistic >= settings.min_evidence)).select(
-        (lifts[1] > lifts[0]).cast("int").alias("label"), "stem"
+    label = (lifts[1] > lifts[0]).cast("int").alias("label")
+    leanings = materialise(
+        counts.where(is_marked).select(label, "stem", g_statistic.alias("evidence")), "stems"
     )
+    proven = leanings.where(F.col("evidence") >= settings.min_evidence)
+    ordinary = leanings.where("label = 0").orderBy(F.desc("evidence"), "stem")
+    return proven.union(ordinary.limit(proven.where("label = 1").count())).distinct()
 
 
 def _train(samples: list[bytes], size: int) -> bytes:
