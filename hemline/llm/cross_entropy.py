@@ -4,13 +4,15 @@ Both are bigram models with the same vocabulary and smoothing, counted over all
 document's score is the difference of their losses per token, so it is low for text that is like the
 target without being merely easy (Moore and Lewis, 2010).
 
-Smoothing is by absolute discounting. With a discount d, and n(a) different words after a,
+The vocabulary has no size limit. A frequent word is a class of its own. Rare words are seen too
+seldom to learn their neighbours, so they share one class, within which each has its own chance
+(Brown and others, 1992). For words of classes a and b, with a discount d and n(a) classes after a,
 
-    P(b | a) = (max(c(a, b) - d, 0) + d * n(a) * P(b)) / c(a).
+    P(word | a) = P(word | b) * (max(c(a, b) - d, 0) + d * n(a) * P(b)) / c(a).
 
-Its log is a term for a, a term for b, and a gain that is 0 unless the pair was seen. Tasks hold the
-word terms and the gains of common pairs, whose number the settings bound. The gains of all other
-pairs stay in a table and are joined, and since those pairs are rare, that join has no hot keys.
+Its log is a term for a, a term for b, and gains that are 0 unless the pair or the rare word was
+seen. Tasks hold the class terms and the gains of common pairs, whose number the settings bound. All
+other gains stay in a table that grows with the corpus. Being rare, they make no hot keys in a join.
 """
 
 from __future__ import annotations
@@ -26,29 +28,28 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hemline.llm.columns import by_kernel, whole_text
-from hemline.llm.kernels.bigrams import LossTables, count_pairs, count_words, partial_losses
+from hemline.llm.kernels.bigrams import LossTables, count_keys, pair_keys, partial_losses, word_keys
 from hemline.sources.storage import materialise
 
 _MODELS = ("target", "background")
-_MAX_WORD_BYTES = 64
-_UNIGRAM_PRIOR = 0.5
+_PRIOR_COUNT = 0.5
 
 
 @dataclass(frozen=True)
 class BigramSettings:
     """The vocabulary and smoothing that both models share.
 
-    A word is in the vocabulary if it occurs ``min_count`` times in either corpus and makes up
-    ``min_word_share`` of it, so there are at most ``2 / min_word_share``. All other words count as
-    one unknown word. With a ``discount`` of 1, a pair that was seen once, perhaps in the very
-    document being scored, earns nothing.
+    Every word that occurs ``min_count`` times in either corpus is in the vocabulary, and all others
+    count as one unknown word. One that also makes up ``own_class_share`` of that corpus is a class
+    of its own, so there are at most ``2 / own_class_share`` such classes. With a ``discount`` of 1,
+    a pair that was seen once, perhaps in the very document being scored, earns nothing.
 
     Pairs that make up ``common_pair_share`` of all pairs are sent to every task, so there are at
     most its inverse. This setting changes the plan and not the scores.
     """
 
     min_count: int = 2
-    min_word_share: float = 1e-5
+    own_class_share: float = 1e-5
     discount: float = 1.0
     common_pair_share: float = 2e-7
 
@@ -67,26 +68,35 @@ class MatchedModels:
         """Count both corpora's ``text``. One without words gives a model with equal chances."""
         if not 0 < settings.discount <= 1:
             raise ValueError("the discount must be above 0 and at most 1")
-        words = _counts(target, background, count_words, "word", "string")
-        totals = np.array([total or 0 for total in words.agg(*map(F.sum, _MODELS)).first()])
-        vocabulary, unigram = _unigrams(words, totals, settings)
-        n_symbols = unigram.shape[1]
-        pairs = _counts(target, background, partial(count_pairs, vocabulary), "pair", "bigint")
-        pairs = pairs.selectExpr(
-            "*", f"pair DIV {n_symbols} AS first", f"pair % {n_symbols} AS second"
+        words = _counts(target, background, word_keys)
+        totals = _sums(words, *_MODELS)
+        frequent = words.where(_is_frequent(totals, settings)).toArrow().sort_by("key")
+        frequent_words = pd.Index(frequent["key"].to_numpy())
+        rare_totals = totals - _per_model(frequent).sum(axis=1)
+        unigram = _class_chances(_per_model(frequent), rare_totals)
+        unknown, word_gains = _rare_words(
+            words.where(~_is_frequent(totals, settings)), rare_totals, settings.min_count
         )
-        uses, spared = _contexts(pairs, n_symbols, settings.discount)
-        gains = _gains(pairs, unigram, spared, settings.discount)
+
+        n_classes = unigram.shape[1]
+        pairs = _counts(target, background, partial(pair_keys, frequent_words)).selectExpr(
+            "*", f"key DIV {n_classes} AS first", f"key % {n_classes} AS second"
+        )
+        uses, spared = _contexts(pairs, n_classes, settings.discount)
+        gains = _pair_gains(pairs, unigram, spared, settings.discount)
         is_common = F.col("count") >= float(settings.common_pair_share * totals.sum())
         common = gains.where(is_common).drop("count").toArrow()
+
+        log_unigram = np.log(unigram)
+        log_unigram[:, len(frequent_words)] += np.log(unknown)
         tables = LossTables(
-            vocabulary,
-            np.log(unigram),
+            frequent_words,
+            log_unigram,
             np.log(spared / uses),
-            pd.Index(common["pair"].to_numpy()),
+            pd.Index(common["key"].to_numpy()),
             _per_model(common),
         )
-        return cls(tables, gains.where(~is_common).drop("count"))
+        return cls(tables, gains.where(~is_common).drop("count").unionByName(word_gains))
 
     def score(self, documents: DataFrame) -> DataFrame:
         """``doc_id``, ``n_tokens``, both losses in nats per token, and their ``loss_difference``.
@@ -95,18 +105,18 @@ class MatchedModels:
         words, has 0 throughout. Rows that share an id, or have none, are scored as parts of one
         document. Other columns are ignored.
         """
-        layout = "n_tokens bigint, target double, background double, rare_pairs array<bigint>"
+        layout = "n_tokens bigint, target double, background double, rare_keys array<bigint>"
         losses = by_kernel(whole_text(), partial(partial_losses, self.tables), layout)
         measured = documents.select("doc_id", losses.alias("losses"))
         scored = materialise(measured.select("doc_id", "losses.*"), "losses")
         refunds = (
-            scored.select("doc_id", F.explode("rare_pairs").alias("pair"))
-            .join(self.rare_gains.hint("shuffle_hash"), "pair")
+            scored.select("doc_id", F.explode("rare_keys").alias("key"))
+            .join(self.rare_gains.hint("shuffle_hash"), "key")
             .select("doc_id", *((-F.col(model)).alias(model) for model in _MODELS))
         )
         n_tokens = F.sum("n_tokens")
         return (
-            scored.drop("rare_pairs")
+            scored.drop("rare_keys")
             .unionByName(refunds, allowMissingColumns=True)
             .groupBy("doc_id")
             .agg(
@@ -117,44 +127,58 @@ class MatchedModels:
         )
 
 
-def _counts(
-    target: DataFrame, background: DataFrame, count: Callable, key: str, key_type: str
-) -> DataFrame:
-    """How often each key occurs in the ``target`` and in the ``background``."""
+def _counts(target: DataFrame, background: DataFrame, keys_of: Callable) -> DataFrame:
+    """How often each ``key`` occurs in the ``target`` and in the ``background``."""
     in_target, in_background = (
         corpus.select(whole_text().alias("text"))
-        .mapInArrow(count, f"{key} {key_type}, count bigint")
+        .mapInArrow(partial(count_keys, keys_of), "key bigint, count bigint")
         .withColumnRenamed("count", model)
         for model, corpus in zip(_MODELS, (target, background))
     )
     both = in_target.unionByName(in_background, allowMissingColumns=True).fillna(0)
-    return materialise(both.groupBy(key).agg(*(F.sum(m).alias(m) for m in _MODELS)), f"{key}s")
+    return materialise(both.groupBy("key").agg(*(F.sum(m).alias(m) for m in _MODELS)), "counts")
+
+
+def _sums(table: DataFrame, *values: str | Column) -> np.ndarray:
+    return np.array([total or 0 for total in table.agg(*map(F.sum, values)).first()])
 
 
 def _per_model(table: pa.Table, prefix: str = "") -> np.ndarray:
     return np.stack([table[prefix + model].to_numpy() for model in _MODELS])
 
 
-def _unigrams(
-    words: DataFrame, totals: np.ndarray, settings: BigramSettings
-) -> tuple[pa.Array, np.ndarray]:
-    """The vocabulary, and each model's chance of every symbol. The start is never predicted."""
+def _is_frequent(totals: np.ndarray, settings: BigramSettings) -> Column:
     in_target, in_background = (
-        F.col(model) >= max(settings.min_count, float(settings.min_word_share * total))
+        F.col(model) >= max(settings.min_count, float(settings.own_class_share * total))
         for model, total in zip(_MODELS, totals)
     )
-    is_short = F.octet_length("word") <= _MAX_WORD_BYTES
-    known = words.where((in_target | in_background) & is_short).toArrow().sort_by("word")
-    counts = _per_model(known)
-    weights = np.column_stack([counts, totals - counts.sum(axis=1)]) + _UNIGRAM_PRIOR
-    chances = weights / weights.sum(axis=1, keepdims=True)
-    return known["word"].combine_chunks(), np.column_stack([chances, np.ones(len(_MODELS))])
+    return in_target | in_background
 
 
-def _contexts(pairs: DataFrame, n_symbols: int, discount: float) -> tuple[np.ndarray, np.ndarray]:
-    """How often each symbol starts a pair, and how much of that the discount spares.
+def _class_chances(frequent_counts: np.ndarray, rare_totals: np.ndarray) -> np.ndarray:
+    """Each model's chance of every class. The start is never predicted."""
+    weights = np.column_stack([frequent_counts, rare_totals]) + _PRIOR_COUNT
+    return np.column_stack([weights / weights.sum(axis=1, keepdims=True), np.ones(len(_MODELS))])
 
-    Both are 1 for a symbol that starts none, which leaves the unigram model to predict.
+
+def _rare_words(
+    words: DataFrame, totals: np.ndarray, min_count: int
+) -> tuple[np.ndarray, DataFrame]:
+    """The unknown word's chance within the rare class, and each known word's log gain over it."""
+    known = words.where(F.greatest(*_MODELS) >= min_count)
+    n_known, *known_totals = _sums(known, F.lit(1), *_MODELS)
+    unknown = totals - known_totals + _PRIOR_COUNT
+    gains = (
+        F.log((F.col(model) + _PRIOR_COUNT) / weight).alias(model)
+        for model, weight in zip(_MODELS, unknown.tolist())
+    )
+    return unknown / (totals + _PRIOR_COUNT * (n_known + 1)), known.select("key", *gains)
+
+
+def _contexts(pairs: DataFrame, n_classes: int, discount: float) -> tuple[np.ndarray, np.ndarray]:
+    """How often each class starts a pair, and how much of that the discount spares.
+
+    Both are 1 for a class that starts none, which leaves the unigram model to predict.
     """
     seen = (
         pairs.groupBy("first")
@@ -164,16 +188,18 @@ def _contexts(pairs: DataFrame, n_symbols: int, discount: float) -> tuple[np.nda
         )
         .toArrow()
     )
-    uses, spared = np.zeros((2, len(_MODELS), n_symbols))
+    uses, spared = np.zeros((2, len(_MODELS), n_classes))
     uses[:, seen["first"].to_numpy()] = _per_model(seen, "uses_")
     spared[:, seen["first"].to_numpy()] = discount * _per_model(seen, "followers_")
     return np.where(uses > 0, uses, 1), np.where(uses > 0, spared, 1)
 
 
-def _gains(pairs: DataFrame, unigram: np.ndarray, spared: np.ndarray, discount: float) -> DataFrame:
+def _pair_gains(
+    pairs: DataFrame, unigram: np.ndarray, spared: np.ndarray, discount: float
+) -> DataFrame:
     """What having been seen adds to the log probability of each pair that gains in either model."""
 
-    def by_symbol(place: str, values: np.ndarray) -> DataFrame:
+    def by_class(place: str, values: np.ndarray) -> DataFrame:
         columns = {f"{place}_{model}": row for model, row in zip(_MODELS, values)}
         table = pa.table({place: np.arange(values.shape[1]), **columns})
         return F.broadcast(pairs.sparkSession.createDataFrame(table))
@@ -184,7 +210,7 @@ def _gains(pairs: DataFrame, unigram: np.ndarray, spared: np.ndarray, discount:
 
     return (
         pairs.where(F.greatest(*_MODELS) > discount)
-        .join(by_symbol("first", spared), "first")
-        .join(by_symbol("second", unigram), "second")
-        .select("pair", (F.col("target") + F.col("background")).alias("count"), *map(gain, _MODELS))
+        .join(by_class("first", spared), "first")
+        .join(by_class("second", unigram), "second")
+        .select("key", (F.col("target") + F.col("background")).alias("count"), *map(gain, _MODELS))
     )

@@ -1,87 +1,98 @@
-"""Counting words and word pairs, and adding up what two bigram models charge for them.
+"""Counting words and pairs of word classes, and adding up what two bigram models charge for them.
 
-Words are numbered by their place in the vocabulary. The next number stands for every other word,
-and the last for the start of a text. A pair is ``first * n_symbols + second``.
+A word is known by a negative 64-bit hash. Each frequent word is a class of its own, numbered by its
+place among them. The next class holds all other words, and the last is the start of a text. A pair
+is ``first * n_classes + second``, which is never negative, so words and pairs can share one table.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 
-from hemline.llm.kernels.arrays import offsets_of, slices
+from hemline.llm.kernels.arrays import offsets_of, slices, utf8_bytes
 
-N_SPECIAL_SYMBOLS = 2
+_N_SPECIAL_CLASSES = 2
+_SIGN_BIT = np.iinfo(np.int64).min
 
 
 class LossTables(NamedTuple):
     """What a task needs of both models. Each table has a row for the target and the background.
 
-    The log probability of a pair is its first word's ``log_backoff``, plus its second word's
-    ``log_unigram``, plus the pair's own gain. Only the gains of ``common_pairs`` are here.
+    A token's log probability is the ``log_backoff`` of the class before it, plus the
+    ``log_unigram`` of its own, plus the gain of that pair, plus its word's gain over an unknown
+    word if it is rare. Only the gains of ``common_pairs`` are here.
     """
 
-    vocabulary: pa.Array
+    frequent_words: pd.Index
     log_unigram: np.ndarray
     log_backoff: np.ndarray
     common_pairs: pd.Index
     common_gains: np.ndarray
 
 
-def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Partial counts of the words of ``text``."""
-    for batch in batches:
-        for texts in slices(batch["text"]):
-            words, counts = pc.value_counts(_words(texts)[0]).flatten()
-            yield pa.record_batch({"word": words, "count": counts})
+def word_keys(texts: pa.Array) -> np.ndarray:
+    """The hash of every word of the texts."""
+    return _words(texts)[0]
+
+
+def pair_keys(frequent_words: pd.Index, texts: pa.Array) -> np.ndarray:
+    """The pair that ends at every word of the texts."""
+    return _pairs(frequent_words, *_words(texts))
 
 
-def count_pairs(
-    vocabulary: pa.Array, batches: Iterator[pa.RecordBatch]
+def count_keys(
+    keys_of: Callable[[pa.Array], np.ndarray], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Partial counts of the pairs of ``text``."""
+    """Partial counts of the words or pairs of ``text``."""
     for batch in batches:
         for texts in slices(batch["text"]):
-            pairs, counts = np.unique(_pairs(vocabulary, texts)[0], return_counts=True)
-            yield pa.record_batch({"pair": pairs, "count": counts})
+            keys, counts = np.unique(keys_of(texts), return_counts=True)
+            yield pa.record_batch({"key": keys, "count": counts})
 
 
 def partial_losses(tables: LossTables, texts: pa.Array) -> pa.Array:
-    """Each text's tokens, both losses, and the ``rare_pairs`` whose gains are still due."""
-    pairs, owners = _pairs(tables.vocabulary, texts)
-    first, second = np.divmod(pairs, len(tables.vocabulary) + N_SPECIAL_SYMBOLS)
+    """Each text's tokens, both losses, and the ``rare_keys`` whose gains are still due."""
+    words, owners = _words(texts)
+    pairs = _pairs(tables.frequent_words, words, owners)
+    first, second = np.divmod(pairs, len(tables.frequent_words) + _N_SPECIAL_CLASSES)
     log_chances = tables.log_backoff[:, first] + tables.log_unigram[:, second]
     found = tables.common_pairs.get_indexer(pairs)
-    rare = found < 0
-    log_chances[:, ~rare] += tables.common_gains[:, found[~rare]]
+    is_common = found >= 0
+    log_chances[:, is_common] += tables.common_gains[:, found[is_common]]
     losses = (np.bincount(owners, -row, len(texts)).astype(np.float64) for row in log_chances)
-    rare_edges = offsets_of(np.bincount(owners[rare], minlength=len(texts)))
+    is_due = np.column_stack([~is_common, second == len(tables.frequent_words)])
+    due_edges = offsets_of(np.bincount(owners[is_due.nonzero()[0]], minlength=len(texts)))
     return pa.StructArray.from_arrays(
         [
             np.bincount(owners, minlength=len(texts)),
             *losses,
-            pa.ListArray.from_arrays(rare_edges, pairs[rare]),
+            pa.ListArray.from_arrays(due_edges, np.column_stack([pairs, words])[is_due]),
         ],
-        ["n_tokens", "target", "background", "rare_pairs"],
+        ["n_tokens", "target", "background", "rare_keys"],
     )
 
 
-def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The lower-cased words of all texts, and the number of the text that owns each."""
+def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of the lower-cased words of all texts, and the number of the text of each."""
     split = pc.ascii_split_whitespace(pc.utf8_lower(texts))
     is_word = pc.not_equal(split.values, "")
-    return split.values.filter(is_word), split.value_parent_indices().filter(is_word).to_numpy()
-
-
-def _pairs(vocabulary: pa.Array, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The pair that ends at each word, and the number of the text that owns it."""
-    words, owners = _words(texts)
-    unknown, start = len(vocabulary), len(vocabulary) + 1
-    second = pc.index_in(words, vocabulary).fill_null(unknown).to_numpy()
-    first = np.where(np.diff(owners, prepend=-1) > 0, start, np.roll(second, 1)).astype(np.int64)
-    return first * (len(vocabulary) + N_SPECIAL_SYMBOLS) + second, owners
+    numbered = split.values.filter(is_word).dictionary_encode()
+    digests = b"".join(map(xxhash.xxh64_digest, utf8_bytes(numbered.dictionary)))
+    hashes = np.frombuffer(digests, "<i8") | _SIGN_BIT
+    owners = split.value_parent_indices().filter(is_word).to_numpy()
+    return hashes[numbered.indices.to_numpy()], owners
+
+
+def _pairs(frequent_words: pd.Index, words: np.ndarray, owners: np.ndarray) -> np.ndarray:
+    rare, start = len(frequent_words), len(frequent_words) + 1
+    places = frequent_words.get_indexer(words)
+    second = np.where(places < 0, rare, places)
+    first = np.where(np.diff(owners, prepend=-1) > 0, start, np.roll(second, 1))
+    return first * (len(frequent_words) + _N_SPECIAL_CLASSES) + second

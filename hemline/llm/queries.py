@@ -20,7 +20,7 @@ from hemline.llm.simhash import near_duplicate_groups
 from hemline.llm.url_filter import ALLOW, BLOCK, judge_urls
 from hemline.llm.vocabularies import vocabulary_path
 from hemline.operators.skew import broadcast_if_small
-from hemline.sources.storage import scratch_path
+from hemline.sources.storage import materialise, scratch_path
 
 URL_RULES = (
     ("org", "/", ALLOW),
@@ -83,7 +83,7 @@ def target_likeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's loss under a model of the good-labelled ones, less that under all."""
     documents, labels = (read_corpus_table(spark, data_dir, t) for t in ("documents", "labels"))
     good = broadcast_if_small(labels.where(F.col("quality") == 1).select("doc_id"))
-    target = documents.join(good, "doc_id", "left_semi")
+    target = materialise(documents.join(good, "doc_id", "left_semi").select("text"), "target")
     return MatchedModels.fit(target, documents).score(documents)
 
 

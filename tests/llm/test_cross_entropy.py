@@ -48,6 +48,45 @@ def test_losses_follow_the_definition_wherever_the_gains_are_kept(spark, discoun
     assert scores[3].loss_difference < 0 < scores[5].loss_difference
 
 
+def plain_loss_within_class(text: str, corpus: list, frequent: set[str], rare: set[str]) -> float:
+    """The mean loss of choosing a text's words within the class of rare and unknown ones."""
+
+    def members(text: str | None) -> list:
+        words = plain.words((text or "").lower())
+        return [word if word in rare else 0 for word in words if word not in frequent]
+
+    seen = Counter(word for text in corpus for word in members(text))
+    total = seen.total() + 0.5 * (len(rare) + 1)
+    losses = (-math.log((seen[word] + 0.5) / total) for word in members(text))
+    return sum(losses) / max(len(plain.words(text)), 1)
+
+
+@pytest.mark.parametrize(
+    ("own_class_share", "frequent"), [(0.15, {"the", "cat", "sat", "now"}), (1, set())]
+)
+def test_rare_words_share_a_class_but_keep_their_own_chances(spark, own_class_share, frequent):
+    models = MatchedModels.fit(
+        documents(spark, enumerate(TARGET)),
+        documents(spark, enumerate(BACKGROUND)),
+        BigramSettings(own_class_share=own_class_share, common_pair_share=0.1),
+    )
+    texts = [*BACKGROUND, "never seen cat now the", "mat", "buy"]
+    scores = sorted(models.score(documents(spark, enumerate(texts))).collect())
+    rare = {"the", "cat", "sat", "mat", "buy", "now"} - frequent
+    for score, text in zip(scores, texts, strict=True):
+        for loss, corpus in ((score.target_loss, TARGET), (score.background_loss, BACKGROUND)):
+            within = plain_loss_within_class(text, corpus, frequent, rare)
+            assert loss == pytest.approx(plain_loss(text, corpus, frequent, 1) + within)
+    assert scores[-2].loss_difference < scores[-1].loss_difference
+
+
+def test_the_vocabulary_grows_with_the_corpus_while_tasks_hold_no_more(spark):
+    for n_words in (100, 1_000):
+        corpus = documents(spark, [(n, f"the w{n} w{n}") for n in range(n_words)])
+        models = MatchedModels.fit(corpus, corpus, BigramSettings(own_class_share=0.1))
+        assert (len(models.tables.frequent_words), models.rare_gains.count()) == (1, n_words)
+
+
 def test_odd_rows_under_equal_models(odd_documents):
     scores = MatchedModels.fit(odd_documents, odd_documents).score(odd_documents)
     n_tokens = Counter()
