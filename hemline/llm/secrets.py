@@ -174,27 +174,27 @@ class SecretLedger:
 
 
 def _redacted(text: Column, findings: Column, mark: str) -> Column:
-    def add(runs: Column, secret: Column) -> Column:
-        last = F.try_element_at(runs, F.lit(-1))
-        longer = last.withField("end", F.greatest(last.end, secret.end))
-        extended = F.array_append(F.slice(runs, 1, F.size(runs) - 1), longer)
-        return F.when(secret.start <= last.end, extended).otherwise(F.array_append(runs, secret))
-
-    def marked(characters: Column, runs: Column) -> Column:
-        starts = F.array_prepend(runs.end, F.lit(0).cast("bigint"))
-        ends = F.array_append(runs.start, F.size(characters).cast("bigint"))
-        between = F.zip_with(
-            starts, ends, lambda a, b: F.array_join(F.slice(characters, a + 1, b - a), "")
+    """The stretches of a text that no secret covers, joined by ``mark``.
+
+    With starts and ends each sorted on their own, text is uncovered exactly where the n-th end
+    lies before start n + 1. This needs no pass that carries the runs found so far.
+    """
+
+    def marked(characters: Column) -> Column:
+        lows = F.array_prepend(F.sort_array(findings.end), F.lit(0).cast("bigint"))
+        highs = F.array_append(F.sort_array(findings.secret_start), F.length(text).cast("bigint"))
+        uncovered = F.filter(
+            F.arrays_zip(lows.alias("low"), highs.alias("high")),
+            lambda gap, at: (gap.low < gap.high) | (at == 0) | (at == F.size(findings)),
         )
-        return F.array_join(between, mark)
+        stretches = F.transform(
+            uncovered,
+            lambda gap: F.array_join(F.slice(characters, gap.low + 1, gap.high - gap.low), ""),
+        )
+        return F.array_join(stretches, mark)
 
-    secrets = F.transform(
-        findings, lambda found: F.struct(found.secret_start.alias("start"), found.end.alias("end"))
-    )
-    no_runs = F.array().cast("array<struct<start: bigint, end: bigint>>")
-    runs = F.aggregate(F.sort_array(secrets), no_runs, add)
-    # Passing both as one-element arrays has them computed once, not once for each secret.
-    return F.zip_with(F.array(F.split(text, "")), F.array(runs), marked)[0]
+    # Passed as a one-element array, the text is split once, not once for each secret.
+    return F.transform(F.array(F.split(text, "")), marked)[0]
 
 
 def _blob_id() -> Column:
