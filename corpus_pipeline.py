@@ -10,6 +10,8 @@ A null text counts as empty, and an empty table stays empty.
 from __future__ import annotations
 
 import argparse
+import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,8 +22,14 @@ from hemline.llm.queries import PACKING_VOCABULARY, TOXICITY_HOLDOUT, read_corpu
 from hemline.llm.toxicity import fit_toxicity
 from hemline.llm.vocabularies import vocabulary_path
 from hemline.session import build_session
-from hemline.sources.csv import SUCCESS_MARKER
-from hemline.sources.storage import exists, require_apart, scratch_path
+from hemline.sources.storage import (
+    exists,
+    publish_text,
+    read_text,
+    require_apart,
+    scratch_path,
+    scratch_scope,
+)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,32 +68,45 @@ STAGES = [
 ]
 
 
+def run_stages(spark: SparkSession, sf_dir: str, output: str) -> dict[str, str]:
+    """Bring every stage's table under ``output`` up to date, and return their paths by stage.
+
+    Each attempt writes a new folder, so nothing is ever overwritten. A finished one leaves a
+    receipt that names the input it read. A stopped run thus goes on after its last finished stage,
+    and a stage whose input has other files than before is run again, as are all after it.
+    """
+    require_apart(spark, output, sf_dir)
+    docs, tables = read_corpus_table(spark, sf_dir), {}
+    for name, stage in STAGES:
+        source = hashlib.sha256("\n".join(sorted(docs.inputFiles())).encode()).hexdigest()
+        receipt = f"{output}/{name}/_made-from-{source}"
+        if not exists(spark, receipt):
+            attempt = uuid.uuid4().hex
+            with scratch_scope(spark):
+                stage(spark, docs, sf_dir).write.parquet(f"{output}/{name}/{attempt}")
+            publish_text(spark, receipt, attempt)
+        tables[name] = f"{output}/{name}/{read_text(spark, receipt)}"
+        docs = spark.read.parquet(tables[name])
+    return tables
+
+
 def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Apply the stages to the folder's documents. Each reads the Parquet that the last one wrote.
 
-    With ``output``, every stage's table stays there under its name, and a run that was stopped
-    goes on after its last finished stage. Give each new corpus a new folder.
+    With ``output``, every stage's table stays there, and a stopped run can be taken up again.
     """
-    folder, docs = output or scratch_path(spark, "corpus"), read_corpus_table(spark, sf_dir)
-    require_apart(spark, folder, sf_dir)
-    is_finished = True
-    for name, stage in STAGES:
-        is_finished = is_finished and exists(spark, f"{folder}/{name}/{SUCCESS_MARKER}")
-        if not is_finished:
-            stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}", mode="overwrite")
-        docs = spark.read.parquet(f"{folder}/{name}")
-    return docs
+    *_, last = run_stages(spark, sf_dir, output or scratch_path(spark, "corpus")).values()
+    return spark.read.parquet(last)
 
 
 def main() -> None:
-    """Run the pipeline, and print the rows that each stage has left."""
+    """Run the pipeline, and print each stage's table and the rows that it has left."""
     parser = argparse.ArgumentParser(description="From raw documents to training sequences.")
     parser.add_argument("data", help="folder with documents.parquet and labels.parquet")
     parser.add_argument("output", help="folder for the table of each stage")
     arguments, spark = parser.parse_args(), build_session()
-    run(spark, arguments.data, arguments.output)
-    for name, _ in STAGES:
-        print(f"{name}: {spark.read.parquet(f'{arguments.output}/{name}').count()} rows")
+    for name, table in run_stages(spark, arguments.data, arguments.output).items():
+        print(f"{name}: {spark.read.parquet(table).count()} rows in {table}")
 
 
 if __name__ == "__main__":
