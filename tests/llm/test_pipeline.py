@@ -55,6 +55,19 @@ def test_every_stage_takes_effect_once_although_the_run_is_stopped(
     assert len(plain.sequence_lengths(pieces, 2048)) < len(pieces) / 2
 
 
+def test_new_documents_renew_every_stage_and_earlier_tables_stay(spark, tmp_path, monkeypatch):
+    def unchanged(spark, docs, sf_dir):
+        return docs
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", unchanged), ("second", unchanged)])
+    data, output, runs = str(tmp_path / "data"), str(tmp_path / "output"), []
+    for doc_id in (1, 2):
+        documents(spark, [(doc_id, "text")]).write.parquet(f"{data}/documents.parquet", "append")
+        runs.append(corpus_pipeline.run_stages(spark, data, output))
+    assert [spark.read.parquet(tables["second"]).count() for tables in runs] == [1, 2]
+    assert corpus_pipeline.run_stages(spark, data, output) == runs[1]
+
+
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES[:-1])
 def test_a_stage_returns_rows_and_columns_that_it_was_given(
     spark, odd_documents, corpus_dir, name, stage
