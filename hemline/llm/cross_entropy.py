@@ -11,8 +11,8 @@ seldom to learn their neighbours, so they share one class, within which each has
     P(word | a) = P(word | b) * (max(c(a, b) - d, 0) + d * n(a) * P(b)) / c(a).
 
 Its log is a term for a, a term for b, and gains that are 0 unless the pair or the rare word was
-seen. Tasks hold the class terms and the gains of common pairs, whose number the settings bound. All
-other gains stay in a table that grows with the corpus. Being rare, they make no hot keys in a join.
+seen. Tasks hold the class terms and the most used gains, whose number the settings bound. All other
+gains stay in a table that grows with the corpus. Being rare, they make no hot keys in a join.
 """
 
 from __future__ import annotations
@@ -44,14 +44,14 @@ class BigramSettings:
     of its own, so there are at most ``2 / own_class_share`` such classes. With a ``discount`` of 1,
     a pair that was seen once, perhaps in the very document being scored, earns nothing.
 
-    Pairs that make up ``common_pair_share`` of all pairs are sent to every task, so there are at
-    most its inverse. This setting changes the plan and not the scores.
+    The gains of pairs and words that make up ``common_share`` of all tokens are sent to every task,
+    so there are at most its inverse of each. This setting changes the plan and not the scores.
     """
 
     min_count: int = 2
     own_class_share: float = 1e-5
     discount: float = 1.0
-    common_pair_share: float = 2e-7
+    common_share: float = 2e-7
 
 
 @dataclass(frozen=True)
@@ -83,8 +83,8 @@ class MatchedModels:
             "*", f"key DIV {n_classes} AS first", f"key % {n_classes} AS second"
         )
         uses, spared = _contexts(pairs, n_classes, settings.discount)
-        gains = _pair_gains(pairs, unigram, spared, settings.discount)
-        is_common = F.col("count") >= float(settings.common_pair_share * totals.sum())
+        gains = _pair_gains(pairs, unigram, spared, settings.discount).unionByName(word_gains)
+        is_common = F.col("count") >= float(settings.common_share * totals.sum())
         common = gains.where(is_common).drop("count").toArrow()
 
         log_unigram = np.log(unigram)
@@ -96,7 +96,7 @@ class MatchedModels:
             pd.Index(common["key"].to_numpy()),
             _per_model(common),
         )
-        return cls(tables, gains.where(~is_common).drop("count").unionByName(word_gains))
+        return cls(tables, gains.where(~is_common).drop("count"))
 
     def score(self, documents: DataFrame) -> DataFrame:
         """``doc_id``, ``n_tokens``, both losses in nats per token, and their ``loss_difference``.
@@ -139,6 +139,10 @@ def _counts(target: DataFrame, background: DataFrame, keys_of: Callable) -> Data
     return materialise(both.groupBy("key").agg(*(F.sum(m).alias(m) for m in _MODELS)), "counts")
 
 
+def _joint_count() -> Column:
+    return (F.col("target") + F.col("background")).alias("count")
+
+
 def _sums(table: DataFrame, *values: str | Column) -> np.ndarray:
     return np.array([total or 0 for total in table.agg(*map(F.sum, values)).first()])
 
@@ -172,7 +176,8 @@ def _rare_words(
         F.log((F.col(model) + _PRIOR_COUNT) / weight).alias(model)
         for model, weight in zip(_MODELS, unknown.tolist())
     )
-    return unknown / (totals + _PRIOR_COUNT * (n_known + 1)), known.select("key", *gains)
+    chance = unknown / (totals + _PRIOR_COUNT * (n_known + 1))
+    return chance, known.select("key", _joint_count(), *gains)
 
 
 def _contexts(pairs: DataFrame, n_classes: int, discount: float) -> tuple[np.ndarray, np.ndarray]:
@@ -212,5 +217,5 @@ def _pair_gains(
         pairs.where(F.greatest(*_MODELS) > discount)
         .join(by_class("first", spared), "first")
         .join(by_class("second", unigram), "second")
-        .select("key", (F.col("target") + F.col("background")).alias("count"), *map(gain, _MODELS))
+        .select("key", _joint_count(), *map(gain, _MODELS))
     )

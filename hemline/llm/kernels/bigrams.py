@@ -8,6 +8,7 @@ is ``first * n_classes + second``, which is never negative, so words and pairs c
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -27,13 +28,13 @@ class LossTables(NamedTuple):
 
     A token's log probability is the ``log_backoff`` of the class before it, plus the
     ``log_unigram`` of its own, plus the gain of that pair, plus its word's gain over an unknown
-    word if it is rare. Only the gains of ``common_pairs`` are here.
+    word if it is rare. Only the gains of ``common_keys`` are here.
     """
 
     frequent_words: pd.Index
     log_unigram: np.ndarray
     log_backoff: np.ndarray
-    common_pairs: pd.Index
+    common_keys: pd.Index
     common_gains: np.ndarray
 
 
@@ -59,21 +60,24 @@ def count_keys(
 
 def partial_losses(tables: LossTables, texts: pa.Array) -> pa.Array:
     """Each text's tokens, both losses, and the ``rare_keys`` whose gains are still due."""
+    per_text = partial(np.bincount, minlength=len(texts))
     words, owners = _words(texts)
     pairs = _pairs(tables.frequent_words, words, owners)
     first, second = np.divmod(pairs, len(tables.frequent_words) + _N_SPECIAL_CLASSES)
     log_chances = tables.log_backoff[:, first] + tables.log_unigram[:, second]
-    found = tables.common_pairs.get_indexer(pairs)
-    is_common = found >= 0
-    log_chances[:, is_common] += tables.common_gains[:, found[is_common]]
-    losses = (np.bincount(owners, -row, len(texts)).astype(np.float64) for row in log_chances)
-    is_due = np.column_stack([~is_common, second == len(tables.frequent_words)])
-    due_edges = offsets_of(np.bincount(owners[is_due.nonzero()[0]], minlength=len(texts)))
+    may_gain = np.column_stack([np.ones(len(pairs), bool), second == len(tables.frequent_words)])
+    keys, key_owners = np.column_stack([pairs, words])[may_gain], owners[may_gain.nonzero()[0]]
+    found = tables.common_keys.get_indexer(keys)
+    is_due = found < 0
+    losses = (
+        -per_text(owners, chances) - per_text(key_owners[~is_due], gains[found[~is_due]])
+        for chances, gains in zip(log_chances, tables.common_gains)
+    )
     return pa.StructArray.from_arrays(
         [
-            np.bincount(owners, minlength=len(texts)),
-            *losses,
-            pa.ListArray.from_arrays(due_edges, np.column_stack([pairs, words])[is_due]),
+            per_text(owners),
+            *(loss.astype(np.float64) for loss in losses),
+            pa.ListArray.from_arrays(offsets_of(per_text(key_owners[is_due])), keys[is_due]),
         ],
         ["n_tokens", "target", "background", "rare_keys"],
     )

@@ -37,7 +37,7 @@ def test_losses_follow_the_definition_wherever_the_gains_are_kept(spark, discoun
     models = MatchedModels.fit(
         documents(spark, enumerate(TARGET)),
         documents(spark, enumerate(BACKGROUND)),
-        BigramSettings(discount=discount, common_pair_share=common_share),
+        BigramSettings(discount=discount, common_share=common_share),
     )
     texts = [*BACKGROUND, "never seen cat now the"]
     scores = sorted(models.score(documents(spark, enumerate(texts))).collect())
@@ -68,7 +68,7 @@ def test_rare_words_share_a_class_but_keep_their_own_chances(spark, own_class_sh
     models = MatchedModels.fit(
         documents(spark, enumerate(TARGET)),
         documents(spark, enumerate(BACKGROUND)),
-        BigramSettings(own_class_share=own_class_share, common_pair_share=0.1),
+        BigramSettings(own_class_share=own_class_share, common_share=0.1),
     )
     texts = [*BACKGROUND, "never seen cat now the", "mat", "buy"]
     scores = sorted(models.score(documents(spark, enumerate(texts))).collect())
@@ -81,9 +81,10 @@ def test_rare_words_share_a_class_but_keep_their_own_chances(spark, own_class_sh
 
 
 def test_the_vocabulary_grows_with_the_corpus_while_tasks_hold_no_more(spark):
+    settings = BigramSettings(own_class_share=0.1, common_share=0.1)
     for n_words in (100, 1_000):
         corpus = documents(spark, [(n, f"the w{n} w{n}") for n in range(n_words)])
-        models = MatchedModels.fit(corpus, corpus, BigramSettings(own_class_share=0.1))
+        models = MatchedModels.fit(corpus, corpus, settings)
         assert (len(models.tables.frequent_words), models.rare_gains.count()) == (1, n_words)
 
 
