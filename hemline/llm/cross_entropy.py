@@ -4,22 +4,23 @@ Both are bigram models with the same vocabulary and smoothing, counted over all
 document's score is the difference of their losses per token, so it is low for text that is like the
 target without being merely easy (Moore and Lewis, 2010).
 
-The vocabulary has no size limit. A frequent word is a class of its own. Rare words are seen too
-seldom to learn their neighbours, so they share one class, within which each has its own chance
-(Brown and others, 1992). For words of classes a and b, with a discount d and n(a) classes after a,
+The vocabulary has no size limit, and every word of it has its own pairs. For words a and b, with a
+discount d and n(a) different words after a,
 
-    P(word | a) = P(word | b) * (max(c(a, b) - d, 0) + d * n(a) * P(b)) / c(a).
+    P(b | a) = (max(c(a, b) - d, 0) + d * n(a) * P(b)) / c(a).
 
-Its log is a term for a, a term for b, and gains that are 0 unless the pair or the rare word was
-seen. Tasks hold the class terms and the most used gains, whose number the settings bound. All other
-gains stay in a table that grows with the corpus. Being rare, they make no hot keys in a join.
+Its log is a term for a, a term for b, and a gain that is 0 unless the pair was seen. A text is
+charged as if all its words were unknown, less what each known word and seen pair gains over that.
+Tasks hold the most used gains, whose number the settings bound. All others stay in a table that
+grows with the corpus. Only a join can tell a rare word from an unknown one, so the pairs of the
+unknown word are counted and looked up after that join.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pandas as pd
@@ -28,11 +29,26 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hemline.llm.columns import by_kernel, whole_text
-from hemline.llm.kernels.bigrams import LossTables, count_keys, pair_keys, partial_losses, word_keys
-from hemline.sources.storage import materialise
+from hemline.llm.kernels.bigrams import (
+    EDGE,
+    FIRST_NUMBER,
+    NUMBER_BITS,
+    UNKNOWN,
+    LossTables,
+    count_keys,
+    frequent_pair_keys,
+    partial_losses,
+    rare_uses,
+    word_keys,
+)
+from hemline.sources.storage import materialise, materialise_step
 
 _MODELS = ("target", "background")
 _PRIOR_COUNT = 0.5
+_USES = "array<struct<before bigint, word bigint, after bigint>>"
+_LOSSES = (
+    f"n_tokens bigint, target double, background double, rare_keys array<bigint>, rare_uses {_USES}"
+)
 
 
 @dataclass(frozen=True)
@@ -40,12 +56,12 @@ class BigramSettings:
     """The vocabulary and smoothing that both models share.
 
     Every word that occurs ``min_count`` times in either corpus is in the vocabulary, and all others
-    count as one unknown word. One that also makes up ``own_class_share`` of that corpus is a class
-    of its own, so there are at most ``2 / own_class_share`` such classes. With a ``discount`` of 1,
-    a pair that was seen once, perhaps in the very document being scored, earns nothing.
+    count as one unknown word. With a ``discount`` of 1, a pair that was seen once, perhaps in the
+    very document being scored, earns nothing.
 
-    The gains of pairs and words that make up ``common_share`` of all tokens are sent to every task,
-    so there are at most its inverse of each. This setting changes the plan and not the scores.
+    The two shares change the plan and not the scores. The gains of pairs and words that make up
+    ``common_share`` of all tokens are sent to every task, so there are at most its inverse of each.
+    Tasks know those words without a join, and any that make up ``own_class_share`` of one corpus.
     """
 
     min_count: int = 2
@@ -56,10 +72,11 @@ class BigramSettings:
 
 @dataclass(frozen=True)
 class MatchedModels:
-    """A target and a background model: what tasks hold, and the table of ``rare_gains``."""
+    """A target and a background model: what tasks hold, and tables of the other gains and words."""
 
     tables: LossTables
     rare_gains: DataFrame
+    rare_words: DataFrame
 
     @classmethod
     def fit(
@@ -68,35 +85,29 @@ class MatchedModels:
         """Count both corpora's ``text``. One without words gives a model with equal chances."""
         if not 0 < settings.discount <= 1:
             raise ValueError("the discount must be above 0 and at most 1")
-        words = _counts(target, background, word_keys)
+        spark, corpora = background.sparkSession, (target, background)
+        words = materialise(_counts(corpora, word_keys), "counts")
         totals = _sums(words, *_MODELS)
-        frequent = words.where(_is_frequent(totals, settings)).toArrow().sort_by("key")
-        frequent_words = pd.Index(frequent["key"].to_numpy())
-        rare_totals = totals - _per_model(frequent).sum(axis=1)
-        unigram = _class_chances(_per_model(frequent), rare_totals)
-        unknown, word_gains = _rare_words(
-            words.where(~_is_frequent(totals, settings)), rare_totals, settings.min_count
-        )
-
-        n_classes = unigram.shape[1]
-        pairs = _counts(target, background, partial(pair_keys, frequent_words)).selectExpr(
-            "*", f"key DIV {n_classes} AS first", f"key % {n_classes} AS second"
-        )
-        uses, spared = _contexts(pairs, n_classes, settings.discount)
-        gains = _pair_gains(pairs, unigram, spared, settings.discount).unionByName(word_gains)
-        is_common = F.col("count") >= float(settings.common_share * totals.sum())
+        common_count = float(settings.common_share * totals.sum())
+        known = words.where(F.greatest(*_MODELS) >= settings.min_count)
+        is_frequent = _has_share(totals, settings.own_class_share)
+        is_frequent |= _joint_count() >= common_count
+        frequent = known.where(is_frequent).select("key").toArrow()
+        frequent_words = pd.Index(np.sort(frequent["key"].to_numpy()))
+        rare_words = known.where(~is_frequent).select("key")
+
+        count_pairs = partial(_pair_counts, corpora, frequent_words, rare_words, settings.discount)
+        pairs = materialise_step(spark, count_pairs, "pairs")
+        chances = _word_chances(known, frequent_words, totals)
+        terms = materialise(_with_contexts(chances, pairs, settings.discount), "terms")
+        pair_gains = materialise(_pair_gains(pairs, terms, settings.discount), "pair-gains")
+        per_text, per_token, gains = _against_unknown(terms, pair_gains)
+
+        is_common = F.coalesce(F.col("count") >= common_count, F.lit(False))
         common = gains.where(is_common).drop("count").toArrow()
-
-        log_unigram = np.log(unigram)
-        log_unigram[:, len(frequent_words)] += np.log(unknown)
-        tables = LossTables(
-            frequent_words,
-            log_unigram,
-            np.log(spared / uses),
-            pd.Index(common["key"].to_numpy()),
-            _per_model(common),
-        )
-        return cls(tables, gains.where(~is_common).drop("count"))
+        common_keys = pd.Index(common["key"].to_numpy())
+        tables = LossTables(frequent_words, per_text, per_token, common_keys, _per_model(common))
+        return cls(tables, gains.where(~is_common).drop("count"), rare_words)
 
     def score(self, documents: DataFrame) -> DataFrame:
         """``doc_id``, ``n_tokens``, both losses in nats per token, and their ``loss_difference``.
@@ -105,18 +116,25 @@ class MatchedModels:
         words, has 0 throughout. Rows that share an id, or have none, are scored as parts of one
         document. Other columns are ignored.
         """
-        layout = "n_tokens bigint, target double, background double, rare_keys array<bigint>"
-        losses = by_kernel(whole_text(), partial(partial_losses, self.tables), layout)
+        losses = by_kernel(whole_text(), partial(partial_losses, self.tables), _LOSSES)
         measured = documents.select("doc_id", losses.alias("losses"))
         scored = materialise(measured.select("doc_id", "losses.*"), "losses")
+        unknown = F.lit(UNKNOWN)
+        beside = F.array(_pair_key(F.col("before"), unknown), _pair_key(unknown, F.col("after")))
+        unknown_pairs = (
+            scored.select("doc_id", F.inline("rare_uses"))
+            .join(self.rare_words.hint("shuffle_hash"), F.col("word") == F.col("key"), "anti")
+            .select("doc_id", F.explode(beside).alias("key"))
+        )
         refunds = (
             scored.select("doc_id", F.explode("rare_keys").alias("key"))
+            .unionByName(unknown_pairs)
             .join(self.rare_gains.hint("shuffle_hash"), "key")
             .select("doc_id", *((-F.col(model)).alias(model) for model in _MODELS))
         )
         n_tokens = F.sum("n_tokens")
         return (
-            scored.drop("rare_keys")
+            scored.drop("rare_keys", "rare_uses")
             .unionByName(refunds, allowMissingColumns=True)
             .groupBy("doc_id")
             .agg(
@@ -127,16 +145,24 @@ class MatchedModels:
         )
 
 
-def _counts(target: DataFrame, background: DataFrame, keys_of: Callable) -> DataFrame:
+def _counts(corpora: Iterable[DataFrame], keys_of: Callable) -> DataFrame:
     """How often each ``key`` occurs in the ``target`` and in the ``background``."""
-    in_target, in_background = (
-        corpus.select(whole_text().alias("text"))
-        .mapInArrow(partial(count_keys, keys_of), "key bigint, count bigint")
-        .withColumnRenamed("count", model)
-        for model, corpus in zip(_MODELS, (target, background))
+    count = partial(count_keys, keys_of)
+    both = _stacked(
+        corpus.select(whole_text().alias("text")).mapInArrow(count, "key bigint, count bigint")
+        for corpus in corpora
     )
-    both = in_target.unionByName(in_background, allowMissingColumns=True).fillna(0)
-    return materialise(both.groupBy("key").agg(*(F.sum(m).alias(m) for m in _MODELS)), "counts")
+    return both.groupBy("key").agg(*_summed())
+
+
+def _stacked(tables: Iterable[DataFrame]) -> DataFrame:
+    """The rows of each model's table, with their ``count`` in the column of that model."""
+    in_target, in_background = (t.withColumnRenamed("count", m) for m, t in zip(_MODELS, tables))
+    return in_target.unionByName(in_background, allowMissingColumns=True).fillna(0)
+
+
+def _summed() -> list[Column]:
+    return [F.sum(model).alias(model) for model in _MODELS]
 
 
 def _joint_count() -> Column:
@@ -147,75 +173,149 @@ def _sums(table: DataFrame, *values: str | Column) -> np.ndarray:
     return np.array([total or 0 for total in table.agg(*map(F.sum, values)).first()])
 
 
-def _per_model(table: pa.Table, prefix: str = "") -> np.ndarray:
-    return np.stack([table[prefix + model].to_numpy() for model in _MODELS])
+def _per_model(table: pa.Table) -> np.ndarray:
+    return np.stack([table[model].to_numpy() for model in _MODELS])
 
 
-def _is_frequent(totals: np.ndarray, settings: BigramSettings) -> Column:
-    in_target, in_background = (
-        F.col(model) >= max(settings.min_count, float(settings.own_class_share * total))
-        for model, total in zip(_MODELS, totals)
-    )
+def _has_share(totals: np.ndarray, share: float) -> Column:
+    in_target, in_background = (F.col(m) >= float(share * n) for m, n in zip(_MODELS, totals))
     return in_target | in_background
 
 
-def _class_chances(frequent_counts: np.ndarray, rare_totals: np.ndarray) -> np.ndarray:
-    """Each model's chance of every class. The start is never predicted."""
-    weights = np.column_stack([frequent_counts, rare_totals]) + _PRIOR_COUNT
-    return np.column_stack([weights / weights.sum(axis=1, keepdims=True), np.ones(len(_MODELS))])
+def _pair_key(first: Column, second: Column) -> Column:
+    """The key that the kernels give to a pair of ids."""
+    bits = first.cast("bigint")
+    high, low = F.shiftleft(bits, NUMBER_BITS), F.shiftrightunsigned(bits, 64 - NUMBER_BITS)
+    return high.bitwiseOR(low).bitwiseXOR(second).bitwiseAND(2**63 - 1)
+
 
+def _pair_counts(
+    corpora: tuple[DataFrame, DataFrame],
+    frequent_words: pd.Index,
+    rare_words: DataFrame,
+    discount: float,
+) -> DataFrame:
+    """How often each model saw ``second`` after ``first``, and how many ``followers`` that makes.
+
+    Pairs that the discount leaves nothing of matter only to the totals of their first word, so
+    they are added up in one row without a ``second``.
+    """
 
-def _rare_words(
-    words: DataFrame, totals: np.ndarray, min_count: int
-) -> tuple[np.ndarray, DataFrame]:
-    """The unknown word's chance within the rare class, and each known word's log gain over it."""
-    known = words.where(F.greatest(*_MODELS) >= min_count)
+    def resolved(rows: DataFrame, column: str) -> DataFrame:
+        found = rows.join(rare_words.hint("shuffle_hash"), F.col(column) == F.col("key"), "left")
+        return found.withColumn(column, F.coalesce("key", F.lit(UNKNOWN))).drop("key")
+
+    listed = by_kernel(whole_text(), partial(rare_uses, frequent_words), _USES).alias("uses")
+    once = F.lit(1).alias("count")
+    uses = _stacked(corpus.select(listed).select(F.inline("uses"), once) for corpus in corpora)
+    uses = materialise(resolved(uses, "word"), "rare-uses")
+    ending = uses.selectExpr("before AS first", "word AS second", *_MODELS)
+    starting = uses.selectExpr("word AS first", "after AS second", *_MODELS)
+    with_rare_word = (
+        resolved(ending.where("first < 0"), "first")
+        .unionByName(ending.where("first >= 0"))
+        .unionByName(starting.where(F.col("second") >= FIRST_NUMBER))
+        .groupBy("first", "second")
+        .agg(*_summed())
+    )
+    others = _counts(corpora, partial(frequent_pair_keys, frequent_words)).selectExpr(
+        f"key DIV {2**NUMBER_BITS} AS first", f"key % {2**NUMBER_BITS} AS second", *_MODELS
+    )
+    second = F.when(F.greatest(*_MODELS) > discount, F.col("second")).alias("second")
+    followers = (F.count_if(F.col(model) > 0).alias(f"followers_{model}") for model in _MODELS)
+    return others.unionByName(with_rare_word).groupBy("first", second).agg(*_summed(), *followers)
+
+
+def _word_chances(known: DataFrame, frequent_words: pd.Index, totals: np.ndarray) -> DataFrame:
+    """Each ``word`` id with its ``chance`` in each model. Only known words have a ``key``."""
+    spark = known.sparkSession
     n_known, *known_totals = _sums(known, F.lit(1), *_MODELS)
-    unknown = totals - known_totals + _PRIOR_COUNT
-    gains = (
-        F.log((F.col(model) + _PRIOR_COUNT) / weight).alias(model)
-        for model, weight in zip(_MODELS, unknown.tolist())
+    numbers = np.arange(len(frequent_words)) + FIRST_NUMBER
+    numbered = spark.createDataFrame(pa.table({"key": frequent_words.to_numpy(), "word": numbers}))
+    counts = {model: [n_unknown, 0] for model, n_unknown in zip(_MODELS, totals - known_totals)}
+    special = spark.createDataFrame(pa.table({"word": [UNKNOWN, EDGE], **counts}))
+    chances = (
+        ((F.col(model) + _PRIOR_COUNT) / weight).alias(f"chance_{model}")
+        for model, weight in zip(_MODELS, (totals + _PRIOR_COUNT * (n_known + 1)).tolist())
+    )
+    return (
+        known.join(F.broadcast(numbered), "key", "left")
+        .withColumn("word", F.coalesce("word", "key"))
+        .unionByName(special, allowMissingColumns=True)
+        .select("word", "key", _joint_count(), *chances)
     )
-    chance = unknown / (totals + _PRIOR_COUNT * (n_known + 1))
-    return chance, known.select("key", _joint_count(), *gains)
 
 
-def _contexts(pairs: DataFrame, n_classes: int, discount: float) -> tuple[np.ndarray, np.ndarray]:
-    """How often each class starts a pair, and how much of that the discount spares.
+def _with_contexts(words: DataFrame, pairs: DataFrame, discount: float) -> DataFrame:
+    """Add the pairs that each word ``starts``, how many the discount ``spared``, and the log share.
 
-    Both are 1 for a class that starts none, which leaves the unigram model to predict.
+    That ``backoff`` is 0 for a word that starts none, which leaves the unigram model to predict.
     """
-    seen = (
-        pairs.groupBy("first")
-        .agg(
-            *(F.sum(model).alias(f"uses_{model}") for model in _MODELS),
-            *(F.count_if(F.col(model) > 0).alias(f"followers_{model}") for model in _MODELS),
-        )
-        .toArrow()
+    spared = ((discount * F.sum(f"followers_{m}")).alias(f"spared_{m}") for m in _MODELS)
+    contexts = pairs.groupBy(F.col("first").alias("word")).agg(*_summed(), *spared)
+    backoff = {
+        f"backoff_{model}": F.coalesce(F.log(F.try_divide(f"spared_{model}", model)), F.lit(0))
+        for model in _MODELS
+    }
+    return (
+        words.join(contexts.hint("shuffle_hash"), "word", "left")
+        .withColumns({**backoff, "starts": F.coalesce(_joint_count(), F.lit(0))})
+        .drop(*_MODELS)
     )
-    uses, spared = np.zeros((2, len(_MODELS), n_classes))
-    uses[:, seen["first"].to_numpy()] = _per_model(seen, "uses_")
-    spared[:, seen["first"].to_numpy()] = discount * _per_model(seen, "followers_")
-    return np.where(uses > 0, uses, 1), np.where(uses > 0, spared, 1)
 
 
-def _pair_gains(
-    pairs: DataFrame, unigram: np.ndarray, spared: np.ndarray, discount: float
-) -> DataFrame:
+def _pair_gains(pairs: DataFrame, terms: DataFrame, discount: float) -> DataFrame:
     """What having been seen adds to the log probability of each pair that gains in either model."""
 
-    def by_class(place: str, values: np.ndarray) -> DataFrame:
-        columns = {f"{place}_{model}": row for model, row in zip(_MODELS, values)}
-        table = pa.table({place: np.arange(values.shape[1]), **columns})
-        return F.broadcast(pairs.sparkSession.createDataFrame(table))
+    def by_word(place: str, term: str) -> DataFrame:
+        values = (f"{term}_{model} AS {place}_{model}" for model in _MODELS)
+        return terms.selectExpr(f"word AS {place}", *values).hint("shuffle_hash")
 
     def gain(model: str) -> Column:
-        kept = F.greatest(F.col(model) - discount, F.lit(0))
-        return F.log1p(kept / (F.col(f"first_{model}") * F.col(f"second_{model}"))).alias(model)
+        kept = F.col(model) - discount
+        backed_off = F.col(f"first_{model}") * F.col(f"second_{model}")
+        return F.when(kept > 0, F.log1p(kept / backed_off)).otherwise(0).alias(model)
 
     return (
-        pairs.where(F.greatest(*_MODELS) > discount)
-        .join(by_class("first", spared), "first")
-        .join(by_class("second", unigram), "second")
-        .select("key", _joint_count(), *map(gain, _MODELS))
+        pairs.join(by_word("first", "spared"), "first")
+        .join(by_word("second", "chance"), "second")
+        .select("first", "second", _joint_count(), *map(gain, _MODELS))
+    )
+
+
+def _against_unknown(
+    terms: DataFrame, pair_gains: DataFrame
+) -> tuple[np.ndarray, np.ndarray, DataFrame]:
+    """The log probability of unknown words per text and per token, and every key's gain over it.
+
+    A word's gain covers both its own chance and its being the context of the next word, and its
+    pair with the end of a text takes the latter back. Keys that are looked up only after the join
+    with the vocabulary have no ``count``, as tasks have no use for them.
+    """
+    word, first, second = map(F.col, ("word", "first", "second"))
+    wanted = ((UNKNOWN, "chance"), (UNKNOWN, "backoff"), (EDGE, "backoff"))
+    chance, backoff, start = _sums(
+        terms.where(word.isin(UNKNOWN, EDGE)),
+        *(F.when(word == number, F.col(f"{term}_{m}")) for number, term in wanted for m in _MODELS),
+    ).reshape(len(wanted), -1)
+    to_unknown = pair_gains.where(second == UNKNOWN).select(first.alias("word"), *_MODELS)
+    repeated = _sums(to_unknown.where(word == UNKNOWN), *_MODELS)
+    per_token = np.log(chance) + backoff + repeated
+
+    def over(rows: DataFrame, key: Column, count: Column, term: str, base: np.ndarray) -> DataFrame:
+        gains = ((F.expr(term.format(m)) - b).alias(m) for m, b in zip(_MODELS, base.tolist()))
+        return rows.select(key.alias("key"), count.cast("bigint").alias("count"), *gains)
+
+    known, count = terms.where("key IS NOT NULL"), F.col("count")
+    before_unknown = terms.select("word").join(to_unknown, "word", "left").fillna(0)
+    both_known = F.when(first != UNKNOWN, count).alias("count")
+    parts = (
+        over(known, F.col("key"), count, "ln(chance_{0}) + backoff_{0}", per_token),
+        over(known, _pair_key(word, F.lit(EDGE)), count - F.col("starts"), "-backoff_{}", -backoff),
+        over(before_unknown, _pair_key(word, F.lit(UNKNOWN)), F.lit(None), "{}", repeated),
+        pair_gains.where(second != UNKNOWN).select(
+            _pair_key(first, second).alias("key"), both_known, *_MODELS
+        ),
     )
+    gains = reduce(DataFrame.unionByName, parts).where("target != 0 OR background != 0")
+    return start - backoff, per_token, gains

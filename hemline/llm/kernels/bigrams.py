@@ -1,8 +1,8 @@
-"""Counting words and pairs of word classes, and adding up what two bigram models charge for them.
+"""Counting words and pairs of words, and adding up what two bigram models charge for them.
 
-A word is known by a negative 64-bit hash. Each frequent word is a class of its own, numbered by its
-place among them. The next class holds all other words, and the last is the start of a text. A pair
-is ``first * n_classes + second``, which is never negative, so words and pairs can share one table.
+A word's key is a negative 64-bit hash. That is also its id, unless the word is frequent and so has
+a small number. A pair's key mixes two ids and is never negative, so words and pairs can share one
+table. The key of two numbered words holds both numbers whole.
 """
 
 from __future__ import annotations
@@ -19,21 +19,24 @@ import xxhash
 
 from hemline.llm.kernels.arrays import offsets_of, slices, utf8_bytes
 
-_N_SPECIAL_CLASSES = 2
+# The ids of the unknown word, of either end of a text, and of the first frequent word.
+UNKNOWN, EDGE, FIRST_NUMBER = range(3)
+# Odd, so that the key of a word followed by itself keeps all of the hash's variety.
+NUMBER_BITS = 29
+
 _SIGN_BIT = np.iinfo(np.int64).min
 
 
 class LossTables(NamedTuple):
     """What a task needs of both models. Each table has a row for the target and the background.
 
-    A token's log probability is the ``log_backoff`` of the class before it, plus the
-    ``log_unigram`` of its own, plus the gain of that pair, plus its word's gain over an unknown
-    word if it is rare. Only the gains of ``common_keys`` are here.
+    A text of unknown words has the log probability ``per_text``, plus ``per_token`` for each. Any
+    other text adds the gains of its words and pairs. Only those of ``common_keys`` are here.
     """
 
     frequent_words: pd.Index
-    log_unigram: np.ndarray
-    log_backoff: np.ndarray
+    per_text: np.ndarray
+    per_token: np.ndarray
     common_keys: pd.Index
     common_gains: np.ndarray
 
@@ -43,9 +46,16 @@ def word_keys(texts: pa.Array) -> np.ndarray:
     return _words(texts)[0]
 
 
-def pair_keys(frequent_words: pd.Index, texts: pa.Array) -> np.ndarray:
-    """The pair that ends at every word of the texts."""
-    return _pairs(frequent_words, *_words(texts))
+def frequent_pair_keys(frequent_words: pd.Index, texts: pa.Array) -> np.ndarray:
+    """The key of every pair of the texts that has no rare word."""
+    before, word, _ = _ids(frequent_words, *_words(texts))
+    return _pair_keys(before, word)[(before >= 0) & (word >= 0)]
+
+
+def rare_uses(frequent_words: pd.Index, texts: pa.Array) -> pa.Array:
+    """For each text, every ``word`` that is not frequent, with the ids ``before`` and ``after``."""
+    words, owners = _words(texts)
+    return _rare_uses(_ids(frequent_words, words, owners), owners, len(texts))
 
 
 def count_keys(
@@ -59,27 +69,28 @@ def count_keys(
 
 
 def partial_losses(tables: LossTables, texts: pa.Array) -> pa.Array:
-    """Each text's tokens, both losses, and the ``rare_keys`` whose gains are still due."""
+    """Each text's tokens, both losses, and the ``rare_keys`` and ``rare_uses`` still to look up."""
     per_text = partial(np.bincount, minlength=len(texts))
     words, owners = _words(texts)
-    pairs = _pairs(tables.frequent_words, words, owners)
-    first, second = np.divmod(pairs, len(tables.frequent_words) + _N_SPECIAL_CLASSES)
-    log_chances = tables.log_backoff[:, first] + tables.log_unigram[:, second]
-    may_gain = np.column_stack([np.ones(len(pairs), bool), second == len(tables.frequent_words)])
-    keys, key_owners = np.column_stack([pairs, words])[may_gain], owners[may_gain.nonzero()[0]]
+    before, word, after = ids = _ids(tables.frequent_words, words, owners)
+    may_gain = np.column_stack([np.ones((len(words), 2), bool), after == EDGE])
+    keys = np.column_stack([words, _pair_keys(before, word), _pair_keys(word, after)])[may_gain]
+    key_owners = np.repeat(owners, may_gain.sum(axis=1))
     found = tables.common_keys.get_indexer(keys)
-    is_due = found < 0
+    is_due, n_tokens = found < 0, per_text(owners)
+    as_unknown = np.outer(tables.per_text, n_tokens > 0) + np.outer(tables.per_token, n_tokens)
     losses = (
-        -per_text(owners, chances) - per_text(key_owners[~is_due], gains[found[~is_due]])
-        for chances, gains in zip(log_chances, tables.common_gains)
+        -chances - per_text(key_owners[~is_due], gains[found[~is_due]])
+        for chances, gains in zip(as_unknown, tables.common_gains)
     )
     return pa.StructArray.from_arrays(
         [
-            per_text(owners),
-            *(loss.astype(np.float64) for loss in losses),
+            n_tokens,
+            *losses,
             pa.ListArray.from_arrays(offsets_of(per_text(key_owners[is_due])), keys[is_due]),
+            _rare_uses(ids, owners, len(texts)),
         ],
-        ["n_tokens", "target", "background", "rare_keys"],
+        ["n_tokens", "target", "background", "rare_keys", "rare_uses"],
     )
 
 
@@ -94,9 +105,23 @@ def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return hashes[numbered.indices.to_numpy()], owners
 
 
-def _pairs(frequent_words: pd.Index, words: np.ndarray, owners: np.ndarray) -> np.ndarray:
-    rare, start = len(frequent_words), len(frequent_words) + 1
+def _ids(frequent_words: pd.Index, words: np.ndarray, owners: np.ndarray) -> np.ndarray:
+    """Three rows: the id before each word, its own, and the one after it."""
     places = frequent_words.get_indexer(words)
-    second = np.where(places < 0, rare, places)
-    first = np.where(np.diff(owners, prepend=-1) > 0, start, np.roll(second, 1))
-    return first * (len(frequent_words) + _N_SPECIAL_CLASSES) + second
+    own = np.where(places < 0, words, places + FIRST_NUMBER)
+    is_first = np.diff(owners, prepend=-1) > 0
+    before = np.where(is_first, EDGE, np.roll(own, 1))
+    return np.stack([before, own, np.roll(np.where(is_first, EDGE, own), -1)])
+
+
+def _pair_keys(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    bits = first.view(np.uint64)
+    rotated = (bits << NUMBER_BITS) | (bits >> (64 - NUMBER_BITS))
+    return (rotated.view(np.int64) ^ second) & ~_SIGN_BIT
+
+
+def _rare_uses(ids: np.ndarray, owners: np.ndarray, n_texts: int) -> pa.Array:
+    is_rare = ids[1] < 0
+    uses = pa.StructArray.from_arrays([row[is_rare] for row in ids], ["before", "word", "after"])
+    lengths = np.bincount(owners[is_rare], minlength=n_texts)
+    return pa.ListArray.from_arrays(offsets_of(lengths), uses)

@@ -48,23 +48,8 @@ def test_losses_follow_the_definition_wherever_the_gains_are_kept(spark, discoun
     assert scores[3].loss_difference < 0 < scores[5].loss_difference
 
 
-def plain_loss_within_class(text: str, corpus: list, frequent: set[str], rare: set[str]) -> float:
-    """The mean loss of choosing a text's words within the class of rare and unknown ones."""
-
-    def members(text: str | None) -> list:
-        words = plain.words((text or "").lower())
-        return [word if word in rare else 0 for word in words if word not in frequent]
-
-    seen = Counter(word for text in corpus for word in members(text))
-    total = seen.total() + 0.5 * (len(rare) + 1)
-    losses = (-math.log((seen[word] + 0.5) / total) for word in members(text))
-    return sum(losses) / max(len(plain.words(text)), 1)
-
-
-@pytest.mark.parametrize(
-    ("own_class_share", "frequent"), [(0.15, {"the", "cat", "sat", "now"}), (1, set())]
-)
-def test_rare_words_share_a_class_but_keep_their_own_chances(spark, own_class_share, frequent):
+@pytest.mark.parametrize("own_class_share", [0.15, 1])
+def test_rare_words_keep_their_own_chances_and_pairs(spark, own_class_share):
     models = MatchedModels.fit(
         documents(spark, enumerate(TARGET)),
         documents(spark, enumerate(BACKGROUND)),
@@ -72,14 +57,31 @@ def test_rare_words_share_a_class_but_keep_their_own_chances(spark, own_class_sh
     )
     texts = [*BACKGROUND, "never seen cat now the", "mat", "buy"]
     scores = sorted(models.score(documents(spark, enumerate(texts))).collect())
-    rare = {"the", "cat", "sat", "mat", "buy", "now"} - frequent
+    vocabulary = {"the", "cat", "sat", "mat", "buy", "now"}
     for score, text in zip(scores, texts, strict=True):
         for loss, corpus in ((score.target_loss, TARGET), (score.background_loss, BACKGROUND)):
-            within = plain_loss_within_class(text, corpus, frequent, rare)
-            assert loss == pytest.approx(plain_loss(text, corpus, frequent, 1) + within)
+            assert loss == pytest.approx(plain_loss(text, corpus, vocabulary, 1))
     assert scores[-2].loss_difference < scores[-1].loss_difference
 
 
+@pytest.mark.parametrize("share", [0.15, 1])
+def test_the_order_of_rare_and_unknown_words_counts(spark, share):
+    target = [f"the silk scarf a{n} b{n} the c{n} wool" for n in range(3)]
+    background = [*target, *(f"d{n} the wool coat the silk e{n}" for n in range(4))]
+    models = MatchedModels.fit(
+        documents(spark, enumerate(target)),
+        documents(spark, enumerate(background)),
+        BigramSettings(own_class_share=share, common_share=share),
+    )
+    texts = ["silk scarf", "scarf silk", "scarf x y z wool coat", "x", "", *background]
+    scores = sorted(models.score(documents(spark, enumerate(texts))).collect())
+    vocabulary = {"the", "silk", "scarf", "wool", "coat"}
+    for score, text in zip(scores, texts, strict=True):
+        losses = tuple(plain_loss(text, corpus, vocabulary, 1) for corpus in (target, background))
+        assert (score.target_loss, score.background_loss) == pytest.approx(losses)
+    assert scores[0].target_loss < scores[1].target_loss
+
+
 def test_the_vocabulary_grows_with_the_corpus_while_tasks_hold_no_more(spark):
     settings = BigramSettings(own_class_share=0.1, common_share=0.1)
     for n_words in (100, 1_000):
