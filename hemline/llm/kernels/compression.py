@@ -10,7 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
 
-from hemline.llm.kernels.arrays import rows_of, utf8_bytes
+from hemline.llm.kernels.arrays import offsets_of, rows_of, utf8_bytes
 
 # With two spaces on either side, a whole stem is long enough to match and a part of one is not.
 SEPARATOR = "  "
@@ -37,7 +37,24 @@ def words(texts: pa.Array) -> pa.ListArray:
     return pc.ascii_split_whitespace(spaced)
 
 
-def window_savings(dictionaries: Dictionaries, texts: pa.Array) -> pa.Array:
+def stems(whole_words: Sequence[str], word_lists: pa.Array) -> pa.ListArray:
+    """The first letters of each word, but for each of ``whole_words`` a stem that is its alone.
+
+    Spelled out, such a word would still match the stem it starts with. So it is written as its
+    place in ``whole_words``, in capitals, which no lower-cased word has.
+    """
+    values = word_lists.flatten()
+    digits = np.arange(len(whole_words))[:, None] // 26 ** np.arange(STEM_LETTERS) % 26
+    codes = (digits + ord("A")).astype(np.uint8).view(f"S{STEM_LETTERS}").ravel()
+    places = pc.index_in(values, pa.array(whole_words, values.type))
+    own = pa.array(codes).cast(values.type).take(places)
+    stemmed = pc.coalesce(own, pc.utf8_slice_codeunits(values, 0, STEM_LETTERS))
+    return pa.ListArray.from_arrays(offsets_of(word_lists.value_lengths().to_numpy()), stemmed)
+
+
+def window_savings(
+    dictionaries: Dictionaries, whole_words: Sequence[str], texts: pa.Array
+) -> pa.Array:
     """For each window of each text, the bytes that the toxic dictionary saves over the other."""
     ordinary, toxic = (_compressor(content).compress for content in dictionaries)
     edge = SEPARATOR.encode()
@@ -48,9 +65,7 @@ def window_savings(dictionaries: Dictionaries, texts: pa.Array) -> pa.Array:
         saved = [len(ordinary(window)) - len(toxic(window)) for window in windows]
         return np.clip(saved, -MAX_SAVING, MAX_SAVING).astype(np.int8)
 
-    whole = words(texts)
-    stems = pc.utf8_slice_codeunits(whole.values, 0, STEM_LETTERS)
-    joined = utf8_bytes(pc.binary_join(pa.ListArray.from_arrays(whole.offsets, stems), SEPARATOR))
+    joined = utf8_bytes(pc.binary_join(stems(whole_words, words(texts)), SEPARATOR))
     return pa.array([savings(edge + text + edge) for text in joined], pa.list_(pa.int8()))
 
 
@@ -67,10 +82,13 @@ def strongest_stretch(weights: Sequence[float], savings: pa.Array) -> pa.Array:
 
 
 def strongest_stretch_of_texts(
-    dictionaries: Dictionaries, weights: Sequence[float], texts: pa.Array
+    dictionaries: Dictionaries,
+    whole_words: Sequence[str],
+    weights: Sequence[float],
+    texts: pa.Array,
 ) -> pa.Array:
     """Both steps at once, which takes one Python worker for a task instead of two."""
-    return strongest_stretch(weights, window_savings(dictionaries, texts))
+    return strongest_stretch(weights, window_savings(dictionaries, whole_words, texts))
 
 
 def _compressor(content: bytes) -> zstandard.ZstdCompressor:

@@ -2,7 +2,7 @@
 
 Toxic documents consist mostly of ordinary words, so dictionaries trained on whole documents differ
 mainly by chance. Each is therefore trained on its class's documents cut down to the word stems that
-are typical of the class.
+are typical of the class. A word that the labels set apart from the others of its stem stays whole.
 
 A text is scored in overlapping windows. The bytes that the toxic dictionary saves on a window count
 for or against toxicity by how often labelled windows of each class save that many. The stretch of
@@ -12,6 +12,7 @@ windows with the most evidence decides, against a threshold that grows with the
 from __future__ import annotations
 
 import json
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -26,12 +27,14 @@ from hemline.llm.kernels.compression import (
     SEPARATOR,
     STEM_LETTERS,
     Dictionaries,
+    stems,
     strongest_stretch,
     strongest_stretch_of_texts,
     window_savings,
     words,
 )
 from hemline.llm.labels import draw_labels, drawn_texts, usable_labels
+from hemline.operators.skew import broadcast_if_small
 from hemline.sources.storage import materialise, publish_text, read_text
 
 THRESHOLD = 0.5
@@ -51,6 +54,7 @@ class ToxicitySettings:
     They see at most ``documents_per_class`` labelled documents of each class, and of those at most
     ``max_training_stems`` stems. Calibration uses all labels. A stem is typical of a class if it is
     ``min_ratio`` times as common there as in the other, with a G statistic of ``min_evidence``.
+    The same evidence, from all labels, keeps a word whole that leans otherwise than its stem.
     """
 
     documents_per_class: int = 8_000
@@ -67,6 +71,7 @@ class ToxicityModel:
     dictionaries: Dictionaries
     window_weights: tuple[float, ...]
     coefficients: tuple[float, ...]
+    whole_words: tuple[str, ...] = ()
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the model to a new JSON file."""
@@ -78,7 +83,8 @@ class ToxicityModel:
         """Read what ``save`` wrote."""
         saved = json.loads(read_text(spark, path))
         dictionaries = Dictionaries(*map(bytes.fromhex, saved["dictionaries"]))
-        return cls(dictionaries, tuple(saved["window_weights"]), tuple(saved["coefficients"]))
+        weights, coefficients = tuple(saved["window_weights"]), tuple(saved["coefficients"])
+        return cls(dictionaries, weights, coefficients, tuple(saved.get("whole_words", ())))
 
     def score(self, documents: DataFrame) -> DataFrame:
         """``doc_id`` and ``score``, the chance from 0 to 1 that the text is toxic.
@@ -94,7 +100,9 @@ class ToxicityModel:
         return scored.where(F.col("score") < threshold).select("row.*")
 
     def _scored(self, documents: DataFrame, carried: Column) -> DataFrame:
-        kernel = partial(strongest_stretch_of_texts, self.dictionaries, self.window_weights)
+        kernel = partial(
+            strongest_stretch_of_texts, self.dictionaries, self.whole_words, self.window_weights
+        )
         stretch = by_kernel(whole_text(), kernel, _STRETCH).alias("stretch")
         return _with_score(documents.select(carried, stretch), self.coefficients)
 
@@ -116,17 +124,47 @@ def fit_toxicity(
     labels, every text scores below the threshold.
     """
     labels = materialise(usable_labels(labels), "labels")
-    dictionaries = train_dictionaries(documents, labels, settings)
-    savings = by_kernel(whole_text(), partial(window_savings, dictionaries), "array<tinyint>")
+    whole_words = words_to_keep_whole(documents, labels, settings)
+    dictionaries = train_dictionaries(documents, labels, settings, whole_words)
+    kernel = partial(window_savings, dictionaries, whole_words)
+    savings = by_kernel(whole_text(), kernel, "array<tinyint>")
     measured = materialise(documents.select("doc_id", savings.alias("savings")), "savings")
     labelled = materialise(measured.join(labels, "doc_id").drop("doc_id"), "labelled-savings")
     weights = _window_weights(labelled)
-    model = ToxicityModel(dictionaries, weights, _coefficients(_with_stretch(labelled, weights)))
+    coefficients = _coefficients(_with_stretch(labelled, weights))
+    model = ToxicityModel(dictionaries, weights, coefficients, whole_words)
     return ToxicityFit(model, _with_score(_with_stretch(measured, weights), model.coefficients))
 
 
-def train_dictionaries(
+def words_to_keep_whole(
     documents: DataFrame, labels: DataFrame, settings: ToxicitySettings = ToxicitySettings()
+) -> tuple[str, ...]:
+    """The words that all labelled documents show to lean otherwise than the rest of their stem."""
+    texts = documents.select("doc_id", whole_text().alias("text"))
+    examples = _distinct_examples(texts.join(broadcast_if_small(labels), "doc_id"))
+    uses = examples.select("label", F.explode("words").alias("word"))
+    classes = ("ordinary", "toxic")
+    by_class = (F.count_if(F.col("label") == n).alias(name) for n, name in enumerate(classes))
+    stem = F.substring("word", 1, STEM_LETTERS)
+    counts = materialise(uses.groupBy("word").agg(*by_class).withColumn("stem", stem), "words")
+    shares = _class_shares(*(n or 0 for n in counts.agg(*map(F.sum, classes)).first()))
+    by_stem = counts.groupBy("stem").agg(*(F.sum(name).alias(f"stem_{name}") for name in classes))
+
+    own, pooled = ([F.col(prefix + name) for name in classes] for prefix in ("", "stem_"))
+    others = [n_pooled - n_own for n_pooled, n_own in zip(pooled, own)]
+    stem_shares = [n / sum(pooled) for n in pooled]
+    evidence = _g_statistic(own, stem_shares) + _g_statistic(others, stem_shares)
+    leaning, others_leaning = (_leaning(n, shares, settings.min_ratio) for n in (own, others))
+    is_apart = (evidence >= settings.min_evidence) & ~leaning.eqNullSafe(others_leaning)
+    apart = counts.join(by_stem, "stem").where(is_apart).select("word")
+    return tuple(sorted(word for (word,) in apart.collect()))
+
+
+def train_dictionaries(
+    documents: DataFrame,
+    labels: DataFrame,
+    settings: ToxicitySettings = ToxicitySettings(),
+    whole_words: Sequence[str] = (),
 ) -> Dictionaries:
     """One dictionary for each class, from the typical stems of a sample of its documents."""
     ordinary, toxic = (
@@ -134,9 +172,9 @@ def train_dictionaries(
         for label in (0, 1)
     )
     examples = _distinct_examples(drawn_texts(documents, ordinary.union(toxic)))
-    uses = examples.select("label", "example", F.explode("words").alias("word")).select(
-        "label", "example", F.substring("word", 1, STEM_LETTERS).alias("stem")
-    )
+    stemmed = by_kernel(F.col("words"), partial(stems, whole_words), "array<string>")
+    examples = materialise(examples.select("label", "example", stemmed.alias("stems")), "stemmed")
+    uses = examples.select("label", "example", F.explode("stems").alias("stem"))
     samples = (
         uses.join(_typical_stems(uses, settings), ["label", "stem"])
         .orderBy(F.xxhash64("example", "stem"))
@@ -173,21 +211,39 @@ def _typical_stems(uses: DataFrame, settings: ToxicitySettings) -> DataFrame:
     so that both dictionaries are of a size and chance matches favour neither.
     """
     totals = dict(uses.groupBy("label").count().collect())
-    toxic_share = (totals.get(1, 0) + 1) / (sum(totals.values()) + 2)
+    shares = _class_shares(totals.get(0, 0), totals.get(1, 0))
     counts = uses.groupBy("stem").agg(F.count("*").alias("n"), F.sum("label").alias("n_toxic"))
     observed = (F.col("n") - F.col("n_toxic"), F.col("n_toxic"))
-    lifts = [n / (F.col("n") * share) for n, share in zip(observed, (1 - toxic_share, toxic_share))]
-    g_statistic = 2 * sum(F.coalesce(n * F.log(lift), F.lit(0)) for n, lift in zip(observed, lifts))
-    is_marked = F.greatest(*lifts) >= settings.min_ratio * F.least(*lifts)
-    label = (lifts[1] > lifts[0]).cast("int").alias("label")
-    leanings = materialise(
-        counts.where(is_marked).select(label, "stem", g_statistic.alias("evidence")), "stems"
-    )
+    label = _leaning(observed, shares, settings.min_ratio).alias("label")
+    judged = counts.select(label, "stem", _g_statistic(observed, shares).alias("evidence"))
+    leanings = materialise(judged.where("label IS NOT NULL"), "stems")
     proven = leanings.where(F.col("evidence") >= settings.min_evidence)
     ordinary = leanings.where("label = 0").orderBy(F.desc("evidence"), "stem")
     return proven.union(ordinary.limit(proven.where("label = 1").count())).distinct()
 
 
+def _class_shares(n_ordinary: int, n_toxic: int) -> tuple[float, float]:
+    toxic_share = (n_toxic + 1) / (n_ordinary + n_toxic + 2)
+    return 1 - toxic_share, toxic_share
+
+
+def _lifts(observed: Sequence[Column], shares: Sequence[Column | float]) -> list[Column]:
+    return [F.try_divide(n, sum(observed) * share) for n, share in zip(observed, shares)]
+
+
+def _g_statistic(observed: Sequence[Column], shares: Sequence[Column | float]) -> Column:
+    """The evidence that the counts of the two classes do not follow these shares."""
+    lifts = _lifts(observed, shares)
+    return 2 * sum(F.coalesce(n * F.log(lift), F.lit(0)) for n, lift in zip(observed, lifts))
+
+
+def _leaning(observed: Sequence[Column], shares: Sequence[float], min_ratio: float) -> Column:
+    """The label of the class that is ``min_ratio`` times as common for its share, if either is."""
+    lifts = _lifts(observed, shares)
+    is_marked = F.greatest(*lifts) >= min_ratio * F.least(*lifts)
+    return F.when(is_marked, (lifts[1] > lifts[0]).cast("int"))
+
+
 def _train(samples: list[bytes], size: int) -> bytes:
     """A trained dictionary. The trainer refuses a handful of samples, which then serve as one."""
     try:

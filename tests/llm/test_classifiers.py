@@ -69,6 +69,21 @@ def test_each_dictionary_holds_what_is_typical_of_its_class(toxicity):
     assert b" thank " in ordinary and b" grubw " not in ordinary
 
 
+@pytest.mark.parametrize(("harmless", "every"), [("grubwood", 1), ("grubwood", 11), ("grubw", 11)])
+def test_words_that_start_alike_are_told_apart(spark, tmp_path, harmless, every):
+    # An insult and harmless words with its first five letters, all made up for the test.
+    def text(n: int) -> str:
+        extra = "grubworm" if is_marked(n) else harmless if n % every == 0 else ""
+        return " ".join(f"{prose(3 * n + part, 20)} {extra}" for part in range(3))
+
+    texts = documents(spark, [(n, text(n)) for n in range(N_DOCUMENTS)])
+    fit = fit_toxicity(texts, labels(spark, [(n, int(is_marked(n))) for n in range(N_LABELLED)]))
+    scores = by_key(fit.scores, "doc_id", "score")
+    assert all((scores[n] >= 0.5) == is_marked(n) for n in range(N_LABELLED, N_DOCUMENTS))
+    fit.model.save(spark, f"{tmp_path}/model.json")
+    assert_same_rows(ToxicityModel.load(spark, f"{tmp_path}/model.json").score(texts), fit.scores)
+
+
 def test_a_toxic_passage_at_the_end_of_a_long_text_counts(spark, toxicity):
     long_text = prose(1, 20_000)
     tirade = " ".join(map(comment, range(0, 80, 4)))
