@@ -61,9 +61,10 @@ class FactorModel:
         else:
             parts = svd.decompose(matrix, settings)
             customers, products = parts.customers, parts.products
-        bought = baskets(pairs).withColumnRenamed("bought", "excluded")
+        if "bought" not in customers.columns:
+            customers = customers.join(baskets(pairs), "customer_id")
         return cls(
-            materialise(customers.join(bought, "customer_id"), "customer-vectors"),
+            materialise(customers.withColumnRenamed("bought", "excluded"), "customer-vectors"),
             materialise(products, "product-vectors"),
         )
 
@@ -90,6 +91,16 @@ class FactorModel:
         seekers = demand.join(self.customers, "customer_id")
         return best_matches(seekers, self.products, "call", "product_id", demand)
 
+    def best_in_season(
+        self, calls: DataFrame, depth: Column, length: Column, catalog: DataFrame
+    ) -> DataFrame:
+        """``best``, cut inside the tasks to the first ``length`` of each call's wanted seasons."""
+        demand = calls.withColumns({"depth": depth, "length": length, "wanted": F.col("seasons")})
+        groups = catalog.select("product_id", F.col("season").cast("string").alias("group"))
+        offers = self.products.join(groups, "product_id", "left")
+        seekers = demand.join(self.customers, "customer_id")
+        return best_matches(seekers, offers, "call", "product_id", demand)
+
     def top_lists(self, size: int = DEFAULT_SIZE) -> DataFrame:
         """Every customer's ``size`` best products."""
         seekers = self.customers.withColumn("depth", F.lit(size))
@@ -163,6 +174,8 @@ def shortlist(
         return scorer.best(calls, length)
     any_season = F.size("seasons") == 0
     depth = F.when(any_season, length).otherwise(length * settings.season_overfetch)
+    if isinstance(scorer, FactorModel) and _lists_each_once(catalog):
+        return scorer.best_in_season(calls, depth, length, catalog)
     return (
         scorer.best(calls, depth)
         .join(broadcast_if_small(catalog.select("product_id", "season")), "product_id", "left")
@@ -173,14 +186,18 @@ def shortlist(
     )
 
 
+def _lists_each_once(catalog: DataFrame) -> bool:
+    return catalog.groupBy("product_id").count().where("count > 1").isEmpty()
+
+
 def with_details(lists: DataFrame, catalog: DataFrame | None) -> DataFrame:
     """Add the catalog's name, category, price, season and margin, as far as it has them."""
     if catalog is None:
         return lists
     products = CATALOG.requiring("product_id").conform(catalog)
     details = [name for name in DETAIL_COLUMNS if name in products.columns]
-    described = lists.join(products.select("product_id", *details), "product_id", "left")
-    return described.select(*lists.columns, *details)
+    lookup = broadcast_if_small(products.select("product_id", *details))
+    return lists.join(lookup, "product_id", "left").select(*lists.columns, *details)
 
 
 def recommend(

@@ -71,6 +71,18 @@ def first_eligible(matches: pa.Table, offers: pa.Table, length: int) -> pa.Table
     return kept.filter(rank <= length)
 
 
+def _first_wanted(
+    seekers: pa.Table, groups: pa.DictionaryArray, rows: np.ndarray, offers: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Position and new rank of each row's first ``length`` offers that are of a wanted group."""
+    wants = np.pad(spread(seekers["wanted"], groups.dictionary) > 0, ((0, 0), (0, 1)))
+    wants[pc.list_value_length(seekers["wanted"]).to_numpy() == 0] = True
+    kept = np.flatnonzero(wants[rows, groups.indices.fill_null(-1).to_numpy()[offers]])
+    rank = _places(rows[kept]).astype(np.int32) + 1
+    listed = rank <= seekers["length"].to_numpy()[rows[kept]]
+    return kept[listed], rank[listed]
+
+
 def best_in_tile(seekers: pa.Table, offers: pa.Table, result: pa.Schema, digits: int) -> pa.Table:
     """Each seeker's best offers, as ``matching.best_matches`` describes them.
 
@@ -99,6 +111,10 @@ def best_in_tile(seekers: pa.Table, offers: pa.Table, result: pa.Schema, digits:
     _, first, kinds = np.unique(looks, axis=0, return_index=True, return_inverse=True)
     offered, offer_tags = offered[first].T, offer_tags[first].T
 
+    groups = None
+    if "group" in offers.column_names:
+        groups = offers["group"].combine_chunks().dictionary_encode()
+
     barred = np.empty(0, int)
     if "excluded" in seekers.column_names:
         excluding, excluded = entries_of(seekers["excluded"])
@@ -117,6 +133,9 @@ def best_in_tile(seekers: pa.Table, offers: pa.Table, result: pa.Schema, digits:
         rows, columns, values, rank = _best_offers(
             scores, kinds, barred[low:high] - start * len(ids), depth, digits
         )
+        if groups is not None:
+            kept, rank = _first_wanted(some, groups, rows, columns)
+            rows, columns, values = rows[kept], columns[kept], values[kept]
         best = [*some.select(carried).take(rows).columns, ids.take(columns), values, rank]
         parts.append(pa.table(best, schema=result))
     return pa.concat_tables(parts)

@@ -1,14 +1,16 @@
 """Exact top-k by dot product between two tables of vectors, without listing all their pairs.
 
 Both tables are cut into blocks of bounded size. A task multiplies one block of seekers with one
-block of offers and emits only each seeker's best few. Either table may be arbitrarily large:
-no vector is broadcast or collected.
+block of offers and emits only each seeker's best few. Either table may be arbitrarily large.
+Offers that make up a single block are broadcast, so that the seekers need not be shuffled.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
@@ -24,8 +26,9 @@ SCORE_DIGITS = 9
 _OFFERS_PER_BLOCK = 16_384
 _SEEKERS_PER_BLOCK = 100_000
 _RESULTS_PER_BLOCK = 1_000_000
+_RESULTS_PER_BATCH = 20_000
 _SEEKERS_WORTH_A_TASK = 1_000
-_MATCHING_COLUMNS = ("vector", "features", "depth", "excluded", "tags")
+_MATCHING_COLUMNS = ("vector", "features", "depth", "excluded", "tags", "wanted", "length")
 
 
 def best_matches(
@@ -45,13 +48,17 @@ def best_matches(
 
     The result has the seekers' other columns, the offer id, ``score`` and ``rank``. Scores are
     rounded to nine decimals before they are compared, and ties go to the lower offer id. With
-    ``keep_eligible``, each list is then cut to that many of its offers that are ``eligible``.
+    ``keep_eligible``, each list is then cut to that many of its offers that are ``eligible``. If the
+    offers have a ``group``, it is cut to the seeker's own ``length`` of those whose group is in its
+    ``wanted`` list; an empty one wants all.
 
     Blocks are sized by a first pass over the seekers. If they are costly to compute, pass a
-    cheaper ``demand`` for that: a table with the id and ``depth`` of at least the same seekers.
+    cheaper ``demand`` for that: a table with the id and ``depth`` of at least the same seekers,
+    and with their ``wanted`` and ``length`` if they have those.
     """
     seekers = seekers.where("depth > 0")
-    demand = (seekers if demand is None else demand).select(seeker_id, "depth").where("depth > 0")
+    terms = ("depth", "wanted", "length") if "group" in offers.columns else ("depth",)
+    demand = (seekers if demand is None else demand).select(seeker_id, *terms).where("depth > 0")
     n_offers = offers.count()
     depth = F.least("depth", F.lit(n_offers))
     n_seekers, n_results, deepest = demand.agg(F.count("*"), F.sum(depth), F.max(depth)).first()
@@ -69,21 +76,47 @@ def best_matches(
             return found
         return first_eligible(found, some_offers, keep_eligible)
 
+    if columns == 1:
+        return _in_place(seekers, offers, match, result)
+
     rows = _seeker_blocks(n_seekers, n_results, spark.sparkContext.defaultParallelism / columns)
-    grid = (rows, columns)
+    grid, ungrouped = (rows, columns), offers.drop("group")
     seeker_tiles = _tiled(seekers, grid, _own_block(seeker_id, rows), _every_block(columns))
-    offer_tiles = _tiled(offers, grid, _every_block(rows), _own_block(offer_id, columns))
+    offer_tiles = _tiled(ungrouped, grid, _every_block(rows), _own_block(offer_id, columns))
     matches = seeker_tiles.cogroup(offer_tiles).applyInArrow(match, result)
-    if columns == 1:
-        return matches
     best = top_per_group(matches, [seeker_id], [F.desc("score"), offer_id], deepest)
     best = best.join(demand, seeker_id).where("rank <= depth")
+    if "group" in offers.columns:
+        grouped = best.join(broadcast_if_small(offers.select(offer_id, "group")), offer_id)
+        is_wanted = (F.size("wanted") == 0) | F.array_contains("wanted", F.col("group"))
+        best = top_per_group(grouped.where(is_wanted), [seeker_id], ["rank"], deepest)
+        best = best.where(F.col("rank") <= F.col("length"))
     if keep_eligible is not None:
         eligible = broadcast_if_small(offers.where("eligible").select(offer_id))
         best = top_per_group(best.join(eligible, offer_id), [seeker_id], ["rank"], keep_eligible)
     return best.select(*result.names)
 
 
+def _in_place(
+    seekers: DataFrame,
+    offers: DataFrame,
+    match: Callable[[pa.Table, pa.Table], pa.Table],
+    result: StructType,
+) -> DataFrame:
+    """Match the seekers where they are with one block of offers, in portions of bounded output."""
+    shared = seekers.sparkSession.sparkContext.broadcast(offers.toArrow())
+
+    def matched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            n_results = np.cumsum(np.minimum(batch["depth"].to_numpy(), len(shared.value)))
+            portions = np.unique_all(n_results // _RESULTS_PER_BLOCK)
+            for start, size in zip(portions.indices, portions.counts):
+                found = match(pa.table(batch.slice(start, size)), shared.value)
+                yield from found.combine_chunks().to_batches(_RESULTS_PER_BATCH)
+
+    return seekers.mapInArrow(matched, result)
+
+
 def _seeker_blocks(n_seekers: int, n_results: int, idle_cores: float) -> int:
     """Enough blocks to bound a task's input and output, and to keep the cores busy."""
     for_memory = max(n_seekers / _SEEKERS_PER_BLOCK, n_results / _RESULTS_PER_BLOCK)
