@@ -10,6 +10,10 @@ import pyarrow.compute as pc
 
 from hemline.operators.recommend.kernels.arrays import entries_of, to_lists, to_matrix
 
+# Rows are worked on in portions whose factors fit the processor's cache.
+_PORTION_ENTRIES = 1_024
+_PORTION_ROWS = 256
+
 
 def _purchases(baskets: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Customer row, product index and weight of every purchase in a batch of baskets."""
@@ -19,12 +23,15 @@ def _purchases(baskets: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndar
 
 def _groups_by_size(owners: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Yield owners that have equally many entries, with a matrix of those entries' positions."""
-    order = np.argsort(owners, kind="stable")
     sizes = np.bincount(owners)
+    order = np.argsort(owners.astype(np.min_scalar_type(len(sizes))), kind="stable")
     starts = np.cumsum(sizes) - sizes
     for size in np.unique(sizes[sizes > 0]):
         group = np.flatnonzero(sizes == size)
-        yield group, order[starts[group, None] + np.arange(size)]
+        at = order[starts[group, None] + np.arange(size)]
+        step = min(_PORTION_ROWS, max(1, _PORTION_ENTRIES // size))
+        for start in range(0, len(group), step):
+            yield group[start : start + step], at[start : start + step]
 
 
 def _sparse_product(
@@ -135,9 +142,9 @@ def _least_squares(
     solved = factors @ np.linalg.inv(gram)
     result = np.zeros((n_rows, len(gram)))
     for group, at in _groups_by_size(rows):
-        liked, weight = factors[columns[at]], weights[at][:, :, None]
+        liked, weight = factors.take(columns[at], axis=0), weights[at][:, :, None]
         if at.shape[1] < len(gram):
-            reach = solved[columns[at]].mT
+            reach = solved.take(columns[at], axis=0).mT
             system = np.eye(at.shape[1]) + weight * (liked @ reach)
             result[group] = (reach @ np.linalg.solve(system, 1 + weight))[:, :, 0]
         else:
@@ -157,6 +164,6 @@ def _add_equations(
     rank = factors.shape[1]
     triangle = np.flatnonzero(np.triu(np.ones((rank, rank))))
     for group, at in _groups_by_size(rows):
-        liked, weight = factors[columns[at]], weights[at][:, :, None]
+        liked, weight = factors.take(columns[at], axis=0), weights[at][:, :, None]
         outer = (liked.mT @ (weight * liked)).reshape(len(group), -1)
         sums[group] += np.hstack([outer.take(triangle, axis=1), ((1 + weight).mT @ liked)[:, 0]])
