@@ -43,9 +43,8 @@ def _by_broadcast(
         add_terms=partial(kernels.add_product_equations, penalty=penalty),
         finish=partial(kernels.solve_equations, shared=penalty * np.eye(rank)),
     )
-    factors = matrix.random_factors(rank, settings.seed)
-    for _ in range(settings.iterations):
-        factors = matrix.sum_by_product(factors, equations)
+    start = matrix.random_factors(rank, settings.seed)
+    factors = matrix.refine(start, equations, settings.iterations)
     customers = matrix.customer_vectors(factors, partial(kernels.solve_customers, penalty=penalty))
     return customers, matrix.product_vectors(factors)
 

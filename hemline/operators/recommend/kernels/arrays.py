@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -33,3 +35,30 @@ def spread(names: pa.Array, columns: pa.Array, values: pa.Array | None = None) -
     filling = 1.0 if values is None else pc.list_flatten(values).to_numpy()[known]
     matrix[rows[known], found[known]] = filling
     return matrix
+
+
+def packed(min_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Join batches until they have ``min_bytes``, and make each such ``block`` one binary value."""
+
+    def block(parts: list[pa.RecordBatch]) -> pa.RecordBatch:
+        sink = pa.BufferOutputStream()
+        with pa.ipc.new_stream(sink, parts[0].schema) as writer:
+            writer.write_table(pa.Table.from_batches(parts).combine_chunks())
+        return pa.record_batch({"block": [sink.getvalue().to_pybytes()]})
+
+    parts, size = [], 0
+    for batch in batches:
+        parts.append(batch)
+        size += batch.nbytes
+        if size >= min_bytes:
+            yield block(parts)
+            parts, size = [], 0
+    if parts:
+        yield block(parts)
+
+
+def unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of each block that ``packed`` made, as one batch."""
+    for batch in batches:
+        for block in batch["block"]:
+            yield from pa.ipc.open_stream(block.as_buffer())

@@ -13,7 +13,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 from typing import NamedTuple
 
 import numpy as np
@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from hemline.operators.history import aggregate
 from hemline.operators.recommend.interactions import PAIR, id_index
-from hemline.operators.recommend.kernels.arrays import to_lists, to_matrix
+from hemline.operators.recommend.kernels.arrays import packed, to_lists, to_matrix, unpacked
 from hemline.operators.skew import broadcast_if_small
 from hemline.sources.storage import materialise
 
@@ -36,6 +36,7 @@ _DEFAULT_PRODUCT_CELLS = 32_000_000
 _PAIRS_WORTH_A_TASK = 70_000
 _MAX_PAIRS_PER_TASK = 5_000_000
 _PRODUCTS_WORTH_A_TASK = 8
+_BLOCK_BYTES = 4 << 20
 
 
 class ProductSums(NamedTuple):
@@ -75,13 +76,15 @@ class PurchaseMatrix:
         """Whether ``width`` numbers per product are few enough to broadcast and to sum in tasks."""
         return self.n_products * width <= self._cell_limit
 
+    @property
+    def _busy_cores(self) -> int:
+        cores = self.pairs.sparkSession.sparkContext.defaultParallelism
+        return max(1, min(cores, math.ceil(self.n_pairs / _PAIRS_WORTH_A_TASK)))
+
     @cached_property
     def baskets(self) -> DataFrame:
         """One stored row per customer: the indices of their ``products``, and the ``weights``."""
-        cores = self.pairs.sparkSession.sparkContext.defaultParallelism
-        tasks = max(
-            min(cores, self.n_pairs / _PAIRS_WORTH_A_TASK), self.n_pairs / _MAX_PAIRS_PER_TASK, 1
-        )
+        tasks = max(self._busy_cores, self.n_pairs / _MAX_PAIRS_PER_TASK)
         indexed = self.pairs.join(broadcast_if_small(self.products), "product_id")
         items = {"items": F.sort_array(F.collect_list(F.struct("idx", "weight")))}
         rows = aggregate(
@@ -93,10 +96,35 @@ class PurchaseMatrix:
         """Compute ``sums`` in one pass over the baskets. Check both widths with ``fits_a_task``."""
         shared = self.pairs.sparkSession.sparkContext.broadcast(factors)
         try:
-            return _sum_baskets(self.baskets, shared, sums, self.n_products)
+            purchases = self.baskets.select("products", "weights")
+            return _sum_baskets(purchases, iter, shared, sums, self.n_products)
         finally:
             shared.destroy()
 
+    def refine(self, factors: np.ndarray, sums: ProductSums, passes: int) -> np.ndarray:
+        """Repeat ``sum_by_product``, with each result as the factors of the next pass.
+
+        Every task sends sums for all products. The baskets are therefore cached in one partition
+        per core, so that a pass shuffles the same amount however many customers there are.
+        """
+        blocks = (
+            self.baskets.repartition(self._busy_cores, "customer_id")
+            .sortWithinPartitions("customer_id")
+            .select("products", "weights")
+            .mapInArrow(partial(packed, _BLOCK_BYTES), "block binary")
+            .persist()
+        )
+        try:
+            for _ in range(passes):
+                shared = self.pairs.sparkSession.sparkContext.broadcast(factors)
+                try:
+                    factors = _sum_baskets(blocks, unpacked, shared, sums, self.n_products)
+                finally:
+                    shared.destroy()
+        finally:
+            blocks.unpersist()
+        return factors
+
     def random_vectors(self, width: int, seed: int) -> DataFrame:
         """The products with a ``vector`` of about unit length that depends only on id and seed."""
         scale = math.sqrt(3 / width) / 2.0**63
@@ -113,16 +141,22 @@ class PurchaseMatrix:
     def customer_vectors(
         self, factors: np.ndarray, embed: Callable[[pa.RecordBatch, np.ndarray], np.ndarray]
     ) -> DataFrame:
-        """Each customer's ``vector``, as ``embed(baskets, factors)`` computes it."""
-        shared = self.pairs.sparkSession.sparkContext.broadcast(factors)
+        """Each customer's ``vector`` by ``embed(baskets, factors)``, and what they ``bought``."""
+        ids = self.products.toArrow().sort_by("idx")["product_id"].combine_chunks()
+        shared = self.pairs.sparkSession.sparkContext.broadcast((factors, ids))
 
         def embedded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            product_factors, product_ids = shared.value
             for batch in batches:
-                vectors = to_lists(embed(batch, shared.value))
-                yield pa.record_batch({"customer_id": batch["customer_id"], "vector": vectors})
+                vectors, indices = to_lists(embed(batch, product_factors)), batch["products"]
+                bought = pa.ListArray.from_arrays(indices.offsets, product_ids.take(indices.values))
+                yield pa.record_batch(
+                    {"customer_id": batch["customer_id"], "vector": vectors, "bought": bought}
+                )
 
-        id_type = dict(self.pairs.dtypes)["customer_id"]
-        return self.baskets.mapInArrow(embedded, f"customer_id {id_type}, vector array<double>")
+        customer, product = (dict(self.pairs.dtypes)[name] for name in PAIR)
+        layout = f"customer_id {customer}, vector array<double>, bought array<{product}>"
+        return self.baskets.mapInArrow(embedded, layout)
 
     def product_vectors(self, factors: np.ndarray) -> DataFrame:
         """Each product's row of ``factors`` as its ``vector``."""
@@ -147,7 +181,11 @@ def vector_sum(vectors: Column) -> Column:
 
 
 def _sum_baskets(
-    baskets: DataFrame, factors: Broadcast, sums: ProductSums, n_products: int
+    baskets: DataFrame,
+    opened: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
+    factors: Broadcast,
+    sums: ProductSums,
+    n_products: int,
 ) -> np.ndarray:
     """Each task's sums are cut into shards, and each shard is finished by one task."""
     width, add_terms, finish = sums
@@ -159,7 +197,7 @@ def _sum_baskets(
 
     def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = np.zeros((n_products + 1, width))
-        for batch in batches:
+        for batch in opened(batches):
             add_terms(batch, factors.value, own)
         own[:-1] += own[-1]
         for shard, part in enumerate(np.array_split(own[:-1], shards)):
@@ -176,8 +214,7 @@ def _sum_baskets(
 
     layout = "shard int, numbers binary"
     rows = (
-        baskets.select("products", "weights")
-        .mapInArrow(partial_sums, layout)
+        baskets.mapInArrow(partial_sums, layout)
         .repartitionById(shards, "shard")
         .mapInArrow(finished, layout)
         .collect()

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from hemline.operators.recommend import collaborative
+from hemline.operators.recommend import als, collaborative, matrix
 from hemline.operators.recommend.calls import cohort_calls
 from hemline.operators.recommend.collaborative import FactorModel
 from hemline.operators.recommend.matching import best_matches
@@ -42,6 +43,27 @@ def catalog(pairs):
     return pairs.sparkSession.range(18).selectExpr(*columns)
 
 
+def test_more_file_parts_do_not_mean_more_sums_to_shuffle(pairs, monkeypatch):
+    senders, summed = [], matrix._sum_baskets
+
+    def recorded(baskets, *others):
+        senders.append(baskets.rdd.getNumPartitions())
+        return summed(baskets, *others)
+
+    monkeypatch.setattr(matrix, "_sum_baskets", recorded)
+    purchases = matrix.PurchaseMatrix.of(pairs)
+    als.factorise(purchases, SMALL)
+    assert purchases.baskets.rdd.getNumPartitions() > 1 and senders == [1, 1]
+
+
+def test_vectors_come_with_what_was_bought(pairs):
+    vectors = matrix.PurchaseMatrix.of(pairs).customer_vectors(
+        np.ones((20, 1)), lambda baskets, _: np.ones((len(baskets), 1))
+    )
+    bought = {row.customer_id: set(row.bought) for row in vectors.collect()}
+    assert bought == {n: {f"p{(3 * n + k) * 7 % 20}" for k in range(3)} for n in range(30)}
+
+
 def test_top_lists_do_not_shuffle_the_customers(model, capsys):
     assert "Exchange" not in plan_of(model.top_lists(), capsys)
 
