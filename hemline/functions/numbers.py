@@ -8,7 +8,7 @@ stays in primitive arithmetic and cannot overflow.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
 MONEY_DIGITS = 6
@@ -30,11 +30,16 @@ def money(amount: Column) -> Column:
     return rounded(amount, MONEY_DIGITS)
 
 
-def money_sum(amount: Column | str) -> Column:
+def within(total: Column, window: WindowSpec | None) -> Column:
+    """An aggregate over a window, or over its group if there is none."""
+    return total if window is None else total.over(window)
+
+
+def money_sum(amount: Column | str, window: WindowSpec | None = None) -> Column:
     """Aggregate: the sum to six decimals. Nulls add nothing and an empty sum is 0."""
     scaled = _column(amount) * _MILLIONTHS
     whole = F.rint(scaled)
-    total = F.sum(whole) + F.rint(F.sum(scaled - whole))
+    total = within(F.sum(whole), window) + F.rint(within(F.sum(scaled - whole), window))
     return F.coalesce(total / _MILLIONTHS, F.lit(0.0))
 
 

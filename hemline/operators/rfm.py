@@ -11,13 +11,13 @@ from collections.abc import Sequence
 from fractions import Fraction
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from hemline.functions import purchases
 from hemline.functions.columns import first_match, is_true
 from hemline.functions.dates import Moment, days, instant, whole_days
-from hemline.functions.numbers import money_sum, reported_mean, reported_sum, rounded, share
+from hemline.functions.numbers import money_sum, reported_mean, reported_sum, rounded, share, within
 from hemline.operators.history import (
     CustomerHistory,
     Totals,
@@ -64,15 +64,15 @@ def core_orders(lines: DataFrame, settings: RfmSettings = RfmSettings()) -> Data
     return core.select("customer_id", "order_date").dropna().distinct()
 
 
-def merged_rfm_totals() -> Totals:
+def merged_rfm_totals(window: WindowSpec | None = None) -> Totals:
     """The aggregates that combine ``rfm_totals`` of parts of a log that share no order."""
     return {
-        "has_core": F.bool_or("has_core"),
-        "last_core_at": F.max("last_core_at"),
-        "frequency": F.sum("frequency"),
-        "monetary": money_sum("monetary"),
-        "total_orders": F.sum("total_orders"),
-        "outlet_orders": F.sum("outlet_orders"),
+        "has_core": within(F.bool_or("has_core"), window),
+        "last_core_at": within(F.max("last_core_at"), window),
+        "frequency": within(F.sum("frequency"), window),
+        "monetary": money_sum("monetary", window),
+        "total_orders": within(F.sum("total_orders"), window),
+        "outlet_orders": within(F.sum("outlet_orders"), window),
     }
 
 

@@ -75,17 +75,20 @@ def _cumulative_scores(
 ) -> DataFrame:
     """RFM scores at each ``step`` of ``snapshots``, where a line counts from ``first_step`` on.
 
-    The log is aggregated once, by the step at which its lines appear. Only those partial totals
-    are repeated for the later steps, after the shuffle that brings a customer's together.
+    The log is aggregated once, by the step at which its lines appear. A customer's running totals
+    are then repeated up to their next such step, so no task holds a row per customer and snapshot.
     """
     seen = lines.withColumn("step", first_step).where("step IS NOT NULL")
     parts = aggregate(seen, ["customer_id", "step"], rfm.rfm_totals(lines, settings))
-    later_steps = F.explode(F.sequence("step", F.lit(len(snapshots) - 1)))
-    repeated = parts.repartition("customer_id").withColumn("step", later_steps)
-    totals = aggregate(repeated, ["customer_id", "step"], rfm.merged_rfm_totals())
+    in_order = Window.partitionBy("customer_id").orderBy("step")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    until = F.lead("step", default=len(snapshots)).over(in_order) - 1
+    running = parts.withColumns({**rfm.merged_rfm_totals(so_far), "until": until})
+    totals = running.withColumn("step", F.explode(F.sequence("step", "until"))).drop("until")
     dated = totals.withColumn("snapshot", F.array(*map(instant, snapshots))[F.col("step")])
     measures = materialise(rfm.with_measures(dated, F.col("snapshot"), settings), "snapshots")
-    return rfm.with_scores(measures, settings, by=["step"])
+    n_customers = measures.where(F.col("step") == len(snapshots) - 1).count()
+    return rfm.with_scores(measures, settings, by=["step"], n_customers=n_customers)
 
 
 def scores_as_of(
