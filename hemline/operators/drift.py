@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hemline.functions.numbers import rounded
 from hemline.operators.history import aggregate
 from hemline.operators.ltv_features import FEATURES, categories_of, category_features
 from hemline.operators.quantiles import keys_at, with_statistics
+from hemline.sources.storage import materialise
 
 _BINS = 10
 _DIGITS = 9
@@ -24,8 +25,8 @@ def feature_drift(baseline: DataFrame, current: DataFrame) -> DataFrame:
     The index compares the populations over the baseline's deciles. By custom, below 0.1 is stable
     and above 0.25 calls for a new model. The baseline is read several times, so store it first.
     """
-    categories = categories_of(baseline)
-    before, now = (_feature_values(table, categories) for table in (baseline, current))
+    columns = {name: F.col(name) for name in FEATURES} | category_features(categories_of(baseline))
+    before, now = (_feature_values(table, columns.values()) for table in (baseline, current))
     deciles = [f"(group_size * {k} + {_BINS - 1}) DIV {_BINS}" for k in range(1, _BINS)]
     cuts = keys_at(before, ["feature"], ["value"], deciles, baseline.count()).selectExpr(
         "feature", f"array({', '.join(f'keys[{at}].value' for at in deciles)}) AS cuts"
@@ -44,14 +45,16 @@ def feature_drift(baseline: DataFrame, current: DataFrame) -> DataFrame:
     )
     means = {f"{side}_mean": F.try_divide(F.sum(side), F.sum(f"n_{side}")) for side in sides}
     shifts = bins.withColumn("shift", (is_now - was) * F.log(is_now / was))
-    return aggregate(shifts, ["feature"], {**means, "psi": F.sum("shift")})
+    drift = aggregate(shifts, ["feature"], {**means, "psi": F.sum("shift")})
+    return drift.withColumn("feature", F.lit(list(columns))[F.col("feature")])
 
 
-def _feature_values(features: DataFrame, categories: Sequence[str]) -> DataFrame:
-    """One row for each customer and ``feature``, with its rounded ``value``."""
-    columns = {**{name: F.col(name) for name in FEATURES}, **category_features(categories)}
-    entries = (
-        F.struct(F.lit(name).alias("feature"), rounded(value, _DIGITS).alias("value"))
-        for name, value in columns.items()
-    )
-    return features.select(F.inline(F.array(*entries)))
+def _feature_values(features: DataFrame, columns: Iterable[Column]) -> DataFrame:
+    """One row for each customer and numbered ``feature``, with its rounded ``value``.
+
+    The values are computed once and stored, as finding the deciles takes several passes.
+    """
+    values = F.array(*(column.cast("double") for column in columns)).alias("values")
+    stored = materialise(features.select(values), "feature-values")
+    entries = stored.select(F.posexplode("values").alias("feature", "value"))
+    return entries.withColumn("value", rounded(F.col("value"), _DIGITS))

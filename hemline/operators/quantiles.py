@@ -2,7 +2,8 @@
 
 Spark's ``percentile`` gathers a group's distinct values in one task. Here a sample cuts each group
 into slices, an exact count tells which slices hold the wanted positions, and only those few are
-sorted. The sample decides how much work that is, never the result.
+sorted. The sample decides how much work that is, never the result. A key that many rows share gets
+a slice of its own, which needs no sorting.
 """
 
 from __future__ import annotations
@@ -71,7 +72,8 @@ def keys_at(
     if largest_group <= max_group_rows(rows):
         numbered = number_small_groups(rows, by, key)
     else:
-        numbered = _number_slices_at(_sliced(rows, by, key, largest_group), by, key, positions)
+        starts = _slice_starts(rows, by, key, largest_group)
+        numbered = _number_slices_at(rows, starts, by, key, positions)
     keys = F.map_from_entries(F.collect_list(F.struct("position", F.struct(*key))))
     return (
         numbered.where(f"position IN ({', '.join(positions)})")
@@ -80,24 +82,36 @@ def keys_at(
     )
 
 
-def _sliced(rows: DataFrame, by: Sequence[str], key: Sequence[str], largest: int) -> DataFrame:
-    """Add ``slice``, a number that never falls as the key rises, by bisecting sampled keys."""
+def _slice_starts(
+    rows: DataFrame, by: Sequence[str], key: Sequence[str], largest: int
+) -> DataFrame:
+    """Per group, evenly spaced keys of a sample as ``starts``."""
     sample = rows.sample(fraction=min(1.0, _SAMPLE_ROWS / largest), seed=0)
     sampled = sample.groupBy(*by).agg(F.sort_array(F.collect_list(F.struct(*key))).alias("keys"))
     evenly = f"transform(sequence(0, {_SLICES - 1}), n -> keys[int(n * size(keys) DIV {_SLICES})])"
-    starts = computed_lookup(sampled.selectExpr(*by, f"{evenly} AS starts"))
+    return computed_lookup(sampled.selectExpr(*by, f"{evenly} AS starts"))
+
+
+def _sliced(rows: DataFrame, starts: DataFrame, by: Sequence[str], key: Sequence[str]) -> DataFrame:
+    """Add ``slice``, which never falls as the key rises: 2n at the n-th start, and odd between."""
     sliced = rows.join(starts, list(by), "left")
     sliced = sliced.withColumns({"key": F.struct(*key), "slice": F.lit(0)})
     for step in (2**power for power in reversed(range(_HALVINGS))):
         ahead = f"slice + {step}"
         sliced = sliced.withColumn("slice", F.expr(f"IF(key >= starts[{ahead}], {ahead}, slice)"))
-    return sliced.drop("key", "starts")
+    side = "CASE WHEN key > starts[slice] THEN 1 WHEN key = starts[slice] THEN 0 ELSE -1 END"
+    return sliced.withColumn("slice", F.expr(f"2 * slice + {side}")).drop("key", "starts")
 
 
 def _number_slices_at(
-    rows: DataFrame, by: Sequence[str], key: Sequence[str], positions: Sequence[str]
+    rows: DataFrame,
+    starts: DataFrame,
+    by: Sequence[str],
+    key: Sequence[str],
+    positions: Sequence[str],
 ) -> DataFrame:
-    """The rows of the slices that hold ``positions``, with ``position`` and ``group_size``."""
+    """At least the rows at ``positions``, with ``position`` and ``group_size``."""
+    rows = _sliced(rows, starts, by, key)
     group = Window.partitionBy(*by)
     slices = rows.groupBy(*by, "slice").count()
     extents = {
@@ -106,13 +120,24 @@ def _number_slices_at(
     }
     holds_one = " OR ".join(f"{position} - before BETWEEN 1 AND count" for position in positions)
     wanted = computed_lookup(slices.withColumns(extents).where(holds_one))
-    largest = wanted.agg(F.max("count")).first()[0] or 0
+    each_position = F.explode(F.array_distinct(F.array(*map(F.expr, positions))))
+    tied = (
+        wanted.where("slice % 2 = 0")
+        .withColumn("position", each_position)
+        .where("position - before BETWEEN 1 AND count")
+        .join(starts, list(by))
+        .withColumn("key", F.expr("starts[int(slice DIV 2)]"))
+        .select(*by, "key.*", "position", "group_size")
+    )
+    mixed = wanted.where("slice % 2 != 0")
+    largest = mixed.agg(F.max("count")).first()[0] or 0
     number = number_small_groups if largest <= max_group_rows(rows) else number_large_groups
 
-    near = rows.join(wanted, [*by, "slice"]).withColumnRenamed("group_size", "whole_size")
-    return number(near, [*by, "slice"], key).withColumns(
+    near = rows.join(mixed, [*by, "slice"]).withColumnRenamed("group_size", "whole_size")
+    numbered = number(near, [*by, "slice"], key).withColumns(
         {"position": F.col("before") + F.col("position"), "group_size": F.col("whole_size")}
     )
+    return numbered.select(*tied.columns).union(tied)
 
 
 def interpolated(quantile: Column, value: str) -> Column:

@@ -89,3 +89,13 @@ def test_every_hot_key_is_split_off_however_many_there_are(strained_spark):
 def test_joining_around_hot_keys_changes_no_row(sales, how):
     towns = frame(sales.sparkSession, "shop string, town string", [("hot", "A"), ("cold", "B")])
     assert_same_rows(skew_safe_join(sales, towns, "shop", how), sales.join(towns, "shop", how))
+
+
+def test_a_crowd_of_equal_values_is_not_sorted(strained_spark, monkeypatch):
+    def refuse(*_):
+        pytest.fail("equal values were sorted across tasks")
+
+    monkeypatch.setattr("hemline.operators.quantiles.number_large_groups", refuse)
+    amounts = strained_spark.range(1000).selectExpr("double(IF(id < 800, id % 2, id)) AS amount")
+    cuts = exact_cuts(amounts, "amount", [0, 0.4, 0.5, 0.9, 1], "lower")
+    assert cuts == [0, 0, 1, 899, 999]
