@@ -22,6 +22,12 @@ def plan_of(table, capsys) -> str:
     return capsys.readouterr().out
 
 
+def vectors_stay_in_their_task(table, capsys) -> bool:
+    """Whether the plan solves the customers' vectors after its last shuffle."""
+    later_steps, solving, _ = plan_of(table, capsys).partition("MapInArrow embedded")
+    return bool(solving) and "Exchange" not in later_steps
+
+
 @pytest.fixture(scope="module")
 def pairs(spark):
     """Purchases in a session that reads even small files in many parts."""
@@ -91,3 +97,14 @@ def test_wanted_groups_are_taken_from_the_best_few(model, catalog, offers_per_bl
 
 def test_details_do_not_gather_a_best_sellers_rows_in_one_task(pairs, catalog, capsys):
     assert "hashpartitioning" not in plan_of(collaborative.with_details(pairs, catalog), capsys)
+
+
+@pytest.mark.parametrize("has_catalog", [False, True])
+def test_calls_meet_baskets_rather_than_vectors(model, catalog, capsys, has_catalog):
+    calls = cohort_calls(model.products.sparkSession.range(40).toDF("customer_id"), 2, ["SS"])
+    lists, from_vectors = (
+        collaborative.shortlist(scorer, calls, F.col("size"), catalog if has_catalog else None)
+        for scorer in (model, FactorModel(model.customers, model.products))
+    )
+    assert vectors_stay_in_their_task(lists, capsys)
+    assert lists_of(lists) == lists_of(from_vectors) != {}
