@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from hemline.operators.recommend import als, collaborative, matrix
 from hemline.operators.recommend.calls import cohort_calls
 from hemline.operators.recommend.collaborative import FactorModel
+from hemline.operators.recommend.content import TasteModel
+from hemline.operators.recommend.hybrid import HybridRecommender
 from hemline.operators.recommend.matching import best_matches
 from hemline.settings import RecommenderSettings
 from hemline.sources.storage import materialise
@@ -108,3 +110,13 @@ def test_calls_meet_baskets_rather_than_vectors(model, catalog, capsys, has_cata
     )
     assert vectors_stay_in_their_task(lists, capsys)
     assert lists_of(lists) == lists_of(from_vectors) != {}
+
+
+def test_the_taste_route_reads_only_its_callers_purchases(pairs, model, catalog):
+    priced = catalog.withColumns({"price": F.lit(30.0), "category": F.lit("tops")})
+    taste = TasteModel.fit_pairs(pairs.withColumn("taste_weight", F.col("weight")), priced)
+    hybrid = HybridRecommender(model, taste, priced, RecommenderSettings(min_products=4))
+    cohort = pairs.sparkSession.range(2).toDF("customer_id")
+    lists = hybrid.for_cohort(cohort, 1)
+    assert set(lists.inputFiles()).isdisjoint(pairs.inputFiles())
+    assert lists_of(lists) == lists_of(taste.recommend(cohort, 2)) != {}
