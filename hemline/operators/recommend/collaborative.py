@@ -137,10 +137,10 @@ class FactorModel:
 
     def factor_table(self) -> DataFrame:
         """Both kinds of vectors in one table, next to the dense index of their ids."""
-        vectors = self.customers.unionByName(self.products, allowMissingColumns=True)
-        index = id_index(vectors)
+        index = id_index(self._roster.unionByName(self.products, allowMissingColumns=True))
         return (
-            index.join(self.customers.drop("excluded"), "customer_id")
+            self._with_vectors(index.join(self._roster, "customer_id"))
+            .drop("excluded")
             .unionByName(index.join(self.products, "product_id"))
             .select(*index.columns, F.col("vector").alias("factors"))
         )

@@ -120,3 +120,10 @@ def test_the_taste_route_reads_only_its_callers_purchases(pairs, model, catalog)
     lists = hybrid.for_cohort(cohort, 1)
     assert set(lists.inputFiles()).isdisjoint(pairs.inputFiles())
     assert lists_of(lists) == lists_of(taste.recommend(cohort, 2)) != {}
+
+
+def test_customers_are_numbered_before_their_vectors_are_solved(model, capsys):
+    table = model.factor_table()
+    assert vectors_stay_in_their_task(table, capsys)
+    found = by_key(table.where("kind = 'customer'"), "idx", "factors")
+    assert found == by_key(model.customers, "customer_id", "vector")
