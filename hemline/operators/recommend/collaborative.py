@@ -117,8 +117,9 @@ class FactorModel:
 
     def top_lists(self, size: int = DEFAULT_SIZE) -> DataFrame:
         """Every customer's ``size`` best products."""
-        seekers = self.customers.withColumn("depth", F.lit(size))
-        best = best_matches(seekers, self.products, "customer_id", "product_id")
+        demand = self._roster.withColumn("depth", F.lit(size))
+        seekers = self._with_vectors(demand)
+        best = best_matches(seekers, self.products, "customer_id", "product_id", demand)
         return best.select(*LIST_COLUMNS)
 
     def seasonal_lists(
@@ -130,9 +131,10 @@ class FactorModel:
     ) -> DataFrame:
         """What ``recommend`` gives for every customer, with the season filter inside the tasks."""
         in_season = catalog.select("product_id", F.col("season").isin(*seasons).alias("eligible"))
-        seekers = self.customers.withColumn("depth", F.lit(size * settings.season_overfetch))
+        demand = self._roster.withColumn("depth", F.lit(size * settings.season_overfetch))
+        seekers = self._with_vectors(demand)
         offers = self.products.join(in_season, "product_id", "left")
-        best = best_matches(seekers, offers, "customer_id", "product_id", keep_eligible=size)
+        best = best_matches(seekers, offers, "customer_id", "product_id", demand, keep_eligible=size)
         return with_details(best.select(*LIST_COLUMNS), catalog)
 
     def factor_table(self) -> DataFrame:

@@ -12,6 +12,7 @@ from hemline.operators.recommend.collaborative import FactorModel
 from hemline.operators.recommend.content import TasteModel
 from hemline.operators.recommend.hybrid import HybridRecommender
 from hemline.operators.recommend.matching import best_matches
+from hemline.operators.recommend.matrix import PurchaseMatrix
 from hemline.settings import RecommenderSettings
 from hemline.sources.storage import materialise
 from tests.frames import by_key, lists_of
@@ -45,6 +46,22 @@ def model(pairs):
     return FactorModel.fit_pairs(pairs, SMALL)
 
 
+@pytest.fixture
+def counted_model(pairs, monkeypatch):
+    """A model, and a count of the customers whose vectors it solves after the fit."""
+    n_solved, embedder = pairs.sparkSession.sparkContext.accumulator(0), PurchaseMatrix.embedder
+
+    def counting(purchases, factors, embed):
+        def counted(baskets, factors):
+            n_solved.add(len(baskets))
+            return embed(baskets, factors)
+
+        return embedder(purchases, factors, counted)
+
+    monkeypatch.setattr(PurchaseMatrix, "embedder", counting)
+    return FactorModel.fit_pairs(pairs, SMALL), n_solved
+
+
 @pytest.fixture(scope="module")
 def catalog(pairs):
     columns = ("concat('p', id) AS product_id", "array('SS', 'AW', NULL)[int(id % 3)] AS season")
@@ -127,3 +144,10 @@ def test_customers_are_numbered_before_their_vectors_are_solved(model, capsys):
     assert vectors_stay_in_their_task(table, capsys)
     found = by_key(table.where("kind = 'customer'"), "idx", "factors")
     assert found == by_key(model.customers, "customer_id", "vector")
+
+
+def test_top_lists_solve_each_vector_once_and_store_none(counted_model):
+    model, n_solved = counted_model
+    lists = model.top_lists()
+    assert n_solved.value == 0
+    assert len(lists_of(lists)) == n_solved.value == 30
