@@ -7,10 +7,11 @@ tastes differ, the more products it takes to fill the wanted share of the panel'
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hemline.functions.columns import optional
 from hemline.operators.quantiles import exact_cuts
 from hemline.operators.recommend.calls import DEFAULT_SIZE
 from hemline.operators.recommend.collaborative import FactorModel
@@ -22,9 +23,9 @@ _MIN_PANEL = 3_000
 def likely_products(model: FactorModel, size: int, coverage: float) -> DataFrame:
     """The most often listed products, which together fill ``coverage`` of the panel's lists."""
     # With a panellist per product, products that the panel never lists fill few slots elsewhere.
-    panel_share = max(_MIN_PANEL, model.products.count()) / max(1, model.customers.count())
+    panel_share = max(_MIN_PANEL, model.products.count()) / max(1, model.count_customers())
     lot = F.pmod(F.xxhash64("customer_id", F.lit("panel")), 2**30) / 2**30
-    panel = FactorModel(model.customers.where(lot < panel_share), model.products)
+    panel = model.where(lot < panel_share)
     slots = materialise(panel.top_lists(size).select("product_id"), "panel")
     listings = slots.groupBy("product_id").count()
     (fewest,) = exact_cuts(slots.join(listings, "product_id"), "count", [1 - coverage], "lower")
@@ -39,8 +40,7 @@ def approximate_top_lists(
     Customers who have bought so much that their list might come out short are scored exactly.
     """
     likely = materialise(likely_products(model, size, coverage), "likely")
-    n_bought = F.size(optional(model.customers, "excluded", []))
-    has_choice = n_bought + size <= likely.count()
-    narrowed = FactorModel(model.customers.where(has_choice), likely)
-    exact = FactorModel(model.customers.where(~has_choice), model.products)
+    has_choice = model.n_excluded + size <= likely.count()
+    narrowed = replace(model.where(has_choice), products=likely)
+    exact = model.where(~has_choice)
     return narrowed.top_lists(size).unionByName(exact.top_lists(size))

@@ -9,7 +9,7 @@ from typing import Protocol
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hemline.functions.columns import rank_within
+from hemline.functions.columns import optional, rank_within
 from hemline.operators.history import aggregate
 from hemline.operators.ranking import top_per_group
 from hemline.operators.recommend import als, svd
@@ -87,6 +87,22 @@ class FactorModel:
     def _with_vectors(self, rows: DataFrame) -> DataFrame:
         return rows
 
+    def _among(self, roster: DataFrame) -> FactorModel:
+        return replace(self, customers=roster)
+
+    @property
+    def n_excluded(self) -> Column:
+        """How many products a customer cannot be offered, for use in ``where``."""
+        return F.size(optional(self.customers, "excluded", []))
+
+    def count_customers(self) -> int:
+        """How many customers the model knows."""
+        return self._roster.count()
+
+    def where(self, condition: Column) -> FactorModel:
+        """The same model for those who meet a condition on ``customer_id`` or ``n_excluded``."""
+        return self._among(self._roster.where(condition))
+
     def as_tables(self) -> FactorModel:
         """The same model as nothing but its two tables, which can be saved."""
         return FactorModel(self.customers, self.products)
@@ -165,6 +181,13 @@ class _BasketModel(FactorModel):
     def _with_vectors(self, rows: DataFrame) -> DataFrame:
         return self.solver(rows).withColumnRenamed("bought", "excluded")
 
+    def _among(self, roster: DataFrame) -> FactorModel:
+        return replace(self, customers=self._with_vectors(roster), baskets=roster)
+
+    @property
+    def n_excluded(self) -> Column:
+        return F.size("products")
+
 
 @dataclass(frozen=True)
 class SuppliedScores:

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hemline.operators.recommend import als, collaborative, matrix
+from hemline.operators.recommend.approximate import approximate_top_lists
 from hemline.operators.recommend.calls import cohort_calls
 from hemline.operators.recommend.collaborative import FactorModel
 from hemline.operators.recommend.content import TasteModel
@@ -151,3 +152,10 @@ def test_top_lists_solve_each_vector_once_and_store_none(counted_model):
     lists = model.top_lists()
     assert n_solved.value == 0
     assert len(lists_of(lists)) == n_solved.value == 30
+
+
+def test_approximate_lists_solve_a_vector_once_and_a_panellists_twice(counted_model):
+    model, n_solved = counted_model
+    lists = approximate_top_lists(model, 2)
+    assert n_solved.value == 30
+    assert len(lists_of(lists)) == 30 and n_solved.value == 60
