@@ -109,7 +109,7 @@ class FactorModel:
 
     def of(self, customers: DataFrame) -> FactorModel:
         """The same model for only the customers named in a table."""
-        return replace(self, customers=self.customers.join(customers, "customer_id", "semi"))
+        return self._among(self._roster.join(customers, "customer_id", "semi"))
 
     def including_bought(self) -> FactorModel:
         """The same model, allowed to recommend what a customer already has."""

@@ -159,3 +159,10 @@ def test_approximate_lists_solve_a_vector_once_and_a_panellists_twice(counted_mo
     lists = approximate_top_lists(model, 2)
     assert n_solved.value == 30
     assert len(lists_of(lists)) == 30 and n_solved.value == 60
+
+
+def test_tested_customers_are_picked_before_their_vectors_are_solved(model, capsys):
+    lists = model.of(model.products.sparkSession.range(28, 33).toDF("customer_id")).top_lists()
+    assert vectors_stay_in_their_task(lists, capsys)
+    everyones = lists_of(model.top_lists())
+    assert lists_of(lists) == {customer: everyones[customer] for customer in (28, 29)}
