@@ -18,6 +18,7 @@ unknown word are counted and looked up after that join.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from functools import partial, reduce
@@ -41,10 +42,18 @@ from hemline.llm.kernels.bigrams import (
     rare_uses,
     word_keys,
 )
-from hemline.sources.storage import materialise, materialise_step
+from hemline.sources.storage import (
+    materialise,
+    materialise_step,
+    scratch_path,
+    scratch_scope,
+    short_lived_shuffles,
+)
 
 _MODELS = ("target", "background")
 _PRIOR_COUNT = 0.5
+_TOKENS_WORTH_A_JOIN = 5_000_000
+_MAX_JOINS = 4
 _USES = "array<struct<before bigint, word bigint, after bigint>>"
 _LOSSES = (
     f"n_tokens bigint, target double, background double, rare_keys array<bigint>, rare_uses {_USES}"
@@ -85,7 +94,14 @@ class MatchedModels:
         """Count both corpora's ``text``. One without words gives a model with equal chances."""
         if not 0 < settings.discount <= 1:
             raise ValueError("the discount must be above 0 and at most 1")
-        spark, corpora = background.sparkSession, (target, background)
+        with short_lived_shuffles(background.sparkSession):
+            return cls._counted((target, background), settings)
+
+    @classmethod
+    def _counted(
+        cls, corpora: tuple[DataFrame, DataFrame], settings: BigramSettings
+    ) -> MatchedModels:
+        spark = corpora[1].sparkSession
         words = materialise(_counts(corpora, word_keys), "counts")
         totals = _sums(words, *_MODELS)
         common_count = float(settings.common_share * totals.sum())
@@ -96,12 +112,15 @@ class MatchedModels:
         frequent_words = pd.Index(np.sort(frequent["key"].to_numpy()))
         rare_words = known.where(~is_frequent).select("key")
 
-        count_pairs = partial(_pair_counts, corpora, frequent_words, rare_words, settings.discount)
-        pairs = materialise_step(spark, count_pairs, "pairs")
-        chances = _word_chances(known, frequent_words, totals)
-        terms = materialise(_with_contexts(chances, pairs, settings.discount), "terms")
-        pair_gains = materialise(_pair_gains(pairs, terms, settings.discount), "pair-gains")
-        per_text, per_token, gains = _against_unknown(terms, pair_gains)
+        path = scratch_path(spark, "gains")
+        with scratch_scope(spark):
+            pairs = _pair_counts(corpora, frequent_words, rare_words, settings.discount)
+            chances = _word_chances(known, frequent_words, totals)
+            terms = materialise(_with_contexts(chances, pairs, settings.discount), "terms")
+            pair_gains = materialise(_pair_gains(pairs, terms, settings.discount), "pair-gains")
+            per_text, per_token, gains = _against_unknown(terms, pair_gains)
+            gains.write.parquet(path)
+        gains = spark.read.schema(gains.schema).parquet(path)
 
         is_common = F.coalesce(F.col("count") >= common_count, F.lit(False))
         common = gains.where(is_common).drop("count").toArrow()
@@ -119,19 +138,8 @@ class MatchedModels:
         losses = by_kernel(whole_text(), partial(partial_losses, self.tables), _LOSSES)
         measured = documents.select("doc_id", losses.alias("losses"))
         scored = materialise(measured.select("doc_id", "losses.*"), "losses")
-        unknown = F.lit(UNKNOWN)
-        beside = F.array(_pair_key(F.col("before"), unknown), _pair_key(unknown, F.col("after")))
-        unknown_pairs = (
-            scored.select("doc_id", F.inline("rare_uses"))
-            .join(self.rare_words.hint("shuffle_hash"), F.col("word") == F.col("key"), "anti")
-            .select("doc_id", F.explode(beside).alias("key"))
-        )
-        refunds = (
-            scored.select("doc_id", F.explode("rare_keys").alias("key"))
-            .unionByName(unknown_pairs)
-            .join(self.rare_gains.hint("shuffle_hash"), "key")
-            .select("doc_id", *((-F.col(model)).alias(model) for model in _MODELS))
-        )
+        with short_lived_shuffles(documents.sparkSession):
+            refunds = self._refunds(scored)
         n_tokens = F.sum("n_tokens")
         return (
             scored.drop("rare_keys", "rare_uses")
@@ -144,6 +152,32 @@ class MatchedModels:
             .withColumn("loss_difference", F.col("target_loss") - F.col("background_loss"))
         )
 
+    def _refunds(self, scored: DataFrame) -> DataFrame:
+        """What the gains that tasks do not hold take off each document's losses, in a few rows.
+
+        The keys of a large corpus are joined one part at a time, so only that part is on disk.
+        """
+        unknown = F.lit(UNKNOWN)
+        beside = F.array(_pair_key(F.col("before"), unknown), _pair_key(unknown, F.col("after")))
+        unknown_pairs = (
+            scored.select("doc_id", F.inline("rare_uses"))
+            .join(self.rare_words.hint("shuffle_hash"), F.col("word") == F.col("key"), "anti")
+            .select("doc_id", F.explode(beside).alias("key"))
+        )
+        keys = scored.select("doc_id", F.explode("rare_keys").alias("key"))
+
+        def refunded(some_keys: DataFrame) -> DataFrame:
+            found = some_keys.join(self.rare_gains.hint("shuffle_hash"), "key")
+            return found.groupBy("doc_id").agg(*((-F.sum(m)).alias(m) for m in _MODELS))
+
+        (n_tokens,) = _sums(scored, "n_tokens")
+        n_joins = min(_MAX_JOINS, math.ceil(n_tokens / _TOKENS_WORTH_A_JOIN))
+        if n_joins <= 1:
+            return refunded(keys.unionByName(unknown_pairs))
+        keys = keys.unionByName(materialise(unknown_pairs, "unknown-pairs"))
+        parts = (keys.where(F.pmod("key", n_joins) == part) for part in range(n_joins))
+        return reduce(DataFrame.union, (materialise(refunded(part), "refunds") for part in parts))
+
 
 def _counts(corpora: Iterable[DataFrame], keys_of: Callable) -> DataFrame:
     """How often each ``key`` occurs in the ``target`` and in the ``background``."""
@@ -198,9 +232,30 @@ def _pair_counts(
     """How often each model saw ``second`` after ``first``, and how many ``followers`` that makes.
 
     Pairs that the discount leaves nothing of matter only to the totals of their first word, so
-    they are added up in one row without a ``second``.
+    they are added up in rows without a ``second``. Pairs with and without a rare word are counted
+    and stored one after the other, so that their shuffles are not on disk together.
     """
 
+    def condensed(pairs: DataFrame) -> DataFrame:
+        second = F.when(F.greatest(*_MODELS) > discount, F.col("second")).alias("second")
+        followers = (F.count_if(F.col(model) > 0).alias(f"followers_{model}") for model in _MODELS)
+        return pairs.groupBy("first", second).agg(*_summed(), *followers)
+
+    def with_rare_word() -> DataFrame:
+        return condensed(_rare_pair_counts(corpora, frequent_words, rare_words))
+
+    others = _counts(corpora, partial(frequent_pair_keys, frequent_words)).selectExpr(
+        f"key DIV {2**NUMBER_BITS} AS first", f"key % {2**NUMBER_BITS} AS second", *_MODELS
+    )
+    others = materialise(condensed(others), "pairs")
+    return others.unionByName(materialise_step(others.sparkSession, with_rare_word, "pairs"))
+
+
+def _rare_pair_counts(
+    corpora: tuple[DataFrame, DataFrame], frequent_words: pd.Index, rare_words: DataFrame
+) -> DataFrame:
+    """How often each model saw each pair in which a word is rare or unknown."""
+
     def resolved(rows: DataFrame, column: str) -> DataFrame:
         found = rows.join(rare_words.hint("shuffle_hash"), F.col(column) == F.col("key"), "left")
         return found.withColumn(column, F.coalesce("key", F.lit(UNKNOWN))).drop("key")
@@ -211,19 +266,13 @@ def _pair_counts(
     uses = materialise(resolved(uses, "word"), "rare-uses")
     ending = uses.selectExpr("before AS first", "word AS second", *_MODELS)
     starting = uses.selectExpr("word AS first", "after AS second", *_MODELS)
-    with_rare_word = (
+    return (
         resolved(ending.where("first < 0"), "first")
         .unionByName(ending.where("first >= 0"))
         .unionByName(starting.where(F.col("second") >= FIRST_NUMBER))
         .groupBy("first", "second")
         .agg(*_summed())
     )
-    others = _counts(corpora, partial(frequent_pair_keys, frequent_words)).selectExpr(
-        f"key DIV {2**NUMBER_BITS} AS first", f"key % {2**NUMBER_BITS} AS second", *_MODELS
-    )
-    second = F.when(F.greatest(*_MODELS) > discount, F.col("second")).alias("second")
-    followers = (F.count_if(F.col(model) > 0).alias(f"followers_{model}") for model in _MODELS)
-    return others.unionByName(with_rare_word).groupBy("first", second).agg(*_summed(), *followers)
 
 
 def _word_chances(known: DataFrame, frequent_words: pd.Index, totals: np.ndarray) -> DataFrame:

@@ -5,7 +5,9 @@ from collections import Counter
 
 import pytest
 
+from hemline.llm import cross_entropy
 from hemline.llm.cross_entropy import BigramSettings, MatchedModels
+from hemline.sources.storage import SHUFFLE_CLEANUP_SETTING, materialise
 from tests.frames import by_key
 from tests.llm import plain
 from tests.llm.texts import ODD_ROWS, documents
@@ -103,3 +105,24 @@ def test_empty_corpora(spark, no_documents):
     models = MatchedModels.fit(no_documents, no_documents)
     assert models.score(no_documents).isEmpty()
     assert models.score(documents(spark, [(1, "all unknown")])).collect() == [(1, 2, 0, 0, 0)]
+
+
+def test_a_large_corpus_is_joined_in_parts_that_free_their_shuffles(spark, monkeypatch):
+    stored, setting_before = [], spark.conf.get(SHUFFLE_CLEANUP_SETTING)
+
+    def recorded(table, label):
+        stored.append((label, spark.conf.get(SHUFFLE_CLEANUP_SETTING)))
+        return materialise(table, label)
+
+    monkeypatch.setattr(cross_entropy, "materialise", recorded)
+    monkeypatch.setattr(cross_entropy, "_TOKENS_WORTH_A_JOIN", 1)
+    corpora = (documents(spark, enumerate(corpus)) for corpus in (TARGET, BACKGROUND))
+    models = MatchedModels.fit(*corpora, BigramSettings(own_class_share=0.15, common_share=1))
+    texts = [*BACKGROUND, "never seen cat now the"]
+    scores = sorted(models.score(documents(spark, enumerate(texts))).collect())
+    assert stored.count(("refunds", "true")) == 4 and ("pairs", "true") in stored
+    assert spark.conf.get(SHUFFLE_CLEANUP_SETTING) == setting_before
+    vocabulary = {"the", "cat", "sat", "mat", "buy", "now"}
+    for score, text in zip(scores, texts, strict=True):
+        losses = tuple(plain_loss(text, corpus, vocabulary, 1) for corpus in (TARGET, BACKGROUND))
+        assert (score.target_loss, score.background_loss) == pytest.approx(losses)
