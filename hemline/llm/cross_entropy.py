@@ -14,6 +14,9 @@ charged as if all its words were unknown, less what each known word and seen pai
 Tasks hold the most used gains, whose number the settings bound. All others stay in a table that
 grows with the corpus. Only a join can tell a rare word from an unknown one, so the pairs of the
 unknown word are counted and looked up after that join.
+
+Counts and lookups are nearly as many as the tokens. They are therefore shuffled packed, a row per
+bucket of keys, and the number of buckets grows with the corpus so that each stays small.
 """
 
 from __future__ import annotations
@@ -26,17 +29,18 @@ from functools import partial, reduce
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from hemline.llm.columns import by_kernel, whole_text
+from hemline.llm.kernels import tallies
 from hemline.llm.kernels.bigrams import (
     EDGE,
     FIRST_NUMBER,
+    MODELS,
     NUMBER_BITS,
     UNKNOWN,
     LossTables,
-    count_keys,
     frequent_pair_keys,
     partial_losses,
     rare_uses,
@@ -50,13 +54,17 @@ from hemline.sources.storage import (
     short_lived_shuffles,
 )
 
-_MODELS = ("target", "background")
 _PRIOR_COUNT = 0.5
 _TOKENS_WORTH_A_JOIN = 5_000_000
 _MAX_JOINS = 4
+_BUCKET_TOKENS = 250_000
+_BUCKET_TEXT_BYTES = 4 << 20
 _USES = "array<struct<before bigint, word bigint, after bigint>>"
-_LOSSES = (
-    f"n_tokens bigint, target double, background double, rare_keys array<bigint>, rare_uses {_USES}"
+_LOSSES = f"n_tokens bigint, target double, background double, rare_keys binary, rare_uses {_USES}"
+_WORD_COUNTS = "key bigint, target bigint, background bigint"
+_PAIR_COUNTS = (
+    "first bigint, second bigint, target bigint, background bigint,"
+    " followers_target bigint, followers_background bigint"
 )
 
 
@@ -81,11 +89,15 @@ class BigramSettings:
 
 @dataclass(frozen=True)
 class MatchedModels:
-    """A target and a background model: what tasks hold, and tables of the other gains and words."""
+    """A target and a background model: what tasks hold, and tables of the other gains and words.
+
+    ``unknown_gains`` are those of the pairs in which one word is unknown.
+    """
 
     tables: LossTables
     rare_gains: DataFrame
     rare_words: DataFrame
+    unknown_gains: DataFrame
 
     @classmethod
     def fit(
@@ -102,10 +114,10 @@ class MatchedModels:
         cls, corpora: tuple[DataFrame, DataFrame], settings: BigramSettings
     ) -> MatchedModels:
         spark = corpora[1].sparkSession
-        words = materialise(_counts(corpora, word_keys), "counts")
-        totals = _sums(words, *_MODELS)
+        words = materialise(_word_counts(corpora), "counts")
+        totals = _sums(words, *MODELS)
         common_count = float(settings.common_share * totals.sum())
-        known = words.where(F.greatest(*_MODELS) >= settings.min_count)
+        known = words.where(F.greatest(*MODELS) >= settings.min_count)
         is_frequent = _has_share(totals, settings.own_class_share)
         is_frequent |= _joint_count() >= common_count
         frequent = known.where(is_frequent).select("key").toArrow()
@@ -114,7 +126,8 @@ class MatchedModels:
 
         path = scratch_path(spark, "gains")
         with scratch_scope(spark):
-            pairs = _pair_counts(corpora, frequent_words, rare_words, settings.discount)
+            n_buckets = _n_parts(totals.sum(), _BUCKET_TOKENS)
+            pairs = _pair_counts(corpora, frequent_words, rare_words, settings.discount, n_buckets)
             chances = _word_chances(known, frequent_words, totals)
             terms = materialise(_with_contexts(chances, pairs, settings.discount), "terms")
             pair_gains = materialise(_pair_gains(pairs, terms, settings.discount), "pair-gains")
@@ -122,11 +135,12 @@ class MatchedModels:
             gains.write.parquet(path)
         gains = spark.read.schema(gains.schema).parquet(path)
 
-        is_common = F.coalesce(F.col("count") >= common_count, F.lit(False))
-        common = gains.where(is_common).drop("count").toArrow()
+        count = F.col("count")
+        common = gains.where(count >= common_count).drop("count").toArrow()
         common_keys = pd.Index(common["key"].to_numpy())
         tables = LossTables(frequent_words, per_text, per_token, common_keys, _per_model(common))
-        return cls(tables, gains.where(~is_common).drop("count"), rare_words)
+        rare_gains = gains.where(count < common_count).drop("count")
+        return cls(tables, rare_gains, rare_words, gains.where(count.isNull()).drop("count"))
 
     def score(self, documents: DataFrame) -> DataFrame:
         """``doc_id``, ``n_tokens``, both losses in nats per token, and their ``loss_difference``.
@@ -137,66 +151,103 @@ class MatchedModels:
         """
         losses = by_kernel(whole_text(), partial(partial_losses, self.tables), _LOSSES)
         measured = documents.select("doc_id", losses.alias("losses"))
-        scored = materialise(measured.select("doc_id", "losses.*"), "losses")
+        row = F.monotonically_increasing_id().alias("row")
+        scored = materialise(measured.select("doc_id", row, "losses.*"), "losses")
         with short_lived_shuffles(documents.sparkSession):
-            refunds = self._refunds(scored)
+            refunds = self._unknown_refunds(scored).unionByName(self._rare_refunds(scored))
         n_tokens = F.sum("n_tokens")
         return (
-            scored.drop("rare_keys", "rare_uses")
+            scored.drop("row", "rare_keys", "rare_uses")
             .unionByName(refunds, allowMissingColumns=True)
             .groupBy("doc_id")
             .agg(
                 n_tokens.alias("n_tokens"),
-                *((F.sum(m) / F.greatest(n_tokens, F.lit(1))).alias(f"{m}_loss") for m in _MODELS),
+                *((F.sum(m) / F.greatest(n_tokens, F.lit(1))).alias(f"{m}_loss") for m in MODELS),
             )
             .withColumn("loss_difference", F.col("target_loss") - F.col("background_loss"))
         )
 
-    def _refunds(self, scored: DataFrame) -> DataFrame:
-        """What the gains that tasks do not hold take off each document's losses, in a few rows.
-
-        The keys of a large corpus are joined one part at a time, so only that part is on disk.
-        """
+    def _unknown_refunds(self, scored: DataFrame) -> DataFrame:
+        """What the pairs with an unknown word take off each document's losses."""
         unknown = F.lit(UNKNOWN)
         beside = F.array(_pair_key(F.col("before"), unknown), _pair_key(unknown, F.col("after")))
-        unknown_pairs = (
+        refunds = (
             scored.select("doc_id", F.inline("rare_uses"))
             .join(self.rare_words.hint("shuffle_hash"), F.col("word") == F.col("key"), "anti")
             .select("doc_id", F.explode(beside).alias("key"))
+            .join(self.unknown_gains.hint("shuffle_hash"), "key")
+            .groupBy("doc_id")
+            .agg(*((-F.sum(m)).alias(m) for m in MODELS))
         )
-        keys = scored.select("doc_id", F.explode("rare_keys").alias("key"))
+        return materialise(refunds, "unknown-refunds")
 
-        def refunded(some_keys: DataFrame) -> DataFrame:
-            found = some_keys.join(self.rare_gains.hint("shuffle_hash"), "key")
-            return found.groupBy("doc_id").agg(*((-F.sum(m)).alias(m) for m in _MODELS))
+    def _rare_refunds(self, scored: DataFrame) -> DataFrame:
+        """What the ``rare_gains`` take off each document's losses, in a few rows.
 
+        The keys of a large corpus are joined one part at a time, so only that part is on disk.
+        """
         (n_tokens,) = _sums(scored, "n_tokens")
-        n_joins = min(_MAX_JOINS, math.ceil(n_tokens / _TOKENS_WORTH_A_JOIN))
-        if n_joins <= 1:
-            return refunded(keys.unionByName(unknown_pairs))
-        keys = keys.unionByName(materialise(unknown_pairs, "unknown-pairs"))
-        parts = (keys.where(F.pmod("key", n_joins) == part) for part in range(n_joins))
-        return reduce(DataFrame.union, (materialise(refunded(part), "refunds") for part in parts))
-
-
-def _counts(corpora: Iterable[DataFrame], keys_of: Callable) -> DataFrame:
-    """How often each ``key`` occurs in the ``target`` and in the ``background``."""
-    count = partial(count_keys, keys_of)
-    both = _stacked(
-        corpus.select(whole_text().alias("text")).mapInArrow(count, "key bigint, count bigint")
-        for corpus in corpora
+        n_joins = min(_MAX_JOINS, _n_parts(n_tokens, _TOKENS_WORTH_A_JOIN))
+        n_buckets = _n_parts((n_tokens + self.rare_gains.count()) / n_joins, _BUCKET_TOKENS)
+
+        def refunded(part: int) -> DataFrame:
+            gains = self.rare_gains.where(F.pmod("key", n_joins) == part).mapInArrow(
+                partial(tallies.packed_gains, n_buckets), _packed("key", *MODELS)
+            )
+            lookups = scored.select("row", "rare_keys").mapInArrow(
+                partial(tallies.packed_lookups, part, n_joins, n_buckets), _packed("key", "row")
+            )
+            return (
+                gains.unionByName(lookups, allowMissingColumns=True)
+                .withColumn("is_lookup", F.col("row").isNotNull())
+                .repartition("bucket")
+                .sortWithinPartitions("bucket", "is_lookup")
+                .mapInArrow(partial(tallies.found_gains, n_buckets), _packed("row", *MODELS))
+                .groupBy("bucket")
+                .applyInArrow(tallies.refunds_by_row, "row long, target double, background double")
+            )
+
+        parts = (materialise(refunded(part), "refunds") for part in range(n_joins))
+        owners = scored.select("row", "doc_id").hint("shuffle_hash")
+        return reduce(DataFrame.union, parts).join(owners, "row").drop("row")
+
+
+def _n_parts(size: float, part_size: int) -> int:
+    return max(1, math.ceil(size / part_size))
+
+
+def _packed(*columns: str) -> str:
+    return ", ".join(["bucket bigint", *(f"{name} binary" for name in columns)])
+
+
+def _by_bucket(corpora: Iterable[DataFrame], keys_of: Callable, n_buckets: int) -> GroupedData:
+    """The partial counts of both corpora, each with the number of its ``model``."""
+    count = partial(tallies.count_keys, keys_of, n_buckets)
+    in_target, in_background = (
+        corpus.select(whole_text().alias("text"))
+        .mapInArrow(count, _packed("key", "count"))
+        .withColumn("model", F.lit(model))
+        for model, corpus in enumerate(corpora)
     )
-    return both.groupBy("key").agg(*_summed())
+    return in_target.union(in_background).groupBy("bucket")
+
+
+def _word_counts(corpora: tuple[DataFrame, DataFrame]) -> DataFrame:
+    """How often each word's ``key`` occurs in the ``target`` and in the ``background``."""
+    sizes = (corpus.select(F.octet_length(whole_text()).alias("size")) for corpus in corpora)
+    (n_bytes,) = _sums(reduce(DataFrame.union, sizes), "size")
+    buckets = _by_bucket(corpora, word_keys, _n_parts(n_bytes, _BUCKET_TEXT_BYTES))
+    return buckets.applyInArrow(tallies.word_counts, _WORD_COUNTS)
 
 
 def _stacked(tables: Iterable[DataFrame]) -> DataFrame:
     """The rows of each model's table, with their ``count`` in the column of that model."""
-    in_target, in_background = (t.withColumnRenamed("count", m) for m, t in zip(_MODELS, tables))
+    in_target, in_background = (t.withColumnRenamed("count", m) for m, t in zip(MODELS, tables))
     return in_target.unionByName(in_background, allowMissingColumns=True).fillna(0)
 
 
 def _summed() -> list[Column]:
-    return [F.sum(model).alias(model) for model in _MODELS]
+    return [F.sum(model).alias(model) for model in MODELS]
 
 
 def _joint_count() -> Column:
@@ -208,11 +259,11 @@ def _sums(table: DataFrame, *values: str | Column) -> np.ndarray:
 
 
 def _per_model(table: pa.Table) -> np.ndarray:
-    return np.stack([table[model].to_numpy() for model in _MODELS])
+    return np.stack([table[model].to_numpy() for model in MODELS])
 
 
 def _has_share(totals: np.ndarray, share: float) -> Column:
-    in_target, in_background = (F.col(m) >= float(share * n) for m, n in zip(_MODELS, totals))
+    in_target, in_background = (F.col(m) >= float(share * n) for m, n in zip(MODELS, totals))
     return in_target | in_background
 
 
@@ -228,6 +279,7 @@ def _pair_counts(
     frequent_words: pd.Index,
     rare_words: DataFrame,
     discount: float,
+    n_buckets: int,
 ) -> DataFrame:
     """How often each model saw ``second`` after ``first``, and how many ``followers`` that makes.
 
@@ -236,18 +288,17 @@ def _pair_counts(
     and stored one after the other, so that their shuffles are not on disk together.
     """
 
-    def condensed(pairs: DataFrame) -> DataFrame:
-        second = F.when(F.greatest(*_MODELS) > discount, F.col("second")).alias("second")
-        followers = (F.count_if(F.col(model) > 0).alias(f"followers_{model}") for model in _MODELS)
+    def with_rare_word() -> DataFrame:
+        pairs = _rare_pair_counts(corpora, frequent_words, rare_words)
+        second = F.when(F.greatest(*MODELS) > discount, F.col("second")).alias("second")
+        followers = (F.count_if(F.col(model) > 0).alias(f"followers_{model}") for model in MODELS)
         return pairs.groupBy("first", second).agg(*_summed(), *followers)
 
-    def with_rare_word() -> DataFrame:
-        return condensed(_rare_pair_counts(corpora, frequent_words, rare_words))
+    def counted(bucket: pa.Table) -> pa.Table:
+        return tallies.pair_counts(discount, bucket)
 
-    others = _counts(corpora, partial(frequent_pair_keys, frequent_words)).selectExpr(
-        f"key DIV {2**NUMBER_BITS} AS first", f"key % {2**NUMBER_BITS} AS second", *_MODELS
-    )
-    others = materialise(condensed(others), "pairs")
+    buckets = _by_bucket(corpora, partial(frequent_pair_keys, frequent_words), n_buckets)
+    others = materialise(buckets.applyInArrow(counted, _PAIR_COUNTS), "pairs")
     return others.unionByName(materialise_step(others.sparkSession, with_rare_word, "pairs"))
 
 
@@ -264,8 +315,8 @@ def _rare_pair_counts(
     once = F.lit(1).alias("count")
     uses = _stacked(corpus.select(listed).select(F.inline("uses"), once) for corpus in corpora)
     uses = materialise(resolved(uses, "word"), "rare-uses")
-    ending = uses.selectExpr("before AS first", "word AS second", *_MODELS)
-    starting = uses.selectExpr("word AS first", "after AS second", *_MODELS)
+    ending = uses.selectExpr("before AS first", "word AS second", *MODELS)
+    starting = uses.selectExpr("word AS first", "after AS second", *MODELS)
     return (
         resolved(ending.where("first < 0"), "first")
         .unionByName(ending.where("first >= 0"))
@@ -278,14 +329,14 @@ def _rare_pair_counts(
 def _word_chances(known: DataFrame, frequent_words: pd.Index, totals: np.ndarray) -> DataFrame:
     """Each ``word`` id with its ``chance`` in each model. Only known words have a ``key``."""
     spark = known.sparkSession
-    n_known, *known_totals = _sums(known, F.lit(1), *_MODELS)
+    n_known, *known_totals = _sums(known, F.lit(1), *MODELS)
     numbers = np.arange(len(frequent_words)) + FIRST_NUMBER
     numbered = spark.createDataFrame(pa.table({"key": frequent_words.to_numpy(), "word": numbers}))
-    counts = {model: [n_unknown, 0] for model, n_unknown in zip(_MODELS, totals - known_totals)}
+    counts = {model: [n_unknown, 0] for model, n_unknown in zip(MODELS, totals - known_totals)}
     special = spark.createDataFrame(pa.table({"word": [UNKNOWN, EDGE], **counts}))
     chances = (
         ((F.col(model) + _PRIOR_COUNT) / weight).alias(f"chance_{model}")
-        for model, weight in zip(_MODELS, (totals + _PRIOR_COUNT * (n_known + 1)).tolist())
+        for model, weight in zip(MODELS, (totals + _PRIOR_COUNT * (n_known + 1)).tolist())
     )
     return (
         known.join(F.broadcast(numbered), "key", "left")
@@ -300,16 +351,16 @@ def _with_contexts(words: DataFrame, pairs: DataFrame, discount: float) -> DataF
 
     That ``backoff`` is 0 for a word that starts none, which leaves the unigram model to predict.
     """
-    spared = ((discount * F.sum(f"followers_{m}")).alias(f"spared_{m}") for m in _MODELS)
+    spared = ((discount * F.sum(f"followers_{m}")).alias(f"spared_{m}") for m in MODELS)
     contexts = pairs.groupBy(F.col("first").alias("word")).agg(*_summed(), *spared)
     backoff = {
         f"backoff_{model}": F.coalesce(F.log(F.try_divide(f"spared_{model}", model)), F.lit(0))
-        for model in _MODELS
+        for model in MODELS
     }
     return (
         words.join(contexts.hint("shuffle_hash"), "word", "left")
         .withColumns({**backoff, "starts": F.coalesce(_joint_count(), F.lit(0))})
-        .drop(*_MODELS)
+        .drop(*MODELS)
     )
 
 
@@ -317,7 +368,7 @@ def _pair_gains(pairs: DataFrame, terms: DataFrame, discount: float) -> DataFram
     """What having been seen adds to the log probability of each pair that gains in either model."""
 
     def by_word(place: str, term: str) -> DataFrame:
-        values = (f"{term}_{model} AS {place}_{model}" for model in _MODELS)
+        values = (f"{term}_{model} AS {place}_{model}" for model in MODELS)
         return terms.selectExpr(f"word AS {place}", *values).hint("shuffle_hash")
 
     def gain(model: str) -> Column:
@@ -328,7 +379,7 @@ def _pair_gains(pairs: DataFrame, terms: DataFrame, discount: float) -> DataFram
     return (
         pairs.join(by_word("first", "spared"), "first")
         .join(by_word("second", "chance"), "second")
-        .select("first", "second", _joint_count(), *map(gain, _MODELS))
+        .select("first", "second", _joint_count(), *map(gain, MODELS))
     )
 
 
@@ -345,14 +396,14 @@ def _against_unknown(
     wanted = ((UNKNOWN, "chance"), (UNKNOWN, "backoff"), (EDGE, "backoff"))
     chance, backoff, start = _sums(
         terms.where(word.isin(UNKNOWN, EDGE)),
-        *(F.when(word == number, F.col(f"{term}_{m}")) for number, term in wanted for m in _MODELS),
+        *(F.when(word == number, F.col(f"{term}_{m}")) for number, term in wanted for m in MODELS),
     ).reshape(len(wanted), -1)
-    to_unknown = pair_gains.where(second == UNKNOWN).select(first.alias("word"), *_MODELS)
-    repeated = _sums(to_unknown.where(word == UNKNOWN), *_MODELS)
+    to_unknown = pair_gains.where(second == UNKNOWN).select(first.alias("word"), *MODELS)
+    repeated = _sums(to_unknown.where(word == UNKNOWN), *MODELS)
     per_token = np.log(chance) + backoff + repeated
 
     def over(rows: DataFrame, key: Column, count: Column, term: str, base: np.ndarray) -> DataFrame:
-        gains = ((F.expr(term.format(m)) - b).alias(m) for m, b in zip(_MODELS, base.tolist()))
+        gains = ((F.expr(term.format(m)) - b).alias(m) for m, b in zip(MODELS, base.tolist()))
         return rows.select(key.alias("key"), count.cast("bigint").alias("count"), *gains)
 
     known, count = terms.where("key IS NOT NULL"), F.col("count")
@@ -363,7 +414,7 @@ def _against_unknown(
         over(known, _pair_key(word, F.lit(EDGE)), count - F.col("starts"), "-backoff_{}", -backoff),
         over(before_unknown, _pair_key(word, F.lit(UNKNOWN)), F.lit(None), "{}", repeated),
         pair_gains.where(second != UNKNOWN).select(
-            _pair_key(first, second).alias("key"), both_known, *_MODELS
+            _pair_key(first, second).alias("key"), both_known, *MODELS
         ),
     )
     gains = reduce(DataFrame.unionByName, parts).where("target != 0 OR background != 0")

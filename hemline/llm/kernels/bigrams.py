@@ -7,17 +7,18 @@ table. The key of two numbered words holds both numbers whole.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
 from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
-import xxhash
 
-from hemline.llm.kernels.arrays import offsets_of, slices, utf8_bytes
+from hemline.llm.kernels.arrays import offsets_of
+from hemline.llm.kernels.buckets import blobs
+from hemline.llm.kernels.words import hashed_words
+
+MODELS = ("target", "background")
 
 # The ids of the unknown word, of either end of a text, and of the first frequent word.
 UNKNOWN, EDGE, FIRST_NUMBER = range(3)
@@ -26,6 +27,8 @@ NUMBER_BITS = 29
 
 _SIGN_BIT = np.iinfo(np.int64).min
 
+_Ids = tuple[np.ndarray, np.ndarray, np.ndarray]
+
 
 class LossTables(NamedTuple):
     """What a task needs of both models. Each table has a row for the target and the background.
@@ -49,7 +52,7 @@ def word_keys(texts: pa.Array) -> np.ndarray:
 def frequent_pair_keys(frequent_words: pd.Index, texts: pa.Array) -> np.ndarray:
     """The key of every pair of the texts that has no rare word."""
     before, word, _ = _ids(frequent_words, *_words(texts))
-    return _pair_keys(before, word)[(before >= 0) & (word >= 0)]
+    return _pair_keys(before, word)[(before | word) >= 0]
 
 
 def rare_uses(frequent_words: pd.Index, texts: pa.Array) -> pa.Array:
@@ -58,60 +61,48 @@ def rare_uses(frequent_words: pd.Index, texts: pa.Array) -> pa.Array:
     return _rare_uses(_ids(frequent_words, words, owners), owners, len(texts))
 
 
-def count_keys(
-    keys_of: Callable[[pa.Array], np.ndarray], batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """Partial counts of the words or pairs of ``text``."""
-    for batch in batches:
-        for texts in slices(batch["text"]):
-            keys, counts = np.unique(keys_of(texts), return_counts=True)
-            yield pa.record_batch({"key": keys, "count": counts})
-
-
 def partial_losses(tables: LossTables, texts: pa.Array) -> pa.Array:
     """Each text's tokens, both losses, and the ``rare_keys`` and ``rare_uses`` still to look up."""
     per_text = partial(np.bincount, minlength=len(texts))
     words, owners = _words(texts)
     before, word, after = ids = _ids(tables.frequent_words, words, owners)
-    may_gain = np.column_stack([np.ones((len(words), 2), bool), after == EDGE])
-    keys = np.column_stack([words, _pair_keys(before, word), _pair_keys(word, after)])[may_gain]
-    key_owners = np.repeat(owners, may_gain.sum(axis=1))
+    last = np.flatnonzero(after == EDGE)
+    keys = np.concatenate([words, _pair_keys(before, word), _pair_keys(word[last], after[last])])
     found = tables.common_keys.get_indexer(keys)
-    is_due, n_tokens = found < 0, per_text(owners)
+    key_owners = np.concatenate([owners, owners, owners[last]])
+    held, due, n_tokens = np.flatnonzero(found >= 0), np.flatnonzero(found < 0), per_text(owners)
+    due = due[np.argsort(key_owners[due], kind="stable")]
+    held_owners, held_places = key_owners[held], found[held]
     as_unknown = np.outer(tables.per_text, n_tokens > 0) + np.outer(tables.per_token, n_tokens)
     losses = (
-        -chances - per_text(key_owners[~is_due], gains[found[~is_due]])
+        -chances - per_text(held_owners, gains[held_places])
         for chances, gains in zip(as_unknown, tables.common_gains)
     )
     return pa.StructArray.from_arrays(
         [
             n_tokens,
             *losses,
-            pa.ListArray.from_arrays(offsets_of(per_text(key_owners[is_due])), keys[is_due]),
+            blobs(keys[due], per_text(key_owners[due])),
             _rare_uses(ids, owners, len(texts)),
         ],
-        ["n_tokens", "target", "background", "rare_keys", "rare_uses"],
+        ["n_tokens", *MODELS, "rare_keys", "rare_uses"],
     )
 
 
 def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of the lower-cased words of all texts, and the number of the text of each."""
-    split = pc.ascii_split_whitespace(pc.utf8_lower(texts))
-    is_word = pc.not_equal(split.values, "")
-    numbered = split.values.filter(is_word).dictionary_encode()
-    digests = b"".join(map(xxhash.xxh64_digest, utf8_bytes(numbered.dictionary)))
-    hashes = np.frombuffer(digests, "<i8") | _SIGN_BIT
-    owners = split.value_parent_indices().filter(is_word).to_numpy()
-    return hashes[numbered.indices.to_numpy()], owners
+    hashes, owners = hashed_words(texts)
+    return hashes | _SIGN_BIT, owners
 
 
-def _ids(frequent_words: pd.Index, words: np.ndarray, owners: np.ndarray) -> np.ndarray:
-    """Three rows: the id before each word, its own, and the one after it."""
+def _ids(frequent_words: pd.Index, words: np.ndarray, owners: np.ndarray) -> _Ids:
+    """The id before each word, its own, and the one after it."""
     places = frequent_words.get_indexer(words)
     own = np.where(places < 0, words, places + FIRST_NUMBER)
-    is_first = np.diff(owners, prepend=-1) > 0
-    before = np.where(is_first, EDGE, np.roll(own, 1))
-    return np.stack([before, own, np.roll(np.where(is_first, EDGE, own), -1)])
+    before, after = np.roll(own, 1), np.roll(own, -1)
+    firsts = np.flatnonzero(np.diff(owners, prepend=-1) > 0)
+    before[firsts] = after[firsts - 1] = EDGE
+    return before, own, after
 
 
 def _pair_keys(first: np.ndarray, second: np.ndarray) -> np.ndarray:
@@ -120,8 +111,8 @@ def _pair_keys(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     return (rotated.view(np.int64) ^ second) & ~_SIGN_BIT
 
 
-def _rare_uses(ids: np.ndarray, owners: np.ndarray, n_texts: int) -> pa.Array:
-    is_rare = ids[1] < 0
-    uses = pa.StructArray.from_arrays([row[is_rare] for row in ids], ["before", "word", "after"])
-    lengths = np.bincount(owners[is_rare], minlength=n_texts)
+def _rare_uses(ids: _Ids, owners: np.ndarray, n_texts: int) -> pa.Array:
+    rare = np.flatnonzero(ids[1] < 0)
+    uses = pa.StructArray.from_arrays([row[rare] for row in ids], ["before", "word", "after"])
+    lengths = np.bincount(owners[rare], minlength=n_texts)
     return pa.ListArray.from_arrays(offsets_of(lengths), uses)

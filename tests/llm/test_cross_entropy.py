@@ -2,11 +2,14 @@ from __future__ import annotations
 
 import math
 from collections import Counter
+from random import Random
 
+import pyarrow as pa
 import pytest
 
 from hemline.llm import cross_entropy
 from hemline.llm.cross_entropy import BigramSettings, MatchedModels
+from hemline.llm.kernels import bigrams, buckets, tallies
 from hemline.sources.storage import SHUFFLE_CLEANUP_SETTING, materialise
 from tests.frames import by_key
 from tests.llm import plain
@@ -126,3 +129,38 @@ def test_a_large_corpus_is_joined_in_parts_that_free_their_shuffles(spark, monke
     for score, text in zip(scores, texts, strict=True):
         losses = tuple(plain_loss(text, corpus, vocabulary, 1) for corpus in (TARGET, BACKGROUND))
         assert (score.target_loss, score.background_loss) == pytest.approx(losses)
+
+
+def test_counts_are_shuffled_as_a_row_per_bucket_and_run(monkeypatch):
+    monkeypatch.setattr(buckets, "RUN_LENGTH", 8_000)
+    batch = pa.record_batch({"text": [" ".join(f"w{n}" for n in range(5_000))]})
+    rows = pa.Table.from_batches(tallies.count_keys(bigrams.word_keys, 64, [batch] * 3))
+    assert len(rows) == 2 * 64
+    counts = tallies.word_counts(rows.append_column("model", pa.repeat(1, len(rows))))
+    assert counts.drop("key").to_pylist() == [{"target": 0, "background": 3}] * 5_000
+
+
+def test_losses_do_not_depend_on_how_buckets_and_batches_fall(spark, monkeypatch):
+    session, random = spark.newSession(), Random(1)
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 3)
+    monkeypatch.setattr(cross_entropy, "_BUCKET_TOKENS", 2)
+    monkeypatch.setattr(cross_entropy, "_BUCKET_TEXT_BYTES", 8)
+    # Made-up texts of random words, some frequent and many rare.
+    texts = [" ".join(f"w{int(60 ** random.random())}" for _ in range(n)) for n in range(25)]
+    corpus = documents(session, enumerate(texts)).repartition(3)
+    settings = BigramSettings(own_class_share=0.02, common_share=0.05)
+    models = MatchedModels.fit(corpus.where("doc_id < 15"), corpus, settings)
+    vocabulary = {word for word, n in Counter(" ".join(texts).split()).items() if n > 1}
+    for score, text in zip(sorted(models.score(corpus).collect()), texts, strict=True):
+        losses = tuple(plain_loss(text, part, vocabulary, 1) for part in (texts[:15], texts))
+        assert (score.target_loss, score.background_loss) == pytest.approx(losses)
+
+
+def test_words_share_a_key_only_if_they_are_equal_in_lower_case():
+    # Made-up words that differ in one byte at every place, and odd spaces and control characters.
+    alike = " ".join("a" * n + end for n in range(80) for end in ("", "b", "B", "\0", "b" * 70))
+    texts = ["", " Über\tüber\x0b\x0cx\r\n", "a\xa0b a\x1cb", "ab", "c", "abc", " ", alike]
+    words = [word for text in texts for word in plain.words(text.lower())]
+    keys = bigrams.word_keys(pa.array(texts)).tolist()
+    assert len(set(zip(words, keys, strict=True))) == len(set(words)) == len(set(keys))
+    assert not len(bigrams.word_keys(pa.array([""])))
